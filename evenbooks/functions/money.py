@@ -1,29 +1,30 @@
 """Exact decimal money. Amounts are decimal(18,2) and their totals decimal(28,2)."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from evenbooks.schemas import MONEY, TOTAL
 
-# A sign, then ASCII digits with at most one point. A bare cast would also accept exponents and tabs.
-_PLAIN_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
+_MONEY, _TOTAL = MONEY.simpleString(), TOTAL.simpleString()
 
 
-def parse_amount(text: Column | str, thousands: str = ",", point: str = ".") -> Column:
+def parse_amount(text: Column, thousands: str = ",", point: str = ".") -> Column:
     """Read text such as `-1,234.505` as money, rounding half away from zero.
 
     Null if the text is no plain number or too large. An empty `thousands` allows no grouping mark.
     """
-    if thousands:
-        text = F.replace(text, F.lit(thousands), F.lit(""))
+    # The cast checks where signs, points and spaces stand, but would let exponents and tabs through.
+    has_stray_character = text.rlike(f"[^-+ 0-9{re.escape(thousands + point)}]")
+    number = F.replace(text, F.lit(thousands)) if thousands else text
     if point != ".":
-        text = F.translate(text, f"{point}.", f".{point}")
-    number = F.trim(text)
-    return F.when(number.rlike(_PLAIN_NUMBER), number.try_cast(MONEY))
+        number = F.replace(number, F.lit(point), F.lit("."))
+    return F.when(~has_stray_character, number.try_cast(_MONEY))
 
 
 def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0).cast(MONEY))
+    return F.nvl(amount, F.lit(0))
 
 
 def signed(debit: Column | str = "amount_dr", credit: Column | str = "amount_cr") -> Column:
@@ -33,7 +34,7 @@ def signed(debit: Column | str = "amount_dr", credit: Column | str = "amount_cr"
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the amounts, zero if there are none."""
-    return or_zero(F.sum(amount)).cast(TOTAL)
+    return or_zero(F.sum(amount)).cast(_TOTAL)
 
 
 def total_if(condition: Column, amount: str) -> Column:
@@ -43,7 +44,7 @@ def total_if(condition: Column, amount: str) -> Column:
 
 def difference(left: Column | str, right: Column | str) -> Column:
     """`left` minus `right`, where a missing side counts as zero."""
-    return (or_zero(left) - or_zero(right)).cast(TOTAL)
+    return (or_zero(left) - or_zero(right)).cast(_TOTAL)
 
 
 def debit_credit_totals() -> list[Column]:

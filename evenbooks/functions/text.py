@@ -19,6 +19,11 @@ def tidy(text: Column | str) -> Column:
     return F.when(trimmed != "", F.upper(trimmed))
 
 
+def is_longer_than(text: Column | str, characters: int) -> Column:
+    """A text has at least as many bytes as characters, and testing those first spares most counting."""
+    return (F.octet_length(text) > characters) & (F.length(text) > characters)
+
+
 def without_last_character(text: Column) -> Column:
     return F.left(text, F.length(text) - 1)
 

@@ -5,6 +5,8 @@ Score", 2012). A document scores the bits by which each of its traits is rarer t
 value, so every score can be explained to an auditor. Training is one count, and scoring one join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +21,16 @@ from evenbooks.sources.store import TableStore
 
 HISTOGRAMS = "trait_histograms"
 
+# The kinds of account that the model tells apart. Any other counts as the first.
+ACCOUNT_KINDS = ("other", "bank", "savings", "time_deposit", "clearing", "tax", "payable", "income", "expense")
+
 # The score of a trait value that the model has never seen.
 _UNSEEN_BITS = 30.0
 
+_SHOWN = ("document_number", "document_type", "posting_date", "line_count", "total_dr")
 
-def journal_anomaly_scores(
-    store: TableStore, journal: DataFrame, accounts: DataFrame, settings: Settings
-) -> DataFrame:
+
+def journal_anomaly_scores(store: TableStore, journal: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
     """Learn the histograms from the silver journal, store them, and rank its documents, oddest first."""
     documents = materialize(describe_documents(journal, accounts, settings))
     histograms = store.full_refresh(HISTOGRAMS, learn_histograms(documents))
@@ -33,77 +38,91 @@ def journal_anomaly_scores(
 
 
 def describe_documents(journal: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
-    """One row per document, with its `traits` as 'name=value'. Each trait has few possible values."""
-    known_type = F.when(fold("document_type").isin(sorted(settings.document_types)), fold("document_type"))
-
-    def kinds(amount: str) -> Column:
-        kind = F.when(F.isnotnull(amount), F.coalesce("account_kind", F.lit("unknown")))
-        return F.array_join(F.array_distinct(F.array(F.min(kind), F.max(kind))), "/")
-
+    """One row per document, followed by its traits as text. Each trait has few possible values."""
+    # Types and kinds are aggregated as numbers, because the least of some texts would need a sort.
+    types = ["UNKNOWN", *sorted(settings.document_types)]
+    kinds = accounts.select("account", _index_in(ACCOUNT_KINDS, F.col("account_kind")).alias("kind"))
     documents = (
-        with_labels(journal, accounts, "account")
+        with_labels(journal, kinds, "account")
+        .withColumn("kind_bit", F.expr("shiftleft(1, coalesce(kind, 0))"))
         .groupBy(document_key())
         .agg(
-            F.coalesce(F.min(known_type), F.lit("UNKNOWN")).alias("document_type"),
+            F.get(F.lit(types), F.max(_index_in(types, fold("document_type")))).alias("document_type"),
             F.min("posting_date").alias("posting_date"),
             F.count("*").alias("line_count"),
             *debit_credit_totals(),
-            F.concat_ws(" to ", kinds("amount_cr"), kinds("amount_dr")).alias("accounts"),
+            F.bit_or(F.when(F.isnotnull("amount_dr"), F.col("kind_bit"))).alias("debited"),
+            F.bit_or(F.when(F.isnotnull("amount_cr"), F.col("kind_bit"))).alias("credited"),
             F.max(F.datediff("posting_date", "document_date")).alias("delay"),
             F.bool_and(tidy("je_text").isNull()).alias("unexplained"),
         )
     )
-    size = F.greatest("total_dr", "total_cr")
-    traits = {
-        "accounts": F.col("accounts"),
-        "amount_digits": F.floor(F.log10(size + 1)) + 1,
-        "round_amount": size % 1000 == 0,
-        "lines_from": _power_of_two_below(F.col("line_count")),
-        "unbalanced": F.col("total_dr") != F.col("total_cr"),
-        "days_to_post_from": F.signum("delay").cast("int") * _power_of_two_below(F.abs("delay")),
-        "weekend": F.weekday("posting_date") >= 5,
-        "future_date": F.col("posting_date") > settings.run_date,
-        "no_text": F.col("unexplained"),
-    }
-    written = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
-    return documents.select(
-        "document_number", "document_type", "posting_date", "line_count", "total_dr", F.array(*written).alias("traits")
-    )
+    return documents.select(*_SHOWN, *[value.cast("string").alias(name) for name, value in _traits(settings).items()])
 
 
 def learn_histograms(documents: DataFrame) -> DataFrame:
-    """One row per document type, with a map from each trait value to its rarity in bits."""
-    counts = documents.select("document_type", F.posexplode("traits").alias("position", "trait")).groupBy(
-        "document_type", "position", "trait"
-    )
-    commonest = F.max("count").over(Window.partitionBy("document_type", "position"))
+    """One row per document type. Its `rarity` maps each trait, then each of its values, to bits."""
+    traits = documents.drop(*_SHOWN).columns
+    commonest = F.max("documents").over(Window.partitionBy("document_type", "trait"))
     return (
-        counts.count()
-        .withColumn("bits", F.log2(commonest / F.col("count")))
+        documents.groupBy("document_type", *traits)
+        .count()
+        .unpivot(["document_type", "count"], traits, "trait", "value")
+        .groupBy("document_type", "trait", "value")
+        .agg(F.sum("count").alias("documents"))
+        .withColumn("bits", F.log2(commonest / F.col("documents")))
+        .groupBy("document_type", "trait")
+        .agg(_as_map("value", "bits").alias("bits"))
         .groupBy("document_type")
-        .agg(F.map_from_entries(F.collect_list(F.struct("trait", "bits"))).alias("rarity"))
+        .agg(_as_map("trait", "bits").alias("rarity"))
     )
 
 
 def score_documents(documents: DataFrame, histograms: DataFrame) -> DataFrame:
     """Replace the traits with an `anomaly_score` and the `main_reason`, null for a wholly usual document."""
+    traits = documents.drop(*_SHOWN).columns
+    rated = documents.join(histograms, "document_type", "left").withColumns(
+        {
+            f"{name}_bits": F.nvl(F.try_element_at(F.col("rarity")[name], F.col(name)), F.lit(_UNSEEN_BITS))
+            for name in traits
+        }
+    )
+    bits = [F.col(f"{name}_bits") for name in traits]
+    most = F.nullif(F.greatest(*bits), F.lit(0.0))
+    reasons = [F.when(own == most, F.concat(F.lit(f"{name}="), name)) for name, own in zip(traits, bits)]
+    score = F.round(sum(bits), 4)
+    return rated.select(*_SHOWN, score.alias("anomaly_score"), F.coalesce(*reasons).alias("main_reason"))
 
-    def rated(trait: Column) -> Column:
-        bits = F.coalesce(F.try_element_at("rarity", trait), F.lit(_UNSEEN_BITS))
-        return F.struct(bits.alias("bits"), trait.alias("trait"))
 
-    rarest = F.array_max("rated")
-    return (
-        documents.join(histograms, "document_type", "left")
-        .withColumn("rated", F.transform("traits", rated))
-        .select(
-            *documents.drop("traits").columns,
-            F.round(F.aggregate("rated", F.lit(0.0), lambda bits, item: bits + item.bits), 4).alias("anomaly_score"),
-            F.when(rarest.bits > 0, rarest.trait).alias("main_reason"),
-        )
-    )
+def _traits(settings: Settings) -> dict[str, Column]:
+    size = F.greatest("total_dr", "total_cr")
+    delay = F.signum("delay").cast("int") * _power_of_two_below(F.abs("delay"))
+    return {
+        "accounts": F.concat_ws(" to ", _kind_names("credited"), _kind_names("debited")),
+        "amount_digits": F.floor(F.log10(F.greatest(size, F.lit(1)))) + 1,
+        "whole_thousands": size % 1000 == 0,
+        "lines_from": _power_of_two_below(F.col("line_count")),
+        "unbalanced": F.col("total_dr") != F.col("total_cr"),
+        "days_to_post_from": F.nvl(delay.cast("string"), F.lit("unknown")),
+        "weekend": F.weekday("posting_date") >= 5,
+        "future_date": F.col("posting_date") > settings.run_date,
+        "no_text": F.col("unexplained"),
+    }
+
+
+def _index_in(names: Sequence[str], name: Column) -> Column:
+    """The index of `name` among `names`, or zero if it is not there."""
+    return F.greatest(F.array_position(F.lit(list(names)), name) - 1, F.lit(0)).cast("int")
+
+
+def _kind_names(mask: str) -> Column:
+    return F.concat_ws("/", *[F.when(F.getbit(mask, F.lit(bit)) == 1, kind) for bit, kind in enumerate(ACCOUNT_KINDS)])
 
 
 def _power_of_two_below(count: Column) -> Column:
     """0, 1, 2, 4, 8 and so on: the lower edge of the count's histogram bin."""
     return F.when(count == 0, 0).otherwise(F.pow(2, F.length(F.bin(count)) - 1)).cast("long")
+
+
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))

@@ -87,7 +87,7 @@ def exception_evidence(
 ) -> DataFrame:
     """Each exception of the silver tables with its status and its features."""
     recon = recon_deposits(fact_deposits_movement(journal, subledger, settings))
-    exceptions = as_lookup(recon.filter(is_exception()))
+    exceptions = materialize(recon.filter(is_exception()))
     lines = _line_evidence(deposit_scope(journal, settings), exceptions, manual_types)
 
     debit, credit = F.col("variance_dr"), F.col("variance_cr")
@@ -131,7 +131,7 @@ def _line_evidence(deposit_lines: DataFrame, exceptions: DataFrame, manual_types
     )
     explains = (F.col("amount_dr") == F.abs("variance_dr")) | (F.col("amount_cr") == F.abs("variance_cr"))
     entries = (
-        lines.join(exceptions, list(KEY))
+        lines.join(as_lookup(exceptions.select(*KEY, "variance_dr", "variance_cr")), list(KEY))
         .groupBy(*KEY, "posted_elsewhere", "reference", "amount_dr", "amount_cr", explains.alias("explains"))
         .agg(F.count("*").alias("copies"), F.bool_or("manual").alias("manual"), F.bool_or("moved").alias("moved"))
     )

@@ -13,7 +13,7 @@ from evenbooks.operators.movements import account_scope
 from evenbooks.operators.skew import Running, Scan, numbered, per_group
 from evenbooks.operators.status import GL_ONLY, STATEMENT_ONLY, VARIANCE, is_exception, matched_if
 from evenbooks.schemas import TOTAL
-from evenbooks.scratch import materialize
+from evenbooks.scratch import materialize, materialize_and_measure
 
 BANK_ACCOUNT_KIND = "bank"
 
@@ -59,8 +59,8 @@ def recon_bank(statement: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     statement = statement.withColumnRenamed("amount", "statement_amount")
     ledger = ledger.withColumnRenamed("amount", "gl_amount")
-    lines = materialize(statement.unionByName(ledger, allowMissingColumns=True))
-    paired = per_group(lines.filter(F.isnotnull("reference")), _PAIRING_KEY, _pair_lines)
+    lines, line_count = materialize_and_measure(statement.unionByName(ledger, allowMissingColumns=True), F.count("*"))
+    paired = per_group(lines.filter(F.isnotnull("reference")), _PAIRING_KEY, _pair_lines, line_count)
 
     shown = ["account", "posting_date", "reference", "line_id", "document_number"]
     shown += ["statement_amount", "gl_amount"]
@@ -99,7 +99,7 @@ def summary_bank_daily(recon: DataFrame) -> DataFrame:
 
 
 def bank_match_batches(recon: DataFrame) -> DataFrame:
-    """Exceptions that share a reference, judged as a whole: one payment may settle several lines."""
+    """Exceptions that share a reference, compared as a whole: one payment may settle several lines."""
     groups = (
         recon.filter(is_exception() & F.isnotnull("reference"))
         .groupBy("account", "posting_date", "reference")
@@ -140,8 +140,8 @@ def statement_balance_breaks(statements: DataFrame) -> DataFrame:
         "UNKNOWN": F.isnotnull("previous") & unexplained.isNull(),
         "BALANCE": unexplained != 0,
     }
-    judged = lines.select(*shown, first_label(problems).alias("problem"), unexplained.alias("difference"))
-    return judged.filter(F.isnotnull("problem"))
+    checked = lines.select(*shown, first_label(problems).alias("problem"), unexplained.alias("difference"))
+    return checked.filter(F.isnotnull("problem"))
 
 
 def _statement_refusal() -> Column:

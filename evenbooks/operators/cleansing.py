@@ -38,7 +38,7 @@ def gl_required_filter(journal: DataFrame) -> DataFrame:
 
 def gl_amount_decimal(journal: DataFrame, strict: bool = False) -> DataFrame:
     """Add the signed `amount`. Unreadable text gives null or, if `strict`, fails the job."""
-    amount = parse_amount(_RAW_AMOUNT)
+    amount = parse_amount(F.col(_RAW_AMOUNT))
     if strict:
         failure = F.raise_error(F.concat(F.lit("unreadable journal amount: "), _RAW_AMOUNT))
         amount = F.when(F.isnotnull(_RAW_AMOUNT), F.coalesce(amount, failure))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.errors import SchemaError
 from evenbooks.functions.logic import any_of
+from evenbooks.functions.text import is_longer_than
 from evenbooks.schemas import Declaration
 
 
@@ -35,11 +36,9 @@ def overlong_values(rows: DataFrame, table: Declaration) -> DataFrame:
         )
         for name, width in table.widths.items()
     ]
-    # A text has at least as many bytes as characters, and its bytes need no counting.
-    may_be_overlong = any_of(F.octet_length(name) > width for name, width in table.widths.items())
     overlong = (
         conform_schema(rows, table)
-        .filter(may_be_overlong)
+        .filter(any_of(is_longer_than(name, width) for name, width in table.widths.items()))
         .select(F.lit(table.name).alias("table_name"), F.inline(F.array(*cells)))
         .filter(F.col("actual_length") > F.col("declared_width"))
     )

@@ -90,7 +90,7 @@ def check_laws(totals: DataFrame, laws: Mapping[str, Sequence[str]]) -> None:
 
 
 def require_same_rows(what: str, expected: DataFrame, actual: DataFrame) -> None:
-    """Raise unless both hold the same rows equally often, judged by checksums without a shuffle."""
+    """Raise unless both hold the same rows equally often, compared by checksums without a shuffle."""
     checksums = [rows.agg(F.count("*"), bag_hash(*rows.columns)) for rows in (expected, actual)]
     before, after = DataFrame.union(*checksums).collect()
     if before != after:

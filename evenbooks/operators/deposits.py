@@ -48,7 +48,7 @@ def added_side_totals() -> list[Column]:
     return [*[F.sum(name).alias(name) for name in COUNTS], *[total(name).alias(name) for name in SUMS]]
 
 
-def judge(totals: DataFrame, tolerance: Decimal = Decimal(0)) -> DataFrame:
+def with_variances(totals: DataFrame, tolerance: Decimal = Decimal(0)) -> DataFrame:
     """Add variances and a status to `side_totals`.
 
     Debits and credits must each agree. Comparing only the net would pass any balanced entry.
@@ -64,7 +64,7 @@ def judge(totals: DataFrame, tolerance: Decimal = Decimal(0)) -> DataFrame:
 
 def recon_deposits(fact: DataFrame, tolerance: Decimal = Decimal(0)) -> DataFrame:
     """Reconcile the movement fact. The reversal digit stays, so reversals reconcile on their own."""
-    return judge(side_totals(fact), tolerance)
+    return with_variances(side_totals(fact), tolerance)
 
 
 def recon_by_base_code(base_fact: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Following links between documents over paths of any length, in a logarithmic number of passes."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.operators.skew import HOT_GROUP_ROWS, as_lookup, limit_of
-from evenbooks.scratch import materialize, materialize_and_measure
+from evenbooks.scratch import materialize, materialize_and_measure, materialize_as_table
 
 
 def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
@@ -48,34 +48,30 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     are null. Each pass doubles the distance covered. Once a pass ends no path, none is left that
     could end, because an ending path has a node at every smaller depth.
     """
-    carried = parents.drop("node", "parent").columns
-    paths = materialize(
-        parents.withColumnRenamed("parent", "root").withColumns(
-            {"depth": F.lit(1).cast("long"), "ended": F.lit(False)}
-        )
-    )
-    unended = None
-    while unended != 0:
-        onward = paths.select(F.col("node").alias("root"), F.struct(*paths.drop("node").columns).alias("next"))
-        extended = (
-            paths.filter(~F.col("ended"))
-            .join(onward, "root", "left")
-            .select(
-                "node",
-                *[F.when(F.isnull("next"), F.col(name)).otherwise(F.col("next")[name]).alias(name) for name in ("root", *carried)],
-                (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-                F.coalesce("next.ended", F.lit(True)).alias("ended"),
-            )
-        )
-        before = unended
-        paths, unended = materialize_and_measure(
-            paths.filter("ended").unionByName(extended), F.count_if(~F.col("ended"))
-        )
-        if unended == before:
+    of_last_link = ["root", *parents.drop("node", "parent").columns]
+    start = {"depth": F.lit(1).cast("long"), "ended": F.lit(False)}
+    paths = parents.withColumnRenamed("parent", "root").withColumns(start)
+    open_before = None
+    while True:
+        paths, still_open = materialize_and_measure(paths, F.count_if(~F.col("ended")), materialize_as_table)
+        if still_open in (0, open_before):
             break
-    return paths.select(
-        "node", *[F.when(F.col("ended"), F.col(name)).alias(name) for name in ("root", "depth", *carried)]
+        paths, open_before = _doubled(paths, of_last_link), still_open
+    return paths.select("node", *[F.when(F.col("ended"), F.col(name)).alias(name) for name in ("depth", *of_last_link)])
+
+
+def _doubled(paths: DataFrame, of_last_link: Sequence[str]) -> DataFrame:
+    """Extend each open path by the path that starts where it stands. If none starts there, it has ended."""
+    onward = paths.select(F.col("node").alias("root"), F.struct(*of_last_link, "depth", "ended").alias("next"))
+    here = F.struct(*of_last_link, F.lit(0).cast("long").alias("depth"), F.lit(True).alias("ended"))
+    extended = (
+        paths.filter(~F.col("ended"))
+        .join(onward, "root", "left")
+        .select("node", F.col("depth").alias("covered"), F.coalesce("next", here).alias("next"))
+        .select("node", "covered", "next.*")
+        .withColumn("depth", F.col("covered") + F.col("depth"))
     )
+    return paths.filter("ended").unionByName(extended.drop("covered"))
 
 
 def _components_within_partitions(links: DataFrame, seed: int) -> DataFrame:
@@ -85,7 +81,7 @@ def _components_within_partitions(links: DataFrame, seed: int) -> DataFrame:
     """
 
     # Nested, so that it travels with the task and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -106,4 +102,4 @@ def _components_within_partitions(links: DataFrame, seed: int) -> DataFrame:
         yield pa.record_batch({"node": nodes, "component": nodes.take(label)})
 
     drawn = links.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
-    return drawn.mapInArrow(contract, "node string, component string")
+    return drawn.mapInArrow(label_nodes, "node string, component string")

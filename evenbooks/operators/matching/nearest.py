@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.operators.skew import Running, Scan, per_group
-from evenbooks.scratch import materialize
+from evenbooks.scratch import materialize_and_measure
 
 
 def nearest_on_each_side(
@@ -26,9 +26,9 @@ def nearest_on_each_side(
         rows = scan(rows, keys, [position, is_probe], {"below": Running(F.max, F.col("target"))})
         return scan(rows, keys, [F.desc(position), ~is_probe], {"above": Running(F.min, F.col("target"))})
 
-    together = materialize(probes.unionByName(distinct, allowMissingColumns=True))
+    together, size = materialize_and_measure(probes.unionByName(distinct, allowMissingColumns=True), F.count("*"))
     return (
-        per_group(together, keys, look_both_ways)
+        per_group(together, keys, look_both_ways, size)
         .filter(is_probe)
         .select(*probes.columns, F.explode(F.array("below", "above")).alias("nearest"))
         .filter(F.isnotnull("nearest"))

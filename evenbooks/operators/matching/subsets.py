@@ -6,20 +6,20 @@ here are those reasons. Each is tried whole and with any one line left out, as w
 batch bounces. Groups may have any size, and the work stays linear in the number of lines.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenbooks.functions.hashing import row_hash
 from evenbooks.functions.money import difference, total
 from evenbooks.functions.text import tidy
 from evenbooks.operators.matching.date_window import pair_nearest_dates
-from evenbooks.operators.skew import as_lookup
+from evenbooks.operators.skew import as_lookup, numbered, per_group
 from evenbooks.scratch import materialize
 
 # What the lines of a group have in common besides their account and day, most telling first.
 BASES = ("DOCUMENT", "NARRATIVE", "DIRECTION")
 
 _GROUP = ["account", "gl_date", "basis", "common"]
-_NO_LINE = -1
 
 
 def bank_match_subsets(statement: DataFrame, ledger: DataFrame, max_days: int = 3) -> DataFrame:
@@ -28,18 +28,18 @@ def bank_match_subsets(statement: DataFrame, ledger: DataFrame, max_days: int =
     `ledger` must carry `je_text`. A group lies at most `max_days` from its statement line. Each
     statement line gets at most one group, and no ledger line is used twice.
     """
-    lines = materialize(
-        ledger.filter(F.col("amount") != 0)
-        .withColumn("gl_line", F.monotonically_increasing_id())
-        .withColumnsRenamed({"posting_date": "gl_date", "reference": "gl_reference", "amount": "gl_amount"})
+    lines = _identified(ledger.filter(F.col("amount") != 0)).withColumnsRenamed(
+        {"posting_date": "gl_date", "reference": "gl_reference", "amount": "gl_amount"}
     )
     in_common = F.array("document_number", tidy("je_text"), F.signum("gl_amount").cast("string"))
     members = lines.select("*", F.posexplode(in_common).alias("basis", "common")).dropna(subset="common")
 
     sums = materialize(_sums(members).withColumnRenamed("gl_date", "posting_date"))
     pairs = pair_nearest_dates(statement, sums, ["is_partial", "basis", "common", "left_out", "gl_lines"], max_days)
-    claims = members.join(as_lookup(pairs), _GROUP).filter(F.col("gl_line") != F.col("left_out"))
-    return _without_overlaps(materialize(claims)).select(
+    # Variants of one group overlap. Keeping its best also stops a large group from being listed many times.
+    best = pairs.groupBy(*_GROUP).agg(F.min_by(F.struct(*pairs.drop(*_GROUP).columns), _doubt()).alias("pair"))
+    claims = members.join(as_lookup(best.select(*_GROUP, "pair.*")), _GROUP)
+    return _without_overlaps(materialize(claims.filter(~F.equal_null("gl_line", "left_out")))).select(
         "line_id",
         "account",
         "statement_date",
@@ -54,9 +54,15 @@ def bank_match_subsets(statement: DataFrame, ledger: DataFrame, max_days: int =
     )
 
 
+def _identified(lines: DataFrame) -> DataFrame:
+    """Give each line a `gl_line` id from its content, so that ties fall the same way in every run."""
+    content = lines.columns
+    copies = per_group(lines, content, lambda rows, scan: numbered(rows, content, ["amount"], "copy", scan))
+    return materialize(copies.select(*content, row_hash(*content, "copy").alias("gl_line")))
+
+
 def _sums(members: DataFrame) -> DataFrame:
     """The amount of each group, and of each group less one line. A set of lines is offered once."""
-    line_mark = F.xxhash64("gl_line")
     one_reference = (F.count("gl_reference") == F.count("*")) & (
         F.min(F.xxhash64("gl_reference")) == F.max(F.xxhash64("gl_reference"))
     )
@@ -65,36 +71,36 @@ def _sums(members: DataFrame) -> DataFrame:
         .agg(
             total("gl_amount").alias("amount"),
             F.count("*").alias("gl_lines"),
-            F.bit_xor(line_mark).alias("line_set"),
+            F.bit_xor("gl_line").alias("line_set"),
             one_reference.alias("one_reference"),
         )
         .filter((F.col("gl_lines") > 1) & ~F.col("one_reference"))
         .drop("one_reference")
     )
-    whole = groups.withColumn("left_out", F.lit(_NO_LINE).cast("long"))
     partial = members.join(groups.filter(F.col("gl_lines") > 2), _GROUP).select(
         *_GROUP,
         difference("amount", "gl_amount").alias("amount"),
         (F.col("gl_lines") - 1).alias("gl_lines"),
-        F.col("line_set").bitwiseXOR(line_mark).alias("line_set"),
+        F.col("line_set").bitwiseXOR(F.col("gl_line")).alias("line_set"),
         F.col("gl_line").alias("left_out"),
     )
-    reason = F.struct((F.col("left_out") != _NO_LINE).alias("is_partial"), "basis", "common", "left_out")
+    reason = F.struct(F.isnotnull("left_out").alias("is_partial"), "basis", "common", "left_out")
     return (
-        whole.unionByName(partial)
+        groups.unionByName(partial, allowMissingColumns=True)
         .groupBy("line_set", "account", "gl_date", "amount", "gl_lines")
         .agg(F.min(reason).alias("reason"))
         .select("account", "gl_date", "amount", "gl_lines", "reason.*")
     )
 
 
+def _doubt() -> Column:
+    """Orders matches from the most convincing to the least."""
+    return F.struct("is_partial", "basis", "days_apart", "line_id")
+
+
 def _without_overlaps(claims: DataFrame) -> DataFrame:
     """Drop every group that shares a ledger line with a more convincing one."""
-    doubt = F.struct("is_partial", "basis", "days_apart", "line_id")
-    beaten = (
-        claims.withColumn("is_beaten", doubt > F.min(doubt).over(Window.partitionBy("gl_line")))
-        .filter("is_beaten")
-        .select("line_id")
-        .distinct()
-    )
+    doubt = _doubt()
+    least_doubt = F.min(doubt).over(Window.partitionBy("gl_line", "account", "gl_date"))
+    beaten = claims.withColumn("is_beaten", doubt > least_doubt).filter("is_beaten").select("line_id").distinct()
     return claims.join(as_lookup(beaten), "line_id", "left_anti")

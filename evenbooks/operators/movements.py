@@ -45,15 +45,12 @@ def account_scope(journal: DataFrame, accounts: DataFrame, kinds: Collection[str
 
 def align_movements(silver: DataFrame, source: str, *carried: str) -> DataFrame:
     """Bring the silver rows of `GL` or `SL` into the fact's shape, leaving the other side null."""
-    filled = {name: F.col(origin) for name, origin in _FACT_SOURCES[source].items()}
-    filled["source_system"] = F.lit(source)
-    return silver.select(
-        *[
-            filled.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name)
-            for field in FACT_DEPOSITS_MOVEMENT.schema
-        ],
-        *carried,
-    )
+    filled = {**_FACT_SOURCES[source], "source_system": f"'{source}'"}
+    columns = [
+        f"CAST({filled.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in FACT_DEPOSITS_MOVEMENT.schema
+    ]
+    return silver.selectExpr(*columns, *carried)
 
 
 def union_movements(journal: DataFrame, subledger: DataFrame, *carried: str) -> DataFrame:

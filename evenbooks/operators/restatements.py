@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.functions.logic import first_label
-from evenbooks.operators.deposits import KEY, judge, side_totals
+from evenbooks.operators.deposits import KEY, side_totals, with_variances
 from evenbooks.operators.skew import as_lookup
 
 _MONTH = ["layout", "file_month"]
@@ -18,7 +18,8 @@ def delivery_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     for its own delivery and as "before" for the next, so one aggregate compares them all.
     """
     in_order = Window.partitionBy(*_MONTH).orderBy("delivered_at")
-    roles = F.array(F.lead("delivered_at").over(in_order), F.when(F.row_number().over(in_order) > 1, F.col("delivered_at")))
+    has_predecessor = F.row_number().over(in_order) > 1
+    roles = F.array(F.lead("delivered_at").over(in_order), F.when(has_predecessor, F.col("delivered_at")))
     comparisons = (
         deliveries.withColumn("roles", roles)
         .select(*_DELIVERY, F.posexplode("roles").alias("is_after", "compared_at"))
@@ -43,7 +44,7 @@ def recon_restatement(fact: DataFrame) -> DataFrame:
     """
     belongs_to = F.array(*[F.when(F.col(version), version) for version in ("before", "after")])
     rows = fact.withColumn("version", F.explode(belongs_to)).dropna(subset="version")
-    recon = judge(side_totals(rows, "version"))
+    recon = with_variances(side_totals(rows, "version"))
     figures = F.struct(*recon.drop(*KEY, "version").columns)
     versions = recon.groupBy(*KEY).agg(
         *[F.max(F.when(F.col("version") == version, figures)).alias(version) for version in ("before", "after")]

@@ -26,7 +26,7 @@ def citations(journal: DataFrame, settings: Settings) -> DataFrame:
 
 
 def reversal_links(journal: DataFrame, settings: Settings) -> DataFrame:
-    """Judge each citation: 'SELF', 'NOT FOUND', 'FULL' if it nets every account to zero, or 'PARTIAL'.
+    """Give each citation a status: 'SELF', 'NOT FOUND', 'FULL' if it nets every account to zero, or 'PARTIAL'.
 
     A reversal is full if each account that it moves is moved the opposite way by the original, and
     the original moves no others. Tested from the reversal's side, this never repeats the lines of an

@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbooks.schemas import TEXT
 from evenbooks.scratch import materialize, materialize_and_measure
 
 # Session settings, with their defaults: the most rows of one group that a single task should sort,
@@ -80,13 +79,17 @@ def numbered(
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+def per_group(
+    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Scan], DataFrame], row_count: int | None = None
+) -> DataFrame:
     """Run `job`, which treats each group of `keys` on its own, with the scan that suits each group.
 
     Ordinary groups are shuffled once, however many scans and aggregates the job makes within them.
-    `rows` is read more than once, so materialize it first if it is costly.
+    `rows` is read more than once, so materialize it first if it is costly. A known `row_count` spares
+    the search for hot groups where there cannot be any.
     """
-    hot_groups = _hot_groups(rows, keys)
+    is_small = row_count is not None and row_count <= limit_of(rows, HOT_GROUP_ROWS)
+    hot_groups = [] if is_small else _hot_groups(rows, keys)
     if not hot_groups:
         return job(rows.repartition(*keys), scan_in_window)
     is_hot = F.xxhash64(*keys).isin(hot_groups)
@@ -104,15 +107,13 @@ def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare computed rows of plain columns for a join to a larger table that may have hot keys.
+    """Prepare computed rows for a join to a larger table that may have hot keys.
 
     They are stored and measured. If they are small they are broadcast, and the large table is not
     shuffled at all. Otherwise both sides are shuffled and adaptive execution splits the hot keys,
     which it cannot do while one side is still the direct output of an aggregate.
     """
-    texts = [field.name for field in rows.schema if field.dataType == TEXT]
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(16 * len(rows.columns)))
-    stored, size = materialize_and_measure(rows, F.sum(row_bytes))
+    stored, size = materialize_and_measure(rows, F.sum(_row_bytes(rows)))
     return stored.hint("broadcast" if size <= limit_of(rows, BROADCAST_BYTES) else "merge")
 
 
@@ -136,5 +137,12 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.group for row in largest.take(_task_count(rows))]
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes, given plain columns and arrays of small items."""
+    varying = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    varying += [64 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
+    return sum((F.nvl(size, F.lit(0)) for size in varying), F.lit(16 * len(rows.columns)))
+
+
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from evenbooks.schemas import TIME
 from evenbooks.settings import Settings
 from evenbooks.sources.landing import Delivery, Landing
 from evenbooks.sources.layouts import GL_LAYOUT, SL_LAYOUT, Layout
-from evenbooks.sources.records import good_records, parse_records, store_records
+from evenbooks.sources.records import good_records, parse_records, rejects_of, store_records
 from evenbooks.sources.store import Draft, Snapshot, TableStore
 from evenbooks.sources.upsert import upsert
 
@@ -95,7 +95,7 @@ def _record(draft: Draft, deliveries: Sequence[Delivery]) -> dict[str, datetime]
 
 
 def _require_few_rejects(draft: Draft, month: str, max_share: float) -> None:
-    loaded, rejected = (draft.read(table, [month]).count() for table in (JOURNAL, f"{JOURNAL}_rejects"))
+    loaded, rejected = (draft.read(table, [month]).count() for table in (JOURNAL, rejects_of(JOURNAL)))
     if rejected > max_share * (loaded + rejected):
         raise ControlError(f"the delivery for {month} has {rejected} bad records among {loaded + rejected}")
 
@@ -136,5 +136,5 @@ def _changes(shares: DataFrame, added_at: dict[str, datetime], withdrawn_at: dic
 
 def _apply_changes(rows: DataFrame) -> DataFrame:
     totals = rows.groupBy(*deposits.KEY).agg(*deposits.added_side_totals(), F.max("last_changed_at").alias("at"))
-    recon = deposits.judge(totals.filter(F.col("gl_rows") + F.col("sl_rows") > 0))
+    recon = deposits.with_variances(totals.filter(F.col("gl_rows") + F.col("sl_rows") > 0))
     return recon.withColumn("last_changed_at", F.col("at")).drop("at")

@@ -7,6 +7,7 @@ from evenbooks.functions.dates import month_of
 from evenbooks.functions.money import debit_credit_totals, total
 from evenbooks.operators.movements import own_side
 from evenbooks.plans.layers import DIMENSION, FACT, JOURNAL, SUBLEDGER
+from evenbooks.sources.records import rejects_of
 from evenbooks.sources.store import Snapshot
 
 
@@ -15,7 +16,7 @@ def bronze_report(bronze: Snapshot) -> DataFrame:
 
     def describe(table: str, day: str) -> DataFrame:
         loaded = bronze.read(table).select(F.lit(True).alias("loaded"), day)
-        rejected = bronze.read(f"{table}_rejects").select(F.lit(False).alias("loaded"))
+        rejected = bronze.read(rejects_of(table)).select(F.lit(False).alias("loaded"))
         return loaded.unionByName(rejected, allowMissingColumns=True).agg(
             _table_name("bronze", table),
             F.lit(bronze.notes["files"][table]).cast("long").alias("files"),

@@ -42,8 +42,9 @@ def ingest_csv(store: TableStore, folders: Sequence[str], layout: Layout) -> Dat
 
 def ingest_rejects(store: TableStore, gl_folders: Sequence[str], sl_folders: Sequence[str]) -> DataFrame:
     """Validate ledger and subledger files without loading them, and store the lines that would fail."""
-    journal = bad_records(read_lines(store.spark, gl_folders), GL_LAYOUT)
-    return store.full_refresh(REJECTS, journal.union(bad_records(read_lines(store.spark, sl_folders), SL_LAYOUT)).hint("rebalance"))
+    gl_rejects = bad_records(read_lines(store.spark, gl_folders), GL_LAYOUT)
+    sl_rejects = bad_records(read_lines(store.spark, sl_folders), SL_LAYOUT)
+    return store.full_refresh(REJECTS, gl_rejects.union(sl_rejects).hint("rebalance"))
 
 
 def standardize_journal(store: TableStore, lines: DataFrame, settings: Settings) -> DataFrame:

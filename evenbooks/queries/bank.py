@@ -12,7 +12,7 @@ from evenbooks.queries.books import Books
 def gl_bank_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger's side of the bank reconciliation: cleansed lines on the bank accounts."""
     books = Books(spark, folder)
-    return bank.gl_bank_lines(books.journal, books.accounts)
+    return bank.gl_bank_lines(books.lines, books.accounts)
 
 
 def recon_bank(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,5 +70,5 @@ def report_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 def source_coverage_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """For every day of the year, whether both sides of each reconciliation have data."""
     books = Books(spark, folder, prefixes=True)
-    sides = bank.statement_side(books.statements), bank.gl_bank_lines(books.journal, books.accounts)
+    sides = bank.statement_side(books.statements), bank.gl_bank_lines(books.lines, books.accounts)
     return reporting.source_coverage_calendar(books.fact, *sides, books.accounts, books.settings)

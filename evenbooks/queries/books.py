@@ -77,6 +77,11 @@ class Books:
     def archive(self) -> DataFrame:
         return self.table(schemas.EXPORT_LINES)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The rows and amounts of the silver `journal`, for queries that use none of its labels."""
+        return cleansing.accepted_lines(self.raw_journal)
+
     @cached_property
     def journal(self) -> DataFrame:
         return cleansing.silver_gl(self.raw_journal, self.settings)
@@ -96,5 +101,5 @@ class Books:
     def bank_recon(self, with_texts: bool = False) -> DataFrame:
         """The bank reconciliation, optionally carrying each side's free text."""
         statement = bank.statement_side(self.statements, *(["description"] if with_texts else []))
-        ledger = bank.gl_bank_lines(self.journal, self.accounts, *(["je_text"] if with_texts else []))
+        ledger = bank.gl_bank_lines(self.lines, self.accounts, *(["je_text"] if with_texts else []))
         return bank.recon_bank(statement, ledger)

@@ -51,7 +51,7 @@ def recon_deposit_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The row-level feed against the ledger per transaction, naming the postings behind a variance."""
     books = Books(spark, folder, prefixes=True)
     postings = feed.silver_postings(books.table(SL_POSTINGS), books.settings)
-    return feed.recon_deposit_postings(books.journal, postings, books.settings)
+    return feed.recon_deposit_postings(books.lines, postings, books.settings)
 
 
 def feed_export_tieout(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks import schemas
-from evenbooks.operators import cleansing, codes, conformance, controls, enrichment, movements, standardization, subledger
+from evenbooks.operators import (
+    cleansing,
+    codes,
+    conformance,
+    controls,
+    enrichment,
+    movements,
+    standardization,
+    subledger,
+)
 from evenbooks.plans import layers, load_reports, single_tables
 from evenbooks.queries.books import Books
 from evenbooks.scratch import new_folder

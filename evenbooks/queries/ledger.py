@@ -10,7 +10,7 @@ from evenbooks.schemas import PROFIT_CENTERS
 def account_monthly_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly trial balance: each account's opening balance, debits, credits and closing balance."""
     books = Books(spark, folder)
-    return balances.account_monthly_balances(books.journal, books.accounts)
+    return balances.account_monthly_balances(books.lines, books.accounts)
 
 
 def open_items_aging(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def prior_period_adjustments(spark: SparkSession, folder: str) -> DataFrame:
 def branch_movement_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Deposit movements by month, branch and category, with subtotals and a grand total."""
     books = Books(spark, folder, prefixes=True)
-    return balances.branch_movement_rollup(books.journal, books.table(PROFIT_CENTERS), books.settings)
+    return balances.branch_movement_rollup(books.lines, books.table(PROFIT_CENTERS), books.settings)
 
 
 def unbalanced_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,21 +37,21 @@ def unbalanced_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Entries posted more than once under different document numbers."""
-    return documents.duplicate_documents(Books(spark, folder).journal)
+    return documents.duplicate_documents(Books(spark, folder).lines)
 
 
 def clearing_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped with all that they clear or are cleared by, and whether each group nets to zero."""
-    return documents.clearing_groups(Books(spark, folder).journal)
+    return documents.clearing_groups(Books(spark, folder).lines)
 
 
 def reversal_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each reversal with the original named in its text, and whether it undoes that original fully."""
     books = Books(spark, folder, types=True)
-    return reversals.reversal_links(books.journal, books.settings)
+    return reversals.reversal_links(books.lines, books.settings)
 
 
 def reversal_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Reversals of reversals followed back to the first document, which each undoes or restores."""
     books = Books(spark, folder, types=True)
-    return reversals.reversal_chains(books.journal, books.settings)
+    return reversals.reversal_chains(books.lines, books.settings)

@@ -129,7 +129,7 @@ def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme line amounts per account, as a basis for review thresholds."""
-    return sketches.approx_amount_quantiles(Books(spark, folder).journal)
+    return sketches.approx_amount_quantiles(Books(spark, folder).lines)
 
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:

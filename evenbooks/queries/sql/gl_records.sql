@@ -14,7 +14,9 @@ SELECT * EXCLUDE (f, days),
         )) THEN 'width'
     END AS reason
 FROM (
-    SELECT *, list_transform(f[6:7], lambda d: if(regexp_full_match(d, '\d{4}-\d\d-\d\d'), try_cast(d AS DATE), NULL)) AS days
+    SELECT *,
+        list_transform(f[6:7], lambda d: if(regexp_full_match(d, '\d{4}-\d\d-\d\d'), try_cast(d AS DATE), NULL))
+            AS days
     FROM export_fields
     WHERE layout = 'GL'
 )

@@ -1,6 +1,7 @@
 -- Every raw journal line with its signed amount and the reason for refusing it, if there is one.
 SELECT *,
-    CASE WHEN regexp_full_match(trim(replace(amount_in_local_currency, ',', ''), ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+    CASE WHEN regexp_full_match(trim(replace(amount_in_local_currency, ',', ''), ' '),
+            '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
         THEN try_cast(try_cast(replace(amount_in_local_currency, ',', '') AS DECIMAL(38, 2)) AS DECIMAL(18, 2))
     END AS amount,
     CASE WHEN amount > 0 THEN amount END AS amount_dr,

@@ -5,21 +5,25 @@ WITH statement AS (
     FROM statement_lines
     WHERE trim(account, ' ') <> '' AND posting_date IS NOT NULL AND amount IS NOT NULL
 ), first_pass AS (
-    SELECT account, posting_date, reference, line_id, document_number, s.amount AS statement_amount, g.amount AS gl_amount
+    SELECT account, posting_date, reference, line_id, document_number,
+        s.amount AS statement_amount, g.amount AS gl_amount
     FROM (
         SELECT *, row_number() OVER (PARTITION BY account, posting_date, reference, amount ORDER BY line_id) AS n
         FROM statement
     ) s FULL JOIN (
-        SELECT *, row_number() OVER (PARTITION BY account, posting_date, reference, amount ORDER BY document_number) AS n
+        SELECT *,
+            row_number() OVER (PARTITION BY account, posting_date, reference, amount ORDER BY document_number) AS n
         FROM gl_bank_lines
     ) g USING (account, posting_date, reference, amount, n)
 ), second_pass AS (
     SELECT account, posting_date, reference, s.line_id, g.document_number, s.statement_amount, g.gl_amount
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY account, posting_date, reference ORDER BY statement_amount, line_id) AS n
+        SELECT *,
+            row_number() OVER (PARTITION BY account, posting_date, reference ORDER BY statement_amount, line_id) AS n
         FROM first_pass WHERE gl_amount IS NULL
     ) s FULL JOIN (
-        SELECT *, row_number() OVER (PARTITION BY account, posting_date, reference ORDER BY gl_amount, document_number) AS n
+        SELECT *,
+            row_number() OVER (PARTITION BY account, posting_date, reference ORDER BY gl_amount, document_number) AS n
         FROM first_pass WHERE statement_amount IS NULL
     ) g USING (account, posting_date, reference, n)
 )

@@ -25,7 +25,8 @@ GROUP BY check_name, column_name
 UNION ALL
 SELECT 'values', * FROM counts
 WHERE column_name IN (
-    'cleared_open_items_symbol', 'document_type', 'clearing_document', 'profit_center', 'cost_center', 'transaction_code'
+    'cleared_open_items_symbol', 'document_type', 'clearing_document',
+    'profit_center', 'cost_center', 'transaction_code'
 )
 UNION ALL
 SELECT 'repeated', * FROM counts

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -28,8 +29,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """`materialize`, also returning a count or sum that is taken in the same pass."""
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` through Parquet files, for rows that are joined with themselves again and again.
+
+    A checkpoint keeps the size estimate of the plan behind it, and every self-join squares that
+    number until planning grinds to a halt. Files have a true size.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(
+    rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Materialize the rows, also returning a count or sum that is taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = store(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"] or 0

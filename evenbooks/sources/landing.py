@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.schemas import DATE, TEXT, TIME
 from evenbooks.sources.files import Files
-from evenbooks.sources.layouts import Layout
+from evenbooks.sources.layouts import GL_LAYOUT, SL_LAYOUT, STATEMENT_LAYOUTS, Layout
 from evenbooks.sources.lines import record_lines, scan_text
 
 
@@ -49,10 +49,11 @@ class Landing:
 
     def deliveries(self, layout: Layout) -> list[Delivery]:
         """All deliveries of a layout, oldest first. Only folder names are read."""
+        folders = Files(self.spark, self.root).matching(self.root, f"layout={layout.name}/file_month=*/delivered_at=*")
         found = []
-        for entry in Files(self.spark, self.root).matching(f"{self.root}/layout={layout.name}", "file_month=*/delivered_at=*"):
-            month, time = (name.partition("=")[2] for name in entry.path.split("/")[-2:])
-            found.append(Delivery(datetime.fromisoformat(time), layout.name, date.fromisoformat(month), entry.path))
+        for folder in folders:
+            month, time = (name.partition("=")[2] for name in folder.path.split("/")[-2:])
+            found.append(Delivery(datetime.fromisoformat(time), layout.name, date.fromisoformat(month), folder.path))
         return sorted(delivery for delivery in found if delivery.delivered_at < self.before)
 
     def current(self, layout: Layout) -> list[Delivery]:
@@ -62,6 +63,13 @@ class Landing:
     def current_folders(self, layout: Layout) -> list[str]:
         return [delivery.folder for delivery in self.current(layout)]
 
+    def current_ledger_folders(self) -> tuple[list[str], list[str]]:
+        """The current folders of the general ledger and those of the subledger."""
+        return self.current_folders(GL_LAYOUT), self.current_folders(SL_LAYOUT)
+
+    def current_statement_folders(self, layouts: Sequence[Layout] = STATEMENT_LAYOUTS) -> dict[str, list[str]]:
+        return {layout.name: self.current_folders(layout) for layout in layouts}
+
     def read(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """The deliveries' record lines, with the `delivery` label, `file_month` and `delivered_at`."""
 

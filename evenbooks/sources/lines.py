@@ -45,8 +45,8 @@ def record_lines(scanned: DataFrame) -> DataFrame:
             start = batch["_start_of"]
             previous = pa.concat_arrays([last, start[:-1]])
             last = start[-1:]
-            is_header = pc.and_(pc.is_valid(start), pc.not_equal(start, previous).fill_null(True))
-            yield batch.drop_columns("_start_of").filter(pc.invert(is_header))
+            follows_first_line = pc.or_kleene(pc.is_null(start), pc.equal(start, previous))
+            yield batch.drop_columns("_start_of").filter(follows_first_line)
 
     return non_empty(scanned.mapInArrow(skip_headers, scanned.drop("_start_of").schema))
 

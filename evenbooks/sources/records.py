@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenbooks.functions.dates import parse_date
 from evenbooks.functions.logic import any_of, evaluate_once, first_label
 from evenbooks.functions.money import parse_amount
-from evenbooks.functions.text import tidy
+from evenbooks.functions.text import is_longer_than, tidy
 from evenbooks.schemas import DATE, MONEY
 from evenbooks.sources.layouts import Layout
 from evenbooks.sources.store import WHOLE, Draft
@@ -22,43 +22,38 @@ REJECT_COLUMNS = ("layout", "file_name", "line_text", "reason")
 def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's fields as text, an empty one as null, and `well_formed`.
 
-    A line is well formed if it is quoted as RFC 4180 says and has exactly the layout's fields.
+    A line is well formed if it is quoted as RFC 4180 says and has exactly the layout's fields. That is
+    tested first, because Spark's parser would make its best guess at any other line.
     """
-    separator, names = layout.separator, layout.fields.columns
-    # Matching stops at the first broken field, so only a sound line yields the end mark as its last.
-    field = rf'\G("(?:[^"]++|"")*+"|[^"{re.escape(separator)}]*+){re.escape(separator)}'
-    marked = F.concat("line_text", F.lit(f"{separator}\n{separator}"))
-    fields = F.col("_fields")
-    well_formed = (F.size(fields) == len(names) + 1) & (F.get(fields, len(names)) == "\n")
-    return (
-        lines.withColumn("_fields", evaluate_once(F.regexp_extract_all(marked, F.lit(field), 1)))
-        .withColumns({name: _unquoted(F.get(fields, position)) for position, name in enumerate(names)})
-        .withColumn("well_formed", well_formed)
-        .drop("_fields")
-    )
+    names, separator = layout.fields.columns, re.escape(layout.separator)
+    field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
+    is_sound = F.col("line_text").rlike(rf"\A{field}(?:{separator}{field}){{{len(names) - 1}}}+\z")
+    schema = ", ".join(f"{name} string" for name in names)
+    fields = F.from_csv("line_text", schema, {"sep": layout.separator, "escape": '"'})
+    split = lines.withColumn("fields", evaluate_once(F.when(is_sound, fields)))
+    return split.select(*lines.columns, "fields.*", F.isnotnull("fields").alias("well_formed"))
 
 
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's name, its typed fields and a `reason`: 'shape', 'date', 'amount', 'width' or null."""
-    dates = {name: parse_date(F.col(name), layout.date_pattern) for name in layout.fields.columns_of(DATE)}
-    amounts = {name: parse_amount(name, layout.thousands, layout.point) for name in layout.fields.columns_of(MONEY)}
-    typed = F.struct(*[value.alias(name) for name, value in {**dates, **amounts}.items()])
-
-    def unreadable(names: Iterable[str]) -> Column:
-        return any_of(F.isnotnull(name) & F.col("_typed")[name].isNull() for name in names)
-
+    dates, amounts = layout.fields.columns_of(DATE), layout.fields.columns_of(MONEY)
+    values = F.struct(
+        *[parse_date(F.col(name), layout.date_pattern).alias(name) for name in dates],
+        *[parse_amount(F.col(name), layout.thousands, layout.point).alias(name) for name in amounts],
+    )
+    typed = {name: F.col(f"typed.{name}") for name in dates + amounts}
     reasons = {
         "shape": ~F.col("well_formed"),
-        "date": unreadable(dates),
-        "amount": unreadable(amounts),
-        "width": any_of(F.length(name) > width for name, width in layout.fields.widths.items()),
+        "date": any_of(F.isnotnull(name) & typed[name].isNull() for name in dates),
+        "amount": any_of(F.isnotnull(name) & typed[name].isNull() for name in amounts),
+        "width": any_of(is_longer_than(name, width) for name, width in layout.fields.widths.items()),
     }
     return (
         split_fields(lines, layout)
-        .withColumn("_typed", evaluate_once(typed))
+        .withColumn("typed", evaluate_once(values))
         .withColumn("reason", evaluate_once(first_label(reasons)))
-        .withColumns({"layout": F.lit(layout.name), **{name: F.col("_typed")[name] for name in {**dates, **amounts}}})
-        .drop("_typed", "well_formed")
+        .withColumns({"layout": F.lit(layout.name), **typed})
+        .drop("typed", "well_formed")
     )
 
 
@@ -77,6 +72,10 @@ def parse_statements(lines_by_layout: Iterable[tuple[Layout, DataFrame]]) -> Dat
     return reduce(DataFrame.unionByName, [_parse_statement(lines, layout) for layout, lines in lines_by_layout])
 
 
+def rejects_of(table: str) -> str:
+    return f"{table}_rejects"
+
+
 def store_records(
     draft: Draft,
     table: str,
@@ -90,14 +89,14 @@ def store_records(
     Both are written in one pass, so no file is read or parsed twice. Rows go to the parts named by
     `part`. They replace the parts labelled in `replacing`, by default all earlier ones.
     """
-    is_bad = F.isnotnull("reason")
-    tables = {table: columns, f"{table}_rejects": REJECT_COLUMNS}
-    routed = records.select(*dict.fromkeys([*columns, *REJECT_COLUMNS]), F.lit(WHOLE if part is None else part).alias("part"))
-    routed = routed.withColumns(
-        {"line_text": F.when(is_bad, F.col("line_text")), "table": F.when(is_bad, f"{table}_rejects").otherwise(table)}
+    is_bad, rejects = F.isnotnull("reason"), rejects_of(table)
+    routed = records.withColumn("line_text", F.when(is_bad, F.col("line_text"))).select(
+        *dict.fromkeys([*columns, *REJECT_COLUMNS]),
+        F.when(is_bad, rejects).otherwise(table).alias("table"),
+        F.lit(WHOLE if part is None else part).alias("part"),
     )
     folder = draft.write(table, routed, "table", "part")
-    for name, kept_columns in tables.items():
+    for name, kept_columns in ((table, columns), (rejects, REJECT_COLUMNS)):
         kept = {} if replacing is None else draft.parts(name)
         parts = {label: path for label, path in kept.items() if label not in replacing}
         parts.update(draft.parts_in(f"{folder}/table={name}"))
@@ -111,8 +110,3 @@ def _parse_statement(lines: DataFrame, layout: Layout) -> DataFrame:
     missing = {"account": F.isnull("account"), "date": F.isnull("posting_date"), "amount": F.isnull("amount")}
     reason = F.coalesce("reason", first_label(missing))
     return records.select(*STATEMENT_COLUMNS, "layout", "line_text", reason.alias("reason"))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

@@ -14,9 +14,10 @@ from evenbooks.schemas import DATE
 from evenbooks.scratch import materialize
 from evenbooks.sources.store import Draft, TableStore
 from evenbooks.sources.upsert import upsert, with_keys_in
-from evenbooks.streaming.sink import CATCH_UP, Trigger, start
+from evenbooks.streaming.sink import CATCH_UP, Trigger, create_if_missing, start
 
 POSTINGS = "sl_postings"
+COUNTED = "counted_postings"
 DAILY_TOTALS = "sl_daily_totals"
 VERSIONS = "seen_versions"
 LATENESS = "feed_lateness"
@@ -31,6 +32,7 @@ def stream_feed_upsert(feed: DataFrame, store: TableStore, trigger: Trigger = CA
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         upsert(draft, POSTINGS, latest_versions(batch), _POSTING, latest_versions)
 
+    create_if_missing(store, POSTINGS, lambda: feed)
     return start(feed, store, apply_batch, trigger)
 
 
@@ -42,15 +44,15 @@ def stream_feed_daily_totals(feed: DataFrame, store: TableStore, trigger: Trigge
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(latest_versions(batch))
-        earlier = _already_stored(draft, POSTINGS, arrived, _POSTING)
-        current = latest_versions(arrived.unionByName(earlier))
-        weighted = current.withColumn("weight", F.lit(1)).unionByName(earlier.withColumn("weight", F.lit(-1)))
+        earlier = _already_stored(draft, COUNTED, arrived, _POSTING)
+        changes = _daily_changes(latest_versions(arrived.unionByName(earlier)), withdrawn=earlier)
         in_parallel(
             store.spark,
-            lambda: upsert(draft, POSTINGS, arrived, _POSTING, latest_versions),
-            lambda: upsert(draft, DAILY_TOTALS, _daily_changes(weighted), WIDE_KEY, _add_daily_totals),
+            lambda: upsert(draft, COUNTED, arrived, _POSTING, latest_versions),
+            lambda: upsert(draft, DAILY_TOTALS, changes, WIDE_KEY, _add_daily_totals),
         )
 
+    create_if_missing(store, DAILY_TOTALS, lambda: _daily_changes(feed, withdrawn=feed))
     return start(feed.drop("transaction_reference", "booked_at"), store, apply_batch, trigger)
 
 
@@ -68,6 +70,7 @@ def stream_feed_lateness(feed: DataFrame, store: TableStore, trigger: Trigger =
         )
 
     versions = feed.dropna(subset="booked_at").select(*_VERSION, "booked_at", "transaction_amount")
+    create_if_missing(store, LATENESS, lambda: _hourly_figures(versions))
     return start(versions, store, apply_batch, trigger)
 
 
@@ -80,7 +83,8 @@ def _already_stored(draft: Draft, table: str, arrived: DataFrame, keys: list[str
     return materialize(with_keys_in(in_range, arrived, keys))
 
 
-def _daily_changes(weighted: DataFrame) -> DataFrame:
+def _daily_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    weighted = added.withColumn("weight", F.lit(1)).unionByName(withdrawn.withColumn("weight", F.lit(-1)))
     rows = weighted.withColumns(
         {"transaction_code": fold("transaction_type_code"), "change": F.col("transaction_amount") * F.col("weight")}
     )

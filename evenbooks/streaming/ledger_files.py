@@ -12,10 +12,10 @@ from evenbooks.operators.cleansing import gl_quarantine, silver_gl
 from evenbooks.plans.layers import QUARANTINE
 from evenbooks.settings import Settings
 from evenbooks.sources.layouts import GL_LAYOUT
-from evenbooks.sources.records import parse_records, store_records
+from evenbooks.sources.records import parse_records, rejects_of, store_records
 from evenbooks.sources.store import Draft, TableStore
 from evenbooks.sources.upsert import upsert
-from evenbooks.streaming.sink import CATCH_UP, Trigger, start
+from evenbooks.streaming.sink import CATCH_UP, Trigger, create_if_missing, start
 
 RAW = "bronze_gl"
 CLEANSED = "silver_gl"
@@ -35,7 +35,7 @@ def stream_gl_files(
     def apply_batch(draft: Draft, records: DataFrame) -> None:
         part = uuid.uuid4().hex
         store_records(draft, RAW, records, ["file_name", *GL_LAYOUT.fields.columns], F.lit(part), replacing=())
-        raw, rejected = draft.read(RAW, [part]), draft.read(f"{RAW}_rejects", [part])
+        raw, rejected = draft.read(RAW, [part]), draft.read(rejects_of(RAW), [part])
         quarantined, loaded = in_parallel(
             store.spark,
             lambda: draft.append(QUARANTINE, gl_quarantine(raw)),
@@ -43,6 +43,8 @@ def stream_gl_files(
         )
         upsert(draft, LOAD_LOG, _log_entries(rejected, quarantined, loaded), ["file_name"], _add_entries)
 
+    no_amounts = dict.fromkeys(["amount_dr", "amount_cr"], F.lit(0))
+    create_if_missing(store, LOAD_LOG, lambda: _log_entries(lines, lines, lines.withColumns(no_amounts)))
     return start(parse_records(lines, GL_LAYOUT), store, apply_batch, trigger)
 
 

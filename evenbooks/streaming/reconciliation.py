@@ -16,7 +16,7 @@ from evenbooks.scratch import materialize
 from evenbooks.settings import Settings
 from evenbooks.sources.store import Draft, TableStore
 from evenbooks.sources.upsert import upsert
-from evenbooks.streaming.sink import CATCH_UP, Trigger, start
+from evenbooks.streaming.sink import CATCH_UP, Trigger, create_if_missing, start
 
 OPEN_ITEMS = "open_bank_items"
 
@@ -45,6 +45,7 @@ def stream_recon_deposits(
             lambda: draft.append(QUARANTINE, batch.dropna(subset="refused").select("refused.*").hint("rebalance")),
         )
 
+    create_if_missing(store, RECON, lambda: deposits.recon_deposits(fact))
     return start(fact.unionByName(refused, allowMissingColumns=True), store, apply_batch, trigger)
 
 
@@ -61,22 +62,22 @@ def stream_bank_matching(
     they arrive. Closed items leave the table, so it grows only with what is open.
     """
     ledger = bank.gl_bank_lines(cleansing.accepted_lines(raw_journal), accounts)
-    lines = ledger.select(*_ITEM, F.lit(True).alias("is_ledger")).union(
-        bank.statement_side(statements).select(*_ITEM, F.lit(False))
+    lines = (
+        bank.statement_side(statements)
+        .select(*_ITEM, F.lit(1), F.lit(0))
+        .union(ledger.select(*_ITEM, F.lit(0), F.lit(1)))
+        .toDF(*_ITEM, *_OPEN_COUNTS)
     )
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = batch.groupBy(*_ITEM).agg(
-            F.count_if(~F.col("is_ledger")).alias("open_statement_lines"),
-            F.count_if("is_ledger").alias("open_gl_lines"),
-        )
-        upsert(draft, OPEN_ITEMS, _still_open(arrived), _ITEM, _still_open)
+        upsert(draft, OPEN_ITEMS, _still_open(batch), _ITEM, _still_open)
 
+    create_if_missing(store, OPEN_ITEMS, lambda: _still_open(lines))
     return start(lines, store, apply_batch, trigger)
 
 
 def _add_side_totals(rows: DataFrame) -> DataFrame:
-    return deposits.judge(rows.groupBy(*deposits.KEY).agg(*deposits.added_side_totals()))
+    return deposits.with_variances(rows.groupBy(*deposits.KEY).agg(*deposits.added_side_totals()))
 
 
 def _still_open(items: DataFrame) -> DataFrame:

@@ -23,6 +23,13 @@ def read_stream(spark: SparkSession, folder: str, table: Declaration, **options:
     return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
+def create_if_missing(store: TableStore, table: str, like: Callable[[], DataFrame]) -> None:
+    """Publish an empty table with the columns of `like()`, so that it can be read before any row arrives."""
+    if table not in store.snapshot().tables:
+        with store.transaction() as draft:
+            draft.set_parts(table, like().schema, {})
+
+
 def start(
     rows: DataFrame, store: TableStore, apply_batch: Callable[[Draft, DataFrame], None], trigger: Trigger
 ) -> StreamingQuery:
