@@ -29,9 +29,12 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
     is_sound = F.col("line_text").rlike(rf"\A{field}(?:{separator}{field}){{{len(names) - 1}}}+\z")
     schema = ", ".join(f"{name} string" for name in names)
-    fields = F.from_csv("line_text", schema, {"sep": layout.separator, "escape": '"'})
+    # Spark's parser takes U+FFFF for the end of the line, so that character passes through it escaped.
+    escaped = F.expr(r"replace(replace(line_text, '%', '%25'), '\uFFFF', '%FF')")
+    restored = [rf"replace(replace(fields.{name}, '%FF', '\uFFFF'), '%25', '%') AS {name}" for name in names]
+    fields = F.from_csv(escaped, schema, {"sep": layout.separator, "escape": '"'})
     split = lines.withColumn("fields", evaluate_once(F.when(is_sound, fields)))
-    return split.select(*lines.columns, "fields.*", F.isnotnull("fields").alias("well_formed"))
+    return split.selectExpr(*lines.columns, *restored, "fields IS NOT NULL AS well_formed")
 
 
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from evenbooks import Settings
 from evenbooks.schemas import GL_JOURNAL, SL_AGGREGATES, Declaration
+from evenbooks.sources.store import TableStore
 
 SETTINGS = Settings(
     run_time=datetime(2025, 12, 31, 12),
@@ -102,6 +104,12 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
         assert_same_rows(bag(rows), Counter(expected.fetchall()))
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The rows of the last statement in `sql`."""
+    with database(folder) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -129,3 +137,14 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def crash_on_publish(store: TableStore, afterwards: bool = False):
+    """A context in which the job dies just before its tables are published, or just afterwards."""
+
+    def publish(draft) -> None:
+        if afterwards:
+            TableStore.publish(store, draft)
+        raise OSError("crash made up for the test")
+
+    return patch.object(store, "publish", publish)
