@@ -14,7 +14,7 @@ from evenbooks.functions.money import debit_credit_totals
 from evenbooks.functions.text import fold, tidy
 from evenbooks.operators.documents import document_key
 from evenbooks.operators.enrichment import with_labels
-from evenbooks.operators.skew import rank_descending
+from evenbooks.operators.skew import as_lookup, rank_descending
 from evenbooks.scratch import materialize
 from evenbooks.settings import Settings
 from evenbooks.sources.store import TableStore
@@ -25,8 +25,9 @@ HISTOGRAMS = "trait_histograms"
 ACCOUNT_KINDS = ("other", "bank", "savings", "time_deposit", "clearing", "tax", "payable", "income", "expense")
 
 # The score of a trait value that the model has never seen.
-_UNSEEN_BITS = 30.0
+_UNSEEN_BITS = 30
 
+_BIN = ["document_type", "trait", "value"]
 _SHOWN = ("document_number", "document_type", "posting_date", "line_count", "total_dr")
 
 
@@ -61,37 +62,38 @@ def describe_documents(journal: DataFrame, accounts: DataFrame, settings: Settin
 
 
 def learn_histograms(documents: DataFrame) -> DataFrame:
-    """One row per document type. Its `rarity` maps each trait, then each of its values, to bits."""
-    traits = documents.drop(*_SHOWN).columns
+    """For each document type, trait and value: its `documents` and its rarity in `bits`."""
     commonest = F.max("documents").over(Window.partitionBy("document_type", "trait"))
     return (
-        documents.groupBy("document_type", *traits)
-        .count()
-        .unpivot(["document_type", "count"], traits, "trait", "value")
-        .groupBy("document_type", "trait", "value")
+        _profile_traits(documents)
+        .groupBy(*_BIN)
         .agg(F.sum("count").alias("documents"))
-        .withColumn("bits", F.log2(commonest / F.col("documents")))
-        .groupBy("document_type", "trait")
-        .agg(_as_map("value", "bits").alias("bits"))
-        .groupBy("document_type")
-        .agg(_as_map("trait", "bits").alias("rarity"))
+        .withColumn("bits", F.log2(commonest / F.col("documents")).cast("decimal(8,4)"))
     )
 
 
 def score_documents(documents: DataFrame, histograms: DataFrame) -> DataFrame:
     """Replace the traits with an `anomaly_score` and the `main_reason`, null for a wholly usual document."""
-    traits = documents.drop(*_SHOWN).columns
-    rated = documents.join(histograms, "document_type", "left").withColumns(
-        {
-            f"{name}_bits": F.nvl(F.try_element_at(F.col("rarity")[name], F.col(name)), F.lit(_UNSEEN_BITS))
-            for name in traits
-        }
+    bits = F.nvl("bits", F.lit(_UNSEEN_BITS))
+    rarest = F.max(F.when(bits > 0, F.struct(bits, F.concat_ws("=", "trait", "value").alias("reason"))))
+    scores = (
+        _profile_traits(documents)
+        .join(histograms, _BIN, "left")
+        .groupBy(*_profile(documents))
+        .agg(F.sum(bits).cast("double").alias("anomaly_score"), rarest.reason.alias("main_reason"))
     )
-    bits = [F.col(f"{name}_bits") for name in traits]
-    most = F.nullif(F.greatest(*bits), F.lit(0.0))
-    reasons = [F.when(own == most, F.concat(F.lit(f"{name}="), name)) for name, own in zip(traits, bits)]
-    score = F.round(sum(bits), 4)
-    return rated.select(*_SHOWN, score.alias("anomaly_score"), F.coalesce(*reasons).alias("main_reason"))
+    return documents.join(as_lookup(scores), _profile(documents)).select(*_SHOWN, "anomaly_score", "main_reason")
+
+
+def _profile(documents: DataFrame) -> list[str]:
+    return ["document_type", *documents.drop(*_SHOWN).columns]
+
+
+def _profile_traits(documents: DataFrame) -> DataFrame:
+    """Documents of one type with equal traits share a profile. This lists each profile once per trait."""
+    _, *traits = profile = _profile(documents)
+    values = F.map_from_arrays(F.lit(traits), F.array(*traits))
+    return documents.groupBy(*profile).count().select("*", F.explode(values).alias("trait", "value"))
 
 
 def _traits(settings: Settings) -> dict[str, Column]:
@@ -122,7 +124,3 @@ def _kind_names(mask: str) -> Column:
 def _power_of_two_below(count: Column) -> Column:
     """0, 1, 2, 4, 8 and so on: the lower edge of the count's histogram bin."""
     return F.when(count == 0, 0).otherwise(F.pow(2, F.length(F.bin(count)) - 1)).cast("long")
-
-
-def _as_map(key: str, value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(key, value)))

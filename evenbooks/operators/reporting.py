@@ -16,7 +16,7 @@ DEPOSITS, BANK = "DEPOSITS", "BANK"
 
 
 def report_exceptions(deposits: DataFrame, bank: DataFrame) -> DataFrame:
-    """Every unmatched row of both reconciliations, ranked by the size of its difference."""
+    """Every unmatched row of both reconciliations, ranked and ordered by the size of its difference."""
     bank_rows = bank.filter(is_exception()).select(
         F.lit(BANK).alias("recon"),
         "posting_date",

@@ -58,7 +58,8 @@ def scan_in_slices(
     # The row id lets a cut fall between equal rows. Ids and cuts would come out differently if a
     # lost task were run again, so both are frozen before anything depends on them.
     identified = materialize(values.withColumn("_row", F.monotonically_increasing_id()))
-    ranges = identified.repartitionByRange(_task_count(rows), *keys, *order, "_row")
+    slices = _task_count(rows)
+    ranges = identified.repartitionByRange(slices, *keys, *order, "_row")
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     summaries = sliced.groupBy(*keys, "_slice").agg(
@@ -66,7 +67,7 @@ def scan_in_slices(
     )
     starts = _combine_earlier(summaries, keys, ["_slice"], running)
     is_row = F.isnotnull("_row")
-    started = sliced.unionByName(starts, allowMissingColumns=True)
+    started = sliced.unionByName(starts, allowMissingColumns=True).repartitionById(slices, "_slice")
     scanned = _combine_earlier(started, ["_slice", *keys], [is_row, *order], running)
     return scanned.filter(is_row).drop("_row", "_slice")
 
@@ -98,12 +99,13 @@ def per_group(
 
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Rank all rows by a non-null `value`, greatest first. Ties share a rank and leave a gap."""
-    rows = materialize(rows)
+    """Rank and order all rows by a non-null `value`, greatest first. Ties share a rank and leave a gap."""
+    # The frozen id lets the final sort spread one huge tie over many tasks.
+    rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
     ties = rows.groupBy(value).count()
     ahead = scan_in_slices(ties, [], [F.desc(value)], {"ahead": Running(F.sum, F.col("count"))})
     ranks = ahead.select(value, (F.coalesce("ahead", F.lit(0)) + 1).alias(name))
-    return rows.join(as_lookup(ranks), value).select(name, *rows.columns)
+    return rows.join(as_lookup(ranks), value).select(name, *rows.columns).orderBy(name, "_tie").drop("_tie")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

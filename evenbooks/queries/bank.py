@@ -63,8 +63,9 @@ def bank_match_subsets(spark: SparkSession, folder: str) -> DataFrame:
 def report_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every unmatched row of both reconciliations, largest difference first."""
     books = Books(spark, folder, prefixes=True)
-    report = reporting.report_exceptions(books.deposits_recon, books.bank_recon()).orderBy("exception_rank")
-    return books.new_store("exceptions").full_refresh("report_exceptions", report).orderBy("exception_rank")
+    report = reporting.report_exceptions(books.deposits_recon, books.bank_recon())
+    books.new_store("exceptions").full_refresh("report_exceptions", report)
+    return report
 
 
 def source_coverage_calendar(spark: SparkSession, folder: str) -> DataFrame:

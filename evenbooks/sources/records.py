@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection, Iterable
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from evenbooks.sources.store import WHOLE, Draft
 STATEMENT_COLUMNS = ("file_name", "account", "posting_date", "reference", "amount", "description")
 REJECT_COLUMNS = ("layout", "file_name", "line_text", "reason")
 
+# Spark's parser drops or stops at the last three of these, so they pass through it URL-encoded.
+_ESCAPED = "%+\0\ufeff\uffff"
+
 
 def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's fields as text, an empty one as null, and `well_formed`.
@@ -29,11 +33,12 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
     is_sound = F.col("line_text").rlike(rf"\A{field}(?:{separator}{field}){{{len(names) - 1}}}+\z")
     schema = ", ".join(f"{name} string" for name in names)
-    # Spark's parser takes U+FFFF for the end of the line, so that character passes through it escaped.
-    escaped = F.expr(r"replace(replace(line_text, '%', '%25'), '\uFFFF', '%FF')")
-    restored = [rf"replace(replace(fields.{name}, '%FF', '\uFFFF'), '%25', '%') AS {name}" for name in names]
+    escaped = F.col("line_text")
+    for character in _ESCAPED:
+        escaped = F.replace(escaped, F.lit(character), F.lit(quote(character)))
     fields = F.from_csv(escaped, schema, {"sep": layout.separator, "escape": '"'})
-    split = lines.withColumn("fields", evaluate_once(F.when(is_sound, fields)))
+    split = lines.withColumn("fields", evaluate_once(F.when(is_sound, fields))).select("*", "fields.*")
+    restored = [f"if(contains({name}, '%'), url_decode({name}), {name}) AS {name}" for name in names]
     return split.selectExpr(*lines.columns, *restored, "fields IS NOT NULL AS well_formed")
 
 
