@@ -21,7 +21,11 @@ REQUIRED_COLUMNS = ("company_code", "document_number", "document_type", "posting
 DEBIT, CREDIT = "0", "1"
 NORMAL, REVERSAL = "0", "1"
 
+GL_SOURCE_FILE = "gl_journal.csv"
+SL_SOURCE_FILE = "sl_aggregates.csv"
+
 _RAW_AMOUNT = "amount_in_local_currency"
+_RELABELLED = ("cleared_open_items_symbol", "document_type")
 
 
 def audit_columns(rows: DataFrame, source_file: str | Column, settings: Settings) -> DataFrame:
@@ -36,13 +40,9 @@ def gl_required_filter(journal: DataFrame) -> DataFrame:
     return journal.filter(all_of(F.isnotnull(name) for name in REQUIRED_COLUMNS))
 
 
-def gl_amount_decimal(journal: DataFrame, strict: bool = False) -> DataFrame:
-    """Add the signed `amount`. Unreadable text gives null or, if `strict`, fails the job."""
-    amount = parse_amount(F.col(_RAW_AMOUNT))
-    if strict:
-        failure = F.raise_error(F.concat(F.lit("unreadable journal amount: "), _RAW_AMOUNT))
-        amount = F.when(F.isnotnull(_RAW_AMOUNT), F.coalesce(amount, failure))
-    return journal.withColumn("amount", evaluate_once(amount))
+def gl_amount_decimal(journal: DataFrame) -> DataFrame:
+    """Add the signed `amount`, which is null where the text is unreadable."""
+    return journal.withColumn("amount", evaluate_once(parse_amount(F.col(_RAW_AMOUNT))))
 
 
 def gl_split_dr_cr(journal: DataFrame) -> DataFrame:
@@ -102,10 +102,13 @@ def gl_doc_reversal(journal: DataFrame, settings: Settings) -> DataFrame:
     return journal.withColumn("is_reversal", yes_no(is_reversal_document(settings)))
 
 
-def assess_journal(journal: DataFrame) -> DataFrame:
-    """Add to every raw line its amounts and the `reason` for refusing it, null if it is accepted."""
+def assess_journal(journal: DataFrame, strict: bool = False) -> DataFrame:
+    """Add to every raw line its amounts and the `reason` for refusing it, null if it is accepted.
+
+    If `strict`, an unreadable amount on an otherwise sound line fails the job instead.
+    """
     reasons = {f"missing {name}": F.isnull(name) for name in REQUIRED_COLUMNS}
-    reasons["bad amount"] = _amount_is_unreadable()
+    reasons["bad amount"] = _amount_is_unreadable(strict)
     return gl_split_dr_cr(gl_amount_decimal(journal)).withColumn("reason", first_label(reasons))
 
 
@@ -116,25 +119,24 @@ def gl_quarantine(journal: DataFrame) -> DataFrame:
 
 def accepted_lines(journal: DataFrame, strict: bool = False) -> DataFrame:
     """The raw lines that cleansing accepts, with `amount`, `amount_dr` and `amount_cr` added."""
-    parsed = gl_amount_decimal(gl_required_filter(journal), strict)
-    return gl_split_dr_cr(parsed.filter(~_amount_is_unreadable()))
+    parsed = gl_amount_decimal(gl_required_filter(journal))
+    return gl_split_dr_cr(parsed.filter(~_amount_is_unreadable(strict)))
 
 
-def silver_gl(
-    journal: DataFrame, settings: Settings, source_file: str | Column = "gl_journal.csv"
-) -> DataFrame:
+def silver_gl(journal: DataFrame, settings: Settings, source_file: str | Column = GL_SOURCE_FILE) -> DataFrame:
     """The cleansed journal. Columns beyond the raw sixteen are carried along at the end."""
     carried = [name for name in journal.columns if name not in GL_JOURNAL.types]
-    return (
-        accepted_lines(journal, settings.strict_amounts)
-        .transform(gl_clearing_status)
-        .transform(gl_doc_type_upper)
-        .transform(gl_doc_type_label, settings)
-        .transform(gl_prior_period)
-        .transform(gl_deposit_reversal, settings)
-        .transform(audit_columns, source_file, settings)
-        .select(*SILVER_GL.columns, *carried)
-    )
+    lines = accepted_lines(journal, settings.strict_amounts)
+    return _labelled(lines, settings, source_file).select(*SILVER_GL.columns, *carried)
+
+
+def silver_or_refused(journal: DataFrame, settings: Settings, source_file: str | Column = GL_SOURCE_FILE) -> DataFrame:
+    """The rows of `silver_gl` and of `gl_quarantine` from one pass. Only the latter have a `reason`."""
+    refused = F.isnotnull("reason")
+    assessed = assess_journal(journal, settings.strict_amounts).withColumn("raw", F.struct(*_RELABELLED))
+    as_delivered = {name: F.when(refused, F.col("raw")[name]).otherwise(F.col(name)) for name in _RELABELLED}
+    as_delivered[_RAW_AMOUNT] = F.when(refused, F.col(_RAW_AMOUNT))
+    return _labelled(assessed, settings, source_file).withColumns(as_delivered).drop("raw", "amount")
 
 
 def category_digit() -> Column:
@@ -188,9 +190,7 @@ def sl_reversal_label(subledger: DataFrame) -> DataFrame:
     return subledger.withColumn("transaction_reversal_flag", _reversal_label(reversal_digit()))
 
 
-def silver_sl(
-    subledger: DataFrame, settings: Settings, source_file: str | Column = "sl_aggregates.csv"
-) -> DataFrame:
+def silver_sl(subledger: DataFrame, settings: Settings, source_file: str | Column = SL_SOURCE_FILE) -> DataFrame:
     """The cleansed subledger. Columns beyond the raw five are carried along at the end."""
     carried = [name for name in subledger.columns if name not in SL_AGGREGATES.types]
     return (
@@ -204,8 +204,23 @@ def silver_sl(
     )
 
 
-def _amount_is_unreadable() -> Column:
-    return F.isnull("amount") & F.isnotnull(_RAW_AMOUNT)
+def _labelled(lines: DataFrame, settings: Settings, source_file: str | Column) -> DataFrame:
+    return (
+        gl_clearing_status(lines)
+        .transform(gl_doc_type_upper)
+        .transform(gl_doc_type_label, settings)
+        .transform(gl_prior_period)
+        .transform(gl_deposit_reversal, settings)
+        .transform(audit_columns, source_file, settings)
+    )
+
+
+def _amount_is_unreadable(strict: bool) -> Column:
+    unreadable = F.isnull("amount") & F.isnotnull(_RAW_AMOUNT)
+    if not strict:
+        return unreadable
+    failure = F.raise_error(F.concat(F.lit("unreadable journal amount: "), _RAW_AMOUNT))
+    return F.when(unreadable, failure).otherwise(False)
 
 
 def _reversal_label(digit: Column) -> Column:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbooks.operators.skew import HOT_GROUP_ROWS, as_lookup, limit_of
+from evenbooks.operators.skew import HOT_GROUP_ROWS, as_lookup, limit_of, task_count
 from evenbooks.scratch import materialize, materialize_and_measure, materialize_as_table
 
 
@@ -20,11 +20,11 @@ def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
     by several tasks tie those results together in a smaller graph, which is solved the same way.
     """
     both_ways = links.select("source", "target").union(links.select("target", "source"))
-    slices = math.ceil(both_ways.count() / limit_of(links, HOT_GROUP_ROWS))
+    slices = _slice_count(both_ways)
     # Ranges keep a node's links together, yet split a node that has more than a task should hold.
-    sliced = both_ways.repartitionByRange(max(slices, 1), "source", "target")
+    sliced = both_ways.repartitionByRange(slices, "source", "target")
     local = materialize(_components_within_partitions(sliced, seed=_depth))
-    if slices <= 1:
+    if slices == 1:
         return local
 
     # A node occurs once per slice at most, which bounds the window.
@@ -60,6 +60,12 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     return paths.select("node", *[F.when(F.col("ended"), F.col(name)).alias(name) for name in ("depth", *of_last_link)])
 
 
+def _slice_count(links: DataFrame) -> int:
+    """Enough slices to keep the tasks busy, and more where one would exceed ten hot groups' rows."""
+    loads = links.count() / limit_of(links, HOT_GROUP_ROWS)
+    return math.ceil(max(1, min(loads, task_count(links)), loads / 10))
+
+
 def _doubled(paths: DataFrame, of_last_link: Sequence[str]) -> DataFrame:
     """Extend each open path by the path that starts where it stands. If none starts there, it has ended."""
     onward = paths.select(F.col("node").alias("root"), F.struct(*of_last_link, "depth", "ended").alias("next"))

@@ -66,7 +66,7 @@ def _sums(members: DataFrame) -> DataFrame:
     one_reference = (F.count("gl_reference") == F.count("*")) & (
         F.min(F.xxhash64("gl_reference")) == F.max(F.xxhash64("gl_reference"))
     )
-    groups = as_lookup(
+    groups = materialize(
         members.groupBy(*_GROUP)
         .agg(
             total("gl_amount").alias("amount"),
@@ -77,7 +77,7 @@ def _sums(members: DataFrame) -> DataFrame:
         .filter((F.col("gl_lines") > 1) & ~F.col("one_reference"))
         .drop("one_reference")
     )
-    partial = members.join(groups.filter(F.col("gl_lines") > 2), _GROUP).select(
+    partial = members.join(as_lookup(groups.filter(F.col("gl_lines") > 2)), _GROUP).select(
         *_GROUP,
         difference("amount", "gl_amount").alias("amount"),
         (F.col("gl_lines") - 1).alias("gl_lines"),

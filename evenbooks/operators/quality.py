@@ -22,6 +22,23 @@ class Rule(NamedTuple):
     fails: Column
 
 
+class Profile(NamedTuple):
+    """A named listing of the values of a text expression: all of them, or only those that repeat."""
+
+    check_name: str
+    column_name: str
+    value: Column
+    repeats_only: bool = False
+
+
+def all_values(column: str) -> Profile:
+    return Profile("values", column, fold(column))
+
+
+def repeats(column: str) -> Profile:
+    return Profile("repeated", column, fold(column), repeats_only=True)
+
+
 def not_null(column: str) -> Rule:
     return Rule("null", column, F.isnull(column))
 
@@ -54,15 +71,43 @@ def not_negative(column: str, name: str = "negative", among: Column | None = Non
     return Rule(name, column, unsound if among is None else among & unsound)
 
 
-def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule with the number of rows that break it, zero included."""
-    counts = [F.struct(*_names(rule), F.count_if(rule.fails).alias("row_count")) for rule in rules]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+def run_suite(rows: DataFrame, rules: Sequence[Rule], profiles: Sequence[Profile] = ()) -> DataFrame:
+    """Count the rows that break each rule, zero included, and the rows with each value of each profile.
+
+    Gives `check_name`, `column_name`, `column_value` and `row_count`, from one scan and one shuffle.
+    """
+    checks = [*profiles, *rules]
+    # A broken rule yields its own index as value. Were that a constant, Catalyst would drop it from the
+    # join key below and shuffle all counts again, by their few indexes alone.
+    cells = [profile.value for profile in profiles]
+    cells += [F.when(rule.fails, str(number)) for number, rule in enumerate(rules, start=len(profiles))]
+    index, value = F.col("index"), F.col("value")
+    is_profile = index < len(profiles)
+    counts = (
+        rows.select(F.posexplode(F.array(*cells)).alias("index", "value"))
+        .filter(is_profile | value.isNotNull())
+        .groupBy("index", "value")
+        .count()
+    )
+    every_rule = rows.sparkSession.range(len(profiles), len(checks), numPartitions=1).select(
+        F.col("id").cast("int").alias("index"), F.col("id").cast("string").alias("value")
+    )
+    repeats_only = index.isin([number for number, profile in enumerate(profiles) if profile.repeats_only])
+    return (
+        counts.filter(~repeats_only | (F.col("count") > 1))
+        .join(every_rule.hint("shuffle_hash"), ["index", "value"], "full")
+        .select(
+            F.lit([check.check_name for check in checks])[index].alias("check_name"),
+            F.lit([check.column_name for check in checks])[index].alias("column_name"),
+            F.when(is_profile, value).alias("column_value"),
+            F.nvl("count", F.lit(0)).alias("row_count"),
+        )
+    )
 
 
 def list_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each offending row once for every rule it breaks, led by the rule's names."""
-    return _rows_per_hit(rows, [(F.struct(*_names(rule)), rule.fails) for rule in rules])
+    return _rows_per_hit(rows, [(_names(rule), rule.fails) for rule in rules])
 
 
 def sample_violations(rows: DataFrame, rule: Rule, size: int) -> DataFrame:
@@ -80,8 +125,8 @@ def lookup_rows(rows: DataFrame, searches: Mapping[str, str]) -> DataFrame:
     return _rows_per_hit(rows, hits)
 
 
-def _names(rule: Rule) -> list[Column]:
-    return [F.lit(rule.check_name).alias("check_name"), F.lit(rule.column_name).alias("column_name")]
+def _names(rule: Rule) -> Column:
+    return F.struct(F.lit(rule.check_name).alias("check_name"), F.lit(rule.column_name).alias("column_name"))
 
 
 def _rows_per_hit(rows: DataFrame, tests: Sequence[tuple[Column, Column]]) -> DataFrame:

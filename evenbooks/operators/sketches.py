@@ -37,15 +37,20 @@ def approx_distinct_profile(rows: DataFrame, date_column: str, columns: Sequence
         for name in columns
     ]
     scopes = F.array(F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("NONE")), F.lit("ALL"))
+    # These rows keep 'ALL' in the result of an empty table.
+    whole_table = rows.sparkSession.range(0, 1, numPartitions=1).select(
+        F.lit("ALL").alias("scope"), F.explode(F.lit(list(columns))).alias("column_name")
+    )
     return (
         _in_lanes(rows)
         .groupBy("_lane", month_of(date_column).alias("month"))
         .agg(F.array(*profiles).alias("profiles"))
         .withColumn("scope", F.explode(scopes))
         .select("scope", F.inline("profiles"))
+        .unionByName(whole_table, allowMissingColumns=True)
         .groupBy("scope", "column_name")
         .agg(
-            F.sum("non_null_rows").alias("non_null_rows"),
+            F.nvl(F.sum("non_null_rows"), F.lit(0)).alias("non_null_rows"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
     )

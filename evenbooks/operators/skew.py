@@ -38,6 +38,10 @@ def limit_of(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
 
 
+def task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scan_in_window(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], running: Mapping[str, Running]
 ) -> DataFrame:
@@ -58,13 +62,14 @@ def scan_in_slices(
     # The row id lets a cut fall between equal rows. Ids and cuts would come out differently if a
     # lost task were run again, so both are frozen before anything depends on them.
     identified = materialize(values.withColumn("_row", F.monotonically_increasing_id()))
-    slices = _task_count(rows)
+    slices = task_count(rows)
     ranges = identified.repartitionByRange(slices, *keys, *order, "_row")
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *[item.combine(name).alias(name) for name, item in running.items()]
     )
+    # A group has one summary per slice, so this window stays small even without any keys.
     starts = _combine_earlier(summaries, keys, ["_slice"], running)
     is_row = F.isnotnull("_row")
     started = sliced.unionByName(starts, allowMissingColumns=True).repartitionById(slices, "_slice")
@@ -136,7 +141,7 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
     largest = sizes.filter(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.group for row in largest.take(_task_count(rows))]
+    return [row.group for row in largest.take(task_count(rows))]
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -144,7 +149,3 @@ def _row_bytes(rows: DataFrame) -> Column:
     varying = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
     varying += [64 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
     return sum((F.nvl(size, F.lit(0)) for size in varying), F.lit(16 * len(rows.columns)))
-
-
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

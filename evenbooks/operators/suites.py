@@ -4,7 +4,6 @@ A suite gives `check_name`, `column_name`, `column_value` and `row_count`: one r
 value, and one per profiled value.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 from evenbooks.functions.text import fold
 from evenbooks.operators import quality
 from evenbooks.operators.cleansing import CREDIT, DEBIT, NORMAL, REVERSAL, category_digit, reversal_digit
-from evenbooks.operators.profiling import value_counts
-from evenbooks.operators.quality import Rule
+from evenbooks.operators.quality import Profile, Rule
 from evenbooks.settings import Settings
 
 # The number of characters of each journal identifier.
@@ -59,12 +57,12 @@ def bronze_sl_rules(settings: Settings) -> list[Rule]:
 
 def profile_bronze_gl(journal: DataFrame, settings: Settings) -> DataFrame:
     """The suite for the raw journal."""
-    return _suite(journal, bronze_gl_rules(settings), _LISTED_IN_FULL, [_STATUS, *_LISTED_IF_REPEATED])
+    return quality.run_suite(journal, bronze_gl_rules(settings), [*_journal_profiles(), quality.repeats(_STATUS)])
 
 
 def profile_bronze_sl(subledger: DataFrame, settings: Settings) -> DataFrame:
     """The suite for the raw subledger."""
-    return _suite(subledger, bronze_sl_rules(settings), ["transaction_type_code"])
+    return quality.run_suite(subledger, bronze_sl_rules(settings), [quality.all_values("transaction_type_code")])
 
 
 def validate_silver_gl(journal: DataFrame, settings: Settings) -> DataFrame:
@@ -73,12 +71,8 @@ def validate_silver_gl(journal: DataFrame, settings: Settings) -> DataFrame:
         *_journal_rules(settings, settings.earliest_date, optional_may_be_null=False),
         Rule("null", "amount", F.isnull("amount_dr") & F.isnull("amount_cr")),
     ]
-    pairs = journal.groupBy(
-        F.lit("pairs").alias("check_name"),
-        F.lit("document_type").alias("column_name"),
-        F.concat_ws("=", fold("document_type"), "document_type_description").alias("column_value"),
-    ).agg(F.count("*").alias("row_count"))
-    return _suite(journal, rules, [_STATUS, *_LISTED_IN_FULL], _LISTED_IF_REPEATED).unionByName(pairs)
+    pairs = Profile("pairs", "document_type", F.concat_ws("=", fold("document_type"), "document_type_description"))
+    return quality.run_suite(journal, rules, [*_journal_profiles(), quality.all_values(_STATUS), pairs])
 
 
 def gl_rule_violations(journal: DataFrame, settings: Settings) -> DataFrame:
@@ -108,13 +102,5 @@ def _journal_rules(settings: Settings, oldest_document: date, optional_may_be_nu
     ]
 
 
-def _suite(
-    rows: DataFrame, rules: Sequence[Rule], in_full: Sequence[str], if_repeated: Sequence[str] = ()
-) -> DataFrame:
-    listed_in_full = F.col("column_name").isin(*in_full)
-    values = (
-        value_counts(rows, [*in_full, *if_repeated])
-        .filter(listed_in_full | (F.col("row_count") > 1))
-        .select(F.when(listed_in_full, "values").otherwise("repeated").alias("check_name"), "*")
-    )
-    return values.unionByName(quality.count_violations(rows, rules), allowMissingColumns=True)
+def _journal_profiles() -> list[Profile]:
+    return [*map(quality.all_values, _LISTED_IN_FULL), *map(quality.repeats, _LISTED_IF_REPEATED)]

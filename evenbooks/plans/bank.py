@@ -63,7 +63,7 @@ def bank_recon_refresh(
             lambda: _require_each_line_once(statement, recon, "statement_amount"),
             lambda: _require_each_line_once(ledger, recon, "gl_amount"),
         )
-    return store.snapshot(draft.version + 1)
+    return draft
 
 
 def _load_statement_side(

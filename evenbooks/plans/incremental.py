@@ -21,10 +21,10 @@ from evenbooks.settings import Settings
 from evenbooks.sources.landing import Delivery, Landing
 from evenbooks.sources.layouts import GL_LAYOUT, SL_LAYOUT, Layout
 from evenbooks.sources.records import good_records, parse_records, rejects_of, store_records
-from evenbooks.sources.store import Draft, Snapshot, TableStore
+from evenbooks.sources.store import Draft, TableStore
 from evenbooks.sources.upsert import upsert
 
-CONTRIBUTIONS = "delivery_totals"
+SHARES = "delivery_shares"
 
 _FIGURES = (*deposits.COUNTS, *deposits.SUMS)
 
@@ -35,19 +35,16 @@ def incremental_load(store: TableStore, landing: Landing, max_reject_share: floa
     Lines have no key, so a delivery replaces its whole month; other months are not touched. If more
     than `max_reject_share` of a delivery's records are bad, the run raises and changes nothing.
     """
-    published = store.snapshot()
-    pending = _pending(published, landing.current(GL_LAYOUT))
-    if pending or JOURNAL not in published.tables:
-        months = [delivery.file_month.isoformat() for delivery in pending]
-        records = parse_records(landing.read(pending), GL_LAYOUT)
-        columns = ["file_month", "delivered_at", *GL_LAYOUT.fields.columns]
-        with store.transaction() as draft:
+    with store.transaction() as draft:
+        pending = _pending(draft, landing.current(GL_LAYOUT))
+        if pending or JOURNAL not in draft.tables:
+            months = [delivery.file_month.isoformat() for delivery in pending]
+            records = parse_records(landing.read(pending), GL_LAYOUT)
+            columns = ["file_month", "delivered_at", *GL_LAYOUT.fields.columns]
             store_records(draft, JOURNAL, records, columns, part=F.col("file_month"), replacing=months)
-            if max_reject_share < 1:
-                for month in months:
-                    _require_few_rejects(draft, month, max_reject_share)
+            _require_few_rejects(draft, months, max_reject_share)
             _record(draft, pending)
-    return store.read(JOURNAL)
+    return draft.read(JOURNAL)
 
 
 def recon_incremental_refresh(store: TableStore, landing: Landing, settings: Settings) -> DataFrame:
@@ -58,28 +55,21 @@ def recon_incremental_refresh(store: TableStore, landing: Landing, settings: Set
     However many deliveries are waiting, they take one pass, and `last_changed_at` comes out as if
     each had been applied on arrival.
     """
-    published = store.snapshot()
-    gl_pending, sl_pending = (_pending(published, landing.deliveries(layout)) for layout in (GL_LAYOUT, SL_LAYOUT))
-    pending = gl_pending + sl_pending
-    if pending or RECON not in published.tables:
-        with store.transaction() as draft:
-            shares = _shares(landing, gl_pending, sl_pending, settings)
-            folder = draft.write(CONTRIBUTIONS, shares.withColumn("part", F.col("delivery")), "part")
-            parts = {**draft.parts(CONTRIBUTIONS), **draft.parts_in(folder)}
-            draft.set_parts(CONTRIBUTIONS, shares.schema, parts)
-
+    with store.transaction() as draft:
+        pending = _pending(draft, landing.deliveries(GL_LAYOUT) + landing.deliveries(SL_LAYOUT))
+        if pending or RECON not in draft.tables:
+            shares = _shares(landing, pending, settings)
+            draft.split(shares, F.lit(SHARES), {SHARES: shares.columns}, part=F.col("delivery"), replacing=())
             added_at = {delivery.label: delivery.delivered_at for delivery in pending}
             withdrawn_at = _record(draft, pending)
-            changes = _changes(draft.read(CONTRIBUTIONS, added_at.keys() | withdrawn_at), added_at, withdrawn_at)
+            changes = _changes(draft.read(SHARES, added_at | withdrawn_at), added_at, withdrawn_at)
             upsert(draft, RECON, changes, deposits.KEY, _apply_changes)
-            current = {label: path for label, path in parts.items() if label not in withdrawn_at}
-            draft.set_parts(CONTRIBUTIONS, shares.schema, current)
-    return store.read(RECON)
+    return draft.read(RECON)
 
 
-def _pending(published: Snapshot, deliveries: Sequence[Delivery]) -> list[Delivery]:
+def _pending(draft: Draft, deliveries: Sequence[Delivery]) -> list[Delivery]:
     """The deliveries that are newer than the one last applied for their layout and month."""
-    applied = published.notes.get("deliveries", {})
+    applied = draft.notes.get("deliveries", {})
     return [delivery for delivery in deliveries if delivery.label > max(applied.get(delivery.series, [""]))]
 
 
@@ -94,22 +84,24 @@ def _record(draft: Draft, deliveries: Sequence[Delivery]) -> dict[str, datetime]
     return superseded
 
 
-def _require_few_rejects(draft: Draft, month: str, max_share: float) -> None:
-    loaded, rejected = (draft.read(table, [month]).count() for table in (JOURNAL, rejects_of(JOURNAL)))
-    if rejected > max_share * (loaded + rejected):
-        raise ControlError(f"the delivery for {month} has {rejected} bad records among {loaded + rejected}")
+def _require_few_rejects(draft: Draft, months: Sequence[str], max_share: float) -> None:
+    if max_share >= 1:
+        return
+    for month in months:
+        loaded, rejected = (draft.read(table, [month]).count() for table in (JOURNAL, rejects_of(JOURNAL)))
+        if rejected > max_share * (loaded + rejected):
+            raise ControlError(f"the delivery for {month} has {rejected} bad records among {loaded + rejected}")
 
 
-def _shares(
-    landing: Landing, gl_deliveries: Sequence[Delivery], sl_deliveries: Sequence[Delivery], settings: Settings
-) -> DataFrame:
+def _shares(landing: Landing, deliveries: Sequence[Delivery], settings: Settings) -> DataFrame:
     """What each delivery contributes to each day and code."""
 
-    def records(deliveries: Sequence[Delivery], layout: Layout) -> DataFrame:
-        return good_records(landing.read(deliveries), layout, "delivery")
+    def records(layout: Layout) -> DataFrame:
+        lines = landing.read([delivery for delivery in deliveries if delivery.layout == layout.name])
+        return good_records(lines, layout, "delivery")
 
-    journal = cleansing.silver_gl(records(gl_deliveries, GL_LAYOUT), settings)
-    subledger = cleansing.silver_sl(records(sl_deliveries, SL_LAYOUT), settings)
+    journal = cleansing.silver_gl(records(GL_LAYOUT), settings)
+    subledger = cleansing.silver_sl(records(SL_LAYOUT), settings)
     return deposits.side_totals(movements.fact_deposits_movement(journal, subledger, settings, "delivery"), "delivery")
 
 

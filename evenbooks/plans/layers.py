@@ -9,18 +9,19 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenbooks.concurrency import in_parallel
 from evenbooks.errors import LayerError
 from evenbooks.functions.dates import month_of
 from evenbooks.operators import cleansing, codes, movements
 from evenbooks.operators.conformance import conform_schema, overlong_values
-from evenbooks.schemas import DIM_TRANSACTION_CODES, FACT_DEPOSITS_MOVEMENT, SILVER_GL, SILVER_SL
+from evenbooks.schemas import DIM_TRANSACTION_CODES, FACT_DEPOSITS_MOVEMENT, GL_JOURNAL, SILVER_GL, SILVER_SL
 from evenbooks.settings import Settings
 from evenbooks.sources.layouts import GL_LAYOUT, SL_LAYOUT, Layout
 from evenbooks.sources.lines import count_files, read_lines
 from evenbooks.sources.records import parse_records, store_records
-from evenbooks.sources.store import Draft, Snapshot, TableStore
+from evenbooks.sources.store import WHOLE, Draft, Snapshot, TableStore
 
 JOURNAL = SILVER_GL.name
 SUBLEDGER = SILVER_SL.name
@@ -89,15 +90,22 @@ def write_bronze(draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[s
 
 
 def write_silver(draft: Draft, raw_journal: DataFrame, raw_subledger: DataFrame, settings: Settings) -> None:
-    """Exports are monthly, so a task holds few months and can write them without a shuffle."""
-    journal = conform_schema(cleansing.silver_gl(raw_journal, settings), SILVER_GL)
+    lines = cleansing.silver_or_refused(conform_schema(raw_journal, GL_JOURNAL), settings)
     subledger = conform_schema(cleansing.silver_sl(raw_subledger, settings), SILVER_SL)
+    # Exports are monthly, so a task holds few months and can write them without a shuffle.
+    month = F.when(F.isnull("reason"), month_of("posting_date").cast("string")).otherwise(WHOLE)
     in_parallel(
         draft.store.spark,
-        lambda: draft.replace(JOURNAL, journal, part=month_of("posting_date")),
+        lambda: store_cleansed(draft, JOURNAL, lines, part=month),
         lambda: draft.replace(SUBLEDGER, subledger, order=["transaction_posting_date"]),
-        lambda: draft.replace(QUARANTINE, cleansing.gl_quarantine(raw_journal).hint("rebalance")),
     )
+    conform_schema(draft.read(JOURNAL), SILVER_GL)
+
+
+def store_cleansed(draft: Draft, table: str, lines: DataFrame, *carried: str, **parts) -> None:
+    """Store the accepted rows of `silver_or_refused` as `table`, and the others in the quarantine."""
+    tables = {table: [*SILVER_GL.columns, *carried], QUARANTINE: [*GL_JOURNAL.columns, "reason", *carried]}
+    draft.split(lines, F.when(F.isnull("reason"), table).otherwise(QUARANTINE), tables, **parts)
 
 
 def write_gold(draft: Draft, journal: DataFrame, subledger: DataFrame, settings: Settings) -> None:

@@ -42,7 +42,7 @@ def warehouse_refresh(
         with warehouse.loading(layer) as draft:
             write(draft)
             draft.notes["completion"] = completion
-        return draft.store.snapshot(draft.version + 1)
+        return draft
 
     bronze = load("bronze", None, lambda draft: _bronze(draft, gl_folders, sl_folders, settings))
     silver = load("silver", bronze.version, lambda draft: _silver(draft, bronze, settings))

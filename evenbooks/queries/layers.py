@@ -19,7 +19,7 @@ from evenbooks.operators import (
 )
 from evenbooks.plans import layers, load_reports, single_tables
 from evenbooks.queries.books import Books
-from evenbooks.scratch import new_folder
+from evenbooks.scratch import materialize, new_folder
 from evenbooks.sources.tables import table_path
 
 
@@ -103,11 +103,12 @@ def dim_codes_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Stable integer keys for the reconciliation's rows, the transaction codes and the accounts."""
     books = Books(spark, folder, prefixes=True)
-    dimension = codes.dim_transaction_codes(books.journal, books.subledger, books.settings)
+    # The dimension holds the same codes as the reconciliation, so one scan of the books serves both.
+    reconciled = materialize(books.deposits_recon.select("transaction_code", "posting_date"))
     no_date = F.lit(None).cast(schemas.DATE)
     entities = (
-        books.deposits_recon.select(F.lit("recon"), "transaction_code", "posting_date")
-        .union(dimension.select(F.lit("transaction"), "transaction_code", no_date).distinct())
+        reconciled.select(F.lit("recon"), "transaction_code", "posting_date")
+        .union(reconciled.select(F.lit("transaction"), "transaction_code", no_date).distinct())
         .union(books.accounts.select(F.lit("account"), "account", no_date))
         .toDF("entity", "natural_key", "posting_date")
     )

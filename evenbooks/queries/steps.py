@@ -29,7 +29,7 @@ def date_ordered_load(spark: SparkSession, folder: str) -> DataFrame:
 def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The raw subledger, stamped with the time of the run and its source file."""
     books = Books(spark, folder)
-    return cleansing.audit_columns(books.raw_subledger, "sl_aggregates.csv", books.settings)
+    return cleansing.audit_columns(books.raw_subledger, cleansing.SL_SOURCE_FILE, books.settings)
 
 
 def gl_required_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,10 +61,9 @@ def non_empty(lines: DataFrame) -> DataFrame:
 def _with_origin(text: DataFrame) -> DataFrame:
     """Add the file's name and, on the lines of a file's first split, a mark of that file."""
     # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
-    name = F.col("_metadata.file_name")
-    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    return text.select(
-        decoded.alias("file_name"),
-        F.col("value").alias("line_text"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).alias("_start_of"),
+    name = "_metadata.file_name"
+    return text.selectExpr(
+        f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
+        "value AS line_text",
+        "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL) AS _start_of",
     )

@@ -1,11 +1,11 @@
 """From CSV lines to typed records. A bad record keeps its text and gets a `reason`."""
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.functions.dates import parse_date
@@ -14,7 +14,7 @@ from evenbooks.functions.money import parse_amount
 from evenbooks.functions.text import is_longer_than, tidy
 from evenbooks.schemas import DATE, MONEY
 from evenbooks.sources.layouts import Layout
-from evenbooks.sources.store import WHOLE, Draft
+from evenbooks.sources.store import Draft
 
 STATEMENT_COLUMNS = ("file_name", "account", "posting_date", "reference", "amount", "description")
 REJECT_COLUMNS = ("layout", "file_name", "line_text", "reason")
@@ -84,31 +84,14 @@ def rejects_of(table: str) -> str:
     return f"{table}_rejects"
 
 
-def store_records(
-    draft: Draft,
-    table: str,
-    records: DataFrame,
-    columns: Collection[str],
-    part: Column | None = None,
-    replacing: Collection[str] | None = None,
-) -> None:
+def store_records(draft: Draft, table: str, records: DataFrame, columns: Sequence[str], **parts) -> None:
     """Store `columns` of the good records as `table`, and the bad records as `<table>_rejects`.
 
-    Both are written in one pass, so no file is read or parsed twice. Rows go to the parts named by
-    `part`. They replace the parts labelled in `replacing`, by default all earlier ones.
+    No file is read or parsed twice. `parts` are the options of `Draft.split`.
     """
     is_bad, rejects = F.isnotnull("reason"), rejects_of(table)
-    routed = records.withColumn("line_text", F.when(is_bad, F.col("line_text"))).select(
-        *dict.fromkeys([*columns, *REJECT_COLUMNS]),
-        F.when(is_bad, rejects).otherwise(table).alias("table"),
-        F.lit(WHOLE if part is None else part).alias("part"),
-    )
-    folder = draft.write(table, routed, "table", "part")
-    for name, kept_columns in ((table, columns), (rejects, REJECT_COLUMNS)):
-        kept = {} if replacing is None else draft.parts(name)
-        parts = {label: path for label, path in kept.items() if label not in replacing}
-        parts.update(draft.parts_in(f"{folder}/table={name}"))
-        draft.set_parts(name, routed.select(*kept_columns).schema, parts)
+    rows = records.withColumn("line_text", F.when(is_bad, F.col("line_text")))
+    draft.split(rows, F.when(is_bad, rejects).otherwise(table), {table: columns, rejects: REJECT_COLUMNS}, **parts)
 
 
 def _parse_statement(lines: DataFrame, layout: Layout) -> DataFrame:

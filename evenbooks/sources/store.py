@@ -47,17 +47,19 @@ class TableStore:
 
     @contextmanager
     def transaction(self) -> Iterator["Draft"]:
-        """A draft of the next version, published if the block ends without an error."""
+        """A draft of the next version, published if the block changes it and ends without an error."""
         draft = Draft(self, self.latest_version())
+        unchanged = draft.log_entry()
         yield draft
-        self.publish(draft)
+        if draft.log_entry() != unchanged:
+            self.publish(draft)
 
     def publish(self, draft: "Draft") -> None:
-        entry = json.dumps({"tables": draft.tables, "notes": draft.notes})
         try:
-            self.files.create_text(self.log_path(draft.version + 1), entry)
+            self.files.create_text(self.log_path(draft.version + 1), draft.log_entry())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed after version {draft.version}") from error
+        draft.version += 1
 
     def full_refresh(self, table: str, rows: DataFrame, **layout) -> DataFrame:
         """Replace one table, laid out as in `Draft.replace`, and return it as stored."""
@@ -128,11 +130,31 @@ class Draft(Snapshot):
             ordered = rows.withColumn("part", part).sortWithinPartitions("part", *order)
             self.set_parts(table, rows.schema, self.parts_in(self.write(table, ordered, "part")))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table as a new part, and return them as stored."""
-        label = uuid.uuid4().hex
-        self.set_parts(table, rows.schema, {**self.parts(table), label: self.write(table, rows)})
-        return self.read(table, [label])
+    def split(
+        self,
+        rows: DataFrame,
+        destination: Column,
+        tables: Mapping[str, Sequence[str]],
+        part: Column | str = WHOLE,
+        replacing: Collection[str] | None = None,
+    ) -> None:
+        """Fill several tables in one pass. Each row goes to the table that `destination` names.
+
+        `tables` gives the columns of each. `part` is a label or a column of labels. The new parts
+        replace those labelled in `replacing`, by default all earlier ones.
+        """
+        columns = dict.fromkeys(name for names in tables.values() for name in names)
+        routed = rows.select(*columns, destination.alias("table"), F.lit(part).alias("part"))
+        folder = self.write(next(iter(tables)), routed, "table", "part")
+        for table, names in tables.items():
+            earlier = {} if replacing is None else self.parts(table)
+            kept = {label: path for label, path in earlier.items() if label not in replacing}
+            schema = StructType([routed.schema[name] for name in names])
+            self.set_parts(table, schema, kept | self.parts_in(f"{folder}/table={table}"))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to the table as a new part."""
+        self.set_parts(table, rows.schema, self.parts(table) | {uuid.uuid4().hex: self.write(table, rows)})
 
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         """Write rows to a new folder, which belongs to no table yet, and note how long it took."""
@@ -151,3 +173,6 @@ class Draft(Snapshot):
 
     def set_parts(self, table: str, schema: StructType, parts: Mapping[str, str]) -> None:
         self.tables[table] = {"schema": schema.jsonValue(), "parts": dict(parts)}
+
+    def log_entry(self) -> str:
+        return json.dumps({"tables": self.tables, "notes": self.notes})

@@ -32,7 +32,7 @@ def stream_feed_upsert(feed: DataFrame, store: TableStore, trigger: Trigger = CA
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         upsert(draft, POSTINGS, latest_versions(batch), _POSTING, latest_versions)
 
-    create_if_missing(store, POSTINGS, lambda: feed)
+    create_if_missing(store, POSTINGS, feed.schema)
     return start(feed, store, apply_batch, trigger)
 
 
@@ -52,7 +52,7 @@ def stream_feed_daily_totals(feed: DataFrame, store: TableStore, trigger: Trigge
             lambda: upsert(draft, DAILY_TOTALS, changes, WIDE_KEY, _add_daily_totals),
         )
 
-    create_if_missing(store, DAILY_TOTALS, lambda: _daily_changes(feed, withdrawn=feed))
+    create_if_missing(store, DAILY_TOTALS, _daily_changes(feed, withdrawn=feed).schema)
     return start(feed.drop("transaction_reference", "booked_at"), store, apply_batch, trigger)
 
 
@@ -70,7 +70,7 @@ def stream_feed_lateness(feed: DataFrame, store: TableStore, trigger: Trigger =
         )
 
     versions = feed.dropna(subset="booked_at").select(*_VERSION, "booked_at", "transaction_amount")
-    create_if_missing(store, LATENESS, lambda: _hourly_figures(versions))
+    create_if_missing(store, LATENESS, _hourly_figures(versions).schema)
     return start(versions, store, apply_batch, trigger)
 
 

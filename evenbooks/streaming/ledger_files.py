@@ -5,11 +5,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
-from evenbooks.concurrency import in_parallel
 from evenbooks.functions.money import debit_credit_totals, total
-from evenbooks.operators.cleansing import gl_quarantine, silver_gl
-from evenbooks.plans.layers import QUARANTINE
+from evenbooks.operators.cleansing import silver_or_refused
+from evenbooks.plans.layers import QUARANTINE, store_cleansed
+from evenbooks.schemas import TEXT, TOTAL, Declaration
 from evenbooks.settings import Settings
 from evenbooks.sources.layouts import GL_LAYOUT
 from evenbooks.sources.records import parse_records, rejects_of, store_records
@@ -22,6 +23,8 @@ CLEANSED = "silver_gl"
 LOAD_LOG = "load_log"
 
 _OUTCOMES = ("rejected", "quarantined", "loaded")
+_COUNTS, _TOTALS = ("records", *_OUTCOMES), ("total_dr", "total_cr")
+_LOG = Declaration(LOAD_LOG, {"file_name": TEXT} | dict.fromkeys(_COUNTS, LongType()) | dict.fromkeys(_TOTALS, TOTAL))
 
 
 def stream_gl_files(
@@ -34,17 +37,13 @@ def stream_gl_files(
 
     def apply_batch(draft: Draft, records: DataFrame) -> None:
         part = uuid.uuid4().hex
-        store_records(draft, RAW, records, ["file_name", *GL_LAYOUT.fields.columns], F.lit(part), replacing=())
-        raw, rejected = draft.read(RAW, [part]), draft.read(rejects_of(RAW), [part])
-        quarantined, loaded = in_parallel(
-            store.spark,
-            lambda: draft.append(QUARANTINE, gl_quarantine(raw)),
-            lambda: draft.append(CLEANSED, silver_gl(raw, settings, source_file=F.col("file_name"))),
-        )
-        upsert(draft, LOAD_LOG, _log_entries(rejected, quarantined, loaded), ["file_name"], _add_entries)
+        store_records(draft, RAW, records, ["file_name", *GL_LAYOUT.fields.columns], part=part, replacing=())
+        cleansed = silver_or_refused(draft.read(RAW, [part]), settings, source_file=F.col("file_name"))
+        store_cleansed(draft, CLEANSED, cleansed, "file_name", part=part, replacing=())
+        entries = _log_entries(*[draft.read(table, [part]) for table in (rejects_of(RAW), QUARANTINE, CLEANSED)])
+        upsert(draft, LOAD_LOG, entries, ["file_name"], _add_entries)
 
-    no_amounts = dict.fromkeys(["amount_dr", "amount_cr"], F.lit(0))
-    create_if_missing(store, LOAD_LOG, lambda: _log_entries(lines, lines, lines.withColumns(no_amounts)))
+    create_if_missing(store, LOAD_LOG, _LOG.schema)
     return start(parse_records(lines, GL_LAYOUT), store, apply_batch, trigger)
 
 
@@ -62,6 +61,6 @@ def _log_entries(rejected: DataFrame, quarantined: DataFrame, loaded: DataFrame)
 
 def _add_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("file_name").agg(
-        *[F.sum(name).alias(name) for name in ("records", *_OUTCOMES)],
-        *[total(name).alias(name) for name in ("total_dr", "total_cr")],
+        *[F.sum(name).alias(name) for name in _COUNTS],
+        *[total(name).alias(name) for name in _TOTALS],
     )

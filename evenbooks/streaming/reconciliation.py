@@ -45,7 +45,7 @@ def stream_recon_deposits(
             lambda: draft.append(QUARANTINE, batch.dropna(subset="refused").select("refused.*").hint("rebalance")),
         )
 
-    create_if_missing(store, RECON, lambda: deposits.recon_deposits(fact))
+    create_if_missing(store, RECON, deposits.recon_deposits(fact).schema)
     return start(fact.unionByName(refused, allowMissingColumns=True), store, apply_batch, trigger)
 
 
@@ -72,7 +72,7 @@ def stream_bank_matching(
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         upsert(draft, OPEN_ITEMS, _still_open(batch), _ITEM, _still_open)
 
-    create_if_missing(store, OPEN_ITEMS, lambda: _still_open(lines))
+    create_if_missing(store, OPEN_ITEMS, _still_open(lines).schema)
     return start(lines, store, apply_batch, trigger)
 
 

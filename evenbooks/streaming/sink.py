@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from evenbooks.schemas import Declaration
 from evenbooks.sources.store import Draft, TableStore
@@ -23,11 +24,11 @@ def read_stream(spark: SparkSession, folder: str, table: Declaration, **options:
     return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
-def create_if_missing(store: TableStore, table: str, like: Callable[[], DataFrame]) -> None:
-    """Publish an empty table with the columns of `like()`, so that it can be read before any row arrives."""
-    if table not in store.snapshot().tables:
-        with store.transaction() as draft:
-            draft.set_parts(table, like().schema, {})
+def create_if_missing(store: TableStore, table: str, schema: StructType) -> None:
+    """Publish the table without rows, so that it can be read before any arrive."""
+    with store.transaction() as draft:
+        if table not in draft.tables:
+            draft.set_parts(table, schema, {})
 
 
 def start(
@@ -40,8 +41,8 @@ def start(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.snapshot().notes.get("batch_id", -1):
-            with store.transaction() as draft:
+        with store.transaction() as draft:
+            if batch_id > draft.notes.get("batch_id", -1):
                 apply_batch(draft, batch)
                 draft.notes["batch_id"] = batch_id
 

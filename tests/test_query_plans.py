@@ -38,6 +38,11 @@ def test_shuffles_are_few_and_rows_stay_in_the_jvm(spark, odd_books, name):
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["profile_bronze_gl", "validate_silver_gl", "approx_distinct_profile"])
+def test_a_whole_suite_scans_its_table_once(spark, odd_books, name):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(QUERIES[name](spark, odd_books)), re.MULTILINE)) == 1
+
+
 def test_the_reconciliation_prunes_columns_and_pushes_its_filters(spark, odd_books):
     plan = plan_of(QUERIES["recon_deposits"](spark, odd_books))
     assert "je_text" not in plan and "reference_key_3" not in plan
