@@ -130,9 +130,11 @@ def _line_evidence(deposit_lines: DataFrame, exceptions: DataFrame, manual_types
         moved.alias("moved"),
     )
     explains = (F.col("amount_dr") == F.abs("variance_dr")) | (F.col("amount_cr") == F.abs("variance_cr"))
+    variances = as_lookup(exceptions.select(*KEY, "variance_dr", "variance_cr"))
+    # Ending the stage after the join keeps the aggregates from inheriting its one task per day and code.
     entries = (
-        lines.join(as_lookup(exceptions.select(*KEY, "variance_dr", "variance_cr")), list(KEY))
-        .groupBy(*KEY, "posted_elsewhere", "reference", "amount_dr", "amount_cr", explains.alias("explains"))
+        materialize(lines.join(variances, list(KEY)).select(*lines.columns, explains.alias("explains")))
+        .groupBy(*KEY, "posted_elsewhere", "reference", "amount_dr", "amount_cr", "explains")
         .agg(F.count("*").alias("copies"), F.bool_or("manual").alias("manual"), F.bool_or("moved").alias("moved"))
     )
     here = F.col("posted_elsewhere") == 0

@@ -34,11 +34,12 @@ def reversal_links(journal: DataFrame, settings: Settings) -> DataFrame:
     """
     links = materialize(citations(journal, settings))
     involved = links.select(F.explode(F.array(*links.columns)).alias("document_number")).distinct()
+    # Aggregating first absorbs a huge document. Catalyst moves the join ahead of it if it is a broadcast.
     nets = materialize(
         journal.select(document_key(), fold("account").alias("account"), signed().alias("amount"))
-        .join(as_lookup(involved), "document_number", "left_semi")
         .groupBy("document_number", "account")
         .agg(total("amount").alias("net"))
+        .join(as_lookup(involved), "document_number", "left_semi")
     )
     original_nets = nets.withColumnsRenamed({"document_number": "original_document", "net": "original_net"})
 
@@ -74,10 +75,10 @@ def reversal_links(journal: DataFrame, settings: Settings) -> DataFrame:
 
 def reversal_chains(journal: DataFrame, settings: Settings) -> DataFrame:
     """Trace each citation to the first document: an odd number of links reverses it, an even restores."""
-    existing = journal.select(fold("document_number").alias("parent"), F.lit(True).alias("exists"))
     links = materialize(citations(journal, settings).toDF("node", "parent"))
-    cited = existing.join(as_lookup(links.select("parent").distinct()), "parent", "left_semi").distinct()
-    paths = follow_to_root(links.join(as_lookup(cited), "parent", "left"))
+    documents = journal.select(fold("document_number").alias("parent")).distinct()
+    cited = documents.join(as_lookup(links.select("parent").distinct()), "parent", "left_semi")
+    paths = follow_to_root(links.join(as_lookup(cited.withColumn("exists", F.lit(True))), "parent", "left"))
     depth = F.col("depth")
     return paths.select(
         F.col("node").alias("document_number"),

@@ -25,6 +25,9 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def matching(self, folder: str, pattern: str) -> list[Entry]:
         """The entries under `folder` that match a glob pattern, in order of their paths."""
         return [Entry(found.getPath().toString(), found.getLen()) for found in self._glob(folder, pattern)]
@@ -53,8 +56,7 @@ class Files:
 
     def rename(self, path: str, new_path: str) -> None:
         """Rename a file, never replacing another."""
-        target = self._path(new_path)
-        if self._system.exists(target) or not self._system.rename(self._path(path), target):
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
             raise FileExistsError(new_path)
 
     def _glob(self, folder: str, pattern: str):

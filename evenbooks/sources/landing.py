@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +47,17 @@ class Landing:
         self.spark = spark
         self.root = root.rstrip("/")
         self.before = before
+        self._files = Files(spark, root)
+        # A mistyped path must not pass for a zone without deliveries, or a refresh would empty the warehouse.
+        if not self._files.exists(root):
+            raise FileNotFoundError(f"there is no landing zone at {root}")
 
     def deliveries(self, layout: Layout) -> list[Delivery]:
         """All deliveries of a layout, oldest first. Only folder names are read."""
-        folders = Files(self.spark, self.root).matching(self.root, f"layout={layout.name}/file_month=*/delivered_at=*")
+        folders = self._files.matching(self.root, f"layout={layout.name}/file_month=*/delivered_at=*")
         found = []
         for folder in folders:
-            month, time = (name.partition("=")[2] for name in folder.path.split("/")[-2:])
+            month, time = (unquote(name).partition("=")[2] for name in folder.path.split("/")[-2:])
             found.append(Delivery(datetime.fromisoformat(time), layout.name, date.fromisoformat(month), folder.path))
         return sorted(delivery for delivery in found if delivery.delivered_at < self.before)
 

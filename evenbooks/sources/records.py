@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.functions.dates import parse_date
@@ -19,8 +19,8 @@ from evenbooks.sources.store import Draft
 STATEMENT_COLUMNS = ("file_name", "account", "posting_date", "reference", "amount", "description")
 REJECT_COLUMNS = ("layout", "file_name", "line_text", "reason")
 
-# Spark's parser drops or stops at the last three of these, so they pass through it URL-encoded.
-_ESCAPED = "%+\0\ufeff\uffff"
+# Spark's parser drops these characters or stops at them. The rare line that has one passes through it URL-encoded.
+_MISREAD = "\0\ufeff\uffff"
 
 
 def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -29,17 +29,18 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     A line is well formed if it is quoted as RFC 4180 says and has exactly the layout's fields. That is
     tested first, because Spark's parser would make its best guess at any other line.
     """
-    names, separator = layout.fields.columns, re.escape(layout.separator)
-    field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
-    is_sound = F.col("line_text").rlike(rf"\A{field}(?:{separator}{field}){{{len(names) - 1}}}+\z")
-    schema = ", ".join(f"{name} string" for name in names)
-    escaped = F.col("line_text")
-    for character in _ESCAPED:
-        escaped = F.replace(escaped, F.lit(character), F.lit(quote(character)))
-    fields = F.from_csv(escaped, schema, {"sep": layout.separator, "escape": '"'})
-    split = lines.withColumn("fields", evaluate_once(F.when(is_sound, fields))).select("*", "fields.*")
-    restored = [f"if(contains({name}, '%'), url_decode({name}), {name}) AS {name}" for name in names]
-    return split.selectExpr(*lines.columns, *restored, "fields IS NOT NULL AS well_formed")
+    names, text = layout.fields.columns, F.col("line_text")
+    fields = F.from_csv(
+        F.when(F.col("encoded"), _url_encoded(text)).otherwise(text),
+        ", ".join(f"{name} string" for name in names),
+        {"sep": layout.separator, "escape": '"'},
+    )
+    decoded = [f"if(encoded, url_decode(fields.{name}), fields.{name}) AS {name}" for name in names]
+    return (
+        lines.withColumn("encoded", any_of(text.contains(character) for character in _MISREAD))
+        .withColumn("fields", evaluate_once(F.when(text.rlike(_well_formed_line(layout)), fields)))
+        .selectExpr(*lines.columns, *decoded, "fields IS NOT NULL AS well_formed")
+    )
 
 
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -94,6 +95,19 @@ def store_records(draft: Draft, table: str, records: DataFrame, columns: Sequenc
     draft.split(rows, F.when(is_bad, rejects).otherwise(table), {table: columns, rejects: REJECT_COLUMNS}, **parts)
 
 
+def _well_formed_line(layout: Layout) -> str:
+    separator = re.escape(layout.separator)
+    field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
+    return rf"\A{field}(?:{separator}{field}){{{len(layout.fields.columns) - 1}}}+\z"
+
+
+def _url_encoded(text: Column) -> Column:
+    """Encode only what the parser would misread, and what decoding would otherwise change."""
+    for character in "%+" + _MISREAD:
+        text = F.replace(text, F.lit(character), F.lit(quote(character)))
+    return text
+
+
 def _parse_statement(lines: DataFrame, layout: Layout) -> DataFrame:
     records = parse_records(lines, layout).withColumns(
         {"account": tidy("account"), "reference": tidy("reference"), "amount": layout.signed_amount()}

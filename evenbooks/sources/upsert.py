@@ -50,6 +50,14 @@ def upsert(
 
 
 def with_keys_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. A small batch causes no shuffle of the table."""
+    """The stored rows whose key occurs in the materialized batch.
+
+    Files outside the batch's range of the first key are skipped by their Parquet statistics, and a
+    small batch causes no shuffle of the rest.
+    """
+    first, kind = F.col(keys[0]), batch.schema[keys[0]].dataType
+    bounds = batch.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
+    in_range = first.between(*[F.lit(bound).cast(kind) for bound in bounds]) | first.isNull()
     wanted = as_lookup(batch.select(*[F.col(key).alias(f"wanted_{key}") for key in keys]))
-    return stored.join(wanted, all_of(F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys), "left_semi")
+    is_wanted = all_of(F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys)
+    return stored.filter(in_range).join(wanted, is_wanted, "left_semi")

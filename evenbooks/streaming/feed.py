@@ -75,12 +75,10 @@ def stream_feed_lateness(feed: DataFrame, store: TableStore, trigger: Trigger =
 
 
 def _already_stored(draft: Draft, table: str, arrived: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows with the keys that just arrived. Files outside their range of ids are skipped."""
+    """The stored rows with the keys that just arrived."""
     if table not in draft.tables:
         return arrived.limit(0)
-    least, greatest = arrived.agg(F.min("posting_id"), F.max("posting_id")).first()
-    in_range = draft.read(table).filter(F.col("posting_id").between(least, greatest))
-    return materialize(with_keys_in(in_range, arrived, keys))
+    return materialize(with_keys_in(draft.read(table), arrived, keys))
 
 
 def _daily_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:

@@ -32,9 +32,14 @@ def stream_recon_deposits(
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Keep `recon_deposits` from two streams of raw rows. Refused journal lines go to `gl_quarantine`."""
-    journal, subledger = cleansing.silver_gl(raw_journal, settings), cleansing.silver_sl(raw_subledger, settings)
-    fact = movements.fact_deposits_movement(journal, subledger, settings)
-    refused = cleansing.gl_quarantine(raw_journal).select(F.struct("*").alias("refused"))
+    is_refused = F.isnotnull("reason")
+    journal = (
+        cleansing.silver_or_refused(raw_journal, settings)
+        .filter(is_refused | cleansing.is_deposit_line(settings))
+        .withColumn("refused", F.when(is_refused, F.struct(*raw_journal.columns, "reason")))
+    )
+    subledger = movements.align_movements(cleansing.silver_sl(raw_subledger, settings), movements.SL)
+    rows = movements.align_movements(journal, movements.GL, "refused").unionByName(subledger, allowMissingColumns=True)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         batch = materialize(batch)
@@ -45,8 +50,8 @@ def stream_recon_deposits(
             lambda: draft.append(QUARANTINE, batch.dropna(subset="refused").select("refused.*").hint("rebalance")),
         )
 
-    create_if_missing(store, RECON, deposits.recon_deposits(fact).schema)
-    return start(fact.unionByName(refused, allowMissingColumns=True), store, apply_batch, trigger)
+    create_if_missing(store, RECON, deposits.recon_deposits(rows).schema)
+    return start(rows, store, apply_batch, trigger)
 
 
 def stream_bank_matching(

@@ -143,7 +143,8 @@ def _export_lines(draw: random.Random) -> list[dict]:
             (8, datetime(2025, 12, 3), []),
         ]
         for number, (month, time, lines) in enumerate(deliveries):
-            file = {"file_name": f"{layout} a+b 5% {number}.csv", "layout": layout, "delivered_at": time}
+            name = f"{layout} a+b 5% {number}.csv" if number % 2 else f"_{layout}: é[{number}].gz"
+            file = {"file_name": name, "layout": layout, "delivered_at": time}
             # Line 1 is a record here, and must be skipped all the same.
             for line_no, text in enumerate([first[0], *lines], start=1):
                 rows.append(file | {"file_month": date(2025, month, 1), "line_no": line_no, "line_text": text})

@@ -35,7 +35,7 @@ def strict_fields(line: str) -> tuple | None:
 def test_every_short_line_is_split_as_the_standard_says(spark):
     lines = ["".join(parts) for length in range(1, 8) for parts in itertools.product('", \\', repeat=length)]
     lines += ["".join(parts) for parts in itertools.product('",#\r\0\t\ufeff\uffffé', repeat=4)]
-    lines += ['"' + 'a""' * 30_000 + '",b', "%FF%25,%25FF\uffff%"]
+    lines += ['"' + 'a""' * 30_000 + '",b', "%FF+%25,%25FF\uffff%", "%FF+%25,%"]
     layout = Layout("PAIR", Declaration("pair", {"a": TEXT, "b": TEXT}))
     rows = split_fields(frame(spark, "line_text string", [(line,) for line in lines]), layout).collect()
     wrong = [row for row in rows if ((row.a, row.b) if row.well_formed else None) != strict_fields(row.line_text)]

@@ -15,6 +15,11 @@ def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path))
 
 
+def test_a_missing_landing_zone_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Landing(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_correction_replaces_only_its_month(store, landing, tmp_path):
     def load() -> dict:
         return bag(incremental_load(store, landing), "file_month", "amount_in_local_currency")

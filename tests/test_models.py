@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.models.anomalies import journal_anomaly_scores
-from evenbooks.models.bank_matches import bank_match_model
+from evenbooks.models.bank_matches import bank_match_model, candidate_pairs
 from evenbooks.models.exception_causes import exception_cause_model, latest_causes
 from evenbooks.models.training import QUALITY
 from evenbooks.models.volume_forecast import deposit_volume_forecast
@@ -68,6 +68,19 @@ def test_suggested_documents_are_mostly_right_without_seeing_later_matches(books
     assert bag(bank_match_model(store, statement, ledger, earlier, OCTOBER)) == Counter(map(tuple, rows))
 
 
+def test_the_clues_find_every_manual_match_that_trying_all_pairs_would(books):
+    statement, ledger = unpaired_lines(books.bank_recon(with_texts=True))
+    offered = ledger.collect()
+    all_pairs = {
+        (ours.line_id, theirs.document_number)
+        for ours in statement.collect()
+        for theirs in offered
+        if ours.account == theirs.account and abs((ours.posting_date - theirs.posting_date).days) <= 10
+    }
+    found = bag(candidate_pairs(statement, ledger, 10), "line_id", "document_number").keys()
+    assert all_pairs & bag(books.table(MANUAL_MATCHES), "line_id", "document_number").keys() <= found <= all_pairs
+
+
 def test_the_forecast_is_as_good_as_the_yardstick_and_blind_to_its_month(books, store):
     def forecast(lines):
         return deposit_volume_forecast(store, lines, books.settings, day(1), day(31))
