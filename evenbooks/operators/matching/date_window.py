@@ -7,6 +7,7 @@ the ledger lines of one day form a pool, each statement line bids for its neares
 its best bids, and the others move on to their next choice.
 """
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from evenbooks.scratch import materialize_and_measure
 _GROUP = ["amount", "account"]
 _POOL = [*_GROUP, "gl_date"]
 
-# Ordinary groups stay in their task between steps, so several steps share one shuffle.
-_STEPS_PER_PASS = 4
+# Ordinary groups stay in their task between steps, so the steps of a pass share one shuffle. Most
+# groups are at rest after the first pass; passes then grow, for the few that keep moving.
+_FIRST_PASS_STEPS, _MOST_PASS_STEPS = 4, 12
 
 
 def bank_match_date_window(statement: DataFrame, ledger: DataFrame, max_days: int = 3) -> DataFrame:
@@ -62,10 +64,10 @@ def _settle(bids: DataFrame, scan: Scan) -> DataFrame:
     A displacement travels along the calendar, so the number of passes does not grow with the lines.
     """
     at_rest = []
-    while True:
-        for _ in range(_STEPS_PER_PASS):
+    for steps in itertools.count(_FIRST_PASS_STEPS):
+        for _ in range(min(steps, _MOST_PASS_STEPS)):
             bids = _bid(bids, scan)
-        bids, displaced = materialize_and_measure(bids, F.count_if("displaced"))
+        bids, displaced = materialize_and_measure(bids.filter(F.size("choices") > 0), F.count_if("displaced"))
         if not displaced:
             break
         moving = as_lookup(bids.filter("displaced").select(*_GROUP).distinct())
@@ -75,12 +77,17 @@ def _settle(bids: DataFrame, scan: Scan) -> DataFrame:
 
 
 def _bid(bids: DataFrame, scan: Scan) -> DataFrame:
-    """Give each bid its place in its first choice, and strike that choice where the pool is full."""
-    choices = F.col("choices")
-    aimed = bids.withColumns({"gl_date": choices[0].gl_date, "days_apart": choices[0].days_apart})
-    return (
-        numbered(aimed, _POOL, ["days_apart", "line_id"], "place", scan)
-        .withColumn("displaced", F.col("place") >= choices[0].capacity)
-        .withColumn("choices", F.slice(choices, F.col("displaced").cast("int") + 1, F.size(choices)))
-        .filter(F.size(choices) > 0)
+    """Give each bid its place in its first choice, and strike that choice where the pool is full.
+
+    A bid that has no choice left drops out.
+    """
+    bidder = ["line_id", *_GROUP, "statement_date"]
+    aimed = bids.selectExpr(*bidder, "choices", "inline(slice(choices, 1, 1))")
+    return numbered(aimed, _POOL, ["days_apart", "line_id"], "place", scan).selectExpr(
+        *bidder,
+        "gl_date",
+        "days_apart",
+        "place",
+        "place >= capacity AS displaced",
+        "if(place >= capacity, slice(choices, 2, size(choices)), choices) AS choices",
     )

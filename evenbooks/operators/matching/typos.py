@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from evenbooks.functions.money import difference
 from evenbooks.operators.matching.nearest import nearest_on_each_side
 from evenbooks.operators.skew import as_lookup
+from evenbooks.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -20,42 +21,49 @@ MAX_EDITS = 2
 _LONGEST_SHORTENED = 40
 
 
-def similar_references(statement: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every distinct `reference` and `gl_reference` within `keys` that are at most two edits apart."""
-    asked = statement.select(*keys, "reference").dropna(subset="reference").distinct()
-    known = ledger.select(*keys, "reference").dropna(subset="reference").distinct()
-    length = F.length("reference")
-    probes = _shortened_forms(asked.filter(length <= _LONGEST_SHORTENED + MAX_EDITS)).unionByName(
-        _possible_thirds(asked.filter(length > _LONGEST_SHORTENED - MAX_EDITS), MAX_EDITS)
+def similar_references(asked: DataFrame, known: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Every `reference` of `asked` and `gl_reference` of `known` that are at most `edits` (1 or 2) apart.
+
+    Both have distinct rows of a `reference` and the same further columns, in which a pair must agree.
+    """
+    keys, length = asked.drop("reference").columns, F.length("reference")
+    probes = _shortened_forms(asked.filter(length <= _LONGEST_SHORTENED + edits), edits).unionByName(
+        _possible_thirds(asked.filter(length > _LONGEST_SHORTENED - edits), edits)
     )
-    index = _shortened_forms(known.filter(length <= _LONGEST_SHORTENED)).unionByName(
+    index = _shortened_forms(known.filter(length <= _LONGEST_SHORTENED), edits).unionByName(
         _possible_thirds(known.filter(length > _LONGEST_SHORTENED), 0)
     )
     # Spark's size estimate ignores the fan-out of the index, and might broadcast it without the hint.
     index = index.withColumnRenamed("reference", "gl_reference").hint("merge")
     return (
         probes.join(index, ["signature", *keys])
-        .select(*keys, "reference", "gl_reference")
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein("reference", "gl_reference", MAX_EDITS))
+        .withColumn("edit_distance", F.levenshtein("reference", "gl_reference", edits))
         .filter(F.col("edit_distance") >= 0)
+        .drop("signature")
+        .distinct()
     )
 
 
+def closest_references(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Of `similar_references`, only each asked reference's nearest.
+
+    Among serial numbers, each has thousands of others within two edits. So one edit is tried first,
+    and two only for the references that found nothing.
+    """
+    one_edit = materialize(similar_references(asked, known, 1))
+    found = one_edit.unionByName(similar_references(asked.join(one_edit, asked.columns, "left_anti"), known, 2))
+    # Only so many texts lie this near to one reference, which bounds the window.
+    rank = F.rank().over(Window.partitionBy(*asked.columns).orderBy("edit_distance"))
+    return found.withColumn("rank", rank).filter(F.col("rank") == 1).drop("rank")
+
+
 def bank_match_similar_reference(statement: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each unpaired statement line, the best same-day ledger line with a nearly equal reference.
 
     The best has the fewest edits, then the nearest amount. It may be suggested for several lines.
     """
     day = ["account", "posting_date"]
-    # Only so many texts lie within two edits of one reference, which bounds this window.
-    fewest_edits = F.min("edit_distance").over(Window.partitionBy(*day, "reference"))
-    closest = (
-        similar_references(statement, ledger, day)
-        .withColumn("fewest_edits", fewest_edits)
-        .filter(F.col("edit_distance") == F.col("fewest_edits"))
-        .drop("fewest_edits")
-    )
+    closest = closest_references(*[side.select(*day, "reference").dropna().distinct() for side in (statement, ledger)])
     candidates = nearest_on_each_side(
         statement.join(as_lookup(closest), [*day, "reference"]),
         ledger.select(*day, F.col("reference").alias("gl_reference"), "amount", "document_number").dropna(),
@@ -81,18 +89,21 @@ def bank_match_similar_reference(statement: DataFrame, ledger: DataFrame) -> Dat
     )
 
 
-def _shortened_forms(texts: DataFrame) -> DataFrame:
-    """A `signature` for each way of deleting up to two characters. Position 0 deletes nothing."""
+def _shortened_forms(texts: DataFrame, deletions: int) -> DataFrame:
+    """A `signature` for each distinct text that is left after deleting up to `deletions` characters.
 
-    def without(text: str, position: str) -> Column:
-        return F.concat(F.left(text, F.col(position) - 1), F.substr(text, F.col(position) + 1))
-
-    return (
-        texts.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("reference"))))
-        .withColumn("shorter", without("reference", "later"))
-        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
-        .select(*texts.columns, F.xxhash64(without("shorter", "earlier")).alias("signature"))
-    )
+    Deletions go from right to left, and position 0 deletes nothing. Of equal neighbours only the last
+    is ever deleted, so that a run of zeros does not give the same form many times.
+    """
+    form, position = F.col("form"), F.col("position")
+    forms = texts.withColumns({"form": F.col("reference"), "position": F.length("reference") + 1})
+    for _ in range(deletions):
+        forms = (
+            forms.withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(position - 1, F.lit(0)))))
+            .filter((position == 0) | (F.substring(form, position, 1) != F.substring(form, position + 1, 1)))
+            .withColumn("form", F.concat(F.left(form, position - 1), F.substr(form, position + 1)))
+        )
+    return forms.select(*texts.columns, F.xxhash64(form).alias("signature"))
 
 
 def _possible_thirds(texts: DataFrame, edits: int) -> DataFrame:

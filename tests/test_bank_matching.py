@@ -110,7 +110,8 @@ def test_a_displacement_travels_through_a_whole_month(spark):
     assert_same_rows(bag(pairs), greedy_pairs(statement, ledger))
 
 
-def test_no_similar_reference_is_missed_at_any_length(spark):
+@pytest.mark.parametrize("edits", [1, 2])
+def test_no_similar_reference_is_missed_at_any_length(spark, edits):
     draw, alphabet = random.Random(3), "AB0É😀"
 
     def mistyped(text: str) -> str:
@@ -123,8 +124,8 @@ def test_no_similar_reference_is_missed_at_any_length(spark):
     asked = {mistyped(text) for text in sorted(known) for _ in range(25)}
     near = [(a, b, edit_distance(a, b)) for a in asked for b in known if abs(len(a) - len(b)) <= 2]
     sides = [frame(spark, "reference string", [(text,) for text in side]) for side in (asked, known)]
-    found = similar_references(*sides, keys=[])
-    assert_same_rows(bag(found), Counter(pair for pair in near if pair[2] <= 2))
+    found = similar_references(*sides, edits)
+    assert_same_rows(bag(found), Counter(pair for pair in near if pair[2] <= edits))
 
 
 @pytest.mark.usefixtures("both_routes")
