@@ -10,7 +10,7 @@ from evenbooks.functions.logic import first_label
 from evenbooks.functions.money import difference, signed, total, total_if
 from evenbooks.functions.text import fold, tidy
 from evenbooks.operators.movements import account_scope
-from evenbooks.operators.skew import Running, Scan, numbered, per_group
+from evenbooks.operators.skew import Scan, numbered, per_group
 from evenbooks.operators.status import GL_ONLY, STATEMENT_ONLY, VARIANCE, is_exception, matched_if
 from evenbooks.schemas import TOTAL
 from evenbooks.scratch import materialize, materialize_and_measure
@@ -124,26 +124,6 @@ def bank_month_end_proof(recon: DataFrame) -> DataFrame:
     return monthly.withColumns({name: F.sum(name).over(to_date).cast(TOTAL) for name in figures})
 
 
-def statement_balance_breaks(statements: DataFrame) -> DataFrame:
-    """Loaded statement lines whose number or running balance does not follow from the line before."""
-
-    def with_previous(lines: DataFrame, scan: Scan) -> DataFrame:
-        previous = Running(F.max, F.struct("line_no", "line_id", "balance"))
-        return scan(lines, ["statement_id"], ["line_no", "line_id"], {"previous": previous})
-
-    shown = ["line_id", "statement_id", "line_no", "account"]
-    lines = per_group(statements.select(*shown, "amount", "balance"), ["statement_id"], with_previous)
-    unexplained = (F.col("balance") - F.col("previous.balance") - F.col("amount")).cast(TOTAL)
-    problems = {
-        "REPEATED": F.col("line_no") == F.col("previous.line_no"),
-        "GAP": F.col("line_no").cast("long") - F.coalesce("previous.line_no", F.lit(0)) > 1,
-        "UNKNOWN": F.isnotnull("previous") & unexplained.isNull(),
-        "BALANCE": unexplained != 0,
-    }
-    checked = lines.select(*shown, first_label(problems).alias("problem"), unexplained.alias("difference"))
-    return checked.filter(F.isnotnull("problem"))
-
-
 def _statement_refusal() -> Column:
     return first_label(
         {

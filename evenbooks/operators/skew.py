@@ -103,6 +103,15 @@ def per_group(
     return ordinary.unionByName(job(rows.filter(is_hot), scan_in_slices))
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """Add the struct `previous`: the `order` columns and `values` of the group's row before, if any.
+
+    This is `lag` for groups of any size. `order` must leave no ties.
+    """
+    previous = {"previous": Running(F.max, F.struct(*order, *values))}
+    return per_group(rows, keys, lambda group, scan: scan(group, keys, order, previous))
+
+
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Rank and order all rows by a non-null `value`, greatest first. Ties share a rank and leave a gap."""
     # The frozen id lets the final sort spread one huge tie over many tasks.

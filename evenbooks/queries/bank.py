@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenbooks.concurrency import in_parallel
-from evenbooks.operators import bank, reporting
+from evenbooks.operators import bank, completeness, reporting
 from evenbooks.operators.matching import date_window, subsets, typos
 from evenbooks.plans.bank import STATEMENT_QUARANTINE
 from evenbooks.queries.books import Books
@@ -37,7 +37,12 @@ def bank_month_end_proof(spark: SparkSession, folder: str) -> DataFrame:
 
 def statement_balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Statement lines that were lost, doubled or misread, found by line numbers and running balances."""
-    return bank.statement_balance_breaks(Books(spark, folder).statements)
+    return completeness.statement_balance_breaks(Books(spark, folder).statements)
+
+
+def statement_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each statement opens where the one before closed, which exposes whole lost statements."""
+    return completeness.statement_continuity(Books(spark, folder).statements)
 
 
 def bank_match_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenbooks.operators import deposits, feed, movements, variances
+from evenbooks.operators import completeness, deposits, feed, movements, variances
 from evenbooks.queries.books import Books
 from evenbooks.queries.layers import fact_by_base_code
 from evenbooks.schemas import SL_POSTINGS
@@ -61,6 +61,11 @@ def feed_export_tieout(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_export_tieout(postings, books.subledger)
 
 
+def posting_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit trail of the feed: every later change to a posting's amount or day."""
+    return completeness.posting_corrections(Books(spark, folder).table(SL_POSTINGS))
+
+
 def timing_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Variances that are only cut-off effects: the same code shows the opposite within five days."""
     return variances.timing_differences(recon_deposits(spark, folder))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenbooks.operators import balances, documents, reversals
+from evenbooks.operators import balances, completeness, documents, reversals
 from evenbooks.queries.books import Books
 from evenbooks.schemas import PROFIT_CENTERS
 
@@ -30,6 +30,11 @@ def branch_movement_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return balances.branch_movement_rollup(books.lines, books.table(PROFIT_CENTERS), books.settings)
 
 
+def document_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of document numbers that the journal skips, as evidence that its export is complete or not."""
+    return completeness.document_number_gaps(Books(spark, folder).raw_journal)
+
+
 def unbalanced_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose debits and credits differ after cleansing, with their quarantined lines."""
     return documents.unbalanced_documents(Books(spark, folder).raw_journal)

@@ -33,9 +33,9 @@ def upsert(
     rows = changes = materialize(changes)
     untouched = {label: path for label, path in parts.items() if label.startswith(_FULL)}
     if untouched:
-        located = draft.read(table, untouched).select(*keys, "_metadata.file_name")
-        for row in with_keys_in(located, changes, keys).select("file_name").distinct().collect():
-            del untouched[_FULL + row.file_name]
+        located = draft.read(table, untouched).select(*keys, F.col("_metadata.file_name").alias("_file"))
+        for (name,) in with_keys_in(located, changes, keys).select("_file").distinct().collect():
+            del untouched[_FULL + name]
     if parts:
         rows = draft.read(table, parts.keys() - untouched).select(*changes.columns).union(changes)
 

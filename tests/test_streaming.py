@@ -55,6 +55,13 @@ def version(posting_id: int, updated_on: int, amount, posted_on: int = 1) -> dic
     }
 
 
+@pytest.fixture(autouse=True)
+def large_tables(spark):
+    """Treat every stored file as full, so that merges must find the ones to rewrite."""
+    with session_settings(spark, {FULL_FILE_BYTES: "0"}):
+        yield
+
+
 @pytest.fixture
 def postings(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path, SL_POSTINGS)
@@ -73,10 +80,9 @@ def test_the_newest_version_wins_whenever_it_arrives(postings, store):
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_correction_moves_its_total_exactly_once_despite_a_crash(spark, postings, store, published):
+def test_a_correction_moves_its_total_exactly_once_despite_a_crash(postings, store, published):
     def run() -> None:
-        with session_settings(spark, {FULL_FILE_BYTES: "0"}):
-            feed.stream_feed_daily_totals(postings.stream, store).awaitTermination()
+        feed.stream_feed_daily_totals(postings.stream, store).awaitTermination()
 
     postings.receive(version(1, 1, 10, posted_on=1), version(2, 5, 20, posted_on=2))
     run()
