@@ -8,7 +8,6 @@ from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,8 +27,6 @@ SETTINGS = Settings(
 GL_HEADER = ",".join(GL_JOURNAL.columns)
 SL_HEADER = ",".join(SL_AGGREGATES.columns)
 
-_SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
-
 
 def day(number: int, month: int = 12) -> date:
     return date(2025, month, number)
@@ -96,28 +93,6 @@ def assert_same_rows(actual: Counter, expected: Counter) -> None:
     assert not missing and not surplus, f"missing {missing}, surplus {surplus}"
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
-    with database(folder) as connection:
-        expected = connection.sql(sql)
-        assert rows.columns == expected.columns
-        assert [_SQL_TYPES.get(kind, kind.upper()) for _, kind in rows.dtypes] == list(map(str, expected.types))
-        assert_same_rows(bag(rows), Counter(expected.fetchall()))
-
-
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    """The rows of the last statement in `sql`."""
-    with database(folder) as connection:
-        return connection.execute(sql).fetchall()
-
-
-def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of the folder."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-    return connection
-
-
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as output:
         rows.explain("formatted")

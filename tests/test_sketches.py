@@ -7,7 +7,7 @@ import pytest
 
 from evenbooks.queries import quality
 from evenbooks.queries.definitions import sql_definitions
-from tests.helpers import sql_rows
+from tests.sql import sql_rows
 
 IDENTIFIERS = ["account", "document_number", "reference_key_3", "transaction_code"]
 
