@@ -91,9 +91,9 @@ def _profile(documents: DataFrame) -> list[str]:
 
 def _profile_traits(documents: DataFrame) -> DataFrame:
     """Documents of one type with equal traits share a profile. This lists each profile once per trait."""
-    _, *traits = profile = _profile(documents)
+    traits = documents.drop(*_SHOWN).columns
     values = F.map_from_arrays(F.lit(traits), F.array(*traits))
-    return documents.groupBy(*profile).count().select("*", F.explode(values).alias("trait", "value"))
+    return documents.groupBy(*_profile(documents)).count().select("*", F.explode(values).alias("trait", "value"))
 
 
 def _traits(settings: Settings) -> dict[str, Column]:

@@ -30,9 +30,7 @@ def with_category(journal: DataFrame, settings: Settings) -> DataFrame:
     return journal.withColumn("category", category)
 
 
-def enrich_labels(
-    journal: DataFrame, accounts: DataFrame, profit_centers: DataFrame, settings: Settings
-) -> DataFrame:
+def enrich_labels(journal: DataFrame, accounts: DataFrame, profit_centers: DataFrame, settings: Settings) -> DataFrame:
     """Label journal lines with their account's name and kind, their branch and their category."""
     return (
         with_labels(journal, accounts, "account")

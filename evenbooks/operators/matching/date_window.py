@@ -31,9 +31,7 @@ def bank_match_date_window(statement: DataFrame, ledger: DataFrame, max_days: in
     )
 
 
-def pair_nearest_dates(
-    statement: DataFrame, ledger: DataFrame, ledger_order: list[str], max_days: int
-) -> DataFrame:
+def pair_nearest_dates(statement: DataFrame, ledger: DataFrame, ledger_order: list[str], max_days: int) -> DataFrame:
     """One row per pair. Of one day's equal ledger rows, those first by `ledger_order` pair first."""
     bidders = statement.select("line_id", *_GROUP, F.col("posting_date").alias("statement_date"))
     offers = ledger.select(*_GROUP, F.col("posting_date").alias("gl_date"), *ledger_order)

@@ -9,9 +9,7 @@ from evenbooks.operators.skew import Running, Scan, per_group
 from evenbooks.scratch import materialize_and_measure
 
 
-def nearest_on_each_side(
-    probes: DataFrame, targets: DataFrame, keys: Sequence[str], position: str
-) -> DataFrame:
+def nearest_on_each_side(probes: DataFrame, targets: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """For each probe, the targets with the same `keys` that lie next to it by `position`.
 
     Gives up to two rows per probe: one for the last target at or below it and one for the first

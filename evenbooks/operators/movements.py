@@ -58,9 +58,7 @@ def union_movements(journal: DataFrame, subledger: DataFrame, *carried: str) ->
     return align_movements(journal, GL, *carried).unionByName(align_movements(subledger, SL, *carried))
 
 
-def fact_deposits_movement(
-    journal: DataFrame, subledger: DataFrame, settings: Settings, *carried: str
-) -> DataFrame:
+def fact_deposits_movement(journal: DataFrame, subledger: DataFrame, settings: Settings, *carried: str) -> DataFrame:
     """The silver journal's deposit lines and the whole silver subledger, each tagged with its source."""
     return union_movements(deposit_scope(journal, settings), subledger, *carried)
 

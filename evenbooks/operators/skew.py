@@ -77,9 +77,7 @@ def scan_in_slices(
     return scanned.filter(is_row).drop("_row", "_slice")
 
 
-def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, scan: Scan
-) -> DataFrame:
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, scan: Scan) -> DataFrame:
     """Number each group's rows from zero."""
     counted = scan(rows, keys, order, {name: Running(F.sum, F.lit(1))})
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))

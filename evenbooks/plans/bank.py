@@ -66,9 +66,7 @@ def bank_recon_refresh(
     return draft
 
 
-def _load_statement_side(
-    draft: Draft, folders: Mapping[str, Sequence[str]], layouts: Sequence[Layout]
-) -> DataFrame:
+def _load_statement_side(draft: Draft, folders: Mapping[str, Sequence[str]], layouts: Sequence[Layout]) -> DataFrame:
     files = [
         read_lines(draft.store.spark, folders.get(layout.name, [])).withColumn("layout", F.lit(layout.name))
         for layout in layouts

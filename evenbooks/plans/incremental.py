@@ -7,7 +7,7 @@ both are therefore still in step, and the next run simply does the missing work.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.errors import ControlError
@@ -107,15 +107,13 @@ def _shares(landing: Landing, deliveries: Sequence[Delivery], settings: Settings
 
 def _changes(shares: DataFrame, added_at: dict[str, datetime], withdrawn_at: dict[str, datetime]) -> DataFrame:
     """Per day and code, the net change of its figures and the last time at which they moved."""
-    events = [
-        F.struct(
-            label_of(F.col("delivery"), {label: str(time) for label, time in times.items()}).cast(TIME).alias("at"),
-            F.lit(sign).alias("sign"),
-        )
-        for sign, times in ((1, added_at), (-1, withdrawn_at))
-    ]
+
+    def event(times: dict[str, datetime], sign: int) -> Column:
+        time = label_of(F.col("delivery"), {label: str(time) for label, time in times.items()})
+        return F.struct(time.cast(TIME).alias("at"), F.lit(sign).alias("sign"))
+
     return (
-        shares.select("*", F.inline(F.array(*events)))
+        shares.select("*", F.inline(F.array(event(added_at, 1), event(withdrawn_at, -1))))
         .dropna(subset="at")
         .withColumns({name: F.col(name) * F.col("sign") for name in _FIGURES})
         .groupBy(*deposits.KEY, "at")

@@ -62,23 +62,20 @@ def load_bronze(warehouse: Warehouse, gl_folders: Sequence[str], sl_folders: Seq
         write_bronze(draft, gl_folders, sl_folders)
 
 
-def load_silver(
-    warehouse: Warehouse, settings: Settings, bronze: tuple[DataFrame, DataFrame] | None = None
-) -> None:
+def load_silver(warehouse: Warehouse, settings: Settings, bronze: tuple[DataFrame, DataFrame] | None = None) -> None:
     """Cleanse the raw journal and subledger: those of the bronze layer, unless others are given."""
     with warehouse.loading("silver") as draft:
         write_silver(draft, *(bronze or ledgers(warehouse.bronze.snapshot())), settings)
 
 
-def load_gold(
-    warehouse: Warehouse, settings: Settings, silver: tuple[DataFrame, DataFrame] | None = None
-) -> None:
+def load_gold(warehouse: Warehouse, settings: Settings, silver: tuple[DataFrame, DataFrame] | None = None) -> None:
     """Build the fact and the dimension from the silver layer, or from the given silver tables."""
     with warehouse.loading("gold") as draft:
         write_gold(draft, *(silver or ledgers(warehouse.silver.snapshot())), settings)
 
 
 def write_bronze(draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[str]) -> None:
+    """Write both raw tables and their rejects, and note how many files each came from."""
     spark = draft.store.spark
 
     def write(layout: Layout, folders: Sequence[str]) -> None:
@@ -90,6 +87,7 @@ def write_bronze(draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[s
 
 
 def write_silver(draft: Draft, raw_journal: DataFrame, raw_subledger: DataFrame, settings: Settings) -> None:
+    """Write the cleansed journal by month with its quarantine, and the cleansed subledger in date order."""
     lines = cleansing.silver_or_refused(conform_schema(raw_journal, GL_JOURNAL), settings)
     subledger = conform_schema(cleansing.silver_sl(raw_subledger, settings), SILVER_SL)
     # Exports are monthly, so a task holds few months and can write them without a shuffle.
@@ -109,7 +107,7 @@ def store_cleansed(draft: Draft, table: str, lines: DataFrame, *carried: str, **
 
 
 def write_gold(draft: Draft, journal: DataFrame, subledger: DataFrame, settings: Settings) -> None:
-    """Values too long for the fact's columns are stored whole, and listed in `overlong_values`."""
+    """Write the fact by month and the dimension. Over-long values are stored whole, and listed apart."""
     fact = conform_schema(movements.fact_deposits_movement(journal, subledger, settings), FACT_DEPOSITS_MOVEMENT)
     dimension = conform_schema(codes.dim_transaction_codes(journal, subledger, settings), DIM_TRANSACTION_CODES)
 

@@ -119,9 +119,7 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. Its own reads see its own writes."""
 
-    def replace(
-        self, table: str, rows: DataFrame, part: Column | None = None, order: Sequence[str] = ()
-    ) -> None:
+    def replace(self, table: str, rows: DataFrame, part: Column | None = None, order: Sequence[str] = ()) -> None:
         """Make `rows` the table's whole content: one part per value of `part`, each file in `order`."""
         if part is None:
             folder = self.write(table, rows.sortWithinPartitions(*order) if order else rows)

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from evenbooks import build_session
-from evenbooks.operators.skew import BROADCAST_BYTES, HOT_GROUP_ROWS
 from evenbooks.sources.store import TableStore
-from tests.helpers import session_settings
+from tests.helpers import SMALL_TASKS, session_settings
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -49,7 +48,5 @@ def store(spark, tmp_path) -> TableStore:
 
 @pytest.fixture
 def small_tasks(spark):
-    """Take the routes meant for huge inputs: 20 rows make a hot group, and nothing is broadcast."""
-    limits = {HOT_GROUP_ROWS: "20", BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, SMALL_TASKS):
         yield

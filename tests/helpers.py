@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from evenbooks import Settings
+from evenbooks.operators.skew import BROADCAST_BYTES, HOT_GROUP_ROWS
 from evenbooks.schemas import GL_JOURNAL, SL_AGGREGATES, Declaration
 from evenbooks.sources.store import TableStore
 
@@ -24,6 +25,9 @@ SETTINGS = Settings(
     reversal_types=frozenset({"RV"}),
 )
 
+# Session settings that take the routes meant for huge inputs: 20 rows make a hot group, and nothing is broadcast.
+SMALL_TASKS = {HOT_GROUP_ROWS: "20", BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 GL_HEADER = ",".join(GL_JOURNAL.columns)
 SL_HEADER = ",".join(SL_AGGREGATES.columns)
 
