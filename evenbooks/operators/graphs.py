@@ -13,7 +13,7 @@ from evenbooks.scratch import materialize, materialize_and_measure, materialize_
 
 
 def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
-    """Give each `node` of the non-null texts `source` and `target` a `component`: one of its members.
+    """Give each `node` of the non-null keys `source` and `target` a `component`: one of its members.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020) with larger steps. Each task contracts a bounded slice of the links. Nodes seen
@@ -21,11 +21,12 @@ def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
     """
     both_ways = links.select("source", "target").union(links.select("target", "source"))
     slices = _slice_count(both_ways)
+    if slices == 1:
+        return materialize(_components_within_partitions(links.select("source", "target").repartition(1), _depth))
+
     # Ranges keep a node's links together, yet split a node that has more than a task should hold.
     sliced = both_ways.repartitionByRange(slices, "source", "target")
     local = materialize(_components_within_partitions(sliced, seed=_depth))
-    if slices == 1:
-        return local
 
     # A node occurs once per slice at most, which bounds the window.
     chosen = local.withColumn("chosen", F.min("component").over(Window.partitionBy("node")))
@@ -108,4 +109,5 @@ def _components_within_partitions(links: DataFrame, seed: int) -> DataFrame:
         yield pa.record_batch({"node": nodes, "component": nodes.take(label)})
 
     drawn = links.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
-    return drawn.mapInArrow(label_nodes, "node string, component string")
+    kind = dict(links.dtypes)["source"]
+    return drawn.mapInArrow(label_nodes, f"node {kind}, component {kind}")

@@ -153,6 +153,6 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 def _row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes, given plain columns and arrays of small items."""
-    varying = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    varying = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     varying += [64 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
     return sum((F.nvl(size, F.lit(0)) for size in varying), F.lit(16 * len(rows.columns)))

@@ -29,14 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """`materialize` through Parquet files, for rows that are joined with themselves again and again.
+def materialize_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """`materialize` through Parquet files, for rows that are many, or joined with themselves repeatedly.
 
-    A checkpoint keeps the size estimate of the plan behind it, and every self-join squares that
-    number until planning grinds to a halt. Files have a true size.
+    Files are compact, can be read by column and have a true size. A checkpoint keeps the size estimate
+    of the plan behind it, and every self-join squares that number until planning grinds to a halt.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
