@@ -93,8 +93,20 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def combine_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ordered pair of unsigned values."""
+    """A quick 64-bit hash of each ordered pair of unsigned values."""
     mixed = left * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     mixed += right
     return mixed
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """SplitMix64's finalizer: a one-to-one map in which every bit depends on all others."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(factor)
+    return values ^ values >> np.uint64(31)
+
+
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes that start there as one number. Zeros follow the last byte."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.llm import language_id, mixing, packing, token_files, tokens
+from evenbooks.llm import embedding_dedup, language_id, minhash, mixing, packing, substrings, token_files, tokens, top_k
 from evenbooks.scratch import new_folder
 
 TABLES = {
@@ -25,6 +25,34 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return embedding_dedup.near_duplicate_vectors(read(spark, sf_dir, "embeddings"))
+
+
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches, among all quantized vectors, of each one whose id is divisible by 50."""
+    vectors = top_k.quantize(read(spark, sf_dir, "embeddings"))
+    return top_k.top_products(vectors.filter(F.col("vec_id") % 50 == 0), vectors)
+
+
+def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs at a Jaccard similarity of 0.8 or more."""
+    return minhash.near_duplicates(read(spark, sf_dir, "documents"), minhash.MinMaxHash(shingle_words=2))
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to repeats of 200 bytes or more, and a digest of what it keeps."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return substrings.remove_repeats(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = packing.pack(tokens.tokenize(read(spark, sf_dir, "documents"), tokenizer_file(), end_id=0))

@@ -24,6 +24,11 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary").alias("text")
 
 
+def is_finite(vector: str) -> Column:
+    """Whether a vector is there, and all its components are numbers."""
+    return F.coalesce(F.forall(vector, lambda component: F.abs(component) < float("inf")), F.lit(False))
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add `results`, which have at most one row per `KEY`, replacing columns of the same names.
 
