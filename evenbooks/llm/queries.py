@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.llm import embedding_dedup, language_id, minhash, mixing, packing, substrings, token_files, tokens, top_k
+from evenbooks.llm.main_text import extract_main_text, fit_extractor
 from evenbooks.scratch import new_folder
 
 TABLES = {
@@ -53,6 +54,13 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    pages = read(spark, sf_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = packing.pack(tokens.tokenize(read(spark, sf_dir, "documents"), tokenizer_file(), end_id=0))
