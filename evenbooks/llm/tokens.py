@@ -88,14 +88,14 @@ class Encoder:
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Cut before the space or around the line feed that precedes a word, and before its comma or stop."""
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
         if self._word_starts is not None:
             byte, following = data[:-1], data[1:]
-            opens_word = np.frombuffer(following.tobytes().translate(self._word_starts), bool)
+            opens_word = np.frombuffer(following.tobytes().translate(self._word_starts), bool) & ~is_cut[1:-1]
             new_line = (byte == ord("\n")) & opens_word
             is_letter = (byte | 0x20) - np.uint8(ord("a")) < 26
-            is_cut[:-2] = new_line | (byte == ord(" ")) & opens_word
+            is_cut[:-2] |= new_line | (byte == ord(" ")) & opens_word
             is_cut[1:-1] |= new_line | is_letter & ((following == ord(",")) | (following == ord(".")))
-        is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
     def _ask(self, words: pa.Array) -> pa.Array:
