@@ -34,7 +34,7 @@ _COUNT_SHARES = 1 << 17
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress one or more ids, which must be below 2^22."""
     occurs = np.zeros(int(ids.max()) + 1, bool)
-    occurs.put(ids, True)
+    occurs[ids] = True
     alphabet = np.flatnonzero(occurs)
     lanes, steps = _shape(len(ids))
     symbols = np.zeros((lanes, steps), np.int32)
@@ -91,12 +91,12 @@ def decode_block(stored: bytes) -> np.ndarray:
     cursor, width = np.arange(lanes) + lanes, np.full(lanes, 1 << _WIDE_BITS)
 
     model = _Mixer(lanes, len(alphabet))
-    ids = np.empty((lanes, steps), ID)
+    ids = np.empty((steps, lanes), ID)
     for step in range(steps):
         model.predict()
         width >>= _PROBABILITY_BITS
         symbol = model.symbol_at((code / width).astype(np.int32))
-        ids[:, step] = alphabet.take(symbol)
+        ids[step] = alphabet.take(symbol)
         start, size = model.learn(symbol)
         code -= width * start
         width *= size
@@ -106,7 +106,7 @@ def decode_block(stored: bytes) -> np.ndarray:
         code += upcoming.take(cursor) * is_narrow
         cursor += is_narrow * lanes
         width <<= shift
-    ids = ids.ravel()[:length]
+    ids = ids.T.ravel()[:length]
     if zlib.crc32(ids) != checksum:
         raise ValueError("the decoded ids of a block do not match their checksum")
     return ids
@@ -125,7 +125,8 @@ class _Mixer:
         self._counts = np.ones(alphabet, np.int64)
         # One entry per context of order 1 or 2: four times the guessed symbol, plus a confidence.
         self._entries = np.zeros(alphabet + _ORDER_2_SLOTS, np.int32)
-        self._contexts = np.stack([np.zeros(lanes, np.intp), np.full(lanes, alphabet)])
+        self._previous = np.zeros(lanes, np.int32)
+        self._contexts = np.stack([self._previous + _ORDER_2_SLOTS, self._previous], dtype=np.intp)
         # The two confidences, and whether the guesses agree, choose one of 32 sets of weights.
         self._credit, self._uses = np.full((2, 32), 64.0), np.full(32, 4)
         self._refresh()
@@ -133,9 +134,9 @@ class _Mixer:
     def predict(self) -> None:
         """Look up both guesses, and the probability that they and each share of the counts get."""
         self._entry = self._entries.take(self._contexts)
-        self._guesses, self._confidence = self._entry >> 2, self._entry & 3
+        self._guesses, self._confidence = self._entry >> 2, self._entry.astype(np.int8) & 3
         agree = self._guesses[0] == self._guesses[1]
-        self._state = (self._confidence[0] * 8 + self._confidence[1] * 2 + agree).astype(np.intp)
+        self._state = (self._confidence[0] * 8 + self._confidence[1] * 2 + agree.view(np.int8)).astype(np.intp)
         weights = self._weights.take(self._state, axis=1)
         self._masses, self._per_share = weights[:2], weights[2]
 
@@ -162,9 +163,10 @@ class _Mixer:
         wrong = ~right
         self._entry += (right & (self._confidence < 3)).view(np.int8) - wrong.view(np.int8)
         self._entry += (symbol * 4 + 1 - self._entry) * (wrong & (self._confidence < 2))
-        self._entries.put(self._contexts, self._entry)
-        self._contexts[1] = ((self._contexts[0] * 40503 + index) & (_ORDER_2_SLOTS - 1)) + len(self._counts)
-        self._contexts[0] = index
+        self._entries[self._contexts.ravel()] = self._entry.ravel()
+        self._contexts[0] = symbol + _ORDER_2_SLOTS
+        self._contexts[1] = (self._previous * 40503 + symbol) & (_ORDER_2_SLOTS - 1)
+        self._previous = symbol
         np.add.at(self._counts, index, 1)
 
         self._step += 1
