@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -36,7 +39,8 @@ def materialize_as_table(rows: DataFrame, compression: str | None = None) -> Dat
     of the plan behind it, and every self-join squares that number until planning grinds to a halt.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, compression=compression)
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -47,3 +51,16 @@ def materialize_and_measure(
     observation = Observation()
     stored = store(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"] or 0
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    is_unset = spark.conf.get(_RELEASE_SHUFFLES, None) is None
+    if is_unset:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_RELEASE_SHUFFLES)
