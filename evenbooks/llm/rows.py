@@ -6,14 +6,20 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.operators.skew import as_lookup
-
 # The hash only tells apart documents whose ids are repeated or null.
 KEY = ("doc_id", "text_hash")
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own setting, hand texts to Python 4 MB at a time to keep workers small."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(4 << 20))
+
 
 def document_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
@@ -32,9 +38,9 @@ def is_finite(vector: str) -> Column:
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add `results`, which have at most one row per `KEY`, replacing columns of the same names.
 
-    The texts stay where they are if the results are measured to be small enough to broadcast.
+    Such results grow with the corpus, so the texts are shuffled to them, though not sorted.
     """
-    lookup = as_lookup(results).alias("found")
+    lookup = results.hint("shuffle_hash").alias("found")
     added = results.drop(*KEY).columns
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id"))
     same_text = F.xxhash64("docs.text") == F.col("found.text_hash")

@@ -9,12 +9,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from evenbooks.llm.arrays import Batches, flat_bytes, ranges, run_bounds, slices, whole_groups
-from evenbooks.llm.rows import KEY, attach, document_key, text_bytes
+from evenbooks.llm.rows import KEY, attach, document_key, limit_batches, text_bytes
 from evenbooks.llm.suffix_array import anchor_runs, repeated_windows
 from evenbooks.operators.skew import as_lookup
 from evenbooks.scratch import materialize_as_table
@@ -33,7 +33,7 @@ _REMOVAL = pa.struct([("spans", _SPANS), ("kept", pa.binary())])
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 200, whole_characters: bool = False, anchor_passages: int = 4096
+    docs: DataFrame, window: int = 200, whole_characters: bool = False, anchor_passages: int = 1024
 ) -> DataFrame:
     """Remove each byte covered by a string of `window` bytes that also starts anywhere else.
 
@@ -48,22 +48,22 @@ def remove_repeats(
     A null text is empty, and a text shorter than the window is kept. Ids may be null or repeated; a
     repeated row is a second occurrence of its text. An empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(*document_key(), text_bytes())
     width = min(_ANCHOR_BYTES, (window + 1) // 2)
-    suspects = as_lookup(_suspect_ranges(texts, window, width))
-    stretches = (
-        texts.join(suspects, F.struct(*KEY) == F.col("key"))
-        .select(*KEY, "text", F.inline(F.arrays_zip("starts", "stops")).alias("start", "stop"))
-        .withColumn("text", F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start") + window - 1))
-        .withColumns({"copies": F.lit(1), "anchor": F.lit(0)})
-    )
-    shards = _anchored(_counted(stretches), window, width, anchor_passages).repartition("anchor")
-    unique = shards.sortWithinPartitions("anchor").mapInArrow(partial(_unique_ranges, window=window), _RANGE)
+    windows = F.greatest(F.octet_length("text") - window + 1, F.lit(0))
+
+    def other_ranges(edges: str) -> Column:
+        """The starts and stops, in turn, of the ranges of windows between those of `edges`."""
+        return F.concat(F.array(F.lit(0)), F.coalesce(edges, F.array()), F.array(windows))
 
-    # The unique ranges lie within the suspect ones, so the repeated ranges run from every other edge.
-    edges = unique.select(*KEY, F.array("start", "stop").alias("edges"))
-    edges = edges.union(suspects.select("key.*", F.concat("starts", "stops")))
-    marked = attach(docs, edges.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("spans")))
+    cleared = materialize_as_table(_edges(_ranges_with_lone_anchors(texts, window, width)))
+    stretches = _stretches(attach(texts, cleared).withColumn("edges", other_ranges("edges")), window)
+    shards = _anchored(stretches, window, width, anchor_passages).repartition("anchor").sortWithinPartitions("anchor")
+    unique = _edges(shards.mapInArrow(partial(_unique_ranges, window=window), _RANGE)).union(cleared)
+    merged = unique.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("spans"))
+    is_untouched = F.equal_null("spans", F.array(F.lit(0), windows)) | (windows == 0)
+    marked = attach(docs, materialize_as_table(merged)).withColumn("spans", F.when(~is_untouched, other_ranges("spans")))
 
     def remove(texts: pa.Array, edges: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), edges.to_pylist())
@@ -75,8 +75,8 @@ def remove_repeats(
     )
 
 
-def _suspect_ranges(texts: DataFrame, window: int, width: int) -> DataFrame:
-    """Per document `key`, the ranges of windows whose anchor occurs twice. No other window can repeat."""
+def _ranges_with_lone_anchors(texts: DataFrame, window: int, width: int) -> DataFrame:
+    """The ranges of windows that would be alone in their shard. They are unique, and need no sorting."""
 
     def find_runs(batches: Batches) -> Batches:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -84,16 +84,27 @@ def _suspect_ranges(texts: DataFrame, window: int, width: int) -> DataFrame:
             bounds = {"start": runs.start.astype(np.int32), "stop": runs.stop.astype(np.int32)}
             yield pa.record_batch({name: batch[name].take(runs.text) for name in KEY} | bounds | {"anchor": runs.anchor})
 
-    runs = materialize_as_table(texts.mapInArrow(find_runs, f"{_RANGE}, anchor long"))
-    shared = as_lookup(runs.groupBy("anchor").count().filter("count > 1").select("anchor"))
+    runs = texts.mapInArrow(find_runs, f"{_RANGE}, anchor long")
+    place = [F.max(name).alias(name) for name in (*KEY, "start", "stop")]
+    return runs.groupBy("anchor").agg(F.count("*").alias("runs"), *place).filter("runs = 1")
+
+
+def _edges(ranges_of_windows: DataFrame) -> DataFrame:
+    """Per document, the sorted starts and stops of its ranges, with ranges that touch made one."""
     starts, stops = F.collect_list("start"), F.collect_list("stop")
+    edges = F.sort_array(F.concat(F.array_except(starts, stops), F.array_except(stops, starts)))
+    # A document's ranges are scattered over all tasks, so gathering them first would only add bulk.
+    return ranges_of_windows.select(*KEY, "start", "stop").repartition(*KEY).groupBy(*KEY).agg(edges.alias("edges"))
+
+
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The passages that cover the ranges of windows in `edges`."""
+    starts, stops = (F.filter("edges", lambda _, index: index % 2 == parity) for parity in range(2))
+    covered = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start") + window - 1)
     return (
-        runs.join(shared, "anchor", "left_semi")
-        .groupBy(F.struct(*KEY).alias("key"))
-        .agg(
-            F.sort_array(F.array_except(starts, stops)).alias("starts"),
-            F.sort_array(F.array_except(stops, starts)).alias("stops"),
-        )
+        texts.select(*KEY, "text", F.inline(F.arrays_zip(starts, stops)).alias("start", "stop"))
+        .filter("start < stop")
+        .withColumns({"text": covered, "copies": F.lit(1), "anchor": F.lit(0)})
     )
 
 
@@ -104,19 +115,21 @@ def _counted(passages: DataFrame) -> DataFrame:
 
 
 def _anchored(passages: DataFrame, window: int, width: int, limit: int) -> DataFrame:
-    """Cut passages until each has one anchor, which at most `limit` different passages share.
+    """Cut passages until each has one anchor, which at most `limit` of them share.
 
     The passages of a crowded anchor are cut again by wider ones. That ends, at the latest, when an
     anchor is the whole window and all its passages are equal.
     """
     done = []
     while True:
-        passages = materialize_as_table(_counted(passages.mapInArrow(partial(_cut, window=window, width=width), _PASSAGE)))
-        crowded = as_lookup(passages.groupBy("anchor").count().filter(F.col("count") > limit).select("anchor"))
-        if width == window or crowded.isEmpty():
-            return reduce(DataFrame.union, done, passages)
-        done.append(passages.join(crowded, "anchor", "left_anti"))
-        passages, width = passages.join(crowded, "anchor", "left_semi"), window - (window - width) // 8
+        pieces = materialize_as_table(_counted(passages)).mapInArrow(partial(_cut, window=window, width=width), _PASSAGE)
+        if width == window:
+            return reduce(DataFrame.unionByName, done, _counted(pieces))
+        crowded = as_lookup(pieces.groupBy("anchor").count().filter(F.col("count") > limit).select("anchor"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, done, pieces)
+        done.append(pieces.join(crowded, "anchor", "left_anti"))
+        passages, width = pieces.join(crowded, "anchor", "left_semi"), window - (window - width) // 12
 
 
 def _cut(batches: Batches, window: int, width: int) -> Batches:
