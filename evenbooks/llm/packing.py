@@ -7,12 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenbooks.llm.arrays import offsets_of
 from evenbooks.llm.packing_plan import Pattern, plan_patterns
 from evenbooks.llm.tokens import ID
 from evenbooks.operators.skew import Running, as_lookup, scan_in_slices
-from evenbooks.scratch import materialize_as_table
+from evenbooks.scratch import materialize, materialize_as_table
 
-_SLOT_COLUMNS = ("tail", "first_rank", "pieces", "first_place", "per_step", "step")
+_RUN = ["file", "length"]
+_SLOT_COLUMNS = ("slot_length", "first_rank", "pieces", "first_place", "per_step", "step")
 
 
 def pack(tokens: DataFrame, window: int = 1024, max_padding: float = 0.01) -> DataFrame:
@@ -26,31 +28,26 @@ def pack(tokens: DataFrame, window: int = 1024, max_padding: float = 0.01) -> Da
     Returns per piece `doc_id`, `start` in the document, `length`, `ids`, `doc_tokens`, `sequence_id`
     (from 0, without gaps) and `offset` in the sequence. Only the histogram of tails is collected.
 
-    Every row is a document, also if its id is null or repeated. Equal tails are placed in order of
-    `doc_id`, so reruns agree. A document of any length is packed whole; one without ids, like an empty
-    table, gives no piece. Other columns are ignored.
+    Every row is a document, also if its id is null or repeated. Equal tails are placed in the order in
+    which they are read. A document of any length is packed whole; one without ids, like an empty table,
+    gives no piece. Other columns are ignored.
     """
-    rows = tokens.select(
-        "doc_id",
-        F.col("n_tokens").cast("long").alias("doc_tokens"),
-        "ids",
-        F.crc32("ids").alias("checksum"),
-        F.monotonically_increasing_id().alias("document"),
-    )
-    stored = materialize_as_table(rows, compression="zstd").filter(F.col("doc_tokens") > 0)
-    windows, tail = _div("doc_tokens", F.lit(window)), F.col("doc_tokens") % window
-    sizes = stored.select("document", "doc_id", "checksum", windows.alias("windows"), tail.alias("tail"))
-
-    histogram, whole_windows = np.zeros(window + 1, np.int64), 0
-    for length, documents, full in sizes.groupBy("tail").agg(F.count("*"), F.sum("windows")).collect():
-        histogram[length] = documents
-        whole_windows += full
-    first_ranks = np.cumsum(histogram) - histogram
-    histogram[0] = 0
-    slots = _slots(plan_patterns(histogram), first_ranks, whole_windows, window, max_padding)
-
-    places = _places(sizes, tokens.sparkSession.createDataFrame(slots))
-    return _pieces(stored.join(as_lookup(places), "document"), window)
+    pieces = _stored_pieces(tokens, window)
+    # In each file, the pieces of one length form a run, so ranking the runs ranks all pieces.
+    runs = materialize(pieces.groupBy(*_RUN, "task").agg(F.count("*").alias("size"), F.min("row").alias("first_row")))
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in runs.groupBy("length").sum("size").collect():
+        histogram[length] = count
+    whole = Pattern(Counter([window]), int(histogram[window]))
+    patterns = [whole, *plan_patterns(np.append(histogram[:window], 0))]
+    slots = tokens.sparkSession.createDataFrame(_slots(patterns, offsets_of(histogram), window, max_padding))
+
+    ranked = scan_in_slices(runs, [], ["length", "task", "file"], {"before": Running(F.sum, F.col("size"))})
+    shifts = materialize(ranked.select(*_RUN, (F.coalesce("before", F.lit(0)) - F.col("first_row")).alias("shift")))
+    # Whole windows hold most ids and have one run per file. Joined apart, they rarely need a shuffle.
+    kinds = [F.col("length") == window, F.col("length") < window]
+    shifted = DataFrame.union(*[pieces.filter(kind).join(as_lookup(shifts.filter(kind)), _RUN) for kind in kinds])
+    return _placed(shifted.withColumn("rank", F.col("row") + F.col("shift")), slots, window)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -66,9 +63,19 @@ def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFra
     return gathered.select("sequence_id", F.concat(ids, padding).alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
-def _slots(
-    patterns: list[Pattern], first_ranks: np.ndarray, first_sequence: int, window: int, max_padding: float
-) -> pa.Table:
+def _stored_pieces(tokens: DataFrame, window: int) -> DataFrame:
+    """The whole windows and tails, each with its `file` and its `row` there, in order of length."""
+    total = F.col("n_tokens").cast("long")
+    starts = tokens.filter(total > 0).select(
+        "doc_id", "ids", total.alias("doc_tokens"), F.explode(F.sequence(F.lit(0), total - 1, F.lit(window))).alias("start")
+    )
+    length = F.least(F.col("doc_tokens") - F.col("start"), F.lit(window))
+    cut = starts.withColumns({"length": length, "ids": _ids_from(F.col("start"), length), "task": F.spark_partition_id()})
+    stored = materialize_as_table(cut.sortWithinPartitions("length"), compression="zstd")
+    return stored.withColumns({"file": F.xxhash64("_metadata.file_name"), "row": F.col("_metadata.row_index")})
+
+
+def _slots(patterns: list[Pattern], first_ranks: np.ndarray, window: int, max_padding: float) -> pa.Table:
     """Deal out ranges of ranks to the patterns. A place counts ids through all sequences.
 
     From `first_place` on, a slot takes `per_step` neighbouring tails at every `step` places.
@@ -79,7 +86,7 @@ def _slots(
         slots.append((length, next_rank[length], pieces, first_place, per_step, step))
         next_rank[length] += pieces
 
-    place = first_sequence * window
+    place = 0
     for pattern in patterns:
         if pattern.filled < window * (1 - max_padding):
             loose.update({length: count * pattern.repeats for length, count in pattern.lengths.items()})
@@ -95,43 +102,37 @@ def _slots(
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
 
 
-def _places(sizes: DataFrame, slots: DataFrame) -> DataFrame:
-    """For each document, the sequence of its first whole window and the place of its tail."""
-    running = {"rank": Running(F.sum, F.lit(1)), "first_sequence": Running(F.sum, F.col("windows"))}
-    ranked = scan_in_slices(sizes, [], ["tail", "doc_id", "checksum", "document"], running).fillna(0, list(running))
-    # The window alone bounds the number of patterns, and with it the slots.
-    slots = F.broadcast(slots.withColumnRenamed("tail", "slot_tail"))
-    index = F.col("rank") - F.col("first_rank")
-    in_slot = (F.col("tail") == F.col("slot_tail")) & (index >= 0) & (index < F.col("pieces"))
-    place = F.col("first_place") + _div(index, "per_step") * F.col("step") + index % F.col("per_step") * F.col("tail")
-    return ranked.join(slots, in_slot, "left").select("document", "first_sequence", place.alias("tail_place"))
-
-
-def _pieces(placed: DataFrame, window: int) -> DataFrame:
-    def piece(start: Column, length: Column, place: Column) -> Column:
-        return F.struct(start.alias("start"), length.cast("long").alias("length"), place.alias("place"))
-
-    tail, tail_place = F.col("doc_tokens") % window, F.col("tail_place")
-    tail_start = F.col("doc_tokens") - tail
-    fitting = F.least(tail, window - tail_place % window)
-    whole = F.transform(
-        F.sequence(F.lit(0), tail_start, F.lit(window)),
-        lambda start: piece(start, F.when(start < tail_start, window), F.col("first_sequence") * window + start),
-    )
-    rest = F.array(
-        piece(tail_start, fitting, tail_place), piece(tail_start + fitting, tail - fitting, tail_place + fitting)
+def _placed(pieces: DataFrame, slots: DataFrame, window: int) -> DataFrame:
+    """Put each piece where the slot of its `rank` says, cutting it if it runs past its sequence's end."""
+    index, length = F.col("rank") - F.col("first_rank"), F.col("length")
+    in_slot = (length == F.col("slot_length")) & (index >= 0) & (index < F.col("pieces"))
+    place = F.col("first_place") + _div(index, "per_step") * F.col("step") + index % F.col("per_step") * length
+    fitting = F.least(length, window - place % window)
+    parts = F.array(
+        F.struct(F.lit(0).alias("skipped"), fitting.alias("taken")),
+        F.struct(fitting.alias("skipped"), (length - fitting).alias("taken")),
     )
-    pieces = placed.select("doc_id", "doc_tokens", "ids", F.inline(F.concat(whole, rest))).filter("length > 0")
-    return pieces.select(
-        "doc_id",
-        "start",
-        "length",
-        F.substring("ids", F.col("start") * ID.itemsize + 1, F.col("length") * ID.itemsize).alias("ids"),
-        "doc_tokens",
-        _div("place", F.lit(window)).alias("sequence_id"),
-        (F.col("place") % window).alias("offset"),
+    skipped, taken = F.col("skipped"), F.col("taken")
+    # The window alone bounds the number of patterns, and with it the slots.
+    return (
+        pieces.join(F.broadcast(slots), in_slot)
+        .select("*", F.inline(parts))
+        .filter(taken > 0)
+        .select(
+            "doc_id",
+            (F.col("start") + skipped).alias("start"),
+            taken.alias("length"),
+            _ids_from(skipped, taken).alias("ids"),
+            "doc_tokens",
+            _div(place + skipped, F.lit(window)).alias("sequence_id"),
+            ((place + skipped) % window).alias("offset"),
+        )
     )
 
 
+def _ids_from(start: Column, length: Column) -> Column:
+    return F.substring("ids", start * ID.itemsize + 1, length * ID.itemsize)
+
+
 def _div(dividend: Column | str, divisor: Column | str) -> Column:
     return F.call_function("div", dividend, divisor)
