@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.llm.arrays import Batches, list_array, offsets_of, run_bounds, slices, whole_groups
-from evenbooks.llm.rows import KEY, document_key, text_bytes
+from evenbooks.llm.rows import KEY, document_key, limit_batches, text_bytes
 from evenbooks.llm.shingles import band_buckets, min_max_signatures, shingle_sets, similar_sets
 from evenbooks.llm.tiles import TILE, into_tiles, spanning_links
 from evenbooks.operators.graphs import connected_components
@@ -76,6 +76,7 @@ def drop_near_duplicates(docs: DataFrame, search: MinMaxHash = MinMaxHash()) ->
 
 def _grouped(docs: DataFrame, search: MinMaxHash) -> DataFrame:
     """Each row's key and `n_shingles`, and in a group of several rows the key of the `first`."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(*document_key(), text_bytes())
     schema = "doc_id long, text_hash long, n_shingles long, digest binary, buckets array<long>"
     profiles = texts.mapInArrow(partial(_profiles, search=search), schema)

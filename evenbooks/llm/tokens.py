@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from evenbooks.llm.arrays import Batches, binary_array, combine_hashes, flat_bytes, offsets_of, slices
-from evenbooks.llm.rows import broadcast, text_bytes
+from evenbooks.llm.rows import broadcast, limit_batches, text_bytes
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
@@ -47,6 +47,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     """An `Encoder` as a broadcast, which also lets each worker keep its cache from task to task."""
+    limit_batches(spark)
     return broadcast(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
 
