@@ -3,3 +3,10 @@
 One account and day can hold millions of such lines, so none of these compares every statement line
 with every ledger line.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,26 +2,30 @@
 
 The result is that of going through all possible pairs in order of distance, line id, ledger date and
 ledger order, and taking each pair whose lines are both free. Listing those pairs would be quadratic
-for a common amount, so the same result is reached by deferred acceptance (Gale and Shapley, 1962):
-the ledger lines of one day form a pool, each statement line bids for its nearest pool, a pool keeps
-its best bids, and the others move on to their next choice.
+for a common amount, so the distances are settled in turn. Lines of the same day pair by rank. Of each
+day's surplus, only as many ids as the neighbouring days have room for go on, and one sweep along the
+calendar settles them, however far a displacement travels.
 """
 
-import itertools
-from functools import reduce
+import math
+from collections import deque
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbooks.operators.skew import Scan, as_lookup, numbered, per_group
-from evenbooks.scratch import materialize_and_measure
+from evenbooks.operators.skew import as_lookup, numbered, per_group
+from evenbooks.scratch import materialize
 
 _GROUP = ["amount", "account"]
-_POOL = [*_GROUP, "gl_date"]
-
-# Ordinary groups stay in their task between steps, so the steps of a pass share one shuffle. Most
-# groups are at rest after the first pass; passes then grow, for the few that keep moving.
-_FIRST_PASS_STEPS, _MOST_PASS_STEPS = 4, 12
+_DAY = [*_GROUP, "posting_date"]
+_PAIR = pa.struct([("line_id", pa.int64()), ("gl_day", pa.int32()), ("gl_place", pa.int64())])
+_PAIRS_PER_BATCH = 10_000
 
 
 def bank_match_date_window(statement: DataFrame, ledger: DataFrame, max_days: int = 3) -> DataFrame:
@@ -33,59 +37,78 @@ def bank_match_date_window(statement: DataFrame, ledger: DataFrame, max_days: in
 
 def pair_nearest_dates(statement: DataFrame, ledger: DataFrame, ledger_order: list[str], max_days: int) -> DataFrame:
     """One row per pair. Of one day's equal ledger rows, those first by `ledger_order` pair first."""
-    bidders = statement.select("line_id", *_GROUP, F.col("posting_date").alias("statement_date"))
-    offers = ledger.select(*_GROUP, F.col("posting_date").alias("gl_date"), *ledger_order)
-    bids = bidders.join(as_lookup(_choices(bidders, offers, max_days)), [*_GROUP, "statement_date"])
-    accepted = per_group(bids, _GROUP, _settle)
-    places = per_group(offers, _POOL, lambda rows, scan: numbered(rows, _POOL, ledger_order, "place", scan))
-    return accepted.join(places, [*_POOL, "place"]).drop("place")
-
-
-def _choices(bidders: DataFrame, offers: DataFrame, max_days: int) -> DataFrame:
-    """For each day with bidders, the pools in reach, best first: at most one per day of the window."""
-    pools = offers.groupBy(*_POOL).agg(F.count("*").alias("capacity"))
-    choice = F.struct(F.abs("offset").alias("days_apart"), "gl_date", "capacity")
-    return (
-        bidders.select(*_GROUP, "statement_date")
-        .distinct()
-        .withColumn("offset", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
-        .withColumn("gl_date", F.date_add("statement_date", "offset"))
-        .join(pools, _POOL)
-        .groupBy(*_GROUP, "statement_date")
-        .agg(F.sort_array(F.collect_list(choice)).alias("choices"))
+    ours, theirs = statement.select(*_DAY, "line_id"), ledger.select(*_DAY, *ledger_order)
+    days = as_lookup(_daily_counts(ours, theirs, max_days))
+    place, offered = F.col("place"), F.col("offered")
+    lines = materialize(_placed(ours, ["line_id"]).join(days, _DAY).filter(place < offered + F.col("room_nearby")))
+
+    surplus = lines.filter(place >= offered).unionByName(days.filter("offered > asked"), allowMissingColumns=True)
+    calendar = surplus.select(*_GROUP, F.unix_date("posting_date").alias("day"), "line_id", "asked", "offered")
+    in_order = calendar.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "day", "line_id")
+    moved = in_order.mapInArrow(partial(_sweep, max_days=max_days), "line_id long, gl_day int, gl_place long")
+
+    chosen = lines.join(moved, "line_id", "left").select(
+        "line_id",
+        *_GROUP,
+        F.col("posting_date").alias("statement_date"),
+        F.coalesce(F.date_from_unix_date("gl_day"), "posting_date").alias("posting_date"),
+        F.coalesce("gl_place", place).alias("place"),
     )
+    pairs = chosen.join(_placed(theirs, ledger_order), [*_DAY, "place"]).withColumnRenamed("posting_date", "gl_date")
+    return pairs.drop("place").withColumn("days_apart", F.abs(F.datediff("gl_date", "statement_date")))
 
 
-def _settle(bids: DataFrame, scan: Scan) -> DataFrame:
-    """Let the bids move until none is displaced. A group drops out as soon as it is at rest.
+def _placed(lines: DataFrame, order: list[str]) -> DataFrame:
+    return per_group(lines, _DAY, lambda rows, scan: numbered(rows, _DAY, order, "place", scan))
 
-    A displacement travels along the calendar, so the number of passes does not grow with the lines.
-    """
-    at_rest = []
-    for steps in itertools.count(_FIRST_PASS_STEPS):
-        for _ in range(min(steps, _MOST_PASS_STEPS)):
-            bids = _bid(bids, scan)
-        bids, displaced = materialize_and_measure(bids.filter(F.size("choices") > 0), F.count_if("displaced"))
-        if not displaced:
-            break
-        moving = as_lookup(bids.filter("displaced").select(*_GROUP).distinct())
-        at_rest.append(bids.join(moving, _GROUP, "left_anti"))
-        bids = bids.join(moving, _GROUP, "left_semi")
-    return reduce(DataFrame.unionByName, at_rest, bids).drop("choices", "displaced")
-
-
-def _bid(bids: DataFrame, scan: Scan) -> DataFrame:
-    """Give each bid its place in its first choice, and strike that choice where the pool is full.
-
-    A bid that has no choice left drops out.
+
+def _daily_counts(statement: DataFrame, ledger: DataFrame, max_days: int) -> DataFrame:
+    """For each day with both sides in reach: its lines `asked` and `offered`, and the `room_nearby`."""
+    sides = statement.select(*_DAY, F.lit(1).alias("asks")).union(ledger.select(*_DAY, F.lit(0)))
+    days = sides.groupBy(*_DAY).agg(F.sum("asks").alias("asked"), F.sum(1 - F.col("asks")).alias("offered"))
+    # A group has one row per day here, which bounds the window.
+    nearby = Window.partitionBy(*_GROUP).orderBy(F.unix_date("posting_date")).rangeBetween(-max_days, max_days)
+    room = F.sum(F.greatest(F.col("offered") - F.col("asked"), F.lit(0))).over(nearby)
+    is_live = F.least(F.max("asked").over(nearby), F.max("offered").over(nearby)) > 0
+    return days.withColumns({"room_nearby": room, "is_live": is_live}).filter("is_live").drop("is_live")
+
+
+class _Day(NamedTuple):
+    """One day's statement lines and ledger places that are still free, and the pairs of its places."""
+
+    number: int
+    line_ids: deque
+    places: Iterator[int]
+    pairs: list[tuple[int, int, int]]
+
+
+def _sweep(batches: Iterator[pa.RecordBatch], max_days: int) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    groups = (_days(group) for _, group in groupby(rows, itemgetter(*_GROUP)))
+    pairs = (pair for days in groups for day in reduce(_settle, range(1, max_days + 1), days) for pair in day.pairs)
+    while found := list(islice(pairs, _PAIRS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(found, _PAIR))
+
+
+def _days(rows: Iterable[dict]) -> Iterator[_Day]:
+    for (number, asked, offered), lines in groupby(rows, itemgetter("day", "asked", "offered")):
+        line_ids = deque(line["line_id"] for line in lines if asked > offered)
+        yield _Day(number, line_ids, iter(range(asked, offered)), [])
+
+
+def _settle(days: Iterable[_Day], distance: int) -> Iterator[_Day]:
+    """Make all pairs at one distance, passing each day on as soon as none can involve it any more.
+
+    Ledger days are filled in calendar order, so a line has tried its earlier choice before its later.
     """
-    bidder = ["line_id", *_GROUP, "statement_date"]
-    aimed = bids.selectExpr(*bidder, "choices", "inline(slice(choices, 1, 1))")
-    return numbered(aimed, _POOL, ["days_apart", "line_id"], "place", scan).selectExpr(
-        *bidder,
-        "gl_date",
-        "days_apart",
-        "place",
-        "place >= capacity AS displaced",
-        "if(place >= capacity, slice(choices, 2, size(choices)), choices) AS choices",
-    )
+    held, unfilled = {}, deque()
+    for day in chain(days, [_Day(math.inf, deque(), iter(()), [])]):
+        while unfilled and unfilled[0].number + distance < day.number:
+            pool = unfilled.popleft()
+            queues = [held[at].line_ids for at in (pool.number - distance, pool.number + distance) if at in held]
+            while any(queues) and (place := next(pool.places, None)) is not None:
+                pool.pairs.append((min(filter(None, queues), key=itemgetter(0)).popleft(), pool.number, place))
+        while held and (oldest := next(iter(held))) + 2 * distance < day.number:
+            yield held.pop(oldest)
+        held[day.number] = day
+        unfilled.append(day)

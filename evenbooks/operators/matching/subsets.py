@@ -1,49 +1,60 @@
 """Explaining a statement line as the sum of several ledger lines that share no reference.
 
-Among a few dozen lines, some arbitrary subset adds up to almost any amount, so a free search would
-be both exponential and meaningless. Banks settle lines together for a reason, and the groups tried
-here are those reasons. Each is tried whole and with any one line left out, as when an item of a
-batch bounces. Groups may have any size, and the work stays linear in the number of lines.
+Banks settle lines together for a reason, so groups with a reason come first: one document, narrative
+or direction, on one day or across the window, whole or with any one line left out, as when an item of
+a batch bounces. These may have any size, and the work is linear. Then every combination of the lines
+that remain is tried. That is exponential, and among many lines some combination adds up to anything,
+so a statement line with too many in reach is reported as not searched completely.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.functions.hashing import row_hash
 from evenbooks.functions.money import difference, total
 from evenbooks.functions.text import tidy
-from evenbooks.operators.matching.date_window import pair_nearest_dates
+from evenbooks.operators.matching.subset_sums import any_combinations
 from evenbooks.operators.skew import as_lookup, numbered, per_group
-from evenbooks.scratch import materialize
+from evenbooks.scratch import materialize, materialize_as_table
 
-# What the lines of a group have in common besides their account and day, most telling first.
-BASES = ("DOCUMENT", "NARRATIVE", "DIRECTION")
+# What the lines of a group have in common besides their account, most telling first.
+BASES = ("DOCUMENT", "NARRATIVE", "DIRECTION", "NOTHING")
+EXPLAINED, INCOMPLETE = "EXPLAINED", "SEARCH INCOMPLETE"
 
-_GROUP = ["account", "gl_date", "basis", "common"]
+_DAY = ["account", "statement_date"]
+_GROUP = [*_DAY, "basis", "common", "first_day", "last_day"]
 
 
-def bank_match_subsets(statement: DataFrame, ledger: DataFrame, max_days: int = 3) -> DataFrame:
-    """One row per ledger line of each group that adds up exactly to an unpaired statement line.
+def bank_match_subsets(
+    statement: DataFrame, ledger: DataFrame, max_days: int = 3, exhaustive_lines: int = 20
+) -> DataFrame:
+    """One 'EXPLAINED' row per ledger line of each group that adds up exactly to an unpaired statement line.
 
-    `ledger` must carry `je_text`. A group lies at most `max_days` from its statement line. Each
-    statement line gets at most one group, and no ledger line is used twice.
+    `ledger` must carry `je_text`. Every line of a group lies at most `max_days` from the statement line.
+    Each statement line gets at most one group, and no ledger line is used twice. An unexplained line with
+    more than `exhaustive_lines` free ledger lines in reach gets one row 'SEARCH INCOMPLETE'. For a line
+    without any row, no group of the unused ledger lines exists.
     """
-    lines = _identified(ledger.filter(F.col("amount") != 0)).withColumnsRenamed(
-        {"posting_date": "gl_date", "reference": "gl_reference", "amount": "gl_amount"}
-    )
-    in_common = F.array("document_number", tidy("je_text"), F.signum("gl_amount").cast("string"))
-    members = lines.select("*", F.posexplode(in_common).alias("basis", "common")).dropna(subset="common")
-
-    sums = materialize(_sums(members).withColumnRenamed("gl_date", "posting_date"))
-    pairs = pair_nearest_dates(statement, sums, ["is_partial", "basis", "common", "left_out", "gl_lines"], max_days)
-    # Variants of one group overlap. Keeping its best also stops a large group from being listed many times.
-    best = pairs.groupBy(*_GROUP).agg(F.min_by(F.struct(*pairs.drop(*_GROUP).columns), _doubt()).alias("pair"))
-    claims = members.join(as_lookup(best.select(*_GROUP, "pair.*")), _GROUP)
-    return _without_overlaps(materialize(claims.filter(~F.equal_null("gl_line", "left_out")))).select(
+    statement = statement.select("line_id", "account", F.col("posting_date").alias("statement_date"), "amount")
+    lines = _identified(ledger.filter(F.col("amount") != 0))
+    reasoned = _reasoned_matches(statement, lines, max_days)
+
+    free = materialize(lines.join(reasoned, "gl_line", "left_anti"))
+    crowded = _near_each_day(free, max_days).groupBy(*_DAY).count().filter(F.col("count") > exhaustive_lines)
+    left = materialize(statement.join(reasoned, "line_id", "left_anti").join(as_lookup(crowded), _DAY, "left"))
+    combined = any_combinations(left.filter(F.isnull("count")).drop("count"), free, max_days)
+    combined = combined.withColumns({"basis": F.lit(len(BASES) - 1), "is_partial": F.lit(False)})
+
+    matches = reasoned.unionByName(combined)
+    sizes = as_lookup(matches.groupBy("line_id").agg(F.count("*").alias("gl_lines")))
+    explained = matches.join(lines.drop("account"), "gl_line").join(sizes, "line_id").join(statement, "line_id")
+    return explained.unionByName(left.dropna(subset="count"), allowMissingColumns=True).select(
         "line_id",
-        "account",
-        "statement_date",
+        *_DAY,
         F.col("amount").alias("statement_amount"),
+        F.when(F.isnull("gl_line"), INCOMPLETE).otherwise(EXPLAINED).alias("status"),
         F.lit(list(BASES))[F.col("basis")].alias("grouped_by"),
         "is_partial",
         "gl_lines",
@@ -54,53 +65,85 @@ def bank_match_subsets(statement: DataFrame, ledger: DataFrame, max_days: int =
     )
 
 
-def _identified(lines: DataFrame) -> DataFrame:
+def _identified(ledger: DataFrame) -> DataFrame:
     """Give each line a `gl_line` id from its content, so that ties fall the same way in every run."""
-    content = lines.columns
-    copies = per_group(lines, content, lambda rows, scan: numbered(rows, content, ["amount"], "copy", scan))
-    return materialize(copies.select(*content, row_hash(*content, "copy").alias("gl_line")))
+    names = {"posting_date": "gl_date", "reference": "gl_reference", "amount": "gl_amount"}
+    lines = ledger.select("account", *names, "document_number", "je_text").withColumnsRenamed(names)
+    copies = _ranked(lines, lines.columns, ["gl_amount"])
+    return materialize_as_table(copies.select(*lines.columns, row_hash(*copies.columns).alias("gl_line")))
+
+
+def _ranked(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    return per_group(rows, keys, lambda group, scan: numbered(group, keys, order, "rank", scan))
+
+
+def _near_each_day(lines: DataFrame, max_days: int) -> DataFrame:
+    days = F.sequence(F.date_sub("gl_date", max_days), F.date_add("gl_date", max_days))
+    return lines.withColumn("statement_date", F.explode(days))
+
+
+def _reasoned_matches(statement: DataFrame, lines: DataFrame, max_days: int) -> DataFrame:
+    """Let statement lines claim groups. One that loses a ledger line to a better claim tries again."""
+    accepted = []
+    while True:
+        members = _members(statement, lines, max_days)
+        bids = materialize_as_table(_bids(statement, members))
+        # Variants of one group overlap. Hearing only its best stops a large group from being listed many times.
+        best = bids.groupBy(*_GROUP).agg(F.min_by(F.struct(*bids.drop(*_GROUP).columns), _doubt()).alias("bid"))
+        claims = members.join(as_lookup(best.select(*_GROUP, "bid.*")), _GROUP)
+        # A ledger line belongs to a fixed number of groups, which bounds the window.
+        is_beaten = _doubt() > F.min(_doubt()).over(Window.partitionBy("gl_line"))
+        claims = materialize(claims.filter(~F.equal_null("gl_line", "left_out")).withColumn("is_beaten", is_beaten))
+        won = claims.join(as_lookup(claims.filter("is_beaten").select("line_id").distinct()), "line_id", "left_anti")
+        accepted.append(materialize_as_table(won.select("line_id", "gl_line", "basis", "is_partial")))
+
+        losers = bids.select(*statement.columns).join(accepted[-1], "line_id", "left_anti")
+        statement = materialize_as_table(losers)
+        if statement.isEmpty():
+            return reduce(DataFrame.union, accepted)
+        lines = materialize_as_table(lines.join(accepted[-1], "gl_line", "left_anti"))
 
 
-def _sums(members: DataFrame) -> DataFrame:
-    """The amount of each group, and of each group less one line. A set of lines is offered once."""
-    one_reference = (F.count("gl_reference") == F.count("*")) & (
-        F.min(F.xxhash64("gl_reference")) == F.max(F.xxhash64("gl_reference"))
+def _members(statement: DataFrame, lines: DataFrame, max_days: int) -> DataFrame:
+    """Each ledger line once for every group that it belongs to, as seen from a day with statement lines."""
+
+    def span(first_day: Column, last_day: Column) -> Column:
+        return F.struct(first_day.alias("first_day"), last_day.alias("last_day"))
+
+    own_day, day = F.col("gl_date"), F.col("statement_date")
+    in_common = F.array("document_number", tidy("je_text"), F.signum("gl_amount").cast("string"))
+    return (
+        _near_each_day(lines, max_days)
+        .join(as_lookup(statement.select(*_DAY).distinct()), _DAY, "left_semi")
+        .select("*", F.posexplode(in_common).alias("basis", "common"))
+        .dropna(subset="common")
+        .select("*", F.inline(F.array(span(own_day, own_day), span(day - max_days, day + max_days))))
     )
-    groups = materialize(
-        members.groupBy(*_GROUP)
-        .agg(
-            total("gl_amount").alias("amount"),
-            F.count("*").alias("gl_lines"),
-            F.bit_xor("gl_line").alias("line_set"),
-            one_reference.alias("one_reference"),
-        )
-        .filter((F.col("gl_lines") > 1) & ~F.col("one_reference"))
-        .drop("one_reference")
+
+
+def _bids(statement: DataFrame, members: DataFrame) -> DataFrame:
+    """Deal the groups of each amount, whole or less one line, to the day's statement lines of that amount."""
+    reference = F.xxhash64("gl_reference")
+    one_reference = (F.count("gl_reference") == F.count("*")) & (F.min(reference) == F.max(reference))
+    groups = members.groupBy(*_GROUP).agg(
+        total("gl_amount").alias("amount"),
+        F.count("*").alias("size"),
+        F.max(F.abs(F.datediff("gl_date", "statement_date"))).alias("days_apart"),
+        one_reference.alias("one_reference"),
     )
-    partial = members.join(as_lookup(groups.filter(F.col("gl_lines") > 2)), _GROUP).select(
-        *_GROUP,
-        difference("amount", "gl_amount").alias("amount"),
-        (F.col("gl_lines") - 1).alias("gl_lines"),
-        F.col("line_set").bitwiseXOR(F.col("gl_line")).alias("line_set"),
-        F.col("gl_line").alias("left_out"),
+    groups = as_lookup(groups.filter("size > 1 AND NOT one_reference"))
+    partial = members.join(groups.filter("size > 2"), _GROUP).select(
+        *_GROUP, "days_apart", difference("amount", "gl_amount").alias("amount"), F.col("gl_line").alias("left_out")
     )
-    reason = F.struct(F.isnotnull("left_out").alias("is_partial"), "basis", "common", "left_out")
-    return (
-        groups.unionByName(partial, allowMissingColumns=True)
-        .groupBy("line_set", "account", "gl_date", "amount", "gl_lines")
-        .agg(F.min(reason).alias("reason"))
-        .select("account", "gl_date", "amount", "gl_lines", "reason.*")
+    sums = groups.unionByName(partial, allowMissingColumns=True).withColumns(
+        {"is_partial": F.isnotnull("left_out"), "days": F.datediff("last_day", "first_day")}
     )
+    wanted = [*_DAY, "amount"]
+    offers = materialize(sums.join(statement.select(*wanted).distinct(), wanted, "left_semi"))
+    offers = _ranked(offers, wanted, ["is_partial", "basis", "days", "days_apart", "first_day", "common", "left_out"])
+    return _ranked(statement, wanted, ["line_id"]).join(offers, [*wanted, "rank"])
 
 
 def _doubt() -> Column:
     """Orders matches from the most convincing to the least."""
     return F.struct("is_partial", "basis", "days_apart", "line_id")
-
-
-def _without_overlaps(claims: DataFrame) -> DataFrame:
-    """Drop every group that shares a ledger line with a more convincing one."""
-    doubt = _doubt()
-    least_doubt = F.min(doubt).over(Window.partitionBy("gl_line", "account", "gl_date"))
-    beaten = claims.withColumn("is_beaten", doubt > least_doubt).filter("is_beaten").select("line_id").distinct()
-    return claims.join(as_lookup(beaten), "line_id", "left_anti")

@@ -2,10 +2,12 @@
 
 Two texts are at most two edits apart only if deleting at most two characters from each makes them
 equal (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Joining on
-those shortened forms brings only near texts together, even when all share a long common start.
+those shortened forms brings only near texts together, even when all share a long common start. The
+characters to delete are the first and the last in which the two differ, so only the few places at
+which a text parts from some other one need be tried, however long it is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.functions.money import difference
@@ -15,31 +17,13 @@ from evenbooks.scratch import materialize
 
 MAX_EDITS = 2
 
-# A text has quadratically many shortened forms, so longer ones are indexed by their thirds instead.
-_LONGEST_SHORTENED = 40
-
 
 def similar_references(asked: DataFrame, known: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Every `reference` of `asked` and `gl_reference` of `known` that are at most `edits` (1 or 2) apart.
 
     Both have distinct rows of a `reference` and the same further columns, in which a pair must agree.
     """
-    keys, length = asked.drop("reference").columns, F.length("reference")
-    probes = _shortened_forms(asked.filter(length <= _LONGEST_SHORTENED + edits), edits).unionByName(
-        _possible_thirds(asked.filter(length > _LONGEST_SHORTENED - edits), edits)
-    )
-    index = _shortened_forms(known.filter(length <= _LONGEST_SHORTENED), edits).unionByName(
-        _possible_thirds(known.filter(length > _LONGEST_SHORTENED), 0)
-    )
-    # Spark's size estimate ignores the fan-out of the index, and might broadcast it without the hint.
-    index = index.withColumnRenamed("reference", "gl_reference").hint("merge")
-    return (
-        probes.join(index, ["signature", *keys])
-        .withColumn("edit_distance", F.levenshtein("reference", "gl_reference", edits))
-        .filter(F.col("edit_distance") >= 0)
-        .drop("signature")
-        .distinct()
-    )
+    return _near_pairs(*_with_forks(asked, known), edits)
 
 
 def closest_references(asked: DataFrame, known: DataFrame) -> DataFrame:
@@ -48,8 +32,9 @@ def closest_references(asked: DataFrame, known: DataFrame) -> DataFrame:
     Among serial numbers, each has thousands of others within two edits. So one edit is tried first,
     and two only for the references that found nothing.
     """
-    one_edit = materialize(similar_references(asked, known, 1))
-    found = one_edit.unionByName(similar_references(asked.join(one_edit, asked.columns, "left_anti"), known, 2))
+    probes, index = _with_forks(asked, known)
+    one_edit = materialize(_near_pairs(probes, index, 1))
+    found = one_edit.unionByName(_near_pairs(probes.join(one_edit, asked.columns, "left_anti"), index, 2))
     # Only so many texts lie this near to one reference, which bounds the window.
     rank = F.rank().over(Window.partitionBy(*asked.columns).orderBy("edit_distance"))
     return found.withColumn("rank", rank).filter(F.col("rank") == 1).drop("rank")
@@ -87,35 +72,57 @@ def bank_match_similar_reference(statement: DataFrame, ledger: DataFrame) -> Dat
     )
 
 
-def _shortened_forms(texts: DataFrame, deletions: int) -> DataFrame:
-    """A `signature` for each distinct text that is left after deleting up to `deletions` characters.
-
-    Deletions go from right to left, and position 0 deletes nothing. Of equal neighbours only the last
-    is ever deleted, so that a run of zeros does not give the same form many times.
-    """
-    form, position = F.col("form"), F.col("position")
-    forms = texts.withColumns({"form": F.col("reference"), "position": F.length("reference") + 1})
-    for _ in range(deletions):
-        forms = (
-            forms.withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(position - 1, F.lit(0)))))
-            .filter((position == 0) | (F.substring(form, position, 1) != F.substring(form, position + 1, 1)))
-            .withColumn("form", F.concat(F.left(form, position - 1), F.substr(form, position + 1)))
+def _with_forks(asked: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the positions at which each text first differs from another: `from_start` and `from_end`."""
+    text, shared = F.col("reference"), F.col("shared")
+    texts = asked.withColumn("is_asked", F.lit(True)).unionByName(known.withColumn("is_asked", F.lit(False)))
+    keys = asked.drop("reference").columns
+    steps = (
+        texts.select("*", F.posexplode(F.array(text, F.reverse(text))).alias("backwards", "read"))
+        .withColumn("shared", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("stem", F.xxhash64(*keys, "backwards", F.left("read", shared)))
+    )
+    following = F.xxhash64(F.substring("read", shared + 1, 1))
+    stems = steps.groupBy("stem").agg((F.min(following) != F.max(following)).alias("forks"))
+    is_fork, backwards = F.isnotnull("forks"), F.col("backwards") == 1
+    forked = materialize(
+        steps.join(as_lookup(stems.filter("forks")), "stem", "left")
+        .filter(is_fork | (shared == 0))
+        .groupBy(*texts.columns)
+        .agg(
+            F.collect_list(F.when(is_fork & ~backwards, shared + 1)).alias("from_start"),
+            F.collect_list(F.when(is_fork & backwards, F.length(text) - shared)).alias("from_end"),
         )
-    return forms.select(*texts.columns, F.xxhash64(form).alias("signature"))
-
+    )
+    return forked.filter("is_asked").drop("is_asked"), forked.filter("NOT is_asked").drop("is_asked")
 
-def _possible_thirds(texts: DataFrame, edits: int) -> DataFrame:
-    """A `signature` for each piece that could be a third of a text `edits` away.
 
-    Two edits leave one of a text's thirds untouched, moved by at most two places.
-    """
-    slack = F.sequence(F.lit(-edits), F.lit(edits))
-    size = F.floor(F.col("other_length") / 3).cast("int")
-    piece = F.substr("reference", F.col("third") * size + 1 + F.col("shift"), size)
+def _near_pairs(asked: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     return (
-        texts.withColumn("growth", F.explode(slack))
-        .withColumn("other_length", F.length("reference") + F.col("growth"))
-        .withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(2))))
-        .withColumn("shift", F.explode(slack))
-        .select(*texts.columns, F.xxhash64("other_length", "third", piece).alias("signature"))
+        _sharing_a_form(asked, known, edits)
+        .withColumn("edit_distance", F.levenshtein("reference", "gl_reference", edits))
+        .filter(F.col("edit_distance") >= 0)
+        .distinct()
     )
+
+
+def _sharing_a_form(asked: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    probes = _shortened_forms(asked, edits)
+    # Spark's size estimate ignores the fan-out of the index, and might broadcast it without the hint.
+    index = _shortened_forms(known, edits).withColumnRenamed("reference", "gl_reference").hint("merge")
+    return probes.join(index, probes.drop("reference").columns).drop("signature")
+
+
+def _shortened_forms(texts: DataFrame, deletions: int) -> DataFrame:
+    """A `signature` for what is left after deleting up to `deletions` characters. Position 0 deletes nothing."""
+
+    def without(text: Column, position: Column) -> Column:
+        return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+
+    def signatures(first: Column) -> Column:
+        later = F.filter(F.array_append("from_end", first + 1), lambda second: second > first)
+        seconds = F.array_append(later, 0) if deletions > 1 else F.array(F.lit(0))
+        return F.transform(seconds, lambda second: F.xxhash64(without(without(F.col("reference"), second), first)))
+
+    forms = F.array_distinct(F.flatten(F.transform(F.array_append("from_start", 0), signatures)))
+    return texts.select(F.explode(forms).alias("signature"), *texts.drop("from_start", "from_end").columns)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pytest
 
 from evenbooks.operators.bank import recon_bank, statement_quarantine
+from evenbooks.operators.matching import typos
 from evenbooks.operators.matching.date_window import bank_match_date_window
 from evenbooks.operators.matching.subsets import bank_match_subsets
 from evenbooks.operators.matching.typos import bank_match_similar_reference, similar_references
@@ -95,15 +96,17 @@ def greedy_pairs(statement: list[Line], ledger: list[Line]) -> Counter:
 
 
 @pytest.mark.usefixtures("both_routes")
-def test_the_date_window_equals_greedy_pairing(spark):
-    statement, ledger = random_sides(25, [None, "X"], [5] * 8 + [-5, 6, 7, 8])
+@pytest.mark.parametrize("days", [3, 25, 90])
+def test_the_date_window_equals_greedy_pairing(spark, days):
+    statement, ledger = random_sides(days, [None, "X"], [5] * 8 + [-5, 6, 7, 8])
     pairs = bank_match_date_window(frame(spark, STATEMENT, statement), frame(spark, LEDGER, ledger))
     assert_same_rows(bag(pairs), greedy_pairs(statement, ledger))
 
 
-def test_a_displacement_travels_through_a_whole_month(spark):
-    statement = [Line("A", day(number), None, money(5), number) for number in range(1, 30, 2)]
-    ledger = [Line("A", day(number), None, money(5), "D") for number in range(2, 31, 2)]
+@pytest.mark.usefixtures("both_routes")
+def test_a_displacement_travels_through_a_whole_year(spark):
+    statement = [Line("A", day(1, 1) + timedelta(number), None, money(5), number) for number in range(0, 365, 2)]
+    ledger = [Line("A", day(1, 1) + timedelta(number), None, money(5), "D") for number in range(1, 365, 2)]
     statement.append(Line("B", day(1), None, money(5), 99))
     ledger.append(Line("B", day(4), None, money(5), "D"))
     pairs = bank_match_date_window(frame(spark, STATEMENT, statement), frame(spark, LEDGER, ledger))
@@ -128,6 +131,23 @@ def test_no_similar_reference_is_missed_at_any_length(spark, edits):
     assert_same_rows(bag(found), Counter(pair for pair in near if pair[2] <= edits))
 
 
+def test_every_short_pair_is_found_with_no_other_text_around(spark):
+    texts = ["".join(letters) for length in range(1, 7) for letters in itertools.product("AB", repeat=length)]
+    pairs = list(enumerate(itertools.product(texts, texts)))
+    sides = [frame(spark, "pair long, reference string", [(n, pair[side]) for n, pair in pairs]) for side in (0, 1)]
+    expected = Counter((n, edit_distance(*pair)) for n, pair in pairs if edit_distance(*pair) <= 2)
+    assert_same_rows(bag(similar_references(*sides), "pair", "edit_distance"), expected)
+
+
+def test_a_long_common_opening_does_not_make_the_join_quadratic(spark):
+    def joined_rows(size: int) -> int:
+        draw, opening = random.Random(size), "STANDING ORDER " * 3
+        texts = frame(spark, "reference string", [(f"{opening}{draw.getrandbits(40)}",) for _ in range(size)])
+        return typos._sharing_a_form(*typos._with_forks(texts, texts), 2).count()
+
+    assert joined_rows(2000) < 2.5 * joined_rows(1000) < 100_000
+
+
 @pytest.mark.usefixtures("both_routes")
 def test_the_best_similar_line_is_suggested(spark):
     statement, _ = random_sides(2, ["STANDING1"] * 4 + ["STANDIGN", "OTHER", None], range(-30, 30))
@@ -162,9 +182,16 @@ def test_groups_of_ledger_lines_explain_statement_lines(spark):
         *lines(day(10), [1000, 200, 30, 4], document="BOUNCED"),
         *lines(day(20), [-11, -22, 500]),
         *lines(day(28), [61, 62], reference="SHARED"),
+        *lines(day(1, 2), [101, 230, 57, 999]),
+        *lines(day(1, 3), [40], document="OVERNIGHT"),
+        *lines(day(2, 3), [2], document="OVERNIGHT"),
+        *lines(day(1, 4), [10, 20], document="WANTED TWICE"),
+        *lines(day(5, 4), [14, 16], text="Second choice"),
+        *lines(day(1, 5), range(1000, 1030)),
     ]
     amounts = {1: (day(3), 5050), 2: (day(1), 780), 3: (day(10), 1034), 4: (day(20), -33)}
     amounts |= {5: (day(28), 123), 6: (day(11), 1230), 7: (day(2), 5830), 8: (day(4), 5050), 9: (day(5), 780)}
+    amounts |= {10: (day(1, 2), 331), 11: (day(2, 3), 42), 12: (day(1, 4), 30), 13: (day(2, 4), 30), 14: (day(1, 5), 7)}
     statement = [("A", date, None, money(amount), line_id) for line_id, (date, amount) in amounts.items()]
     found = bank_match_subsets(frame(spark, STATEMENT, statement), frame(spark, f"{LEDGER}, je_text string", ledger))
     assert bag(found, "line_id", "grouped_by", "is_partial") == {
@@ -172,12 +199,36 @@ def test_groups_of_ledger_lines_explain_statement_lines(spark):
         (2, "NARRATIVE", False): 2,
         (3, "DOCUMENT", True): 3,
         (4, "DIRECTION", False): 2,
+        (10, "NOTHING", False): 2,
+        (11, "DOCUMENT", False): 2,
+        (12, "DOCUMENT", False): 2,
+        (13, "NARRATIVE", False): 2,
+        (14, None, None): 1,
     }
 
 
+def test_no_group_of_unused_lines_adds_up_to_an_unexplained_one(spark):
+    draw = random.Random(1)
+    days = [day(1, 1) + timedelta(draw.randrange(120)) for _ in range(180)]
+    ledger = [("A", on, f"R{n}", money(draw.randrange(1, 40)), str(n % 50), None) for n, on in enumerate(days[:120])]
+    statement = [Line("A", on, None, money(draw.randrange(90)), n) for n, on in enumerate(days[120:])]
+    sides = frame(spark, STATEMENT, statement), frame(spark, f"{LEDGER}, je_text string", ledger)
+    rows = bank_match_subsets(*sides).collect()
+    used = Counter(row.gl_reference for row in rows)
+    assert len(used) > 40 and set(used.values()) == {1}
+    for line in statement:
+        if group := [row for row in rows if row.line_id == line.id]:
+            assert len(group) > 1 and sum(row.gl_amount for row in group) == line.amount
+            assert all(abs((row.gl_date - line.date).days) <= 3 for row in group)
+        else:
+            free = [other[3] for other in ledger if other[2] not in used and abs((other[1] - line.date).days) <= 3]
+            groups = (group for size in range(2, len(free) + 1) for group in itertools.combinations(free, size))
+            assert line.amount not in map(sum, groups)
+
+
 def test_explaining_groups_add_up_and_use_each_leftover_line_once(spark, odd_books):
     groups = defaultdict(list)
-    for row in queries.bank_match_subsets(spark, odd_books).collect():
+    for row in queries.bank_match_subsets(spark, odd_books).filter("status = 'EXPLAINED'").collect():
         groups[row.line_id].append(row)
     assert groups
     for rows in groups.values():
