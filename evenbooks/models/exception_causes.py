@@ -21,8 +21,6 @@ from evenbooks.scratch import materialize
 from evenbooks.settings import Settings
 from evenbooks.sources.store import TableStore
 
-MAX_CAUSES = 100
-
 _NEARBY_DAYS = 7
 
 
@@ -153,7 +151,4 @@ def _line_evidence(deposit_lines: DataFrame, exceptions: DataFrame, manual_types
 
 
 def _commonest_first(examples: DataFrame) -> list[str]:
-    counts = examples.groupBy("cause").count().orderBy(F.desc("count"), "cause").take(MAX_CAUSES + 1)
-    if len(counts) > MAX_CAUSES:
-        raise ValueError(f"reviews give over {MAX_CAUSES} causes; they must come from a fixed list")
-    return [row.cause for row in counts]
+    return [row.cause for row in examples.groupBy("cause").count().orderBy(F.desc("count"), "cause").collect()]

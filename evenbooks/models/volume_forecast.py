@@ -10,12 +10,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbooks.functions.dates import each_day
 from evenbooks.models.training import PREDICTIONS, report_quality
+from evenbooks.scratch import materialize
 from evenbooks.settings import Settings
 from evenbooks.sources.store import TableStore
 
-HISTORY_DAYS = 364
 YARDSTICK_WEEKS = 8
 
 # The level is mostly that of the last weeks, pulled towards the long run because surges fade.
@@ -27,12 +26,12 @@ _PATTERN_PRIOR_LINES = 500
 def deposit_volume_forecast(
     store: TableStore, journal: DataFrame, settings: Settings, first_day: date, last_day: date
 ) -> DataFrame:
-    """Forecast every prefix from `first_day` to `last_day`, learning only from the days before.
+    """Forecast every prefix from `first_day` to `last_day`, learning from all days before and no others.
 
     The forecast is published in `store`, with its absolute error beside that of a plain yardstick:
     the mean of the same weekday over the last eight weeks.
     """
-    volumes = daily_volumes(journal, settings, first_day - timedelta(HISTORY_DAYS), last_day)
+    volumes = daily_volumes(journal, settings, first_day - timedelta(weeks=YARDSTICK_WEEKS), last_day)
     with store.transaction() as draft:
         draft.replace(PREDICTIONS, _forecast(volumes, first_day))
         errors = [
@@ -44,20 +43,25 @@ def deposit_volume_forecast(
 
 
 def daily_volumes(journal: DataFrame, settings: Settings, first_day: date, last_day: date) -> DataFrame:
-    """The lines of every prefix on every day, zero included. A code counts for each prefix it has."""
+    """The lines of every prefix on every day, zero included. A code counts for each prefix it has.
+
+    The days start with the earliest deposit line, and with `first_day` at the latest.
+    """
     prefixes = sorted(settings.deposit_prefixes)
     starts = [F.substring(F.upper("transaction_code"), 1, length) for length in set(map(len, prefixes))]
-    lines = (
-        journal.filter(F.col("posting_date").between(first_day, last_day))
-        .select(F.explode(F.array_distinct(F.array(*starts))).alias("prefix"), "posting_date", F.lit(1).alias("lines"))
+    counted = materialize(
+        journal.filter(F.col("posting_date") <= last_day)
+        .select(F.explode(F.array_distinct(F.array(*starts))).alias("prefix"), "posting_date")
         .filter(F.col("prefix").isin(prefixes))
+        .groupBy("prefix", "posting_date")
+        .count()
     )
     calendar = (
-        journal.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit(prefixes).cast("array<string>")).alias("prefix"))
-        .select("prefix", each_day(first_day, last_day), F.lit(0))
+        counted.agg(F.least(F.min("posting_date"), F.lit(first_day)).alias("first_day"))
+        .select("first_day", F.explode(F.lit(prefixes).cast("array<string>")).alias("prefix"))
+        .select("prefix", F.explode(F.sequence("first_day", F.lit(last_day))), F.lit(0))
     )
-    return lines.union(calendar).groupBy("prefix", "posting_date").agg(F.sum("lines").alias("actual_lines"))
+    return counted.union(calendar).groupBy("prefix", "posting_date").agg(F.sum("count").alias("actual_lines"))
 
 
 def _forecast(volumes: DataFrame, first_day: date) -> DataFrame:

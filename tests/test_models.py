@@ -16,7 +16,7 @@ from evenbooks.operators.cleansing import accepted_lines
 from evenbooks.queries import learning
 from evenbooks.queries.books import Books
 from evenbooks.schemas import EXCEPTION_REVIEWS, GL_ACCOUNTS, MANUAL_MATCHES
-from tests.helpers import SETTINGS, bag, day, frame, journal_line, raw_journal
+from tests.helpers import SETTINGS, bag, day, frame, journal_line, money, raw_journal
 
 OCTOBER = day(1, 10)
 
@@ -68,7 +68,7 @@ def test_suggested_documents_are_mostly_right_without_seeing_later_matches(books
     assert bag(bank_match_model(store, statement, ledger, earlier, OCTOBER)) == Counter(map(tuple, rows))
 
 
-def test_the_clues_find_every_manual_match_that_trying_all_pairs_would(books):
+def test_every_line_in_the_window_is_a_candidate(books):
     statement, ledger = unpaired_lines(books.bank_recon(with_texts=True))
     offered = ledger.collect()
     all_pairs = {
@@ -77,8 +77,34 @@ def test_the_clues_find_every_manual_match_that_trying_all_pairs_would(books):
         for theirs in offered
         if ours.account == theirs.account and abs((ours.posting_date - theirs.posting_date).days) <= 10
     }
-    found = bag(candidate_pairs(statement, ledger, 10), "line_id", "document_number").keys()
-    assert all_pairs & bag(books.table(MANUAL_MATCHES), "line_id", "document_number").keys() <= found <= all_pairs
+    assert bag(candidate_pairs(statement, ledger, 10), "line_id", "document_number").keys() == all_pairs
+
+
+def test_look_alikes_push_out_no_candidate(spark):
+    shared = "account string, posting_date date, amount decimal(18,2), reference string"
+    statement = frame(spark, f"{shared}, description string, line_id long", [("A", day(12), money(99), None, None, 1)])
+    lines = [(day(12), 100, "wanted"), (day(1), "98.50", "too early"), (day(23), "99.50", "too late")]
+    lines += [(day(22), 99, f"alike {number}") for number in range(600)]
+    rows = [("A", date, money(amount), None, None, document) for date, amount, document in lines]
+    ledger = frame(spark, f"{shared}, je_text string, document_number string", rows)
+    expected = Counter((document,) for _, _, document in lines if not document.startswith("too"))
+    assert bag(candidate_pairs(statement, ledger, 10), "document_number") == expected
+
+
+def test_any_number_of_causes_can_be_learned(books, store):
+    reviews = books.table(EXCEPTION_REVIEWS).withColumn("cause", F.col("review_id").cast("string"))
+    rows = exception_cause_model(store, books.journal, books.subledger, reviews, books.settings, OCTOBER).collect()
+    causes = store.snapshot().notes["causes"]
+    assert len(causes) > 100 and {row.predicted_cause for row in rows} <= set(causes)
+
+
+def test_the_forecast_learns_from_days_over_a_year_ago(spark, store):
+    def forecast(lines_per_old_day: int) -> float:
+        ages = [*range(1, 400), *list(range(400, 730)) * lines_per_old_day] * 2
+        lines = raw_journal(spark, [journal_line(posting_date=day(1) - timedelta(age)) for age in ages])
+        return max(bag(deposit_volume_forecast(store, lines, SETTINGS, day(1), day(1)), "forecast_lines"))[0]
+
+    assert forecast(1) == pytest.approx(1.7) and forecast(5) > 1.9
 
 
 def test_the_forecast_is_as_good_as_the_yardstick_and_blind_to_its_month(books, store):
