@@ -34,13 +34,13 @@ class Jobs:
 
     def refresh(self) -> DataFrame:
         """Load all three layers and publish the deposits reconciliation."""
-        folders = self._landing.current_ledger_folders()
-        gold = refresh.warehouse_refresh(self._warehouse, *folders, self._settings, self._options.run_id)
-        return gold.read(refresh.CONTROL_TOTALS)
+        folders, options = self._landing.current_ledger_folders(), self._options
+        gold = refresh.warehouse_refresh(self._warehouse, *folders, self._settings, options.run_id, options.allow_empty)
+        return gold.read(layers.CONTROL_TOTALS)
 
     def bronze(self) -> DataFrame:
         """Load the current ledger and subledger files into the bronze layer."""
-        layers.load_bronze(self._warehouse, *self._landing.current_ledger_folders())
+        layers.load_bronze(self._warehouse, *self._landing.current_ledger_folders(), self._options.allow_empty)
         return load_reports.bronze_report(self._warehouse.bronze.snapshot())
 
     def silver(self) -> DataFrame:
@@ -61,6 +61,7 @@ class Jobs:
             self._landing.current_folders(GL_LAYOUT),
             self._lookup(schemas.GL_ACCOUNTS),
             self._settings,
+            allow_empty=self._options.allow_empty,
         )
         return published.read(bank.RECON).groupBy("status").count()
 
@@ -124,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
         command.add_argument("--currency", default=Settings.currency)
         command.add_argument("--strict", action="store_true", help="fail on an unreadable amount")
+        if job in (Jobs.refresh, Jobs.bronze, Jobs.bank):
+            command.add_argument("--allow-empty", action="store_true", help="clear a table that has no delivery")
         if job is Jobs.refresh:
             command.add_argument("--run-id", help="give a stopped run's id again to resume it")
 

@@ -161,6 +161,13 @@ def sl_valid_filter(subledger: DataFrame, settings: Settings) -> DataFrame:
     return subledger.filter(is_valid_subledger_row(settings))
 
 
+def sl_quarantine(subledger: DataFrame, settings: Settings) -> DataFrame:
+    """The raw subledger rows that cleansing refuses, each with its reason."""
+    missing = {f"missing {name}": F.isnull(name) for name in ("transaction_type_code", "transaction_posting_date")}
+    refused = subledger.filter(~is_valid_subledger_row(settings))
+    return refused.withColumn("reason", first_label(missing, otherwise="implausible date"))
+
+
 def sl_code_suffix(subledger: DataFrame) -> DataFrame:
     """Append the raw reversal digit to the code, which is how the ledger writes it."""
     code, digit = F.col("transaction_type_code"), reversal_digit()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from evenbooks.concurrency import in_parallel
 from evenbooks.operators import bank, cleansing
 from evenbooks.operators.controls import require_same_rows
-from evenbooks.plans.layers import JOURNAL, QUARANTINE
+from evenbooks.plans.layers import JOURNAL, QUARANTINE, require_delivery
 from evenbooks.settings import Settings
 from evenbooks.sources.layouts import GL_LAYOUT, STATEMENT_LAYOUTS, Layout
 from evenbooks.sources.lines import read_lines
@@ -44,11 +44,16 @@ def bank_recon_refresh(
     accounts: DataFrame,
     settings: Settings,
     layouts: Sequence[Layout] = STATEMENT_LAYOUTS,
+    allow_empty: bool = False,
 ) -> Snapshot:
     """Run the whole bank reconciliation from files, and publish all of its tables at once.
 
-    Nothing is published unless every line of both sides appears in the result exactly once.
+    Nothing is published unless every line of both sides appears in the result exactly once. A side
+    without any file replaces stored rows only if `allow_empty`.
     """
+    if not allow_empty:
+        require_delivery(store, STATEMENTS, [folder for folders in statement_folders.values() for folder in folders])
+        require_delivery(store, JOURNAL, gl_folders)
     with store.transaction() as draft:
         statement, ledger = in_parallel(
             store.spark,
@@ -71,7 +76,8 @@ def _load_statement_side(draft: Draft, folders: Mapping[str, Sequence[str]], lay
         read_lines(draft.store.spark, folders.get(layout.name, [])).withColumn("layout", F.lit(layout.name))
         for layout in layouts
     ]
-    draft.replace(RAW_STATEMENTS, reduce(DataFrame.union, files), part=F.col("layout"))
+    lines = reduce(DataFrame.union, files)
+    draft.split(lines, F.lit(RAW_STATEMENTS), {RAW_STATEMENTS: lines.columns}, part=F.col("layout"))
     records = parse_statements((layout, draft.read(RAW_STATEMENTS, [layout.name])) for layout in layouts)
     numbered = records.withColumn("line_id", F.monotonically_increasing_id())
     store_records(draft, STATEMENTS, numbered, ["line_id", *STATEMENT_COLUMNS])

@@ -14,8 +14,7 @@ from evenbooks.errors import ControlError
 from evenbooks.functions.logic import any_of
 from evenbooks.functions.text import label_of
 from evenbooks.operators import cleansing, deposits, movements
-from evenbooks.plans.layers import JOURNAL
-from evenbooks.plans.refresh import RECON
+from evenbooks.plans.layers import JOURNAL, RECON
 from evenbooks.schemas import TIME
 from evenbooks.settings import Settings
 from evenbooks.sources.landing import Delivery, Landing

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.concurrency import in_parallel
-from evenbooks.errors import LayerError
+from evenbooks.errors import ControlError, LayerError
 from evenbooks.functions.dates import month_of
-from evenbooks.operators import cleansing, codes, movements
+from evenbooks.operators import cleansing, codes, controls, deposits, movements
 from evenbooks.operators.conformance import conform_schema, overlong_values
 from evenbooks.schemas import DIM_TRANSACTION_CODES, FACT_DEPOSITS_MOVEMENT, GL_JOURNAL, SILVER_GL, SILVER_SL
 from evenbooks.settings import Settings
@@ -29,6 +29,10 @@ QUARANTINE = "gl_quarantine"
 FACT = FACT_DEPOSITS_MOVEMENT.name
 DIMENSION = DIM_TRANSACTION_CODES.name
 OVERLONG = "overlong_values"
+SUBLEDGER_QUARANTINE = "sl_quarantine"
+RECON = "recon_deposits"
+DAILY_SUMMARY = "summary_deposits_daily"
+CONTROL_TOTALS = "control_totals"
 
 
 class Warehouse:
@@ -56,10 +60,15 @@ def ledgers(layer: Snapshot) -> tuple[DataFrame, DataFrame]:
     return layer.read(JOURNAL), layer.read(SUBLEDGER)
 
 
-def load_bronze(warehouse: Warehouse, gl_folders: Sequence[str], sl_folders: Sequence[str]) -> None:
-    """Load the CSV exports as they are. Lines that cannot be read go to the `_rejects` tables."""
+def load_bronze(
+    warehouse: Warehouse, gl_folders: Sequence[str], sl_folders: Sequence[str], allow_empty: bool = False
+) -> None:
+    """Load the CSV exports as they are. Lines that cannot be read go to the `_rejects` tables.
+
+    A source without any file replaces stored rows only if `allow_empty`.
+    """
     with warehouse.loading("bronze") as draft:
-        write_bronze(draft, gl_folders, sl_folders)
+        write_bronze(draft, gl_folders, sl_folders, allow_empty)
 
 
 def load_silver(warehouse: Warehouse, settings: Settings, bronze: tuple[DataFrame, DataFrame] | None = None) -> None:
@@ -69,16 +78,33 @@ def load_silver(warehouse: Warehouse, settings: Settings, bronze: tuple[DataFram
 
 
 def load_gold(warehouse: Warehouse, settings: Settings, silver: tuple[DataFrame, DataFrame] | None = None) -> None:
-    """Build the fact and the dimension from the silver layer, or from the given silver tables."""
+    """Build the fact and the dimension from the silver layer, or from the given silver tables.
+
+    A reconciliation that was published with the old fact is rebuilt from the new one.
+    """
+    was_reconciled = RECON in warehouse.gold.snapshot().tables
     with warehouse.loading("gold") as draft:
-        write_gold(draft, *(silver or ledgers(warehouse.silver.snapshot())), settings)
+        layer = warehouse.silver.snapshot()
+        tables = silver or ledgers(layer)
+        write_gold(draft, *tables, settings)
+        if was_reconciled:
+            is_measured = not silver and CONTROL_TOTALS in layer.tables
+            write_recon(draft, layer.read(CONTROL_TOTALS) if is_measured else controls.silver_totals(*tables, settings))
+
 
+def require_delivery(store: TableStore, table: str, folders: Sequence[str]) -> None:
+    """Raise if no file is there to replace a table that has rows, as after a mistyped path."""
+    if not count_files(store.spark, folders) and store.snapshot().has_rows(table):
+        raise ControlError(f"no file was delivered for {table}, which has rows; allow an empty load to clear it")
 
-def write_bronze(draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[str]) -> None:
+
+def write_bronze(draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[str], allow_empty: bool) -> None:
     """Write both raw tables and their rejects, and note how many files each came from."""
     spark = draft.store.spark
 
     def write(layout: Layout, folders: Sequence[str]) -> None:
+        if not allow_empty:
+            require_delivery(draft.store, layout.fields.name, folders)
         records = parse_records(read_lines(spark, folders), layout)
         store_records(draft, layout.fields.name, records, layout.fields.columns)
         draft.notes.setdefault("files", {})[layout.fields.name] = count_files(spark, folders)
@@ -87,15 +113,15 @@ def write_bronze(draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[s
 
 
 def write_silver(draft: Draft, raw_journal: DataFrame, raw_subledger: DataFrame, settings: Settings) -> None:
-    """Write the cleansed journal by month with its quarantine, and the cleansed subledger in date order."""
+    """Write the cleansed journal by month and the cleansed subledger in date order, each with its quarantine."""
     lines = cleansing.silver_or_refused(conform_schema(raw_journal, GL_JOURNAL), settings)
     subledger = conform_schema(cleansing.silver_sl(raw_subledger, settings), SILVER_SL)
-    # Exports are monthly, so a task holds few months and can write them without a shuffle.
     month = F.when(F.isnull("reason"), month_of("posting_date").cast("string")).otherwise(WHOLE)
     in_parallel(
         draft.store.spark,
-        lambda: store_cleansed(draft, JOURNAL, lines, part=month),
+        lambda: store_cleansed(draft, JOURNAL, lines, part=month, gather=True),
         lambda: draft.replace(SUBLEDGER, subledger, order=["transaction_posting_date"]),
+        lambda: draft.replace(SUBLEDGER_QUARANTINE, cleansing.sl_quarantine(raw_subledger, settings).hint("rebalance")),
     )
     conform_schema(draft.read(JOURNAL), SILVER_GL)
 
@@ -116,3 +142,20 @@ def write_gold(draft: Draft, journal: DataFrame, subledger: DataFrame, settings:
         draft.replace(OVERLONG, overlong_values(draft.read(FACT), FACT_DEPOSITS_MOVEMENT))
 
     in_parallel(draft.store.spark, write_fact, lambda: draft.replace(DIMENSION, dimension))
+
+
+def write_recon(draft: Draft, earlier_totals: DataFrame) -> None:
+    """Reconcile the draft's fact, and verify both against the control totals of the layers before."""
+    fact = draft.read(FACT)
+    draft.replace(RECON, deposits.recon_deposits(fact), order=deposits.KEY)
+    recon = draft.read(RECON)
+
+    def verify() -> None:
+        draft.replace(CONTROL_TOTALS, earlier_totals.union(controls.gold_totals(fact, recon)))
+        controls.check_laws(draft.read(CONTROL_TOTALS), controls.GOLD_LAWS)
+
+    in_parallel(
+        draft.store.spark,
+        verify,
+        lambda: draft.replace(DAILY_SUMMARY, deposits.summary_deposits_daily(recon)),
+    )

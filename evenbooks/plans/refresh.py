@@ -1,22 +1,31 @@
 """The daily job: from ledger and subledger exports to the published deposits reconciliation."""
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from evenbooks.concurrency import in_parallel
-from evenbooks.operators import controls, deposits, suites
-from evenbooks.plans.layers import FACT, Warehouse, ledgers, write_bronze, write_gold, write_silver
+from evenbooks.operators import controls, suites
+from evenbooks.plans.layers import (
+    CONTROL_TOTALS,
+    Warehouse,
+    ledgers,
+    write_bronze,
+    write_gold,
+    write_recon,
+    write_silver,
+)
 from evenbooks.settings import Settings
+from evenbooks.sources.files import Files
 from evenbooks.sources.store import Draft, Snapshot
 
 logger = logging.getLogger(__name__)
 
-RECON = "recon_deposits"
-DAILY_SUMMARY = "summary_deposits_daily"
 JOURNAL_CHECKS = "gl_checks"
 SUBLEDGER_CHECKS = "sl_checks"
-CONTROL_TOTALS = "control_totals"
 
 
 def warehouse_refresh(
@@ -25,15 +34,17 @@ def warehouse_refresh(
     sl_folders: Sequence[str],
     settings: Settings,
     run_id: str | None = None,
+    allow_empty: bool = False,
 ) -> Snapshot:
     """Load bronze, silver and gold in turn, with their checks, and return the published gold layer.
 
     A layer is published only once its control totals agree with the layer before. A failure raises
-    `LayerError`. Called again with the same `run_id`, the job resumes at the first unfinished layer.
+    `LayerError`. Called again with the same `run_id` and unchanged files, the job resumes at the first
+    unfinished layer. A source without any file replaces stored rows only if `allow_empty`.
     """
     run_id = run_id or uuid.uuid4().hex
 
-    def load(layer: str, source_version: int | None, write: Callable[[Draft], None]) -> Snapshot:
+    def load(layer: str, source_version: int | str, write: Callable[[Draft], None]) -> Snapshot:
         completion = {"run_id": run_id, "source_version": source_version}
         published = getattr(warehouse, layer).snapshot()
         if published.notes.get("completion") == completion:
@@ -44,13 +55,16 @@ def warehouse_refresh(
             draft.notes["completion"] = completion
         return draft
 
-    bronze = load("bronze", None, lambda draft: _bronze(draft, gl_folders, sl_folders, settings))
+    delivered = _fingerprint(warehouse.spark, gl_folders, sl_folders)
+    bronze = load("bronze", delivered, lambda draft: _bronze(draft, gl_folders, sl_folders, settings, allow_empty))
     silver = load("silver", bronze.version, lambda draft: _silver(draft, bronze, settings))
     return load("gold", silver.version, lambda draft: _gold(draft, silver, settings))
 
 
-def _bronze(draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[str], settings: Settings) -> None:
-    write_bronze(draft, gl_folders, sl_folders)
+def _bronze(
+    draft: Draft, gl_folders: Sequence[str], sl_folders: Sequence[str], settings: Settings, allow_empty: bool
+) -> None:
+    write_bronze(draft, gl_folders, sl_folders, allow_empty)
     journal, subledger = ledgers(draft)
     in_parallel(
         draft.store.spark,
@@ -78,16 +92,10 @@ def _silver(draft: Draft, bronze: Snapshot, settings: Settings) -> None:
 
 def _gold(draft: Draft, silver: Snapshot, settings: Settings) -> None:
     write_gold(draft, *ledgers(silver), settings)
-    fact = draft.read(FACT)
-    draft.replace(RECON, deposits.recon_deposits(fact), order=deposits.KEY)
-    recon = draft.read(RECON)
+    write_recon(draft, silver.read(CONTROL_TOTALS))
 
-    def verify() -> None:
-        draft.replace(CONTROL_TOTALS, silver.read(CONTROL_TOTALS).union(controls.gold_totals(fact, recon)))
-        controls.check_laws(draft.read(CONTROL_TOTALS), controls.GOLD_LAWS)
 
-    in_parallel(
-        draft.store.spark,
-        verify,
-        lambda: draft.replace(DAILY_SUMMARY, deposits.summary_deposits_daily(recon)),
-    )
+def _fingerprint(spark: SparkSession, *sources: Sequence[str]) -> str:
+    """Changes when a file is added to a source's folders, taken from them or written again."""
+    files = [[Files(spark, folder).files_below(folder) or folder for folder in folders] for folders in sources]
+    return hashlib.sha256(repr(files).encode()).hexdigest()

@@ -12,6 +12,7 @@ class Entry(NamedTuple):
 
     path: str
     size: int
+    modified: int
 
     @property
     def name(self) -> str:
@@ -30,7 +31,15 @@ class Files:
 
     def matching(self, folder: str, pattern: str) -> list[Entry]:
         """The entries under `folder` that match a glob pattern, in order of their paths."""
-        return [Entry(found.getPath().toString(), found.getLen()) for found in self._glob(folder, pattern)]
+        return [_entry(found) for found in self._glob(folder, pattern)]
+
+    def files_below(self, folder: str, pattern: str = "*") -> list[Entry]:
+        """The files at any depth under `folder` whose names match a glob pattern."""
+        files, depth = [], ""
+        while len(self._glob(folder, f"{depth}*")):
+            files += [_entry(found) for found in self._glob(folder, depth + pattern) if found.isFile()]
+            depth += "*/"
+        return files
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The name of the last match, without fetching all the others from the JVM."""
@@ -62,3 +71,7 @@ class Files:
     def _glob(self, folder: str, pattern: str):
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
         return self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
+
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from evenbooks.schemas import DATE, TEXT, TIME
 from evenbooks.sources.files import Files
 from evenbooks.sources.layouts import GL_LAYOUT, SL_LAYOUT, STATEMENT_LAYOUTS, Layout
-from evenbooks.sources.lines import record_lines, scan_text
+from evenbooks.sources.lines import read_lines
 
 
 @dataclass(frozen=True, order=True)
@@ -79,7 +79,7 @@ class Landing:
         """The deliveries' record lines, with the `delivery` label, `file_month` and `delivered_at`."""
 
         def scan(folders: list[str], label: str | None, month: date | None, time: str | None) -> DataFrame:
-            return scan_text(self.spark, folders).withColumns(
+            return read_lines(self.spark, folders).withColumns(
                 {
                     "delivery": F.lit(label).cast(TEXT),
                     "file_month": F.lit(month).cast(DATE),
@@ -88,4 +88,4 @@ class Landing:
             )
 
         scans = [scan([one.folder], one.label, one.file_month, str(one.delivered_at)) for one in deliveries]
-        return record_lines(reduce(DataFrame.union, scans or [scan([], None, None, None)]))
+        return reduce(DataFrame.union, scans or [scan([], None, None, None)])

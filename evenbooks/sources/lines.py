@@ -8,47 +8,64 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenbooks.errors import ControlError
+from evenbooks.sources.files import Files
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The record lines of all UTF-8 files in and below the folders."""
-    return record_lines(scan_text(spark, folders))
+    """The lines of all UTF-8 files in and below the folders, but for each file's first and the empty ones."""
+    require_visible_files(spark, folders)
+    text = _one_file_per_task(spark).read.options(**_TEXT_OPTIONS).text(list(folders))
+    # The low 33 bits of this id count the rows of a task.
+    is_header = _in_first_split() & (F.monotonically_increasing_id() % 2**33 == 0)
+    lines = text.select(*_line_columns(), is_header.alias("is_header")).filter("NOT is_header").drop("is_header")
+    in_own_session = spark.range(0).select(*[F.lit(None).cast("string").alias(name) for name in lines.columns])
+    return non_empty(in_own_session.union(lines))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`read_lines` for files as they land. Options such as `maxFilesPerTrigger` go to the source."""
-    return record_lines(_with_origin(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder)))
-
+    """`read_lines` for files as they land. Options such as `maxFilesPerTrigger` go to the source.
 
-def count_files(spark: SparkSession, folders: Sequence[str]) -> int:
-    """The number of distinct file names in and below the folders."""
-    paths = spark.read.options(**_TEXT_OPTIONS).text(list(folders)).inputFiles()
-    return len({path.rpartition("/")[2] for path in paths})
-
-
-def scan_text(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """All lines of the files, to be passed to `record_lines` without being filtered or shuffled."""
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(list(folders)))
-
-
-def record_lines(scanned: DataFrame) -> DataFrame:
-    """Drop the first line of each file from `scan_text`, whatever it says, and the empty lines."""
+    A stream plans its own tasks and may put several files into one, so its headers are found in Python.
+    """
 
     # Nested, so that it travels with the task and executors need not have this package installed.
     def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = pa.nulls(1, pa.int64())
         for batch in filter(len, batches):
-            start = batch["_start_of"]
+            start = batch["start_of"]
             previous = pa.concat_arrays([last, start[:-1]])
             last = start[-1:]
             follows_first_line = pc.or_kleene(pc.is_null(start), pc.equal(start, previous))
-            yield batch.drop_columns("_start_of").filter(follows_first_line)
+            yield batch.drop_columns("start_of").filter(follows_first_line)
+
+    require_visible_files(spark, [folder])
+    text = spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder)
+    marked = text.select(*_line_columns(), F.when(_in_first_split(), F.xxhash64("_metadata.file_path")).alias("start_of"))
+    return non_empty(marked.mapInArrow(skip_headers, marked.drop("start_of").schema))
 
-    return non_empty(scanned.mapInArrow(skip_headers, scanned.drop("_start_of").schema))
+
+def count_files(spark: SparkSession, folders: Sequence[str]) -> int:
+    """The number of distinct file names in and below the folders."""
+    paths = spark.read.options(**_TEXT_OPTIONS).text(list(folders)).inputFiles()
+    return len({path.rpartition("/")[2] for path in paths})
+
+
+def require_visible_files(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Raise if a delivered file with content has a name that makes Spark pass it over."""
+    hidden = [
+        entry.path
+        for folder in folders
+        for entry in Files(spark, folder).files_below(folder, "[_.]*")
+        if entry.size and entry.name != "_SUCCESS" and not entry.name.endswith(".crc")
+    ]
+    if hidden:
+        raise ControlError(f"Spark cannot read files whose names start with '_' or '.': {', '.join(hidden)}")
 
 
 def non_empty(lines: DataFrame) -> DataFrame:
@@ -58,12 +75,22 @@ def non_empty(lines: DataFrame) -> DataFrame:
     return lines.filter(~text.isin("", "\r")).withColumn("line_text", bare)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    """Add the file's name and, on the lines of a file's first split, a mark of that file."""
+def _one_file_per_task(spark: SparkSession) -> SparkSession:
+    """A copy of the session to which opening a file seems too dear for any task to open two."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _in_first_split() -> Column:
+    return F.col("_metadata.file_block_start") == 0
+
+
+def _line_columns() -> list[Column]:
     # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
     name = "_metadata.file_name"
-    return text.selectExpr(
-        f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
-        "value AS line_text",
-        "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL) AS _start_of",
-    )
+    decoded = F.expr(f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
+    return [decoded.alias("file_name"), F.col("value").alias("line_text")]

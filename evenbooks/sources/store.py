@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,18 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
+        self._seen_version = 0
 
     def latest_version(self) -> int:
-        """The number of publications so far."""
-        name = self.files.last_name(f"{self.root}/log", "*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of publications so far. The log is listed only once, and followed from there."""
+        version = self._seen_version
+        if not version:
+            name = self.files.last_name(f"{self.root}/log", "*.json")
+            version = int(name.removesuffix(".json")) if name else 0
+        while self.files.exists(self.log_path(version + 1)):
+            version += 1
+        self._seen_version = version
+        return version
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """All tables as of one publication, by default the latest."""
@@ -110,6 +118,15 @@ class Snapshot:
             return self.store.spark.range(0).select(*nulls)
         return self.store.spark.read.schema(schema).parquet(*[f"{self.store.root}/{path}" for path in wanted])
 
+    def read_days(self, table: str, first_day: date, last_day: date, column: str = "posting_date") -> DataFrame:
+        """The rows of a period, from a table whose parts are the months of `column`. Others are not opened."""
+        first, last = first_day.replace(day=1).isoformat(), last_day.isoformat()
+        months = [label for label in self.parts(table) if label == WHOLE or first <= label <= last]
+        return self.read(table, months).filter(F.col(column).between(first_day, last_day))
+
+    def has_rows(self, table: str) -> bool:
+        return bool(self.parts(table)) and not self.read(table).isEmpty()
+
     def create_views(self, prefix: str = "") -> None:
         """Make every table available to Spark SQL under its own name."""
         for table in self.tables:
@@ -125,7 +142,11 @@ class Draft(Snapshot):
             folder = self.write(table, rows.sortWithinPartitions(*order) if order else rows)
             self.set_parts(table, rows.schema, {WHOLE: folder})
         else:
-            ordered = rows.withColumn("part", part).sortWithinPartitions("part", *order)
+            parted = rows.withColumn("part", part)
+            # Either way a task writes few parts, so that files follow the data and not tasks times parts.
+            ranges = ["part", *order, F.xxhash64(*rows.columns)]
+            gathered = parted.repartitionByRange(*ranges) if order else parted.hint("rebalance", "part")
+            ordered = gathered.sortWithinPartitions("part", *order)
             self.set_parts(table, rows.schema, self.parts_in(self.write(table, ordered, "part")))
 
     def split(
@@ -135,14 +156,18 @@ class Draft(Snapshot):
         tables: Mapping[str, Sequence[str]],
         part: Column | str = WHOLE,
         replacing: Collection[str] | None = None,
+        gather: bool = False,
     ) -> None:
         """Fill several tables in one pass. Each row goes to the table that `destination` names.
 
         `tables` gives the columns of each. `part` is a label or a column of labels. The new parts
-        replace those labelled in `replacing`, by default all earlier ones.
+        replace those labelled in `replacing`, by default all earlier ones. Rows that do not arrive by
+        part should be `gather`ed, or every task writes a file for every part.
         """
         columns = dict.fromkeys(name for names in tables.values() for name in names)
         routed = rows.select(*columns, destination.alias("table"), F.lit(part).alias("part"))
+        if gather:
+            routed = routed.hint("rebalance", "table", "part")
         folder = self.write(next(iter(tables)), routed, "table", "part")
         for table, names in tables.items():
             earlier = {} if replacing is None else self.parts(table)

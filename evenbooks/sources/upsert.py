@@ -1,12 +1,15 @@
-"""Merging changes into a stored table by key, rewriting only the files that hold a changed key.
+"""Merging changes into a stored table by key, at a cost that follows the changes and not the table.
 
-Files are written in key order. Keys start with a day or a rising id, so a batch of recent changes
-touches the few newest files of even a very large table.
+The table is stored in parts, each a range of keys and labelled with its lower bound. The changes alone
+therefore say which parts to read and rewrite. Keys start with a day or a rising id, so recent changes
+fall into the last few parts, and an old correction adds one more.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.functions.logic import all_of
@@ -14,50 +17,94 @@ from evenbooks.operators.skew import as_lookup
 from evenbooks.scratch import materialize
 from evenbooks.sources.store import Draft
 
-# Session setting: smaller files are rewritten by every merge, so they grow instead of piling up.
-FULL_FILE_BYTES = "spark.evenbooks.fullFileBytes"
-_DEFAULT_FULL_FILE_BYTES = 8 * 1024 * 1024
+# Session setting: the rows at which a part of a small table is split.
+PART_ROWS = "spark.evenbooks.partRows"
+_DEFAULT_PART_ROWS = 50_000
 
-_FULL = "full:"
+_LOWEST = -(2**63)
 
+Combine = Callable[[DataFrame], DataFrame]
 
-def upsert(
-    draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> None:
+
+def upsert(draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
     """Insert, update and delete rows of a table that has one row per key. Null keys equal each other.
 
     `changes` has at most one row per key. `combine` gets stored rows and changes stacked, in the
     columns of `changes`, and returns the row to keep for each key, or none to delete it.
     """
-    parts = draft.parts(table)
-    rows = changes = materialize(changes)
-    untouched = {label: path for label, path in parts.items() if label.startswith(_FULL)}
-    if untouched:
-        located = draft.read(table, untouched).select(*keys, F.col("_metadata.file_name").alias("_file"))
-        for (name,) in with_keys_in(located, changes, keys).select("_file").distinct().collect():
-            del untouched[_FULL + name]
-    if parts:
-        rows = draft.read(table, parts.keys() - untouched).select(*changes.columns).union(changes)
-
-    merged = combine(rows.repartitionByRange(*keys))
-    folder = draft.write(table, merged.sortWithinPartitions(*keys))
-    full_size = int(changes.sparkSession.conf.get(FULL_FILE_BYTES, str(_DEFAULT_FULL_FILE_BYTES)))
-    written = {
-        (_FULL if file.size >= full_size else "") + file.name: f"{folder}/{file.name}"
-        for file in draft.store.files.matching(f"{draft.store.root}/{folder}", "part-*")
-    }
-    draft.set_parts(table, merged.schema, {**untouched, **written})
-
-
-def with_keys_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the materialized batch.
-
-    Files outside the batch's range of the first key are skipped by their Parquet statistics, and a
-    small batch causes no shuffle of the rest.
-    """
-    first, kind = F.col(keys[0]), batch.schema[keys[0]].dataType
-    bounds = batch.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
-    in_range = first.between(*[F.lit(bound).cast(kind) for bound in bounds]) | first.isNull()
-    wanted = as_lookup(batch.select(*[F.col(key).alias(f"wanted_{key}") for key in keys]))
-    is_wanted = all_of(F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys)
-    return stored.filter(in_range).join(wanted, is_wanted, "left_semi")
+    Merge(draft, table, changes, keys).apply(combine)
+
+
+class Merge:
+    """An `upsert` in two steps, for jobs that first need the rows that it will replace."""
+
+    def __init__(self, draft: Draft, table: str, changes: DataFrame, keys: Sequence[str]):
+        self._draft, self._table, self._keys = draft, table, keys
+        self._position = _position(changes, keys)
+        self.changes = materialize(changes)
+
+        # Per lower bound, about as many rows as its part may hold by now.
+        known = draft.tables.get(table, {}).get("ranges", {str(_LOWEST): 0})
+        self._sizes = {int(bound): size for bound, size in known.items()}
+        self._touched = self._rows_per_part(self.changes)
+        # A table that was last written in another way has no ranges yet, and is rewritten whole.
+        self._unranged = draft.parts(table).keys() - known.keys()
+        self._replaced = self._unranged | {str(bound) for bound in self._touched}
+        self._stored = self.changes.limit(0)
+        if draft.parts(table):
+            self._stored = draft.read(table, self._replaced).select(*changes.columns)
+
+    def earlier(self) -> DataFrame:
+        """The stored rows whose keys are about to change."""
+        wanted = as_lookup(self.changes.select(*[F.col(key).alias(f"wanted_{key}") for key in self._keys]))
+        is_wanted = all_of(F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self._keys)
+        return self._stored.join(wanted, is_wanted, "left_semi")
+
+    def apply(self, combine: Combine) -> None:
+        draft, table = self._draft, self._table
+        rows = self._stored.union(self.changes)
+        self._split_full_parts(rows)
+        merged = combine(rows)
+        parted = merged.withColumn("part", self._part()).repartition("part").sortWithinPartitions("part", *self._keys)
+        written = draft.parts_in(draft.write(table, parted, "part"))
+        untouched = {label: path for label, path in draft.parts(table).items() if label not in self._replaced}
+        draft.set_parts(table, merged.schema, untouched | written)
+        draft.tables[table]["ranges"] = {str(bound): size for bound, size in self._sizes.items()}
+
+    def _split_full_parts(self, rows: DataFrame) -> None:
+        self._sizes |= {bound: self._sizes[bound] + added for bound, added in self._touched.items()}
+        # Parts grow with the square root of the table, so that they stay both small and few.
+        least = int(rows.sparkSession.conf.get(PART_ROWS, str(_DEFAULT_PART_ROWS)))
+        limit = max(least, math.isqrt(least * sum(self._sizes.values())))
+        full = [bound for bound in self._touched if self._unranged or self._sizes[bound] > limit]
+        if not full:
+            return
+        crowded = rows.filter(self._part().isin(full))
+        size = crowded.count()
+        pieces = math.ceil(2 * size / max(limit, math.isqrt(least * size)))
+        shares = [piece / pieces for piece in range(1, pieces)] if pieces > len(full) else []
+        cuts = shares and crowded.agg(F.percentile_approx(self._position, shares, 100 * pieces)).first()[0]
+        self._sizes |= dict.fromkeys([*full, *cuts], size // max(pieces, len(full)))
+
+    def _rows_per_part(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._part()).count().collect())
+
+    def _part(self) -> Column:
+        """The greatest lower bound at or below a row's position, found by binary search."""
+        bounds, last = F.lit(np.array(sorted(self._sizes), np.int64)), len(self._sizes) - 1
+
+        def advance(index: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, index + step) <= self._position, index + step).otherwise(index)
+
+        steps = F.lit([1 << power for power in reversed(range(last.bit_length()))]).cast("array<int>")
+        return F.get(bounds, F.aggregate(steps, F.lit(0), advance))
+
+
+def _position(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that keeps neighbouring ids and days together, yet lets a busy day be split."""
+    first, kind = F.col(keys[0]), dict(rows.dtypes)[keys[0]]
+    if kind in ("int", "bigint"):
+        return first.cast("long")
+    if kind in ("date", "timestamp_ntz"):
+        return F.unix_date(first.cast("date")) * F.lit(2**32) + F.pmod(F.xxhash64(*keys), F.lit(2**32))
+    return F.xxhash64(*keys)

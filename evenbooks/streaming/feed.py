@@ -13,7 +13,7 @@ from evenbooks.operators.subledger import WIDE_KEY, wide_totals
 from evenbooks.schemas import DATE
 from evenbooks.scratch import materialize
 from evenbooks.sources.store import Draft, TableStore
-from evenbooks.sources.upsert import upsert, with_keys_in
+from evenbooks.sources.upsert import Merge, upsert
 from evenbooks.streaming.sink import CATCH_UP, Trigger, create_if_missing, start
 
 POSTINGS = "sl_postings"
@@ -33,7 +33,7 @@ def stream_feed_upsert(feed: DataFrame, store: TableStore, trigger: Trigger = CA
         upsert(draft, POSTINGS, latest_versions(batch), _POSTING, latest_versions)
 
     create_if_missing(store, POSTINGS, feed.schema)
-    return start(feed, store, apply_batch, trigger)
+    return start(POSTINGS, feed, store, apply_batch, trigger)
 
 
 def stream_feed_daily_totals(feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -43,17 +43,17 @@ def stream_feed_daily_totals(feed: DataFrame, store: TableStore, trigger: Trigge
     """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = materialize(latest_versions(batch))
-        earlier = _already_stored(draft, COUNTED, arrived, _POSTING)
-        changes = _daily_changes(latest_versions(arrived.unionByName(earlier)), withdrawn=earlier)
+        merge = Merge(draft, COUNTED, latest_versions(batch), _POSTING)
+        earlier = materialize(merge.earlier())
+        changes = _daily_changes(latest_versions(merge.changes.unionByName(earlier)), withdrawn=earlier)
         in_parallel(
             store.spark,
-            lambda: upsert(draft, COUNTED, arrived, _POSTING, latest_versions),
+            lambda: merge.apply(latest_versions),
             lambda: upsert(draft, DAILY_TOTALS, changes, WIDE_KEY, _add_daily_totals),
         )
 
     create_if_missing(store, DAILY_TOTALS, _daily_changes(feed, withdrawn=feed).schema)
-    return start(feed.drop("transaction_reference", "booked_at"), store, apply_batch, trigger)
+    return start(DAILY_TOTALS, feed.drop("transaction_reference", "booked_at"), store, apply_batch, trigger)
 
 
 def stream_feed_lateness(feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -61,24 +61,17 @@ def stream_feed_lateness(feed: DataFrame, store: TableStore, trigger: Trigger =
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(batch.dropDuplicates(_VERSION))
-        seen = _already_stored(draft, VERSIONS, arrived.select(*_VERSION), _VERSION)
-        fresh = arrived.join(seen, _VERSION, "left_anti")
+        merge = Merge(draft, VERSIONS, arrived.select(*_VERSION), _VERSION)
+        fresh = arrived.join(merge.earlier(), _VERSION, "left_anti")
         in_parallel(
             store.spark,
-            lambda: upsert(draft, VERSIONS, arrived.select(*_VERSION), _VERSION, DataFrame.distinct),
+            lambda: merge.apply(DataFrame.distinct),
             lambda: upsert(draft, LATENESS, _hourly_figures(fresh), ["hour_start"], _add_hourly_figures),
         )
 
     versions = feed.dropna(subset="booked_at").select(*_VERSION, "booked_at", "transaction_amount")
     create_if_missing(store, LATENESS, _hourly_figures(versions).schema)
-    return start(versions, store, apply_batch, trigger)
-
-
-def _already_stored(draft: Draft, table: str, arrived: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows with the keys that just arrived."""
-    if table not in draft.tables:
-        return arrived.limit(0)
-    return materialize(with_keys_in(draft.read(table), arrived, keys))
+    return start(LATENESS, versions, store, apply_batch, trigger)
 
 
 def _daily_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:

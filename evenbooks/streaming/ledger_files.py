@@ -44,7 +44,7 @@ def stream_gl_files(
         upsert(draft, LOAD_LOG, entries, ["file_name"], _add_entries)
 
     create_if_missing(store, LOAD_LOG, _LOG.schema)
-    return start(parse_records(lines, GL_LAYOUT), store, apply_batch, trigger)
+    return start(LOAD_LOG, parse_records(lines, GL_LAYOUT), store, apply_batch, trigger)
 
 
 def _log_entries(rejected: DataFrame, quarantined: DataFrame, loaded: DataFrame) -> DataFrame:

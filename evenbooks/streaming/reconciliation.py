@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenbooks.concurrency import in_parallel
 from evenbooks.operators import bank, cleansing, deposits, movements
-from evenbooks.plans.layers import QUARANTINE
-from evenbooks.plans.refresh import RECON
+from evenbooks.plans.layers import QUARANTINE, RECON
 from evenbooks.scratch import materialize
 from evenbooks.settings import Settings
 from evenbooks.sources.store import Draft, TableStore
@@ -19,6 +18,7 @@ from evenbooks.sources.upsert import upsert
 from evenbooks.streaming.sink import CATCH_UP, Trigger, create_if_missing, start
 
 OPEN_ITEMS = "open_bank_items"
+REFUSED_LINES = "refused_bank_lines"
 
 _ITEM = ("posting_date", "account", "reference", "amount")
 _OPEN_COUNTS = ("open_statement_lines", "open_gl_lines")
@@ -51,7 +51,7 @@ def stream_recon_deposits(
         )
 
     create_if_missing(store, RECON, deposits.recon_deposits(rows).schema)
-    return start(rows, store, apply_batch, trigger)
+    return start(RECON, rows, store, apply_batch, trigger)
 
 
 def stream_bank_matching(
@@ -64,7 +64,8 @@ def stream_bank_matching(
     """Keep `open_bank_items`: the lines that still wait for their equal on the other side.
 
     Lines with one account, day, reference and amount close each other one to one, however far apart
-    they arrive. Closed items leave the table, so it grows only with what is open.
+    they arrive. Closed items leave the table, so it grows only with what is open. Lines of either side
+    that cannot be used go to `refused_bank_lines`, as a `statement_line` or a `journal_line` with its reason.
     """
     ledger = bank.gl_bank_lines(cleansing.accepted_lines(raw_journal), accounts)
     lines = (
@@ -73,12 +74,20 @@ def stream_bank_matching(
         .union(ledger.select(*_ITEM, F.lit(0), F.lit(1)))
         .toDF(*_ITEM, *_OPEN_COUNTS)
     )
+    refused = {"statement_line": bank.statement_quarantine(statements), "journal_line": cleansing.gl_quarantine(raw_journal)}
+    for name, rows in refused.items():
+        lines = lines.unionByName(rows.select(F.struct("*").alias(name)), allowMissingColumns=True)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        upsert(draft, OPEN_ITEMS, _still_open(batch), _ITEM, _still_open)
+        batch, is_usable = materialize(batch), F.isnotnull("amount")
+        in_parallel(
+            store.spark,
+            lambda: upsert(draft, OPEN_ITEMS, _still_open(batch.filter(is_usable)), _ITEM, _still_open),
+            lambda: draft.append(REFUSED_LINES, batch.filter(~is_usable).select(*refused).hint("rebalance")),
+        )
 
     create_if_missing(store, OPEN_ITEMS, _still_open(lines).schema)
-    return start(lines, store, apply_batch, trigger)
+    return start(OPEN_ITEMS, lines, store, apply_batch, trigger)
 
 
 def _add_side_totals(rows: DataFrame) -> DataFrame:

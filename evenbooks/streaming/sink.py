@@ -1,15 +1,17 @@
 """Reading tables as streams, and applying each micro-batch to a store exactly once.
 
 No ledger row may be dropped for being late, so there is no watermark that could bound Spark's own
-state. The stored tables are the state instead, and a batch rewrites only the files that it changes.
+state. The stored tables are the state instead, and a batch rewrites only the parts that it changes.
 """
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from evenbooks.errors import ControlError
 from evenbooks.schemas import Declaration
 from evenbooks.sources.store import Draft, TableStore
 
@@ -32,19 +34,24 @@ def create_if_missing(store: TableStore, table: str, schema: StructType) -> None
 
 
 def start(
-    rows: DataFrame, store: TableStore, apply_batch: Callable[[Draft, DataFrame], None], trigger: Trigger
+    job: str, rows: DataFrame, store: TableStore, apply_batch: Callable[[Draft, DataFrame], None], trigger: Trigger
 ) -> StreamingQuery:
-    """Start the stream. Its progress is kept in the store, so starting it again resumes it.
+    """Start the stream. Its progress is kept in the store under `job`, so starting it again resumes it.
 
     All tables that a batch changes are published at once, together with the batch's number. A batch
-    that Spark repeats after a crash is recognised by that number and skipped.
+    that Spark repeats after a crash is recognised by that number and skipped. The numbers start again
+    if the progress folder is lost, so the stream then fails instead of skipping or doubling rows.
     """
+    progress = f"{store.root}/progress/{job}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(store.files.read_text(f"{progress}/metadata"))["id"]
         with store.transaction() as draft:
-            if batch_id > draft.notes.get("batch_id", -1):
+            applied = draft.notes.get("streams", {}).get(job, {"query_id": query_id, "batch_id": -1})
+            if applied["query_id"] != query_id:
+                raise ControlError(f"{progress} is not the progress that the stored tables were built with")
+            if batch_id > applied["batch_id"]:
                 apply_batch(draft, batch)
-                draft.notes["batch_id"] = batch_id
+                draft.notes.setdefault("streams", {})[job] = {"query_id": query_id, "batch_id": batch_id}
 
-    writer = rows.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.root}/progress").start()
+    return rows.writeStream.foreachBatch(apply_once).trigger(**trigger).option("checkpointLocation", progress).start()

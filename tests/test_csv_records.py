@@ -6,6 +6,9 @@ import itertools
 import re
 from collections import Counter
 
+import pytest
+
+from evenbooks.errors import ControlError
 from evenbooks.plans.bank import clean_statements
 from evenbooks.plans.single_tables import ingest_csv, ingest_rejects, standardize_journal
 from evenbooks.schemas import TEXT, Declaration
@@ -21,6 +24,7 @@ from tests.helpers import (
     frame,
     gl_csv_line,
     money,
+    plan_of,
     session_settings,
     write_file,
 )
@@ -73,6 +77,19 @@ def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path):
         assert bag(lines, "line_text") == Counter((record,) for record in records)
 
 
+def test_lines_stay_in_the_jvm_and_are_not_shuffled(spark, tmp_path):
+    lines = read_lines(spark, [write_file(tmp_path / "a.csv", "header", "one")])
+    assert lines.sparkSession is spark and not re.search("Python|Arrow|Exchange", plan_of(lines))
+
+
+def test_a_file_that_spark_would_pass_over_stops_the_load(spark, tmp_path):
+    write_file(tmp_path / "_SUCCESS")
+    assert read_lines(spark, [str(tmp_path)]).isEmpty()
+    write_file(tmp_path / "deeper" / "_b.csv", "header", "one")
+    with pytest.raises(ControlError, match="_b.csv"):
+        read_lines(spark, [str(tmp_path)])
+
+
 def test_good_and_bad_records_add_up_to_the_file(store, tmp_path):
     bad = {
         "2025-12-01,A,0,0": "shape",

@@ -1,5 +1,6 @@
 """Publishing tables, merging into them, and the shared folder."""
 
+import time
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.errors import ConcurrentWriteError
-from evenbooks.scratch import new_folder, shared_folder
+from evenbooks.scratch import materialize_as_table, new_folder, shared_folder
 from evenbooks.sources.store import TableStore
-from evenbooks.sources.upsert import FULL_FILE_BYTES, upsert
-from tests.helpers import bag, frame, session_settings
+from evenbooks.sources.upsert import PART_ROWS, Merge
+from tests.helpers import bag, day, frame, session_settings
 
 
 def test_a_refresh_replaces_the_content_and_earlier_versions_stay_readable(spark, store):
@@ -49,20 +50,37 @@ def test_parts_can_be_read_on_their_own(spark, tmp_path):
     assert spark.sql("SELECT sum(id) FROM stored_numbers").first()[0] == 15
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, store):
-    def merge(rows) -> set[str]:
-        def add_up(stacked):
-            return stacked.groupBy("key").agg(F.sum("value").alias("value")).filter("value != 0")
+def test_files_follow_the_data_and_a_period_opens_only_its_months(spark, store):
+    shuffled = spark.range(0, 3650, numPartitions=16).select(F.lit(day(1, 1)) + (F.col("id") % 365).cast("int"))
+    month = F.trunc("posting_date", "month")
+    stored = store.full_refresh("days", shuffled.toDF("posting_date"), part=month, order=["posting_date"])
+    assert len(stored.inputFiles()) == 12
+    period = store.snapshot().read_days("days", day(31, 3), day(1, 4))
+    assert (len(period.inputFiles()), period.count()) == (2, 20)
 
-        with store.transaction() as draft:
-            upsert(draft, "sums", frame(spark, "key long, value long", rows), ["key"], add_up)
-        return set(store.read("sums").inputFiles())
 
-    with session_settings(spark, {FULL_FILE_BYTES: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        before = merge([(key, 1) for key in (None, *range(400))])
-        after = merge([(None, 2), (0, -1), (1, 5), (1000, 9)])
-    assert len(before) == 4 and len(before & after) == 3
-    assert dict(store.read("sums").collect()) == {**dict.fromkeys(range(2, 400), 1), None: 3, 1: 6, 1000: 9}
+def merge_sums(store, rows) -> Merge:
+    with session_settings(store.spark, {PART_ROWS: "25"}), store.transaction() as draft:
+        merge = Merge(draft, "sums", frame(store.spark, "key long, value long", rows), ["key"])
+        merge.apply(lambda stacked: stacked.groupBy("key").agg(F.sum("value").alias("value")).filter("value != 0"))
+    return merge
+
+
+def test_an_old_correction_and_new_rows_read_and_rewrite_only_their_parts(store):
+    merge_sums(store, [(key, 1) for key in (None, *range(399))])
+    before = set(store.read("sums").inputFiles())
+    earlier = merge_sums(store, [(None, 2), (0, -1), (1, 5), (2**63 - 1, 9)]).earlier()
+    rewritten = before - set(store.read("sums").inputFiles())
+    assert (len(before), len(rewritten)) == (8, 2) and set(earlier.inputFiles()) == rewritten
+    assert dict(earlier.collect()) == {None: 1, 0: 1, 1: 1}
+    assert dict(store.read("sums").collect()) == {**dict.fromkeys(range(2, 399), 1), None: 3, 1: 6, 2**63 - 1: 9}
+
+
+def test_a_table_that_was_written_whole_can_be_merged_into(spark, store):
+    store.full_refresh("sums", frame(spark, "key long, value long", [(key, 1) for key in range(100)]))
+    merge_sums(store, [(99, 1)])
+    merge_sums(store, [(99, 1)])
+    assert dict(store.read("sums").collect()) == {**dict.fromkeys(range(99), 1), 99: 3}
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
@@ -75,3 +93,16 @@ def test_a_cluster_must_name_a_shared_folder(master):
     session.sparkContext.master = master
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_storing_a_table_frees_its_shuffles(spark):
+    def shuffle_files() -> set[str]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {path.name for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    materialize_as_table(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count().repartition("count"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before

@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the arrival order and wherever they stop."""
 
+import shutil
 import uuid
 from collections import Counter
 from datetime import datetime
@@ -9,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from evenbooks.plans.layers import QUARANTINE
-from evenbooks.plans.refresh import RECON
+from evenbooks.plans.layers import QUARANTINE, RECON
 from evenbooks.schemas import GL_ACCOUNTS, GL_JOURNAL, SL_AGGREGATES, SL_POSTINGS, STATEMENT_LINES, Declaration
 from evenbooks.sources.lines import stream_lines
-from evenbooks.sources.upsert import FULL_FILE_BYTES
+from evenbooks.sources.store import TableStore
+from evenbooks.sources.upsert import PART_ROWS
 from evenbooks.streaming import feed, ledger_files, reconciliation
 from evenbooks.streaming.sink import read_stream
 from tests.helpers import (
@@ -57,8 +58,8 @@ def version(posting_id: int, updated_on: int, amount, posted_on: int = 1) -> dic
 
 @pytest.fixture(autouse=True)
 def large_tables(spark):
-    """Treat every stored file as full, so that merges must find the ones to rewrite."""
-    with session_settings(spark, {FULL_FILE_BYTES: "0"}):
+    """Split stored tables into tiny parts, so that merges must find the ones to rewrite."""
+    with session_settings(spark, {PART_ROWS: "1"}):
         yield
 
 
@@ -93,6 +94,21 @@ def test_a_correction_moves_its_total_exactly_once_despite_a_crash(postings, sto
     assert store.read(feed.DAILY_TOTALS).collect() == [(day(2), "CODE", 31, 0, 0, 0, 2)]
 
 
+def test_two_jobs_can_share_a_store(postings, store):
+    postings.receive(version(1, 1, 10))
+    feed.stream_feed_upsert(postings.stream, store).awaitTermination()
+    feed.stream_feed_daily_totals(postings.stream, store).awaitTermination()
+    assert [store.read(table).count() for table in (feed.POSTINGS, feed.DAILY_TOTALS)] == [1, 1]
+
+
+def test_tables_without_their_progress_are_refused(spark, postings, store, tmp_path):
+    postings.receive(version(1, 1, 10))
+    feed.stream_feed_upsert(postings.stream, store).awaitTermination()
+    restored = shutil.copytree(store.root, tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="is not the progress"):
+        feed.stream_feed_upsert(postings.stream, TableStore(spark, str(restored))).awaitTermination()
+
+
 def test_lateness_counts_a_resent_version_once(postings, store):
     postings.receive(version(1, 1, 10), version(1, 2, 11), version(2, 9, 5) | {"booked_at": None})
     postings.receive(version(1, 2, 11), version(3, 1, 7), version(3, 1, 7))
@@ -125,10 +141,11 @@ def test_bank_items_close_one_to_one_across_batches(spark, store, tmp_path):
         return {row.reference: row[-2:] for row in store.read(reconciliation.OPEN_ITEMS).collect()}
 
     line = {"account": "1000100", "posting_date": day(1), "amount": money(10)}
-    statements.receive(*[line | {"reference": reference} for reference in ("A", "B", "B", None)])
+    statements.receive(*[line | {"reference": reference} for reference in ("A", "B", "B", None)], line | {"amount": None})
     assert open_items() == {"A": (1, 0), "B": (2, 0), None: (1, 0)}
     journal.receive(*[journal_line(reference_key_3=reference) for reference in ("a", "B", "C", " ")])
     assert open_items() == {"B": (1, 0), "C": (0, 1), None: (1, 1)}
+    assert bag(store.read(reconciliation.REFUSED_LINES), "statement_line.reason") == {("missing amount",): 1}
 
 
 def test_each_landed_file_is_logged_and_loaded_once(spark, store, tmp_path):

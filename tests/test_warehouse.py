@@ -87,7 +87,7 @@ def test_code_dimension(loaded):
 
 
 def test_deposits_reconciliation(loaded):
-    recon = loaded.gold.read(refresh.RECON).select("posting_date", "transaction_code", "variance", "status")
+    recon = loaded.gold.read(layers.RECON).select("posting_date", "transaction_code", "variance", "status")
     assert sorted(recon.collect()) == [
         (day(1), "DEMO_ACR000010", -10, "VARIANCE"),
         (day(1), "DEMO_ADR000010", 0, "MATCHED"),
@@ -103,8 +103,8 @@ def test_checks_totals_and_durations_are_stored(loaded):
     missing_company = "check_name = 'null' AND column_name = 'company_code'"
     checks = [layer.read(refresh.JOURNAL_CHECKS) for layer in (loaded.bronze, loaded.silver)]
     assert [rows.filter(missing_company).first().row_count for rows in checks] == [1, 0]
-    assert loaded.gold.read(refresh.CONTROL_TOTALS).count() == 12
-    assert loaded.gold.read(refresh.DAILY_SUMMARY).count() == 5
+    assert loaded.gold.read(layers.CONTROL_TOTALS).count() == 12
+    assert loaded.gold.read(layers.DAILY_SUMMARY).count() == 5
     assert {layers.FACT, layers.DIMENSION} <= loaded.gold.snapshot().notes["seconds"].keys()
 
 
@@ -133,6 +133,39 @@ def test_a_failed_refresh_keeps_the_old_gold_and_resumes_after_bronze(spark, tmp
     assert [layer.latest_version() for layer in (warehouse.bronze, warehouse.silver, warehouse.gold)] == [2, 2, 2]
 
 
+def test_the_reconciliation_follows_a_corrected_file_and_a_lone_gold_load(spark, tmp_path):
+    warehouse = layers.Warehouse(spark, str(tmp_path / "warehouse"))
+    for amount in (1, 2):
+        gold = refresh.warehouse_refresh(warehouse, *exports(tmp_path, [gl_csv_line(amount)], []), SETTINGS, "today")
+        assert bag(gold.read(layers.RECON), "gl_dr") == {(amount,): 1}
+
+    layers.load_bronze(warehouse, *exports(tmp_path, [gl_csv_line(3)], []))
+    layers.load_silver(warehouse, SETTINGS)
+    layers.load_gold(warehouse, SETTINGS)
+    assert warehouse.gold.snapshot().tables.keys() == gold.tables.keys()
+    assert bag(warehouse.gold.read(layers.RECON), "gl_dr") == {(3,): 1}
+
+
+def test_finding_no_files_clears_stored_rows_only_if_allowed(spark, tmp_path):
+    warehouse = layers.Warehouse(spark, str(tmp_path / "warehouse"))
+    layers.load_bronze(warehouse, [], [])
+    layers.load_bronze(warehouse, *exports(tmp_path))
+    with pytest.raises(LayerError, match="bronze") as failure:
+        refresh.warehouse_refresh(warehouse, [], [], SETTINGS)
+    assert "no file was delivered" in str(failure.value.__cause__)
+    assert warehouse.bronze.snapshot().has_rows(layers.JOURNAL)
+    layers.load_bronze(warehouse, [], [], allow_empty=True)
+    assert not warehouse.bronze.snapshot().has_rows(layers.JOURNAL)
+
+
+def test_refused_subledger_rows_are_kept_with_a_reason(loaded):
+    assert bag(loaded.silver.read(layers.SUBLEDGER_QUARANTINE), "reason") == {
+        ("implausible date",): 2,
+        ("missing transaction_type_code",): 1,
+        ("missing transaction_posting_date",): 1,
+    }
+
+
 def test_gold_is_not_published_if_rows_go_missing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(movements, "deposit_scope", lambda journal, settings: journal.filter("account = 'none'"))
     warehouse = layers.Warehouse(spark, str(tmp_path / "warehouse"))
