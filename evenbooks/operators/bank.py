@@ -98,12 +98,12 @@ def summary_bank_daily(recon: DataFrame) -> DataFrame:
     )
 
 
-def bank_match_batches(recon: DataFrame) -> DataFrame:
+def bank_match_batches(recon: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Exceptions that share a reference, compared as a whole: one payment may settle several lines."""
     groups = (
         recon.filter(is_exception() & F.isnotnull("reference"))
         .groupBy("account", "posting_date", "reference")
-        .agg(*_side_counts(), *_side_totals(), total("variance").alias("variance"))
+        .agg(*_side_counts(), *_side_totals(), total("variance").alias("variance"), *more_aggregates)
     )
     is_batch = (F.least("statement_rows", "gl_rows") > 0) & (F.greatest("statement_rows", "gl_rows") > 1)
     return groups.filter(is_batch).withColumn("status", matched_if(F.col("variance") == 0))

@@ -3,7 +3,7 @@
 A reconciliation cannot show what is missing from both of its sides, or what changed after it ran.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.functions.logic import first_label
@@ -34,26 +34,36 @@ def statement_balance_breaks(statements: DataFrame) -> DataFrame:
 def statement_continuity(statements: DataFrame) -> DataFrame:
     """Whether each statement opens with the balance at which its account's previous statement closed.
 
-    The status is 'FIRST', 'CONTINUOUS' or 'BREAK'. A break points to a lost statement, or to lines lost
-    at either end of one. Only lines with an account, a date, an amount and a balance are used.
+    The status is 'FIRST', 'CONTINUOUS', 'BREAK' or, if a figure is missing on the line at either side of
+    the join, 'UNKNOWN'. A break points to a lost statement, or to lines lost at either end of one. Balances
+    come from a statement's very first and last lines, and its account and date from the first that have
+    them. A statement without any account or date has no place in the order, and is 'UNKNOWN'.
     """
     position = F.struct("line_no", "line_id")
-    lines = statements.withColumn("account", tidy("account"))
+
+    def first_given(column: str) -> Column:
+        return F.min_by(column, F.when(F.isnotnull(column), position))
+
     whole_statements = materialize(
-        lines.dropna(subset=["account", "posting_date", "amount", "balance"])
-        .groupBy("account", "statement_id")
+        statements.withColumn("account", tidy("account"))
+        .groupBy("statement_id")
         .agg(
-            F.min_by("posting_date", position).alias("opening_date"),
-            F.min_by(difference("balance", "amount"), position).alias("opening_balance"),
+            first_given("account").alias("account"),
+            first_given("posting_date").alias("opening_date"),
+            F.min_by(F.col("balance") - F.col("amount"), position).cast(TOTAL).alias("opening_balance"),
             F.max_by("balance", position).cast(TOTAL).alias("closing_balance"),
         )
+        .select("account", "statement_id", "opening_date", "opening_balance", "closing_balance")
     )
+    has_place = F.isnotnull("account") & F.isnotnull("opening_date")
+    apart = whole_statements.withColumn("apart", F.when(~has_place, F.col("statement_id")))
     jump = (F.col("opening_balance") - F.col("previous.closing_balance")).cast(TOTAL)
-    return with_previous(whole_statements, ["account"], ["opening_date", "statement_id"], ["closing_balance"]).select(
+    cases = {"FIRST": has_place & F.isnull("previous"), "UNKNOWN": jump.isNull(), "CONTINUOUS": jump == 0}
+    return with_previous(apart, ["account", "apart"], ["opening_date", "statement_id"], ["closing_balance"]).select(
         *whole_statements.columns,
         F.col("previous.statement_id").alias("previous_statement_id"),
         jump.alias("difference"),
-        first_label({"FIRST": jump.isNull(), "CONTINUOUS": jump == 0}, otherwise="BREAK").alias("status"),
+        first_label(cases, otherwise="BREAK").alias("status"),
     )
 
 

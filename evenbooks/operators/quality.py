@@ -39,13 +39,23 @@ def repeats(column: str) -> Profile:
     return Profile("repeated", column, fold(column), repeats_only=True)
 
 
-def not_null(column: str) -> Rule:
-    return Rule("null", column, F.isnull(column))
+def not_null(column: str, negate: bool = False) -> Rule:
+    """The column has a value, or with `negate` has none."""
+    return Rule("filled", column, F.isnotnull(column)) if negate else Rule("null", column, F.isnull(column))
 
 
-def has_length(column: str, length: int, null_fails: bool = True) -> Rule:
-    """An identifier has exactly `length` characters, not counting trailing spaces."""
-    return Rule("length", column, F.coalesce(F.length(fold(column)) != length, F.lit(null_fails)))
+def has_length(column: str, length: int, null_fails: bool = True, folded: bool = True) -> Rule:
+    """An identifier has exactly `length` characters, not counting trailing spaces.
+
+    Folding can change the length, as when it turns 'ß' into 'SS'.
+    """
+    text = fold(column) if folded else F.rtrim(column)
+    return Rule("length", column, F.coalesce(F.length(text) != length, F.lit(null_fails)))
+
+
+def within_days(column: str, first_day: date, last_day: date, null_fails: bool = False) -> list[Rule]:
+    """A date lies from `first_day` to `last_day`. Each way of failing that has a rule of its own."""
+    return [not_before(column, first_day), not_after(column, last_day), *([not_null(column)] if null_fails else [])]
 
 
 def not_before(column: str, first_day: date) -> Rule:

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from evenbooks.concurrency import in_parallel
 from evenbooks.operators import bank, completeness, reporting
 from evenbooks.operators.matching import date_window, subsets, typos
+from evenbooks.plans import assurance
 from evenbooks.plans.bank import STATEMENT_QUARANTINE
 from evenbooks.queries.books import Books
+from evenbooks.scratch import materialize
 
 
 def gl_bank_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +67,16 @@ def bank_match_subsets(spark: SparkSession, folder: str) -> DataFrame:
     return subsets.bank_match_subsets(*bank.unpaired_lines(Books(spark, folder).bank_recon(with_texts=True)))
 
 
+def bank_match_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """All matching rules in order, using each line once: one settled set of matches, and what stays open."""
+    books = Books(spark, folder)
+    return assurance.bank_match_waterfall(books.new_store("waterfall"), books.bank_recon())
+
+
 def report_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every unmatched row of both reconciliations, largest difference first."""
     books = Books(spark, folder, prefixes=True)
-    report = reporting.report_exceptions(books.deposits_recon, books.bank_recon())
+    report = materialize(reporting.report_exceptions(books.deposits_recon, books.bank_recon()))
     books.new_store("exceptions").full_refresh("report_exceptions", report)
     return report
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from evenbooks.operators import completeness, deposits, feed, movements, variances
+from evenbooks.plans import assurance
 from evenbooks.queries.books import Books
 from evenbooks.queries.layers import fact_by_base_code
 from evenbooks.schemas import SL_POSTINGS
@@ -71,6 +72,13 @@ def timing_differences(spark: SparkSession, folder: str) -> DataFrame:
     return variances.timing_differences(recon_deposits(spark, folder))
 
 
+def variance_artifacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which deposit exceptions are real, and which come from repeated rows, padded codes or currencies."""
+    books = Books(spark, folder, prefixes=True)
+    store = books.new_store("artifacts")
+    return assurance.variance_artifacts(store, books.raw_journal, books.raw_subledger, books.settings)
+
+
 def variance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's unreconciled difference carried from day to day, and when it was last square."""
     return variances.variance_rollforward(recon_deposits(spark, folder))

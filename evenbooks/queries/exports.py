@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.operators import cleansing, enrichment, movements, restatements
+from evenbooks.plans import assurance
 from evenbooks.plans.single_tables import standardize_journal
 from evenbooks.queries.books import Books
 from evenbooks.sources.archive import archived_deliveries, archived_lines, current_files, versioned_files
@@ -25,6 +26,12 @@ def standardize_fields(spark: SparkSession, folder: str) -> DataFrame:
     return standardize_journal(books.new_store("standardized"), lines, books.settings)
 
 
+def line_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered ledger and subledger line, traced to its reconciliation row or to where it left."""
+    books = Books(spark, folder, prefixes=True)
+    return assurance.line_lineage(books.new_store("lineage"), books.archive, books.settings)
+
+
 def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that each re-delivered monthly file added or withdrew."""
     archive = Books(spark, folder).archive

@@ -1,11 +1,18 @@
 """Quality suites, single checks and profiles of the raw and the cleansed tables."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evenbooks.operators import profiling, quality, sketches, subledger, suites
+from evenbooks.operators import gate, profiling, quality, sketches, subledger, suites
+from evenbooks.operators.bank import BANK_ACCOUNT_KIND
+from evenbooks.operators.codes import dim_transaction_codes
+from evenbooks.plans import assurance
 from evenbooks.queries.books import Books
+from evenbooks.schemas import DOCUMENT_TYPES, PROFIT_CENTERS, SL_AGGREGATES
+from evenbooks.scratch import materialize
 
 # What `lookup_rows` searches for unless told otherwise.
 STANDING_SEARCHES = {
@@ -36,6 +43,39 @@ def validate_silver_gl(spark: SparkSession, folder: str) -> DataFrame:
     return suites.validate_silver_gl(books.journal, books.settings)
 
 
+def quality_gate(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The release tests across all layers: dates, filled values, unique keys and references."""
+    books = Books(spark, folder, prefixes=True, types=True)
+    settings = books.settings
+    tables = {
+        "raw_journal": books.raw_journal,
+        "raw_subledger": books.raw_subledger,
+        "statements": books.statements,
+        "journal": books.journal,
+        "fact": books.fact,
+        "codes": materialize(dim_transaction_codes(books.journal, books.subledger, settings)),
+        "accounts": books.accounts,
+        "bank_accounts": books.accounts.filter(F.col("account_kind") == BANK_ACCOUNT_KIND),
+        "types": books.table(DOCUMENT_TYPES),
+        "centers": books.table(PROFIT_CENTERS),
+    }
+    period = settings.earliest_date, settings.run_date
+    own_code = F.coalesce("gl_transaction_code", "sl_transaction_code")
+    checks = {
+        "sl_date": gate.dates_outside("raw_subledger", "transaction_posting_date", *period, null_fails=True),
+        "sl_prefix": gate.without_prefix("raw_subledger", "transaction_type_code", settings.deposit_prefixes),
+        "type_filled": gate.nulls("raw_journal", "document_type", negate=True, informational=True),
+        "bank_account": gate.unknown("statements", "account", "bank_accounts", "account"),
+        "account": gate.unknown("journal", "account", "accounts", "account"),
+        "document_type": gate.unknown("journal", "document_type", "types", "document_type"),
+        "profit_center": gate.unknown("journal", "profit_center", "centers", "profit_center"),
+        "clearing_document": gate.unknown("journal", "clearing_document", "journal", "document_number"),
+        "code_unique": gate.repeated("codes", "transaction_code"),
+        "fact_code": gate.unknown("fact", own_code, "codes", "transaction_code"),
+    }
+    return assurance.quality_gate(books.new_store("gate"), tables, checks, strict)
+
+
 def gl_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The raw journal rows behind each failed rule."""
     books = Books(spark, folder)
@@ -51,7 +91,8 @@ def sl_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 def sample_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable samples to inspect: 100 references of a wrong length and 10 amounts with a quote."""
     journal = Books(spark, folder).raw_journal
-    length = quality.has_length("reference_key_3", suites.IDENTIFIER_LENGTHS["reference_key_3"], null_fails=False)
+    column = "reference_key_3"
+    length = quality.has_length(column, suites.IDENTIFIER_LENGTHS[column], null_fails=False, folded=False)
     quote = quality.free_of("amount_in_local_currency", '"', "amount_quote")
     references = quality.sample_violations(journal, length._replace(check_name="reference_length"), 100)
     return references.union(quality.sample_violations(journal, quote, 10))
@@ -62,22 +103,28 @@ def lookup_rows(spark: SparkSession, folder: str, searches: Mapping[str, str] =
     return quality.lookup_rows(Books(spark, folder).raw_journal, searches)
 
 
-def check_null(spark: SparkSession, folder: str, column: str = "document_number") -> DataFrame:
-    """The raw journal rows that lack a value in one column."""
-    return quality.list_violations(Books(spark, folder).raw_journal, [quality.not_null(column)])
+def check_null(spark: SparkSession, folder: str, column: str = "document_number", negate: bool = False) -> DataFrame:
+    """The raw journal or subledger rows that lack a value in one column, or with `negate` have one."""
+    return quality.list_violations(_table_with(Books(spark, folder), column), [quality.not_null(column, negate)])
 
 
 def check_length(spark: SparkSession, folder: str, column: str = "account") -> DataFrame:
     """The raw journal rows in which an identifier is missing or has the wrong length."""
-    rule = quality.has_length(column, suites.IDENTIFIER_LENGTHS[column])
+    rule = quality.has_length(column, suites.IDENTIFIER_LENGTHS[column], folded=False)
     return quality.list_violations(Books(spark, folder).raw_journal, [rule])
 
 
-def check_date_range(spark: SparkSession, folder: str, column: str = "document_date") -> DataFrame:
-    """The raw journal rows dated before the year of the run or in the future."""
+def check_date_range(
+    spark: SparkSession,
+    folder: str,
+    column: str = "document_date",
+    first_day: date | None = None,
+    null_fails: bool = False,
+) -> DataFrame:
+    """The raw journal or subledger rows dated in the future or before `first_day`, by default New Year."""
     books = Books(spark, folder)
-    rules = [quality.not_before(column, books.settings.year_start), quality.not_after(column, books.settings.run_date)]
-    return quality.list_violations(books.raw_journal, rules)
+    rules = quality.within_days(column, first_day or books.settings.year_start, books.settings.run_date, null_fails)
+    return quality.list_violations(_table_with(books, column), rules)
 
 
 def check_domain(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +182,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     """The identifiers that hold half a percent of the raw journal or more."""
     return sketches.approx_frequent_values(Books(spark, folder).raw_journal, _IDENTIFIERS)
+
+
+def _table_with(books: Books, column: str) -> DataFrame:
+    return books.raw_subledger if column in SL_AGGREGATES.columns else books.raw_journal

@@ -1,2 +1,2 @@
--- uses: gl_rule_violations
-SELECT * FROM gl_rule_violations WHERE check_name = 'length' AND column_name = 'account'
+SELECT 'length' AS check_name, 'account' AS column_name, * FROM gl_journal
+WHERE account IS NULL OR length(rtrim(account, ' ')) <> 7

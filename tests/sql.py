@@ -11,12 +11,14 @@ from tests.helpers import assert_same_rows, bag
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, folder: str, may_be_empty: bool = False) -> None:
     with database(folder) as connection:
         expected = connection.sql(sql)
         assert rows.columns == expected.columns
         assert [_SQL_TYPES.get(kind, kind.upper()) for _, kind in rows.dtypes] == list(map(str, expected.types))
-        assert_same_rows(bag(rows), Counter(expected.fetchall()))
+        found = bag(rows)
+        assert_same_rows(found, Counter(expected.fetchall()))
+        assert found or may_be_empty, "both sides are empty, which proves nothing"
 
 
 def sql_rows(folder: str, sql: str) -> list[tuple]:
