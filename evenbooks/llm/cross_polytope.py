@@ -85,5 +85,8 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 def _nearest_axes(rotated: np.ndarray, count: int) -> np.ndarray:
     nearness = np.abs(rotated)
-    axes = nearness.argmax(axis=0, keepdims=True) if count == 1 else np.argsort(-nearness, axis=0, kind="stable")[:count]
+    if count == 1:
+        axes = nearness.argmax(axis=0, keepdims=True)
+    else:
+        axes = np.argsort(-nearness, axis=0, kind="stable")[:count]
     return (2 * axes + (np.take_along_axis(rotated, axes, axis=0) < 0)).astype(np.int32)

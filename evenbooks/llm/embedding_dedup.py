@@ -102,7 +102,8 @@ def _search_tiles(batches: Batches, index: CrossPolytopeTables, threshold: float
     for tile in groups(batches, TILE):
         table = tile["group"][0].as_py() >> index.cell_bits
         vectors = _scaled(tile["embedding"], index.width)
-        left, right = _verified_pairs(vectors, index.probed(unit_rows(vectors), slice(table, table + 1))[:, 0], threshold)
+        probed = index.probed(unit_rows(vectors), slice(table, table + 1))[:, 0]
+        left, right = _verified_pairs(vectors, probed, threshold)
         sides, lengths = tile["side"].to_numpy(), pc.list_value_length(tile["embedding"]).to_numpy()
         belongs = (sides[left] + sides[right] == 0) & (lengths[left] == lengths[right])
         left, right = _not_met_before(vectors, left[belongs], right[belongs], index, table)

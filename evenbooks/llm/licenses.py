@@ -81,7 +81,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("sentences", F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", _SENTENCE_END)))
         .withColumn("legal", F.coalesce(F.array_compact(positions), F.array()))
-        .withColumn("passages", F.array_distinct(F.concat(F.transform(legal, lambda at: sentences[at]), headers, whole)))
+        .withColumn("passages", F.concat(F.transform(legal, lambda at: sentences[at]), headers, whole))
+        .withColumn("passages", F.array_distinct("passages"))
         .drop("text", "sentences", "legal")
     )
 

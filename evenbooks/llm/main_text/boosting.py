@@ -39,7 +39,7 @@ class BoostedTrees(NamedTuple):
         return cls(*map(np.array, zip(*grown)))
 
     def log_odds(self, values: np.ndarray) -> np.ndarray:
-        return sum(leaves.take(_leaf_numbers(values, features, thresholds)) for features, thresholds, leaves in zip(*self))
+        return sum(leaves.take(_leaf_numbers(values, *questions)) for *questions, leaves in zip(*self))
 
 
 def _leaf_numbers(values: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:

@@ -99,7 +99,7 @@ class _Builder:
         self._open = [("", self._add(len(self.nodes), _BOX), True)]
         self._open_names = Counter({"": 1})
         self._open_blocks = [""]
-        parts = _MARKUP.split(page.removeprefix("﻿"))
+        parts = _MARKUP.split(page.removeprefix("\ufeff"))
         self._text(parts[0])
         for name, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
             if name and name[0] == "/":

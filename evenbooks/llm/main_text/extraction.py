@@ -34,7 +34,8 @@ def fit_extractor(
     is_labelled = F.col("html").contains(LABEL_ATTRIBUTE) | (F.regexp_count("html", F.lit(r"<article[\s>]")) == 1)
     lot = F.pmod(F.xxhash64(F.lit(seed), "html"), F.lit(2**53)) / 2**53
     # Thinning first keeps the final choice small, however many tasks take part.
-    thinned = pages.filter((lot < 10 * sample_pages / max(pages.count(), 1)) & (F.octet_length("html") <= sample_page_bytes))
+    share = 10 * sample_pages / max(pages.count(), 1)
+    thinned = pages.filter((lot < share) & (F.octet_length("html") <= sample_page_bytes))
     sample = thinned.filter(is_labelled).select("html").distinct().orderBy(lot).take(sample_pages)
 
     generated = [training_page(seed * generated_pages + number) for number in range(generated_pages)]

@@ -68,7 +68,8 @@ def node_features(forest: Forest) -> np.ndarray:
     weight = [share(prose, prose[root]), share(prose, prose[root])[container], share(merit, best)[container]]
     hints = [forest.roles >> bit & 1 for bit in range(len(ROLES))]
     hints += [above(forest, is_named), above(forest, is_hinted), set_aside, in_content, contents, contents[root]]
-    place = [above(forest, np.ones_like(index)), share(index - root, nodes[root]), stories_before - stories_before[root]]
+    depth = above(forest, np.ones_like(index))
+    place = [depth, share(index - root, nodes[root]), stories_before - stories_before[root]]
     place += [above(forest, is_story), below(forest, is_story), above(forest, is_kind["box"] * above(forest, is_story))]
     shape = [forest.kind, forest.kind[parent], titles, titles[container], titles[root], paragraphs]
     neighbours = [siblings[container], share(chars, siblings)[container], link_density[container]]

@@ -74,7 +74,8 @@ class _Site:
         return self._part("frame", name.format(self._words(1, 4)) + self._some(self._menu, self._form, chance=0.4))
 
     def _footer(self) -> str:
-        return self._part("frame", self._rng.choice([self._words(3, 30), self._paragraphs(2)]) + self._some(self._links))
+        small_print = self._rng.choice([self._words(3, 30), self._paragraphs(2)])
+        return self._part("frame", small_print + self._some(self._links))
 
     def _menu(self) -> str:
         return self._part("menu", self._links())
@@ -102,7 +103,8 @@ class _Site:
         return self._part("comments", self._rng.choice(["", "<h3>sed</h3>"]) + entries, telling=telling)
 
     def _links(self) -> str:
-        outer, item = self._rng.choice([("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> | "), ("<p>{}</p>", "<a>{}</a> ")])
+        styles = [("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> | "), ("<p>{}</p>", "<a>{}</a> ")]
+        outer, item = self._rng.choice(styles)
         longest = self._rng.choice([1, 3, 12])
         return outer.format(self._repeat(lambda: item.format(self._words(1, longest)), 1, 8))
 

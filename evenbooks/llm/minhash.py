@@ -52,7 +52,10 @@ def near_duplicates(docs: DataFrame, search: MinMaxHash = MinMaxHash()) -> DataF
     """
     component_id = F.coalesce("first.doc_id", "doc_id")
     return _grouped(docs, search).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 

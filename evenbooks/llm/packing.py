@@ -67,10 +67,14 @@ def _stored_pieces(tokens: DataFrame, window: int) -> DataFrame:
     """The whole windows and tails, each with its `file` and its `row` there, in order of length."""
     total = F.col("n_tokens").cast("long")
     starts = tokens.filter(total > 0).select(
-        "doc_id", "ids", total.alias("doc_tokens"), F.explode(F.sequence(F.lit(0), total - 1, F.lit(window))).alias("start")
+        "doc_id",
+        "ids",
+        total.alias("doc_tokens"),
+        F.explode(F.sequence(F.lit(0), total - 1, F.lit(window))).alias("start"),
     )
     length = F.least(F.col("doc_tokens") - F.col("start"), F.lit(window))
-    cut = starts.withColumns({"length": length, "ids": _ids_from(F.col("start"), length), "task": F.spark_partition_id()})
+    cut = starts.withColumns({"length": length, "ids": _ids_from(F.col("start"), length)})
+    cut = cut.withColumn("task", F.spark_partition_id())
     stored = materialize_as_table(cut.sortWithinPartitions("length"), compression="zstd")
     return stored.withColumns({"file": F.xxhash64("_metadata.file_name"), "row": F.col("_metadata.row_index")})
 

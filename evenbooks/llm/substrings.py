@@ -63,7 +63,8 @@ def remove_repeats(
     unique = _edges(shards.mapInArrow(partial(_unique_ranges, window=window), _RANGE)).union(cleared)
     merged = unique.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("spans"))
     is_untouched = F.equal_null("spans", F.array(F.lit(0), windows)) | (windows == 0)
-    marked = attach(docs, materialize_as_table(merged)).withColumn("spans", F.when(~is_untouched, other_ranges("spans")))
+    marked = attach(docs, materialize_as_table(merged))
+    marked = marked.withColumn("spans", F.when(~is_untouched, other_ranges("spans")))
 
     def remove(texts: pa.Array, edges: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), edges.to_pylist())
@@ -82,7 +83,8 @@ def _ranges_with_lone_anchors(texts: DataFrame, window: int, width: int) -> Data
         for batch in slices(batches, "text", _SLICE_BYTES):
             runs = anchor_runs(*flat_bytes(batch["text"]), window, width)
             bounds = {"start": runs.start.astype(np.int32), "stop": runs.stop.astype(np.int32)}
-            yield pa.record_batch({name: batch[name].take(runs.text) for name in KEY} | bounds | {"anchor": runs.anchor})
+            keys = {name: batch[name].take(runs.text) for name in KEY}
+            yield pa.record_batch({**keys, **bounds, "anchor": runs.anchor})
 
     runs = texts.mapInArrow(find_runs, f"{_RANGE}, anchor long")
     place = [F.max(name).alias(name) for name in (*KEY, "start", "stop")]
@@ -122,7 +124,8 @@ def _anchored(passages: DataFrame, window: int, width: int, limit: int) -> DataF
     """
     done = []
     while True:
-        pieces = materialize_as_table(_counted(passages)).mapInArrow(partial(_cut, window=window, width=width), _PASSAGE)
+        stored = materialize_as_table(_counted(passages))
+        pieces = stored.mapInArrow(partial(_cut, window=window, width=width), _PASSAGE)
         if width == window:
             return reduce(DataFrame.unionByName, done, _counted(pieces))
         crowded = as_lookup(pieces.groupBy("anchor").count().filter(F.col("count") > limit).select("anchor"))
@@ -151,7 +154,8 @@ def _cut(batches: Batches, window: int, width: int) -> Batches:
 
 def _unique_ranges(batches: Batches, window: int) -> Batches:
     """Sort each shard's suffixes, and report the ranges of windows that occur only once."""
-    for shard in whole_groups(slices(map(_undecided, whole_groups(batches, ["anchor"])), "text", _SHARD_BYTES), ["anchor"]):
+    undecided = map(_undecided, whole_groups(batches, ["anchor"]))
+    for shard in whole_groups(slices(undecided, "text", _SHARD_BYTES), ["anchor"]):
         data, offsets = flat_bytes(shard["text"])
         is_start = np.zeros(len(data), bool)
         is_start[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True

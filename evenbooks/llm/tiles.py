@@ -25,7 +25,9 @@ def into_tiles(members: DataFrame, capacity: int, weight: Column, is_settled: Co
         return F.ceil(F.sum(F.when(included, weight).otherwise(0)) / capacity)
 
     sizes = members.groupBy("group").agg(
-        blocks(~is_settled).alias("open_blocks"), blocks(is_settled).alias("settled_blocks"), F.sum(weight).alias("load")
+        blocks(~is_settled).alias("open_blocks"),
+        blocks(is_settled).alias("settled_blocks"),
+        F.sum(weight).alias("load"),
     )
     crowded = as_lookup(sizes.filter((F.col("load") > capacity) & (F.col("open_blocks") > 0)).drop("load"))
     sized = members.join(crowded, "group", "left").fillna({"open_blocks": 1, "settled_blocks": 0})

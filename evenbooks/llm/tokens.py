@@ -186,7 +186,8 @@ def _safe_word_starts(definition: dict) -> bytes | None:
         and "merges" in model
         and not any(model.get(option) for option in variations)
         and [token for token in model["vocab"] if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
-        and not any(token["rstrip"] or token["content"].isalpha() or {*token["content"]} & {*" \n,."} for token in added)
+        and not any(token["rstrip"] or token["content"].isalpha() for token in added)
+        and not any(mark in token["content"] for token in added for mark in " \n,.")
     )
     if not is_plain_byte_bpe:
         return None

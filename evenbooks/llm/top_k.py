@@ -106,7 +106,8 @@ def _search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
 def _search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (queries, items))
-    asked, held = (_Vectors(matrix(side["vector"].combine_chunks(), width), side["vec_id"]) for side in (queries, items))
+    asked = _Vectors(matrix(queries["vector"].combine_chunks(), width), queries["vec_id"])
+    held = _Vectors(matrix(items["vector"].combine_chunks(), width), items["vec_id"])
     longest_first = np.argsort(-held.lengths, kind="stable")
     classes = np.floor(np.log2(held.lengths[longest_first] + 1) * _CLASSES_PER_DOUBLING)
 
@@ -141,7 +142,9 @@ def _candidates(asked: _Vectors, bucket: _Vectors, least: np.ndarray, k: int) ->
     long_enough = np.searchsorted(-bucket.lengths, -needed_lengths, side="right")
 
     demanding = np.flatnonzero((cosines > 0) & (cosines <= 1))
-    chosen, query, item = _prune_by_coordinates(asked.units[demanding], bucket, cosines[demanding], long_enough[demanding])
+    chosen, query, item = _prune_by_coordinates(
+        asked.units[demanding], bucket, cosines[demanding], long_enough[demanding]
+    )
     long_enough[demanding[chosen]] = 0
     pairs = [np.stack([demanding[query], item])]
     if (scanning := np.flatnonzero(long_enough)).size:

@@ -15,7 +15,7 @@ CLASHING = (
     "spans start taken target text_hash tile weight"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n", "x", "é😀   中文 ", "12 345", "a" * 3000]
+ODD_TEXTS = [None, "", " \t\n", "x", "é😀 \u00a0 中文\u2003", "12 345", "a" * 3000]
 
 
 def prose(draw: random.Random, words: int, letters: str = "abcdefghé") -> str:

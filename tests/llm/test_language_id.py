@@ -22,7 +22,9 @@ def textbook_probability(counts: Counter, gram: str, alphabet: int) -> float:
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.75
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def test_probabilities_follow_the_formula_and_add_up_to_one():
@@ -42,10 +44,11 @@ def test_probabilities_follow_the_formula_and_add_up_to_one():
 def test_known_languages_are_named_and_all_else_is_rejected(spark, max_grams):
     draw = random.Random(0)
     training = [(n, prose(draw, 80, letters), lang) for n in range(60) for lang, letters in LETTERS.items()]
-    languages = fit_languages(documents(spark, [*training, (1, None, "x"), (2, "12", "y"), (3, "z", None)]), max_grams=max_grams)
+    training += [(1, None, "x"), (2, "12", "y"), (3, "z", None)]
+    languages = fit_languages(documents(spark, training), max_grams=max_grams)
     assert list(languages) == ["one", "two"]
 
-    known = [(None, prose(draw, words, letters), lang) for words in (8, 50, 30_000) for lang, letters in LETTERS.items()]
+    known = [(None, prose(draw, words, LETTERS[lang]), lang) for words in (8, 50, 30_000) for lang in LETTERS]
     unknown = [(1, prose(draw, 50, "бвгджфxq"), "one"), (2, "a#$%&{}~^" * 20, None)]
     letterless = [(3, text, "one") for text in (None, "", "12 + 3", "12 + 3")]
     judged = identify_languages(documents(spark, known + unknown + letterless), languages)
@@ -61,7 +64,8 @@ def test_without_examples_no_language_is_known(spark):
     nothing = documents(spark, [])
     languages = fit_languages(nothing)
     assert identify_languages(nothing, languages).collect() == []
-    assert bag(identify_languages(documents(spark, [(1, "text")]), languages), "lang_pred", "rejected") == {("und", True): 1}
+    judged = identify_languages(documents(spark, [(1, "text")]), languages)
+    assert bag(judged, "lang_pred", "rejected") == {("und", True): 1}
 
 
 def test_held_out_documents_get_their_labels(spark, data_root):

@@ -44,7 +44,8 @@ def test_a_notice_beats_the_nearest_licence_file_which_beats_those_above(spark):
 
 def test_every_wording_is_recognised_in_a_commented_header(spark):
     def header(text: str) -> str:
-        lines = ["Copyright 2020 Some Body. All rights reserved.", "", *textwrap.wrap(text, 100 if len(text) < 120 else 72)]
+        wrapped = textwrap.wrap(text, 100 if len(text) < 120 else 72)
+        lines = ["Copyright 2020 Some Body. All rights reserved.", "", *wrapped]
         return "".join(f" * {line}\n" for line in lines) + "int main() {}"
 
     wordings = [row for row in standard_templates(spark).collect() if len(row.text) > 25]

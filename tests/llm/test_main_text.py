@@ -24,15 +24,19 @@ TEXT = f"Harbour news {FIRST} {SECOND}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">World</a><li><a href="/b">Sport</a></ul>'
 
 PAGES = {
-    f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article><aside><p>{CHAT}</aside></main>": TEXT,
-    f'<div class="cookieBar">{CHAT}</div><div id=content>{STORY}</div><div id="comments"><p>{CHAT}<p>{CHAT}</div>': TEXT,
-    f'<div class="page has-sidebar"><div class="post">{STORY}</div><div class="sidebar"><p>{CHAT}</p></div></div>': TEXT,
+    f"<header><h1>Site</h1></header><nav>{LINKS}</nav>"
+    f"<main><article>{STORY}</article><aside><p>{CHAT}</aside></main>": TEXT,
+    f'<div class="cookieBar">{CHAT}</div><div id=content>{STORY}</div>'
+    f'<div id="comments"><p>{CHAT}<p>{CHAT}</div>': TEXT,
+    f'<div class="page has-sidebar"><div class="post">{STORY}</div>'
+    f'<div class="sidebar"><p>{CHAT}</p></div></div>': TEXT,
     f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>Copyright by nobody.</div>": TEXT,
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a>Imprint</a></table>": TEXT,
     f'<article>{STORY}<section class="comments"><article><p>{CHAT}</p></article></section></article>': TEXT,
     f'<article><h1>Harbour news</h1><p>{FIRST}<div class="ad">{CHAT}</div><p>{SECOND}<form>Join<input></form>': TEXT,
     f'<ARTICLE title="a>b">{STORY}<p hidden>x</p><!-- <p>y --><script>"</p>"</script><style>p{{}}</style>': TEXT,
-    "<article><h1>A&amp;B</h1><p>un<b>bro</b>ken <i>a</i> <i>b</i><br>1 < 2 &lt;p&gt;\n &#233;</p>": "A&B unbroken a b 1 < 2 <p> é",
+    "<article><h1>A&amp;B</h1><p>un<b>bro</b>ken <i>a</i> <i>b</i>"
+    "<br>1 < 2 &lt;p&gt;\n &#233;</p>": "A&B unbroken a b 1 < 2 <p> é",
     "<div>" * 5000 + f"<article>{STORY}": TEXT,
     f"<article><h1>Long</h1>{f'<p>{FIRST}</p>' * 12_000}</article>": " ".join(["Long", *[FIRST] * 12_000]),
     f"<nav>{LINKS}</nav><footer>{CHAT}</footer>": "",

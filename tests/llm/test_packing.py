@@ -53,7 +53,9 @@ def test_every_id_lies_in_exactly_one_piece(spark, kind):
 
     expected = zip(rows, library_ids([text for _, text in rows], 0))
     assert Counter(
-        (piece.doc_id, piece.doc_tokens, *placed) for piece in pieces for placed in enumerate(as_ids(piece.ids), piece.start)
+        (piece.doc_id, piece.doc_tokens, *placed)
+        for piece in pieces
+        for placed in enumerate(as_ids(piece.ids), piece.start)
     ) == Counter((row[0], len(ids), *placed) for row, ids in expected for placed in enumerate(ids))
 
     filled = defaultdict(list)

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(0)
     texts = [list(text) for length in range(10) for text in itertools.product([1, 2], repeat=length)]
-    texts += [rng.choice(symbols, length).tolist() for symbols in ([1], [1, 2, 3], [7, 1 << 25]) for length in range(200, 206)]
+    alphabets = [1], [1, 2, 3], [7, 1 << 25]
+    texts += [rng.choice(symbols, length).tolist() for symbols in alphabets for length in range(200, 206)]
     for text in texts:
         assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
 
@@ -45,7 +46,8 @@ def corpus(window: int) -> list[tuple]:
     texts += [f"{passage} {prose(draw, 25_000)} {passage[5:]}"]
     for _ in range(60):
         start = draw.randrange(2 * window)
-        texts.append(noise(draw.randrange(window)) + passage[start : start + draw.randrange(4 * window)] + noise(window))
+        opening = noise(draw.randrange(window))
+        texts.append(opening + passage[start : start + draw.randrange(4 * window)] + noise(window))
     return with_odd_ids(texts)
 
 
@@ -64,7 +66,8 @@ def test_exactly_the_covered_bytes_go(spark, window, anchor_passages):
 def test_characters_can_be_kept_whole(spark):
     # é and ũ end in the same byte, and é and è start with the same one.
     docs = documents(spark, [(1, "aé0123456789éb"), (2, "cũ0123456789èd")])
-    assert sorted(row.kept.decode() for row in remove_repeats(docs, 10, whole_characters=True).collect()) == ["aééb", "cũèd"]
+    found = remove_repeats(docs, 10, whole_characters=True).collect()
+    assert sorted(row.kept.decode() for row in found) == ["aééb", "cũèd"]
 
 
 def test_an_empty_table_stays_empty(spark):

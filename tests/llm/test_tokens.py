@@ -15,7 +15,7 @@ from evenbooks.llm.range_coder import decode_block, encode_block
 from evenbooks.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 
-PIECES = [*" \n\t\r,.'1×éß中😀\x00\x1c  \u0085", " ", " ", "the", "s", "ll", "Мир", "<|endoftext|>", "long" * 7]
+PIECES = [*" \n\t\r,.'1×éß中😀\x00\x1c\u00a0\u2003\u0085", " ", " ", "the", "s", "ll", "Мир", "<|endoftext|>", "long" * 7]
 
 
 def library_ids(texts: list, end_id: int, path: str | None = None) -> list[list[int]]:

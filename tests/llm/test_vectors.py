@@ -21,7 +21,8 @@ def embeddings(spark, rows):
 
 def at_cosine(rng, units: np.ndarray, cosine: float) -> np.ndarray:
     other = rng.normal(size=units.shape)
-    return cosine * units + (1 - cosine**2) ** 0.5 * unit_rows(other - units * (units * other).sum(axis=1, keepdims=True))
+    across = unit_rows(other - units * (units * other).sum(axis=1, keepdims=True))
+    return cosine * units + (1 - cosine**2) ** 0.5 * across
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
@@ -57,7 +58,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block_vectors):
 def best_products(queries: list[tuple], items: list[tuple], k: int) -> Counter:
     found = Counter()
     for query_id, query in queries:
-        scores = sorted((-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in items if vec_id != query_id)
+        others = [row for row in items if row[0] != query_id]
+        scores = sorted((-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in others)
         found.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], start=1))
     return found
 
@@ -66,11 +68,12 @@ def best_products(queries: list[tuple], items: list[tuple], k: int) -> Counter:
 def test_the_best_products_are_exact(spark, sizes):
     rng = np.random.default_rng(3)
     vectors = (rng.normal(size=(120, 6)) * rng.lognormal(size=(120, 1))).tolist()
-    vectors += [[1.0] * 6] * 12 + [[0.0] * 6, [], [-3.0], [2e6 + 0.004, 1.0], [2e6 + 0.004, 1.004], [2e6 + 0.004, 0.004]]
+    vectors += [[1.0] * 6] * 12 + [[0.0] * 6, [], [-3.0]] + [[2e6 + 0.004, last] for last in (1.0, 1.004, 0.004)]
     rows = [*enumerate(vectors), (137, vectors[137])]
     items = top_k.quantize(embeddings(spark, [*rows, *enumerate([*UNUSABLE, [1e30]], start=500), (None, [9.0])]))
     whole = [(vec_id, [int(np.floor(256 * x)) for x in vector]) for vec_id, vector in rows]
-    found = top_k.top_products(with_clashing_columns(items.filter("vec_id >= 100")), with_clashing_columns(items), **sizes)
+    items = with_clashing_columns(items)
+    found = top_k.top_products(items.filter("vec_id >= 100"), items, **sizes)
     assert_same_rows(bag(found), best_products([row for row in whole if row[0] >= 100], whole, 5))
 
 
