@@ -18,7 +18,7 @@ def compare_versions(raw: DataFrame, clean: DataFrame) -> DataFrame:
     ]
     in_raw, in_clean = (F.coalesce(f"{name}.status", F.lit(MATCHED)) != MATCHED for name in ("raw", "clean"))
     findings = {"ARTIFACT": ~in_clean, "HIDDEN": ~in_raw, "REAL": F.col("raw") == F.col("clean")}
-    shown = [F.col(name)[field].alias(f"{field}_{name}") for name in ("raw", "clean") for field in ("status", "variance")]
+    shown = [F.col(name)[part].alias(f"{part}_{name}") for name in ("raw", "clean") for part in ("status", "variance")]
     exceptions = versions[0].join(versions[1], list(KEY), "full").filter(in_raw | in_clean)
     return exceptions.select(*KEY, *shown, first_label(findings, otherwise="DISTORTED").alias("finding"))
 

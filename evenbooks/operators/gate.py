@@ -42,7 +42,8 @@ def repeated(table: str, column: str) -> Check:
 
     def find(tables: Tables) -> DataFrame:
         counts = tables[table].groupBy(fold(column).alias("repeated_value")).count()
-        return tables[table].join(as_lookup(counts.filter("count > 1")), fold(column) == F.col("repeated_value"), "semi")
+        values = as_lookup(counts.filter("count > 1"))
+        return tables[table].join(values, fold(column) == F.col("repeated_value"), "semi")
 
     return Check(table, find)
 

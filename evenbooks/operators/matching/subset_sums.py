@@ -68,7 +68,8 @@ def _smallest_group(lines: list[dict], target: int) -> list[dict]:
         members = [index for index in range(len(lines)) if choice >> index & 1]
         references = {lines[index]["gl_reference"] for index in members}
         # The sum is taken again because 64-bit sums wrap around.
-        if len(members) > 1 and (len(references) > 1 or None in references) and sum(cents[i] for i in members) == target:
+        adds_up = sum(cents[index] for index in members) == target
+        if adds_up and len(members) > 1 and (len(references) > 1 or None in references):
             return [lines[index] for index in members]
     return []
 

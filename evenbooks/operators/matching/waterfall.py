@@ -42,7 +42,8 @@ def settle_lines(recon: DataFrame, max_days: int = 3) -> DataFrame:
     statement, ledger = free.dropna(subset="statement_amount"), free.dropna(subset="gl_amount")
     by_date = pair_nearest_dates(statement, ledger, ["document_number", "reference", "row"], max_days)
     by_date = materialize(by_date.select("line_id", "row", F.lit("DATE WINDOW").alias("match_rule")))
-    by_document = _whole_documents(statement.join(by_date, "line_id", "anti"), ledger.join(by_date, "row", "anti"), max_days)
+    still_free = statement.join(by_date, "line_id", "anti"), ledger.join(by_date, "row", "anti")
+    by_document = _whole_documents(*still_free, max_days)
     links = materialize(by_date.union(by_document.withColumn("match_rule", F.lit("DOCUMENT"))))
     links = links.withColumnRenamed("line_id", "match_id")
 
@@ -94,4 +95,5 @@ def _whole_documents(statement: DataFrame, ledger: DataFrame, max_days: int) ->
         .withColumn("askers", F.sum("askers").over(Window.partitionBy(*_DOCUMENT)))
     )
     sure = fits.filter("askers = 1").join(fits.groupBy("line_id").count().filter("count = 1"), "line_id")
-    return ledger.drop("line_id").join(as_lookup(sure.select(*_DOCUMENT, "line_id")), _DOCUMENT).select("line_id", "row")
+    chosen = as_lookup(sure.select(*_DOCUMENT, "line_id"))
+    return ledger.select(*_DOCUMENT, "row").join(chosen, _DOCUMENT).select("line_id", "row")

@@ -46,7 +46,8 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
     require_visible_files(spark, [folder])
     text = spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder)
-    marked = text.select(*_line_columns(), F.when(_in_first_split(), F.xxhash64("_metadata.file_path")).alias("start_of"))
+    start_of = F.when(_in_first_split(), F.xxhash64("_metadata.file_path"))
+    marked = text.select(*_line_columns(), start_of.alias("start_of"))
     return non_empty(marked.mapInArrow(skip_headers, marked.drop("start_of").schema))
 
 

@@ -74,7 +74,10 @@ def stream_bank_matching(
         .union(ledger.select(*_ITEM, F.lit(0), F.lit(1)))
         .toDF(*_ITEM, *_OPEN_COUNTS)
     )
-    refused = {"statement_line": bank.statement_quarantine(statements), "journal_line": cleansing.gl_quarantine(raw_journal)}
+    refused = {
+        "statement_line": bank.statement_quarantine(statements),
+        "journal_line": cleansing.gl_quarantine(raw_journal),
+    }
     for name, rows in refused.items():
         lines = lines.unionByName(rows.select(F.struct("*").alias(name)), allowMissingColumns=True)
 

@@ -141,7 +141,8 @@ def test_bank_items_close_one_to_one_across_batches(spark, store, tmp_path):
         return {row.reference: row[-2:] for row in store.read(reconciliation.OPEN_ITEMS).collect()}
 
     line = {"account": "1000100", "posting_date": day(1), "amount": money(10)}
-    statements.receive(*[line | {"reference": reference} for reference in ("A", "B", "B", None)], line | {"amount": None})
+    unusable = line | {"amount": None}
+    statements.receive(*[line | {"reference": reference} for reference in ("A", "B", "B", None)], unusable)
     assert open_items() == {"A": (1, 0), "B": (2, 0), None: (1, 0)}
     journal.receive(*[journal_line(reference_key_3=reference) for reference in ("a", "B", "C", " ")])
     assert open_items() == {"B": (1, 0), "C": (0, 1), None: (1, 1)}

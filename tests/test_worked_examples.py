@@ -55,7 +55,8 @@ def posting(posting_id: int, reference, on: date, amount, version: int = 1) -> t
 
 
 def bank(line_id: int, on, reference, amount, statement=1, line_no=1, balance=None, account=CASH) -> tuple:
-    return line_id, account, on, reference, amount and money(amount), None, statement, line_no, balance and money(balance)
+    amount, balance = (figure and money(figure) for figure in (amount, balance))
+    return line_id, account, on, reference, amount, None, statement, line_no, balance
 
 
 def delivery(name: str, layout: str, delivered_on: int, *lines: str) -> list[tuple]:
@@ -78,7 +79,9 @@ def test_variances_through_time(books):
         (day(12), CODE, 0, 10, 10, 10, 0, day(6)),
         (day(20), CODE, 10, 3, 13, 10, -3, day(6)),
     )
-    assert query("exception_streaks") == rows((CODE, day(1), day(1), 1, 10, 10, False), (CODE, day(6), day(20), 3, 3, 23, True))
+    assert query("exception_streaks") == rows(
+        (CODE, day(1), day(1), 1, 10, 10, False), (CODE, day(6), day(20), 3, 3, 23, True)
+    )
     assert query("summary_deposits_monthly") == rows(
         (NOVEMBER, 1, 1, 1, 0, 0, 0, 4, 4, 0, 0, "MATCHED"),
         (DECEMBER, 5, 1, 1, 0, 2, 2, 27, 14, 13, 33, "VARIANCE"),
@@ -101,7 +104,7 @@ def test_deposit_accounts_match_within_five_cents(books):
 
 def test_base_codes_must_also_agree_in_their_reversals(books):
     query = books(
-        gl_journal=[gl(day(1), 10), gl(day(1), -4, transaction_code=REVERSAL), gl(day(2), 5, transaction_code=REVERSAL)],
+        gl_journal=[gl(day(1), 10), *[gl(day(n), size, transaction_code=REVERSAL) for n, size in ((1, -4), (2, 5))]],
         sl_aggregates=[sl(day(1), 10), sl(day(1), 4, "1", "1"), sl(day(2), 5), sl(day(3), 1)],
     )
     assert query("recon_by_base_code") == rows(
@@ -115,7 +118,7 @@ def test_the_feed_counts_the_latest_version_of_each_posting(books):
     corrected = [posting(1, "a", day(1), 9), *[posting(1, "a", day(1), 10, version) for version in (2, 2, 3)]]
     query = books(
         sl_postings=[*corrected, posting(2, "B", day(2), 5), posting(3, "C", day(3), 6), posting(4, " ", day(3), 1)],
-        gl_journal=[gl(day(1), amount, reference_key_3=key) for key, amount in ((" A", 10), ("B", 5), ("C", 7), ("D", -2))],
+        gl_journal=[gl(day(1), amount, reference_key_3=key) for key, amount in zip((" A", *"BCD"), (10, 5, 7, -2))],
         sl_aggregates=[sl(day(1), 10), sl(day(3), 3), sl(day(3), 3), sl(day(4), 8, "1")],
     )
     assert query("recon_deposit_postings") == rows(
@@ -167,7 +170,9 @@ def test_bank_proof_batches_and_coverage(books):
         gl_journal=[gl(on, amount, reference_key_3=key, transaction_code="OTHER") for on, key, amount in ledger],
         statement_lines=[bank(1, day(30, 11), "A", 10), bank(2, day(1), "D", 8), bank(3, day(2), None, -1)],
     )
-    assert query("bank_month_end_proof") == rows((CASH, NOVEMBER, 10, 14, 4, 0, 0, 0), (CASH, DECEMBER, 17, 19, 10, -3, -1, 6))
+    assert query("bank_month_end_proof") == rows(
+        (CASH, NOVEMBER, 10, 14, 4, 0, 0, 0), (CASH, DECEMBER, 17, 19, 10, -3, -1, 6)
+    )
     assert query("bank_match_batches") == rows((CASH, day(1), "D", 1, 2, 8, 8, 0, "MATCHED"))
     calendar = query("source_coverage_calendar")
     assert calendar.total() == 2 * 365 and calendar >= rows(
@@ -183,10 +188,11 @@ def test_each_bank_line_goes_to_the_first_rule_that_takes_it(books):
     ledger = [("A", 10), ("B", 6), ("B", 2), ("C", 20), ("X", 30), (None, 30), ("Y", 15), ("Z", 25)]
     statement = [("A", 10), ("B", 8), ("C", 19), ("E", 30), ("F", 40), ("G", 20)]
     query = books(
-        gl_journal=[gl(day(1), amount, reference_key_3=key, document_number=f"D{amount % 2}") for key, amount in ledger],
+        gl_journal=[gl(day(1), size, reference_key_3=key, document_number=f"D{size % 2}") for key, size in ledger],
         statement_lines=[bank(n, day(1 if n < 4 else 4), *line) for n, line in enumerate(statement, start=1)],
     )
-    assert query("bank_match_waterfall", "line_id", "reference", "amount", "match_rule", "match_id", "match_variance") == rows(
+    shown = "line_id", "reference", "amount", "match_rule", "match_id", "match_variance"
+    assert query("bank_match_waterfall", *shown) == rows(
         *[(line_id, "A", 10, "EXACT", 1, 0) for line_id in (1, None)],
         *[(line_id, "B", amount, "BATCH", 2, 0) for line_id, amount in ((2, 8), (None, 6), (None, 2))],
         (3, "C", 19, "VARIANCE", 3, -1),
@@ -203,7 +209,8 @@ def test_each_bank_line_goes_to_the_first_rule_that_takes_it(books):
 
 def test_breaks_within_a_statement(books):
     lines = [(2, 5, 5), (3, 5, 10), (3, 5, 10), (5, 1, 13), (6, None, 14), (7, 1, 20), (8, 1, 21)]
-    query = books(statement_lines=[bank(n, day(1), None, amount, 1, no, after) for n, (no, amount, after) in enumerate(lines)])
+    statement = [bank(n, day(1), None, amount, 1, no, after) for n, (no, amount, after) in enumerate(lines)]
+    query = books(statement_lines=statement)
     assert query("statement_balance_breaks", "line_id", "problem", "difference") == rows(
         (0, "GAP", None), (2, "REPEATED", -5), (3, "GAP", 2), (4, "UNKNOWN", None), (5, "BALANCE", 5)
     )
@@ -233,7 +240,8 @@ def test_statements_join_even_where_their_outer_lines_lack_a_date_or_account(boo
 def test_balances_and_ages(books):
     ages = {day(1): 1, day(30, 11): 2, day(1, 11): -4, day(2, 10): 8, day(1, 10): None}
     closed = [gl(day(1, 8), 100, clearing_document="D9"), gl(day(2), -20, cleared_open_items_symbol="Cleared")]
-    query = books(gl_journal=[*[gl(on, amount) for on, amount in ages.items()], *closed, gl(date(2026, 1, 1), 7, account="x ")])
+    future = gl(date(2026, 1, 1), 7, account="x ")
+    query = books(gl_journal=[*[gl(on, amount) for on, amount in ages.items()], *closed, future])
     assert query("account_monthly_balances") == rows(
         (CASH, day(1, 8), "Cash", 1, 0, 100, 0, 100),
         (CASH, day(1, 10), "Cash", 2, 100, 8, 0, 108),
@@ -265,8 +273,9 @@ def test_prior_periods_and_branches(books):
 
 
 def test_unbalanced_documents_and_skipped_numbers(books):
-    amounts = {"1000000001": [5, -5], "1000000002": [5, 5, -3, "x"], "1000000005": ["x"], "2000000009": [None], "7": [None]}
-    query = books(gl_journal=[gl(day(1), amount, document_number=number) for number in amounts for amount in amounts[number]])
+    amounts = {"1000000001": [5, -5], "1000000002": [5, 5, -3, "x"], "1000000005": ["x"]}
+    amounts |= {"2000000009": [None], "7": [None]}
+    query = books(gl_journal=[gl(day(1), amount, document_number=key) for key in amounts for amount in amounts[key]])
     assert query("unbalanced_documents") == rows(("1000000002", day(1), 3, 10, 3, 7, 1))
     assert query("document_number_gaps") == rows(("1", "1000000003", "1000000004", 2))
 
@@ -277,7 +286,9 @@ def test_a_corrected_delivery(books):
     archive = delivery("a", "GL", 2, kept, doubled, withdrawn) + delivery("b", "GL", 3, *corrected)
     query, time = books(export_lines=archive + delivery("c", "GL", 9, *corrected)), datetime(2025, 12, 3)
     assert query("delivery_changes") == rows(
-        ("GL", NOVEMBER, time, doubled, 1, 2), ("GL", NOVEMBER, time, withdrawn, 1, 0), ("GL", NOVEMBER, time, added, 0, 1)
+        ("GL", NOVEMBER, time, doubled, 1, 2),
+        ("GL", NOVEMBER, time, withdrawn, 1, 0),
+        ("GL", NOVEMBER, time, added, 0, 1),
     )
     assert query("recon_restatement") == rows(
         (day(2, 11), CODE, "CHANGED", "GL ONLY", "GL ONLY", -5, -10),
@@ -289,7 +300,8 @@ def test_a_corrected_delivery(books):
 def test_every_delivered_line_has_one_fate(books):
     ledger = [gl_csv_line(5) + "\r", "", "cut", gl_csv_line("five"), gl_csv_line(code="")]
     subledger = [f"2025-12-01,{BASE},0,0,5", f"2020-01-01,{BASE},0,0,5"]
-    query = books(export_lines=delivery("old", "GL", 1) + delivery("gl", "GL", 2, *ledger) + delivery("sl", "SL", 2, *subledger))
+    archive = delivery("old", "GL", 1) + delivery("gl", "GL", 2, *ledger) + delivery("sl", "SL", 2, *subledger)
+    query = books(export_lines=archive)
     assert query("line_lineage", "line_text", "fate", "reason", "transaction_code", "status", "amount_dr") == rows(
         ("old", "SUPERSEDED", None, None, None, None),
         *[(text, "SKIPPED", None, None, None, None) for text in ("gl", "sl", "")],
@@ -303,7 +315,8 @@ def test_every_delivered_line_has_one_fate(books):
 
 def test_untidy_rows_cause_hide_or_distort_exceptions(books):
     doubled = [gl(day(number), 5) for number in (1, 2, 3)] * 2
-    others = [gl(day(4), 5), gl(day(5), 5, local_currency="XXX"), gl(day(6), 5, transaction_code=" " + CODE), gl(day(7), 5)]
+    others = [gl(day(4), 5), gl(day(5), 5, local_currency="XXX")]
+    others += [gl(day(6), 5, transaction_code=" " + CODE), gl(day(7), 5)]
     totals = {1: 5, 2: 10, 3: 7, 4: 7, 6: 5, 7: 5}
     query = books(gl_journal=doubled + others, sl_aggregates=[sl(day(number), totals[number]) for number in totals])
     assert query("variance_artifacts") == rows(
@@ -323,7 +336,12 @@ def test_the_release_gate(books):
             gl(day(1), 1, account="9", clearing_document="D2"),
             gl(day(1), 1, document_type=None, document_number="D2"),
         ],
-        sl_aggregates=[sl(date(2020, 1, 1), 1), sl(None, 1, code=None), sl(day(1), 1, code="X"), sl(day(1), 1, "0", "9", "X0")],
+        sl_aggregates=[
+            sl(date(2020, 1, 1), 1),
+            sl(None, 1, code=None),
+            sl(day(1), 1, code="X"),
+            sl(day(1), 1, flag="9", code="X0"),
+        ],
         statement_lines=[bank(1, day(1), None, 1, account=SAVINGS), bank(2, day(1), None, 1, account=None)],
     )
     assert query("quality_gate") == rows(
