@@ -59,7 +59,8 @@ def remove_repeats(
 
     cleared = materialize_as_table(_edges(_ranges_with_lone_anchors(texts, window, width)))
     stretches = _stretches(attach(texts, cleared).withColumn("edges", other_ranges("edges")), window)
-    shards = _anchored(stretches, window, width, anchor_passages).repartition("anchor").sortWithinPartitions("anchor")
+    passages = _anchored(stretches, window, width, anchor_passages)
+    shards = _counted(passages.repartition("anchor")).sortWithinPartitions("anchor")
     unique = _edges(shards.mapInArrow(partial(_unique_ranges, window=window), _RANGE)).union(cleared)
     merged = unique.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("spans"))
     is_untouched = F.equal_null("spans", F.array(F.lit(0), windows)) | (windows == 0)
