@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.llm.arrays import slices
+from evenbooks.llm.arrays import run_bounds, slices
 from evenbooks.llm.main_text.boosting import BoostedTrees
 from evenbooks.llm.main_text.dom import LABEL_ATTRIBUTE, Forest, parse
-from evenbooks.llm.main_text.features import CONTENT, above, below, decode, node_features, text_lengths
+from evenbooks.llm.main_text.features import CONTENT, above, below, decode, is_kind, node_features, roots, text_lengths
 from evenbooks.llm.main_text.layouts import training_page
+from evenbooks.llm.rows import limit_batches
 
 _SLICE_BYTES = 1 << 20
 
@@ -22,7 +23,7 @@ def fit_extractor(
     sample_pages: int = 200,
     sample_page_bytes: int = 100_000,
     generated_pages: int = 1200,
-    trees: int = 60,
+    trees: int = 80,
     depth: int = 6,
     seed: int = 0,
 ) -> BoostedTrees:
@@ -54,6 +55,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     or nested to any depth. A node whose score is a tie is left out. Repeated rows and empty tables need
     no care. Other columns pass through, but for one named `text`, which is replaced.
     """
+    limit_batches(pages.sparkSession)
 
     def extract(html: pa.Array) -> pa.Array:
         texts = []
@@ -68,17 +70,16 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
 def labelled_nodes(forest: Forest) -> np.ndarray:
     """Which nodes hold main text, by a page's labels or else by the landmarks of its article."""
-    index = np.arange(len(forest.parent))
-    root = np.maximum.accumulate(index * (forest.parent == index))
-    nearest = np.where(forest.label >= 0, index, forest.parent)
+    nearest = np.where(forest.label >= 0, np.arange(len(forest.parent)), forest.parent)
     while (nearest != nearest[nearest]).any():
         nearest = nearest[nearest]
 
     is_landmark = forest.tag_roles == CONTENT
     is_article = is_landmark & (below(forest, is_landmark) == 1)
     in_article = above(forest, is_article) > 0
-    by_landmark = in_article & (above(forest, (forest.roles & ~CONTENT > 0) & in_article & ~is_article) == 0)
-    is_main = np.where(below(forest, forest.label >= 0)[root] > 0, forest.label[nearest] == 1, by_landmark)
+    in_clutter = above(forest, (forest.roles & ~CONTENT > 0) & in_article & ~is_article) > 0
+    by_landmark = in_article & (~in_clutter | is_kind(forest, "title")[forest.parent])
+    is_main = np.where(below(forest, forest.label >= 0)[roots(forest)] > 0, forest.label[nearest] == 1, by_landmark)
     return below(forest, is_main * text_lengths(forest)) > 0
 
 
@@ -89,5 +90,4 @@ def chosen_texts(forest: Forest, is_chosen: np.ndarray) -> Sequence[str]:
         " " * (block != previous) + (text if chosen else " " * (text[:1].isspace() or text[-1:].isspace()))
         for text, chosen, block, previous in zip(forest.texts, is_chosen.tolist(), blocks, [None, *blocks])
     ]
-    roots = np.flatnonzero(forest.parent == np.arange(len(blocks)))
-    return [" ".join("".join(pieces[start:stop]).split()) for start, stop in pairwise([*roots, len(blocks)])]
+    return [" ".join("".join(pieces[start:stop]).split()) for start, stop in pairwise(run_bounds(roots(forest)))]

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from evenbooks.llm.arrays import offsets_of
 from evenbooks.llm.main_text.dom import KINDS, ROLES, Forest
 
-CONTENT = 1 << list(ROLES).index("content")
+CONTENT, _FORM = (1 << list(ROLES).index(role) for role in ("content", "form"))
 
 
 def below(forest: Forest, values: np.ndarray) -> np.ndarray:
@@ -25,57 +25,112 @@ def text_lengths(forest: Forest) -> np.ndarray:
     return np.array([len(text.strip()) for text in forest.texts])
 
 
+def is_kind(forest: Forest, *kinds: str) -> np.ndarray:
+    return np.isin(forest.kind, [list(KINDS).index(kind) for kind in kinds])
+
+
+def roots(forest: Forest) -> np.ndarray:
+    """The root of each node's page."""
+    index = np.arange(len(forest.parent))
+    return np.maximum.accumulate(index * (forest.parent == index))
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """A row per feature and a column per node."""
-    parent, index = forest.parent, np.arange(len(forest.parent))
-    is_root = parent == index
-    root = np.maximum.accumulate(index * is_root)
-    is_kind = {kind: forest.kind == number for number, kind in enumerate(KINDS)}
-
-    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part / np.maximum(whole, 1)
-
-    def of_children(values: np.ndarray) -> np.ndarray:
-        return np.bincount(parent, values * ~is_root, len(index))
-
-    own_chars = text_lengths(forest)
-    marks = pc.count_substring(pa.array(forest.texts, pa.large_string()), ". ").to_numpy()
-    chars, links, nodes = below(forest, own_chars), below(forest, forest.link_chars), forest.end - index
-    link_density = share(links, chars)
-    titles = below(forest, is_kind["title"])
-
-    # A wrapper with a class like "has-sidebar" is hinted at, too. It shows by holding a title and prose.
-    is_hinted, is_named = forest.roles & ~CONTENT > 0, forest.tag_roles & ~CONTENT > 0
-    paragraphs = below(forest, is_kind["paragraph"])
-    is_wrapper = (titles > 0) & (paragraphs > 0) & ~is_named
-    set_aside = above(forest, is_hinted & ~is_wrapper)
-    prose = below(forest, np.maximum(own_chars - forest.link_chars, 0) * (set_aside == 0))
-    is_content = (forest.roles == CONTENT) & (set_aside == 0)
-    in_content, contents = above(forest, is_content), below(forest, is_content)
-
-    # The story is the element around the last title that is not set aside, or else the wordiest one.
-    element = np.where(is_kind["text"], parent, index)
-    container = np.where(is_kind["box"][element], element, parent[element])
-    own_prose = of_children(prose * ~is_kind["box"] * ~is_kind["list"])
-    merit = own_prose + of_children(is_kind["title"] & (set_aside == 0) & (links == 0)) * (own_prose + 1000) * 4
-    best = np.maximum.reduceat(merit, np.flatnonzero(is_root))[np.cumsum(is_root) - 1]
-    is_story = (merit == best) & (merit > 0)
-    stories_before = np.cumsum(is_story)
-
-    siblings = of_children(np.ones(len(index)))
-    next_sibling = np.minimum(forest.end, len(index) - 1)
-    density = [chars, share(chars, nodes), link_density, share(below(forest, marks), chars), share(prose, chars)]
-    weight = [share(prose, prose[root]), share(prose, prose[root])[container], share(merit, best)[container]]
-    hints = [forest.roles >> bit & 1 for bit in range(len(ROLES))]
-    hints += [above(forest, is_named), above(forest, is_hinted), set_aside, in_content, contents, contents[root]]
-    depth = above(forest, np.ones_like(index))
-    place = [depth, share(index - root, nodes[root]), stories_before - stories_before[root]]
-    place += [above(forest, is_story), below(forest, is_story), above(forest, is_kind["box"] * above(forest, is_story))]
-    shape = [forest.kind, forest.kind[parent], titles, titles[container], titles[root], paragraphs]
-    neighbours = [siblings[container], share(chars, siblings)[container], link_density[container]]
-    neighbours += [share(of_children(is_kind["paragraph"]), siblings)[container], share(chars, chars[parent])]
-    neighbours += [link_density[next_sibling] * (forest.end < forest.end[parent])]
-    return np.array([*density, *weight, *hints, *place, *shape, *neighbours], np.float32)
+    nodes = _Nodes(forest)
+    return np.array([*nodes.density(), *nodes.hints(), *nodes.place(), *nodes.siblings()], np.float32)
+
+
+class _Nodes:
+    """The measures that several features share, and the features by family."""
+
+    def __init__(self, forest: Forest):
+        self.forest, self.parent, self.root = forest, forest.parent, roots(forest)
+        self.index = np.arange(len(self.parent))
+        self.size = forest.end - self.index
+        own_chars = text_lengths(forest)
+        self.chars = below(forest, own_chars)
+        self.link_density = _share(below(forest, forest.link_chars), self.chars)
+        self.titles, self.paragraphs = (below(forest, is_kind(forest, kind)) for kind in ("title", "paragraph"))
+
+        # A wrapper with a class like "has-sidebar" is hinted at, too. It shows by holding a title and prose.
+        self.is_hinted, self.is_named = forest.roles & ~CONTENT > 0, forest.tag_roles & ~(CONTENT | _FORM) > 0
+        is_wrapper = (self.titles > 0) & (self.paragraphs > 0) & ~self.is_named
+        self.set_aside = above(forest, self.is_hinted & ~is_wrapper)
+        self.prose = below(forest, np.maximum(own_chars - forest.link_chars, 0) * (self.set_aside == 0))
+
+        # A box or cell with a single run of text stands for a paragraph. With more, it contains blocks.
+        self.is_container = is_kind(forest, "box", "item") & (below(forest, is_kind(forest, "text")) > 1)
+        element = np.where(is_kind(forest, "text"), self.parent, self.index)
+        self.container = np.where(self.is_container[element], element, self.parent[element])
+
+    def density(self) -> list[np.ndarray]:
+        stops = pc.count_substring(pa.array(self.forest.texts, pa.large_string()), ". ").to_numpy()
+        of_page = _share(self.prose, self.prose[self.root])
+        return [
+            self.chars,
+            _share(self.chars, self.size),
+            _share(below(self.forest, stops), self.chars),
+            _share(self.prose, self.chars),
+            self.link_density,
+            of_page,
+            of_page[self.container],
+        ]
+
+    def hints(self) -> list[np.ndarray]:
+        forest = self.forest
+        is_content = ((forest.roles == CONTENT) | (forest.tag_roles == CONTENT)) & (self.set_aside == 0)
+        contents = below(forest, is_content)
+        return [
+            *[forest.roles >> bit & 1 for bit in range(len(ROLES))],
+            *[above(forest, flags) for flags in (self.is_named, self.is_hinted, is_content)],
+            self.set_aside,
+            contents,
+            contents[self.root],
+            (above(forest, is_content) > 0) * (self.titles + above(forest, is_kind(forest, "title"))),
+        ]
+
+    def place(self) -> list[np.ndarray]:
+        """Depth and position, also relative to the story: the element with a heading and the most prose."""
+        forest, is_root = self.forest, self.parent == self.index
+        own_prose = self._of_children(self.prose * ~self.is_container * ~is_kind(forest, "list"))
+        titled, headed = (self._of_children(is_kind(forest, kind)) > 0 for kind in ("title", "heading"))
+        merit = (own_prose + titled * 4 * (own_prose + 100) + headed * own_prose) * (self.set_aside == 0)
+        best = np.maximum.reduceat(merit, np.flatnonzero(is_root))[np.cumsum(is_root) - 1]
+        is_story = (merit == best) & (merit > 0)
+        in_story, stories_before = above(forest, is_story), np.cumsum(is_story)
+        return [
+            above(forest, np.ones_like(self.index)),
+            _share(self.index - self.root, self.size[self.root]),
+            _share(merit, best)[self.container],
+            stories_before - stories_before[self.root],
+            in_story,
+            below(forest, is_story),
+            above(forest, self.is_container * in_story),
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        forest, container = self.forest, self.container
+        children = self._of_children(np.ones(len(self.index)))
+        following = np.minimum(forest.end, len(self.index) - 1)
+        return [
+            forest.kind,
+            forest.kind[self.parent],
+            self.paragraphs,
+            *[self.titles[nodes] for nodes in (self.index, container, self.root)],
+            children[container],
+            _share(self.chars, children)[container],
+            _share(self._of_children(is_kind(forest, "paragraph")), children)[container],
+            self.link_density[container],
+            self.link_density[following] * (forest.end < forest.end[self.parent]),
+        ]
+
+    def _of_children(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.parent, values * (self.parent != self.index), len(self.index))
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
 
 
 def decode(parent: np.ndarray, log_odds: np.ndarray) -> np.ndarray:

@@ -30,23 +30,45 @@ class _Site:
         self._rng.shuffle(columns)
         middle = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self._chance(0.1) else "{}{}"
         body = before + self._wrapped(middle.format(*columns)) + self._some(self._footer, self._notice)
-        return f"<html><body>{self._wrapped(body)}</body></html>"
+        if self._chance(0.08):
+            body = self._grid()
+        return f"<form>{body}</form>" if self._chance(0.05) else self._wrapped(body)
+
+    def _grid(self) -> str:
+        """A page laid out as a table, with its parts straight in the cells."""
+        top, side, bottom = (f"<td>{self._words(0, 25)}</td>" for _ in range(3))
+        article = f'<td {LABEL_ATTRIBUTE}="1">{self._story()}</td>'
+        return f"<table><tr>{top}</tr><tr><td>{self._links()}</td>{article}{side}</tr><tr>{bottom}</tr></table>"
 
     def _article(self) -> str:
-        tag = self._rng.choices(["p", "div", "br"], [10, 1, 1])[0]
-        blocks = [self._rng.choices(["<h1>{}</h1>", "<h2>{}</h2>", ""], [12, 2, 1])[0].format(self._words(1, 14))]
+        if self._telling == 1 and self._chance(0.1):
+            tags = ["h1", *"p" * self._rng.choice([1, 2, 5, 20])]
+            return "".join(f'<{tag} {LABEL_ATTRIBUTE}="1">{self._prose()}</{tag}>' for tag in tags)
+        return self._part("content", self._story())
+
+    def _story(self) -> str:
+        paragraph = self._weighted({"<p>{}</p>": 7, "<div>{}</div>": 2, "{}<br><br>": 1, "<div><p>{}</p></div>": 1})
+        titles = {"<h1>{}</h1>": 12, "<h1><a>{}</a></h1>": 1, "<h2>{}</h2>": 3, "": 1}
+        titles[f'<header {LABEL_ATTRIBUTE}="1"><h1>{{}}</h1></header>'] = 3 * self._proper
+        titles['<h1 class="entry-header">{}</h1>'] = self._telling
+        blocks = [self._weighted(titles).format(self._words(1, 14))]
         for position in range(self._rng.choice([1, 1, 2, 3, 5, 8, 14, 30])):
             if position and self._chance(0.25):
                 blocks.append(self._rng.choice([self._structure, self._structure, self._intrusion])())
-            blocks.append(f"{self._prose()}<br><br>" if tag == "br" else f"<{tag}>{self._prose()}</{tag}>")
+            blocks.append(paragraph.format(self._prose()))
+        if self._chance(0.15):
+            cut = self._rng.randint(1, len(blocks))
+            blocks[1:] = [f"<div>{''.join(part)}</div>" for part in (blocks[1:cut], blocks[cut:])]
         if self._chance(0.25):
             blocks[1:] = [self._part("content", "".join(blocks[1:]), proper=0)]
         if self._chance(0.2):
             blocks.insert(self._rng.choice([0, len(blocks)]), self._intrusion())
-        return self._part("content", "".join(blocks))
+        return "".join(blocks)
 
     def _prose(self) -> str:
         link = f' <a href="/">{self._words(1, 4)}</a> {self._words(1, 20)}' if self._chance(0.25) else ""
+        if self._chance(0.03):
+            return f"<a>{self._words(1, 5)}</a>"
         return self._words(1, self._rng.choice([4, 30, 80, 80, 200])) + link
 
     def _structure(self) -> str:
@@ -116,12 +138,13 @@ class _Site:
         tag, name = self._rng.choice(["div", "div", "section"]), f"x{self._rng.randrange(99)}"
         if tags and self._chance(self._proper if proper is None else proper):
             tag = tags[0]
+            name = "post comments-open" if role == "content" and self._chance(0.15) else name
         elif self._chance(self._telling if telling is None else telling):
             name = self._rng.choice(tokens) + ("-content" if self._chance(0.15) else "")
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{int(role == "content")}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
-        name = self._rng.choices(["row", "main", "has-sidebar"], [6, 2 * self._telling, self._telling])[0]
+        name = self._weighted({"row": 6, "main": 2 * self._telling, "has-sidebar": self._telling})
         return f'<div class="{name}">{inner}</div>' if self._chance(0.35) else inner
 
     def _some(self, *parts, chance: float = 0.65) -> str:
@@ -133,5 +156,8 @@ class _Site:
     def _words(self, least: int, most: int) -> str:
         return " ".join(self._rng.choices(_FILLER, k=self._rng.randint(least, most)))
 
+    def _weighted(self, weights: dict[str, float]) -> str:
+        return self._rng.choices(list(weights), list(weights.values()))[0]
+
     def _chance(self, probability: float) -> bool:
         return self._rng.random() < probability

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, applied to a folder of Parquet tables."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def sql_definition(name: str) -> str:
+    """The plain statement, in DuckDB's dialect, that the query of this name is tested against."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
     return embedding_dedup.near_duplicate_vectors(read(spark, sf_dir, "embeddings"))
