@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.operators.skew import HOT_GROUP_ROWS, as_lookup, limit_of, task_count
-from evenbooks.scratch import materialize, materialize_and_measure, materialize_as_table
+from evenbooks.scratch import discard, materialize, materialize_and_measure, materialize_as_table
 
 
 def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
@@ -52,12 +52,13 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     of_last_link = ["root", *parents.drop("node", "parent").columns]
     start = {"depth": F.lit(1).cast("long"), "ended": F.lit(False)}
     paths = parents.withColumnRenamed("parent", "root").withColumns(start)
-    open_before = None
+    superseded, open_before = paths, None
     while True:
         paths, still_open = materialize_and_measure(paths, F.count_if(~F.col("ended")), materialize_as_table)
+        discard(superseded)
         if still_open in (0, open_before):
             break
-        paths, open_before = _doubled(paths, of_last_link), still_open
+        superseded, paths, open_before = paths, _doubled(paths, of_last_link), still_open
     return paths.select("node", *[F.when(F.col("ended"), F.col(name)).alias(name) for name in ("depth", *of_last_link)])
 
 

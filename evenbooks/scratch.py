@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -41,7 +44,17 @@ def materialize_as_table(rows: DataFrame, compression: str | None = None) -> Dat
     folder = new_folder(rows.sparkSession, "table")
     with _shuffles_released(rows.sparkSession):
         rows.write.parquet(folder, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _own_folders[table] = folder
+    return table
+
+
+def discard(rows: DataFrame) -> None:
+    """Delete the files behind a result of `materialize_as_table`. Any other rows are left alone."""
+    if folder := _own_folders.pop(rows, None):
+        spark = rows.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def materialize_and_measure(

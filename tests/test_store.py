@@ -4,12 +4,13 @@ import time
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.errors import ConcurrentWriteError
-from evenbooks.scratch import materialize_as_table, new_folder, shared_folder
+from evenbooks.scratch import discard, materialize_as_table, new_folder, shared_folder
 from evenbooks.sources.store import TableStore
 from evenbooks.sources.upsert import PART_ROWS, Merge
 from tests.helpers import bag, day, frame, session_settings
@@ -106,3 +107,11 @@ def test_storing_a_table_frees_its_shuffles(spark):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_only_scratch_tables_can_be_discarded(spark, store):
+    tables = [materialize_as_table(spark.range(1)), store.full_refresh("numbers", spark.range(1))]
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    for table in tables:
+        discard(table)
+    assert [file.exists() for file in files] == [False, True]
