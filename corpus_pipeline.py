@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.llm import language_id, minhash, mixing, packing, queries, substrings, tokens
-from evenbooks.scratch import materialize_as_table
+from evenbooks.scratch import discard, materialize_as_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_as_table(stage(spark, docs, sf_dir))
+        discard(previous)
     return docs
 
 
