@@ -83,9 +83,9 @@ def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct(keys: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, and for every key its number among them. Nothing is sorted."""
-    encoded = pa.array(keys).dictionary_encode()
+    encoded = pc.dictionary_encode(keys)
     numbers = encoded.indices.to_numpy().astype(np.intp)
     positions = np.empty(len(encoded.dictionary), np.intp)
     positions[numbers] = np.arange(len(keys))

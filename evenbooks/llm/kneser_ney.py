@@ -1,46 +1,54 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman, 1998), held in sorted hash arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from evenbooks.llm.arrays import combine_hashes, distinct, offsets_of
+from evenbooks.llm.arrays import combine_hashes, distinct, offsets_of, run_bounds
+
+_CHARACTERS_AT_ONCE = 1 << 20
 
 
 class CharacterGrams(NamedTuple):
-    """The n-grams of some texts: one per character, with the characters before it.
+    """The n-grams of some pieces of texts: one per character, with the characters before it.
 
-    `grams` holds the distinct ones as rows of code points. Text i consists of the rows that
-    `numbers[starts[i] : stops[i]]` names.
+    `grams` holds the distinct ones as rows of code points. Piece i belongs to text `owners[i]`, and
+    consists of the rows that `numbers[starts[i] : stops[i]]` names.
     """
 
     grams: np.ndarray
     numbers: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
-
-    @classmethod
-    def of(cls, texts: Sequence[bytes], order: int) -> "CharacterGrams":
-        """Texts are read in lower case, each as if it followed empty lines."""
-        margin = "\n" * (order - 1)
-        padded = [margin + text.decode(errors="replace").lower() for text in texts]
-        offsets = offsets_of([len(text) for text in padded])
-        points = np.frombuffer("".join([*padded, margin, "\n"]).encode("utf-32-le"), "<u4")
-        windows = sliding_window_view(points, order)
-        positions, numbers = distinct(hash_rows(windows))
-        return cls(windows[positions], numbers, offsets[:-1], offsets[1:] - len(margin))
+    owners: np.ndarray
 
     def counts(self) -> np.ndarray:
         inside = [self.numbers[start:stop] for start, stop in zip(self.starts, self.stops)]
         return np.bincount(np.concatenate(inside), minlength=len(self.grams))
 
-    def mean_per_text(self, values: np.ndarray) -> np.ndarray:
-        """The mean over each text of a value per distinct n-gram; zero for an empty text."""
-        lengths = self.stops - self.starts
-        sums = np.add.reduceat(values.take(self.numbers), np.stack([self.starts, self.stops], axis=1).ravel())
-        return sums[::2] * (lengths > 0) / np.maximum(lengths, 1)
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each piece of a value per distinct n-gram."""
+        return np.add.reduceat(values.take(self.numbers), np.stack([self.starts, self.stops], axis=1).ravel())[::2]
+
+
+def character_grams(texts: Sequence[bytes], order: int) -> Iterator[CharacterGrams]:
+    """Read texts in lower case, each as if it followed empty lines, a bounded amount at a time."""
+    margin, owners, pieces = order - 1, [], []
+    for owner, text in enumerate(texts):
+        padded = "\n" * margin + text.decode(errors="replace").lower()
+        for start in range(0, len(padded) - margin, _CHARACTERS_AT_ONCE):
+            owners.append(owner)
+            pieces.append(padded[start : start + _CHARACTERS_AT_ONCE + margin])
+    offsets = offsets_of([len(piece) for piece in pieces])
+    for first, end in pairwise(run_bounds(offsets[:-1] // _CHARACTERS_AT_ONCE)):
+        points = np.frombuffer("".join([*pieces[first:end], "\n" * order]).encode("utf-32-le"), "<u4")
+        windows = sliding_window_view(points, order)
+        positions, numbers = distinct(hash_rows(windows))
+        bounds = offsets[first : end + 1] - offsets[first]
+        yield CharacterGrams(windows[positions], numbers, bounds[:-1], bounds[1:] - margin, np.array(owners[first:end]))
 
 
 class HashArray(NamedTuple):
@@ -85,6 +93,16 @@ def probabilities(models: Sequence[KneserNey], grams: np.ndarray) -> np.ndarray:
     return found
 
 
+def cross_entropies(models: Sequence[KneserNey], texts: Sequence[bytes]) -> np.ndarray:
+    """For each text, which must not be empty, its bits per character under each model."""
+    bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts))
+    for found in character_grams(texts, len(models[0].levels)):
+        per_model = [found.sums(row) for row in -np.log2(probabilities(models, found.grams))]
+        np.add.at(bits, found.owners, np.stack(per_model, axis=1))
+        np.add.at(lengths, found.owners, found.stops - found.starts)
+    return bits / lengths[:, None]
+
+
 def hash_rows(points: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(points), np.uint64)
     for index, column in enumerate(points.T):

@@ -18,7 +18,7 @@ _SLOT_COLUMNS = ("slot_length", "first_rank", "pieces", "first_place", "per_step
 
 
 def pack(tokens: DataFrame, window: int = 1024, max_padding: float = 0.01) -> DataFrame:
-    """Place every id of `tokens` (`doc_id`, `n_tokens`, `ids`; see `tokenize`) in a sequence.
+    """Place every id of `tokens` (`doc_id` and `ids`; see `tokenize`) in a sequence.
 
     A document is cut into whole windows and a shorter tail. Non-negative least squares decides how
     often each combination of tail lengths fills a window, and what rounding leaves is packed greedily.
@@ -65,7 +65,8 @@ def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFra
 
 def _stored_pieces(tokens: DataFrame, window: int) -> DataFrame:
     """The whole windows and tails, each with its `file` and its `row` there, in order of length."""
-    total = F.col("n_tokens").cast("long")
+    # Because the generator looks at the ids, Spark fetches them once per document and not once per piece.
+    total = _div(F.octet_length("ids"), F.lit(ID.itemsize))
     starts = tokens.filter(total > 0).select(
         "doc_id",
         "ids",

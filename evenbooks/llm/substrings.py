@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from evenbooks.llm.arrays import Batches, flat_bytes, ranges, run_bounds, slices, whole_groups
+from evenbooks.llm.arrays import Batches, distinct, flat_bytes, ranges, run_bounds, slices, whole_groups
 from evenbooks.llm.rows import KEY, attach, document_key, limit_batches, text_bytes
 from evenbooks.llm.suffix_array import anchor_runs, repeated_windows
 from evenbooks.operators.skew import as_lookup
@@ -82,10 +82,10 @@ def _ranges_with_lone_anchors(texts: DataFrame, window: int, width: int) -> Data
 
     def find_runs(batches: Batches) -> Batches:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            runs = anchor_runs(*flat_bytes(batch["text"]), window, width)
-            bounds = {"start": runs.start.astype(np.int32), "stop": runs.stop.astype(np.int32)}
-            keys = {name: batch[name].take(runs.text) for name in KEY}
-            yield pa.record_batch({**keys, **bounds, "anchor": runs.anchor})
+            for runs in anchor_runs(*flat_bytes(batch["text"]), window, width):
+                bounds = {"start": runs.start.astype(np.int32), "stop": runs.stop.astype(np.int32)}
+                keys = {name: batch[name].take(runs.text) for name in KEY}
+                yield pa.record_batch({**keys, **bounds, "anchor": runs.anchor})
 
     runs = texts.mapInArrow(find_runs, f"{_RANGE}, anchor long")
     place = [F.max(name).alias(name) for name in (*KEY, "start", "stop")]
@@ -104,8 +104,11 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
     """The passages that cover the ranges of windows in `edges`."""
     starts, stops = (F.filter("edges", lambda _, index: index % 2 == parity) for parity in range(2))
     covered = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start") + window - 1)
+    # Because the generator looks at the text, Spark fetches it once per document and not once per range.
+    each_range = F.inline(F.when(F.octet_length("text") >= window, F.col("ranges")))
     return (
-        texts.select(*KEY, "text", F.inline(F.arrays_zip(starts, stops)).alias("start", "stop"))
+        texts.withColumn("ranges", F.arrays_zip(starts, stops))
+        .select(*KEY, "text", each_range.alias("start", "stop"))
         .filter("start < stop")
         .withColumns({"text": covered, "copies": F.lit(1), "anchor": F.lit(0)})
     )
@@ -139,18 +142,22 @@ def _anchored(passages: DataFrame, window: int, width: int, limit: int) -> DataF
 def _cut(batches: Batches, window: int, width: int) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        runs = anchor_runs(data, offsets, window, width)
-        joined, origins = data.tobytes(), batch.drop_columns("text").take(runs.text)
-        bounds = zip((offsets[runs.text] + runs.start).tolist(), (offsets[runs.text] + runs.stop + window - 1).tolist())
-        yield pa.record_batch(
-            {
-                **{name: origins[name] for name in KEY},
-                "start": (origins["start"].to_numpy() + runs.start).astype(np.int32),
-                "copies": origins["copies"],
-                "anchor": runs.anchor,
-                "text": pa.array([joined[start:stop] for start, stop in bounds], pa.binary()),
-            }
-        )
+        joined = data.tobytes()
+        for runs in anchor_runs(data, offsets, window, width):
+            bounds = np.stack([runs.start, runs.stop + window - 1]) + offsets[runs.text]
+            pieces = pa.array([joined[start:stop] for start, stop in bounds.T.tolist()], pa.binary())
+            # A periodic text has a passage at every few bytes, and nearly all of them are equal.
+            kept, numbers = distinct(pieces)
+            copies = np.bincount(numbers, batch["copies"].to_numpy()[runs.text])
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(runs.text[kept]) for name in KEY},
+                    "start": (batch["start"].to_numpy()[runs.text] + runs.start)[kept].astype(np.int32),
+                    "copies": copies.astype(np.int64),
+                    "anchor": runs.anchor[kept],
+                    "text": pieces.take(kept),
+                }
+            )
 
 
 def _unique_ranges(batches: Batches, window: int) -> Batches:

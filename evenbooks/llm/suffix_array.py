@@ -1,11 +1,14 @@
 """The array work of substring deduplication: anchors that shard a corpus, and suffix sorting."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from evenbooks.llm.arrays import combine_hashes, eight_bytes_from, run_bounds
 
+_WINDOWS_AT_ONCE = 128 << 10
+
 
 class AnchorRuns(NamedTuple):
     """Runs of window positions, from `start` up to `stop` within text number `text`, with one `anchor`."""
@@ -16,14 +19,25 @@ class AnchorRuns(NamedTuple):
     anchor: np.ndarray
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, width: int) -> AnchorRuns:
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, width: int) -> Iterator[AnchorRuns]:
     """Give every window of the texts an anchor: the hash of its first piece of `width` bytes with the least lot.
 
     This is winnowing (Schleimer, Wilkerson and Aiken, 2003). An anchor depends only on the window's
     content, so equal windows have equal anchors, and so do most neighbouring ones.
+    Long texts are worked through in parts, which at worst reports one run as two.
     """
-    if len(data) < window:
-        return AnchorRuns(*np.zeros((4, 0), np.int64))
+    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        bounds, anchors = _least_pieces(data[first : first + _WINDOWS_AT_ONCE + window - 1], window, width)
+        bounds += first
+        cuts = np.union1d(bounds, offsets[(offsets > first) & (offsets < bounds[-1])])
+        text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
+        start, stop = cuts[:-1], np.minimum(cuts[1:], offsets[text + 1] - window + 1)
+        anchor = anchors[np.searchsorted(bounds, start, side="right") - 1]
+        yield AnchorRuns(*np.stack([text, start - offsets[text], stop - offsets[text], anchor])[:, start < stop])
+
+
+def _least_pieces(data: np.ndarray, window: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the runs of windows that choose the same piece, and each piece's hash."""
     covered = min(width, 8)
     hashes = eight_bytes_from(data)[: len(data) - covered + 1] & np.uint64(256**covered - 1)
     for step in _doubling_steps(covered, width):
@@ -35,12 +49,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, width: int)
     least |= np.arange(len(least), dtype=np.uint64)
     for step in _doubling_steps(1, window - width + 1):
         least = np.minimum(least[:-step], least[step:])
-
-    bounds = np.union1d(run_bounds(least), offsets[offsets < len(least)])
-    text = np.searchsorted(offsets, bounds[:-1], side="right") - 1
-    start, stop = bounds[:-1], np.minimum(bounds[1:], offsets[text + 1] - window + 1)
-    anchor = hashes[least[start] & position_bits].view(np.int64)
-    return AnchorRuns(*np.stack([text, start - offsets[text], stop - offsets[text], anchor])[:, start < stop])
+    bounds = run_bounds(least)
+    return bounds, hashes[least[bounds[:-1]] & position_bits].view(np.int64)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:

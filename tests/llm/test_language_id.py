@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from evenbooks.llm import queries
-from evenbooks.llm.kneser_ney import CharacterGrams, KneserNey, probabilities
+from evenbooks.llm import kneser_ney, queries
+from evenbooks.llm.kneser_ney import KneserNey, character_grams, cross_entropies, probabilities
 from evenbooks.llm.language_id import fit_languages, identify_languages
 from tests.helpers import bag, plan_of
 from tests.llm.corpus import documents, prose
@@ -27,9 +27,9 @@ def textbook_probability(counts: Counter, gram: str, alphabet: int) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
-def test_probabilities_follow_the_formula_and_add_up_to_one():
+def test_probabilities_follow_the_formula_and_add_up_to_one(monkeypatch):
     texts = [prose(random.Random(seed), 15, "abcé") for seed in range(3)] + [""]
-    found = CharacterGrams.of([text.upper().encode() for text in texts], 3)
+    (found,) = character_grams([text.upper().encode() for text in texts], 3)
     counts = found.counts()
     model = KneserNey(found.grams[counts > 0], counts[counts > 0], alphabet=6)
     plain = Counter(("\n\n" + text)[at : at + 3] for text in texts for at in range(len(text)))
@@ -39,6 +39,10 @@ def test_probabilities_follow_the_formula_and_add_up_to_one():
         assert chances == pytest.approx([textbook_probability(plain, gram, 6) for gram in grams])
         assert chances.sum() == pytest.approx(1)
 
+    monkeypatch.setattr(kneser_ney, "_CHARACTERS_AT_ONCE", 4)
+    bits = -np.log2([textbook_probability(plain, "\n\nabc écba"[at : at + 3], 6) for at in range(8)])
+    assert cross_entropies([model], [b"a", "abc écba".encode()])[:, 0] == pytest.approx([bits[0], bits.mean()])
+
 
 @pytest.mark.parametrize("max_grams", [1_000_000, 3000])
 def test_known_languages_are_named_and_all_else_is_rejected(spark, max_grams):

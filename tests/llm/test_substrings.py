@@ -70,5 +70,14 @@ def test_characters_can_be_kept_whole(spark):
     assert sorted(row.kept.decode() for row in found) == ["aééb", "cũèd"]
 
 
+def test_megabytes_of_one_letter_or_of_many_repeats(spark):
+    draw = random.Random(0)
+    passage, between = draw.randbytes(100).hex(), [draw.randbytes(100).hex() for _ in range(10_000)]
+    docs = documents(spark, [(1, "a" * 2_000_000), (2, passage.join(between))])
+    found = {row.doc_id: row for row in remove_repeats(docs).collect()}
+    assert (found[1].spans, found[1].kept) == ([(0, 2_000_000)], b"")
+    assert len(found[2].spans) == 9999 and passage.encode() not in found[2].kept
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
