@@ -11,7 +11,7 @@ from evenbooks.functions.money import difference, signed, total, total_if
 from evenbooks.functions.text import fold, tidy
 from evenbooks.operators.movements import account_scope
 from evenbooks.operators.skew import Scan, numbered, per_group
-from evenbooks.operators.status import GL_ONLY, STATEMENT_ONLY, VARIANCE, is_exception, matched_if
+from evenbooks.operators.status import GL_ONLY, STATEMENT_ONLY, VARIANCE, matched_if
 from evenbooks.schemas import TOTAL
 from evenbooks.scratch import materialize, materialize_and_measure
 
@@ -19,6 +19,7 @@ BANK_ACCOUNT_KIND = "bank"
 
 # Lines can only pair within this key. Its most selective column comes first, which speeds up sorting.
 _PAIRING_KEY = ("reference", "account", "posting_date")
+_SIDES = ("statement", "gl")
 
 
 def statement_side(statements: DataFrame, *carried: str) -> DataFrame:
@@ -87,26 +88,30 @@ def unpaired_lines(recon: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def summary_bank_daily(recon: DataFrame) -> DataFrame:
-    """One line per account and day, which is matched only if every line of the day is."""
-    return recon.groupBy("account", "posting_date").agg(
-        *_side_counts(),
-        F.count_if(is_exception()).alias("exception_rows"),
-        *_side_totals(),
-        total("variance").alias("variance"),
-        matched_if(F.count_if(is_exception()) == 0).alias("status"),
+def summary_bank_daily(statement: DataFrame, ledger: DataFrame) -> DataFrame:
+    """`recon_bank` in one line per account and day, which is matched only if every line of the day is."""
+    ours, theirs = F.col("open.statement_rows"), F.col("open.gl_rows")
+    exceptions = F.sum(F.when(F.isnull("reference"), ours + theirs).otherwise(F.greatest(ours, theirs)))
+    return (
+        _per_reference(statement, ledger)
+        .groupBy("account", "posting_date")
+        .agg(
+            *[F.sum(f"all.{side}_rows").alias(f"{side}_rows") for side in _SIDES],
+            exceptions.alias("exception_rows"),
+            *[total(f"all.{side}_total").alias(f"{side}_total") for side in _SIDES],
+            total(difference("all.statement_total", "all.gl_total")).alias("variance"),
+            matched_if(exceptions == 0).alias("status"),
+        )
     )
 
 
-def bank_match_batches(recon: DataFrame, *more_aggregates: Column) -> DataFrame:
+def bank_match_batches(statement: DataFrame, ledger: DataFrame) -> DataFrame:
     """Exceptions that share a reference, compared as a whole: one payment may settle several lines."""
-    groups = (
-        recon.filter(is_exception() & F.isnotnull("reference"))
-        .groupBy("account", "posting_date", "reference")
-        .agg(*_side_counts(), *_side_totals(), total("variance").alias("variance"), *more_aggregates)
-    )
+    groups = _per_reference(statement, ledger).select("account", "posting_date", "reference", "open.*")
     is_batch = (F.least("statement_rows", "gl_rows") > 0) & (F.greatest("statement_rows", "gl_rows") > 1)
-    return groups.filter(is_batch).withColumn("status", matched_if(F.col("variance") == 0))
+    variance = difference("statement_total", "gl_total")
+    batches = groups.filter(F.isnotnull("reference") & is_batch)
+    return batches.withColumns({"variance": variance, "status": matched_if(variance == 0)})
 
 
 def bank_month_end_proof(recon: DataFrame) -> DataFrame:
@@ -158,8 +163,23 @@ def _pair_in_order(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFram
     )
 
 
-def _side_counts() -> list[Column]:
-    return [F.count("statement_amount").alias("statement_rows"), F.count("gl_amount").alias("gl_rows")]
+def _per_reference(statement: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each side's rows and total, of `all` lines and of those left `open` by equal amounts.
+
+    Counting gives these figures without sorting or pairing any line.
+    """
+    key = [*_PAIRING_KEY, "amount"]
+    lines = statement.select(*key, F.lit(1), F.lit(0)).union(ledger.select(*key, F.lit(0), F.lit(1)))
+    amounts = lines.toDF(*key, *_SIDES).groupBy(*key).agg(*[F.sum(side).alias(side) for side in _SIDES])
+
+    def figures(less: Column) -> Column:
+        return F.struct(
+            *[F.sum(F.col(side) - less).alias(f"{side}_rows") for side in _SIDES],
+            *[total((F.col(side) - less) * F.col("amount")).alias(f"{side}_total") for side in _SIDES],
+        )
+
+    matched = F.when(F.isnull("reference"), 0).otherwise(F.least(*_SIDES))
+    return amounts.groupBy(*_PAIRING_KEY).agg(figures(F.lit(0)).alias("all"), figures(matched).alias("open"))
 
 
 def _side_totals() -> list[Column]:

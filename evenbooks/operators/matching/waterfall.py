@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from evenbooks.functions.logic import first_label
 from evenbooks.functions.money import total
-from evenbooks.operators.bank import bank_match_batches
 from evenbooks.operators.matching.date_window import pair_nearest_dates
 from evenbooks.operators.skew import as_lookup
 from evenbooks.operators.status import MATCHED, VARIANCE
@@ -28,11 +27,10 @@ def settle_lines(recon: DataFrame, max_days: int = 3) -> DataFrame:
     `match_id` is the least line id of a match, and `match_variance` its statement less its ledger total.
     """
     rows = materialize_as_table(recon.withColumn("row", F.monotonically_increasing_id()))
-    balanced = bank_match_batches(rows, F.min("line_id").alias("batch_id")).filter(F.col("status") == MATCHED)
     status = F.col("status")
     rule = first_label({"EXACT": status == MATCHED, "BATCH": F.isnotnull("batch_id"), VARIANCE: status == VARIANCE})
     ruled = materialize_as_table(
-        rows.join(as_lookup(balanced.select(*_KEY, "batch_id")), _KEY, "left").withColumns(
+        rows.join(as_lookup(_balanced_batches(rows)), _KEY, "left").withColumns(
             {"match_rule": rule, "match_id": F.when(rule == "BATCH", F.col("batch_id")).otherwise(F.col("line_id"))}
         )
     )
@@ -75,6 +73,14 @@ def single_lines(recon: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
+def _balanced_batches(recon: DataFrame) -> DataFrame:
+    """The references whose unmatched lines, on both sides, add up alike; each with its least line id."""
+    unmatched = recon.filter((F.col("status") != MATCHED) & F.isnotnull("reference"))
+    balances = F.bool_or(F.col("status") == VARIANCE) & (total("variance") == 0)
+    batches = unmatched.groupBy(*_KEY).agg(F.when(balances, F.min("line_id")).alias("batch_id"))
+    return batches.dropna(subset="batch_id")
+
+
 def _whole_documents(statement: DataFrame, ledger: DataFrame, max_days: int) -> DataFrame:
     """Tie a `line_id` to each `row` of a document whose free lines, all within `max_days`, add up to it.
 

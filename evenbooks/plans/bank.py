@@ -64,7 +64,7 @@ def bank_recon_refresh(
         recon = draft.read(RECON)
         in_parallel(
             store.spark,
-            lambda: draft.replace(DAILY_SUMMARY, bank.summary_bank_daily(recon)),
+            lambda: draft.replace(DAILY_SUMMARY, bank.summary_bank_daily(statement, ledger)),
             lambda: _require_each_line_once(statement, recon, "statement_amount"),
             lambda: _require_each_line_once(ledger, recon, "gl_amount"),
         )

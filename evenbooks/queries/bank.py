@@ -29,7 +29,7 @@ def recon_bank(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_bank_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Statement and ledger totals per bank account and day, with the day's status."""
-    return bank.summary_bank_daily(Books(spark, folder).bank_recon())
+    return bank.summary_bank_daily(*Books(spark, folder).bank_sides())
 
 
 def bank_month_end_proof(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def statement_continuity(spark: SparkSession, folder: str) -> DataFrame:
 
 def bank_match_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Exceptions where one line settles several of the other side under the same reference."""
-    return bank.bank_match_batches(Books(spark, folder).bank_recon())
+    return bank.bank_match_batches(*Books(spark, folder).bank_sides())
 
 
 def bank_match_similar_reference(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,5 +84,4 @@ def report_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 def source_coverage_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """For every day of the year, whether both sides of each reconciliation have data."""
     books = Books(spark, folder, prefixes=True)
-    sides = bank.statement_side(books.statements), bank.gl_bank_lines(books.lines, books.accounts)
-    return reporting.source_coverage_calendar(books.fact, *sides, books.accounts, books.settings)
+    return reporting.source_coverage_calendar(books.fact, *books.bank_sides(), books.accounts, books.settings)

@@ -98,8 +98,11 @@ class Books:
     def deposits_recon(self) -> DataFrame:
         return deposits.recon_deposits(self.fact)
 
-    def bank_recon(self, with_texts: bool = False) -> DataFrame:
-        """The bank reconciliation, optionally carrying each side's free text."""
+    def bank_sides(self, with_texts: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The statement's and the ledger's lines on the bank accounts, optionally with their free text."""
         statement = bank.statement_side(self.statements, *(["description"] if with_texts else []))
         ledger = bank.gl_bank_lines(self.lines, self.accounts, *(["je_text"] if with_texts else []))
-        return bank.recon_bank(statement, ledger)
+        return statement, ledger
+
+    def bank_recon(self, with_texts: bool = False) -> DataFrame:
+        return bank.recon_bank(*self.bank_sides(with_texts))
