@@ -22,6 +22,8 @@ from evenbooks.scratch import materialize_as_table
 _SLICE_BYTES = 512 << 10
 # A set weighs at least this many shingles, so that a block is bounded in sets as well as in size.
 _LEAST_WEIGHT = 1024
+# Counting a group's shingles costs about as much as showing each of its members to this many blocks.
+_BLOCKS_WORTH_THINNING = 16
 
 
 class MinMaxHash(NamedTuple):
@@ -38,6 +40,11 @@ class MinMaxHash(NamedTuple):
     seed: int = 0
     block_sets: int = 512
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that a pair right on it is never lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def near_duplicates(docs: DataFrame, search: MinMaxHash = MinMaxHash()) -> DataFrame:
     """Group the documents whose shingle sets are linked by a Jaccard similarity of the threshold or more.
@@ -108,8 +115,8 @@ def _components(nodes: DataFrame, texts: DataFrame, search: MinMaxHash) -> DataF
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = materialize_as_table(entries.join(as_lookup(buckets.filter("n > 1").drop("n")), "bucket"))
     led = shared.groupBy("node").agg(F.min("leader").alias("leader"))
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    wanted = as_lookup(nodes.join(led, "node").select(F.struct(*KEY).alias("key"), "node", "leader", weight))
+    described = ["node", "leader", "n_shingles", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")]
+    wanted = as_lookup(nodes.join(led, "node").select(F.struct(*KEY).alias("key"), *described))
     found = texts.select(F.struct(*KEY).alias("key"), "text").join(wanted, "key").drop("key")
     candidates = materialize_as_table(found.dropDuplicates(["node"]))
     capacity = search.block_sets * _LEAST_WEIGHT
@@ -123,7 +130,12 @@ def _components(nodes: DataFrame, texts: DataFrame, search: MinMaxHash) -> DataF
     components = as_lookup(connected_components(links))
 
     members = materialize_as_table(_undecided(shared, components).join(candidates, "node"))
-    tiled = into_tiles(members, capacity, F.col("weight"), F.col("component") == F.col("group"))
+    is_settled = F.col("component") == F.col("group")
+    open_loads = members.filter(~is_settled).groupBy("group").agg(F.sum("weight").alias("load"))
+    if not (crowds := open_loads.filter(F.col("load") > _BLOCKS_WORTH_THINNING * capacity)).isEmpty():
+        loners = _loners(members.join(as_lookup(crowds), "group", "left_semi"), search)
+        members = materialize_as_table(members.join(loners, ["group", "node"], "left_anti"))
+    tiled = into_tiles(members, capacity, F.col("weight"), is_settled)
     # A component stands in for its members, so only links that join two of them come back.
     more = _confirmed_links(tiled.withColumn("node", F.col("component")), search)
     return components if more.isEmpty() else as_lookup(connected_components(links.union(more)))
@@ -141,6 +153,31 @@ def _undecided(shared: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.join(mixed, "bucket").select("group", "node", "component").distinct()
 
 
+def _loners(members: DataFrame, search: MinMaxHash) -> DataFrame:
+    """The members with too many shingles that no other one of their group has to be like any of them.
+
+    These are the documents that only a common passage has brought together. Finding them is linear work.
+    """
+
+    def sets(batches: Batches) -> Batches:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            shingles, offsets = shingle_sets(batch["text"], search.shingle_words)
+            yield batch.drop_columns("text").append_column("shingles", list_array(shingles.view(np.int64), offsets))
+
+    texts = members.select("group", "node", "n_shingles", "text")
+    listed = texts.mapInArrow(sets, "group long, node long, n_shingles long, shingles array<long>")
+    shared = F.col("n_shingles") - F.col("count")
+    return (
+        listed.withColumn("shingle", F.explode("shingles"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("owners"), F.max("node").alias("node"), F.max("n_shingles").alias("n_shingles"))
+        .filter("owners = 1")
+        .groupBy("group", "node", "n_shingles")
+        .count()
+        .filter(shared * search.ratio.denominator < F.col("n_shingles") * search.ratio.numerator)
+    )
+
+
 def _confirmed_links(tiled: DataFrame, search: MinMaxHash) -> DataFrame:
     ordered = tiled.select(*TILE, "node", "text").repartition(*TILE).sortWithinPartitions(*TILE)
     return materialize_as_table(ordered.mapInArrow(partial(_links, search=search), "source long, target long"))
@@ -165,12 +202,11 @@ def _profiles(batches: Batches, search: MinMaxHash) -> Batches:
 
 
 def _links(batches: Batches, search: MinMaxHash) -> Batches:
-    threshold = Fraction(search.threshold).limit_denominator(10**6)
     for batch in whole_groups(slices(batches, "text", _SLICE_BYTES), TILE):
         shingles, offsets = shingle_sets(batch["text"], search.shingle_words)
         nodes, links = batch["node"].to_numpy(), []
         for start, stop in pairwise(run_bounds(*[batch[key].to_numpy() for key in TILE])):
             sets = shingles[offsets[start] : offsets[stop]], np.diff(offsets[start : stop + 1])
-            links.append(nodes[start + np.stack(spanning_links(similar_sets(*sets, threshold)))])
+            links.append(nodes[start + np.stack(spanning_links(similar_sets(*sets, search.ratio)))])
         source, target = np.concatenate(links, axis=1)
         yield pa.record_batch({"source": source[source != target], "target": target[source != target]})

@@ -46,7 +46,7 @@ def expected_groups(rows: list[tuple], size: int) -> tuple[list[set], list[tuple
     return sets, [(i, j) for (i, a), (j, b) in pairs if a and 9 * len(a & b) >= 4 * (len(a) + len(b))]
 
 
-@pytest.mark.parametrize("search", [MinMaxHash(2), MinMaxHash(2, block_sets=4)], ids=["whole groups", "small blocks"])
+@pytest.mark.parametrize("search", [MinMaxHash(2), MinMaxHash(2, block_sets=1)], ids=["whole groups", "small blocks"])
 def test_groups_equal_those_of_all_pairs(spark, search):
     rows = corpus()
     sets, links = expected_groups(rows, search.shingle_words)
