@@ -5,9 +5,11 @@ without a trace, whereas a load must account for every line. Large files are sti
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,9 @@ def _one_file_per_task(spark: SparkSession) -> SparkSession:
     """A copy of the session to which opening a file seems too dear for any task to open two."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the whole application cannot be changed, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session
