@@ -57,7 +57,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     takings = plan.groupBy(F.struct(*KEY, "source").alias("key")).agg(
         F.count("*").alias("copies"), F.max("size").alias("size"), F.sum("taken").alias("taken")
     )
-    takings = as_lookup(takings.filter("taken > 0"))
+    # There is a row per document, so the texts are shuffled to them at every size.
+    takings = materialize_as_table(takings.filter("taken > 0")).hint("shuffle_hash")
     keyed = docs.drop("epoch").select(F.struct(*document_key(), "source").alias("key"), F.struct("*").alias("row"))
     rows = keyed.join(takings.filter("copies = 1"), "key").withColumn("copy", F.lit(0))
     if not (repeated := takings.filter("copies > 1")).isEmpty():
