@@ -104,7 +104,8 @@ def _position(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that keeps neighbouring ids and days together, yet lets a busy day be split."""
     first, kind = F.col(keys[0]), dict(rows.dtypes)[keys[0]]
     if kind in ("int", "bigint"):
-        return first.cast("long")
+        return F.coalesce(first.cast("long"), F.lit(_LOWEST))
     if kind in ("date", "timestamp_ntz"):
-        return F.unix_date(first.cast("date")) * F.lit(2**32) + F.pmod(F.xxhash64(*keys), F.lit(2**32))
+        day = F.coalesce(F.unix_date(first.cast("date")), F.lit(0))
+        return day * F.lit(2**32) + F.pmod(F.xxhash64(*keys), F.lit(2**32))
     return F.xxhash64(*keys)
