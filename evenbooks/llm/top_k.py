@@ -71,15 +71,18 @@ def top_products(
     queries = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
 
     opening = queries.withColumns({"shard": F.lit(0).cast("long"), "least": F.lit(_NO_SCORE)})
-    found = materialize_as_table(_search(opening, items.filter("shard = 0"), k))
+    every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))
+    longest = items.filter("shard = 0").withColumn("block", F.explode(every_block))
+    found = materialize_as_table(_search(opening, longest, k))
     bars = found.groupBy("row").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
     needed = F.when(F.col("least") > 0, F.try_divide("least", "length") * (1 - _SLACK)).otherwise(0)
     reach = F.sequence(F.lit(0), F.greatest(shard_at(firsts[_length_class(needed) + 1] - 1), F.lit(0)))
     further = queries.join(bars, "row", "left").withColumn("shard", F.explode(reach)).filter("shard > 0")
     further = further.withColumn("least", F.coalesce("least", F.lit(_NO_SCORE)))
+    asked_for = items.join(further.select("block", "shard").distinct(), "shard")
 
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.union(_search(further, items, k)).select("query_id", rank.alias("rank"), "vec_id", "score")
+    ranked = found.union(_search(further, asked_for, k)).select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.filter(F.col("rank") <= k)
 
 
@@ -95,11 +98,9 @@ def _length_class(length: Column) -> Column:
 
 
 def _search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Bring each shard to the blocks that ask for it, and search it there."""
-    tile = ("block", "shard")
-    offered = items.join(queries.select(*tile).distinct(), "shard").select(*tile, "vec_id", "vector")
-    offered = offered.toDF("item_block", "item_shard", "vec_id", "vector")
-    tiles = queries.groupBy(*tile).cogroup(offered.groupBy("item_block", "item_shard"))
+    """Search each pair of a `block` and a `shard` in a task of its own."""
+    offered = items.select("block", "shard", "vec_id", "vector").toDF("item_block", "item_shard", "vec_id", "vector")
+    tiles = queries.groupBy("block", "shard").cogroup(offered.groupBy("item_block", "item_shard"))
     schema = "row long, query_id long, vec_id long, score long"
     return tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), schema)
 
