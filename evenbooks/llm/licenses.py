@@ -110,7 +110,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     weight = F.col("tf") * F.coalesce("idf", highest_idf)
     unit_weight = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
     index = (
-        _term_frequencies(templates)
+        _term_frequencies(templates.repartition(1))
         .withColumn("idf", idf)
         .withColumn("posting", F.struct("license", "template", unit_weight.alias("template_weight")))
         .groupBy("term", "idf")
@@ -118,7 +118,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     )
 
     passage = ("notice", "passage")
-    terms = _term_frequencies(passages).join(as_lookup(index), "term", "left")
+    # Dealt out as texts, a passage's many terms stay in one task through all the steps below.
+    terms = _term_frequencies(passages.repartition(*passage)).join(as_lookup(index), "term", "left")
     terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*passage))))
     similarity = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
     return (
