@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.functions.logic import all_of
 from evenbooks.operators.skew import as_lookup
-from evenbooks.scratch import materialize
+from evenbooks.scratch import materialize_and_measure
 from evenbooks.sources.store import Draft
 
 # Session setting: the rows at which a part of a small table is split.
@@ -41,12 +41,12 @@ class Merge:
     def __init__(self, draft: Draft, table: str, changes: DataFrame, keys: Sequence[str]):
         self._draft, self._table, self._keys = draft, table, keys
         self._position = _position(changes, keys)
-        self.changes = materialize(changes)
+        self.changes, count = materialize_and_measure(changes, F.count("*"))
 
         # Per lower bound, about as many rows as its part may hold by now.
         known = draft.tables.get(table, {}).get("ranges", {str(_LOWEST): 0})
         self._sizes = {int(bound): size for bound, size in known.items()}
-        self._touched = self._rows_per_part(self.changes)
+        self._touched = {_LOWEST: count} if len(known) == 1 else self._rows_per_part(self.changes)
         # A table that was last written in another way has no ranges yet, and is rewritten whole.
         self._unranged = draft.parts(table).keys() - known.keys()
         self._replaced = self._unranged | {str(bound) for bound in self._touched}
@@ -80,7 +80,7 @@ class Merge:
         if not full:
             return
         crowded = rows.filter(self._part().isin(full))
-        size = crowded.count()
+        size = crowded.count() if self._draft.parts(self._table) else sum(self._touched.values())
         pieces = math.ceil(2 * size / max(limit, math.isqrt(least * size)))
         shares = [piece / pieces for piece in range(1, pieces)] if pieces > len(full) else []
         cuts = shares and crowded.agg(F.percentile_approx(self._position, shares, 100 * pieces)).first()[0]
