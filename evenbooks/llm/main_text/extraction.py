@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from evenbooks.llm.arrays import run_bounds, slices
 from evenbooks.llm.main_text.boosting import BoostedTrees
 from evenbooks.llm.main_text.dom import LABEL_ATTRIBUTE, Forest, parse
-from evenbooks.llm.main_text.features import CONTENT, above, below, decode, is_kind, node_features, roots, text_lengths
+from evenbooks.llm.main_text.features import (
+    CONTENT,
+    above,
+    below,
+    decode,
+    is_kind,
+    nearest,
+    node_features,
+    roots,
+    text_lengths,
+)
 from evenbooks.llm.main_text.layouts import training_page
 from evenbooks.llm.rows import limit_batches
 
@@ -70,16 +80,13 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
 def labelled_nodes(forest: Forest) -> np.ndarray:
     """Which nodes hold main text, by a page's labels or else by the landmarks of its article."""
-    nearest = np.where(forest.label >= 0, np.arange(len(forest.parent)), forest.parent)
-    while (nearest != nearest[nearest]).any():
-        nearest = nearest[nearest]
-
+    by_label = forest.label[nearest(forest, forest.label >= 0)] == 1
     is_landmark = forest.tag_roles == CONTENT
     is_article = is_landmark & (below(forest, is_landmark) == 1)
     in_article = above(forest, is_article) > 0
     in_clutter = above(forest, (forest.roles & ~CONTENT > 0) & in_article & ~is_article) > 0
     by_landmark = in_article & (~in_clutter | is_kind(forest, "title")[forest.parent])
-    is_main = np.where(below(forest, forest.label >= 0)[roots(forest)] > 0, forest.label[nearest] == 1, by_landmark)
+    is_main = np.where(below(forest, forest.label >= 0)[roots(forest)] > 0, by_label, by_landmark)
     return below(forest, is_main * text_lengths(forest)) > 0
 
 

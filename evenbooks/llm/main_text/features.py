@@ -35,6 +35,14 @@ def roots(forest: Forest) -> np.ndarray:
     return np.maximum.accumulate(index * (forest.parent == index))
 
 
+def nearest(forest: Forest, is_marked: np.ndarray) -> np.ndarray:
+    """The closest marked node among each node and its ancestors, or else its root."""
+    found = np.where(is_marked, np.arange(len(forest.parent)), forest.parent)
+    while (found != found[found]).any():
+        found = found[found]
+    return found
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """A row per feature and a column per node."""
     nodes = _Nodes(forest)
@@ -80,13 +88,15 @@ class _Nodes:
     def hints(self) -> list[np.ndarray]:
         forest = self.forest
         is_content = ((forest.roles == CONTENT) | (forest.tag_roles == CONTENT)) & (self.set_aside == 0)
-        contents = below(forest, is_content)
+        contents, landmark = below(forest, is_content), nearest(forest, is_content)
         return [
             *[forest.roles >> bit & 1 for bit in range(len(ROLES))],
             *[above(forest, flags) for flags in (self.is_named, self.is_hinted, is_content)],
             self.set_aside,
             contents,
             contents[self.root],
+            self.titles[landmark] * is_content[landmark],
+            _share(self.prose, self.prose[self.root])[landmark],
             (above(forest, is_content) > 0) * (self.titles + above(forest, is_kind(forest, "title"))),
         ]
 
@@ -99,6 +109,9 @@ class _Nodes:
         best = np.maximum.reduceat(merit, np.flatnonzero(is_root))[np.cumsum(is_root) - 1]
         is_story = (merit == best) & (merit > 0)
         in_story, stories_before = above(forest, is_story), np.cumsum(is_story)
+        # An article may be spread over several boxes. Its frame is the least element with a title and the story.
+        holds_both = (below(forest, is_story) > 0) & (below(forest, titled & (self.set_aside == 0)) > 0)
+        is_frame = holds_both & (self._of_children(holds_both) == 0)
         return [
             above(forest, np.ones_like(self.index)),
             _share(self.index - self.root, self.size[self.root]),
@@ -107,12 +120,15 @@ class _Nodes:
             in_story,
             below(forest, is_story),
             above(forest, self.is_container * in_story),
+            above(forest, is_frame),
         ]
 
     def siblings(self) -> list[np.ndarray]:
         forest, container = self.forest, self.container
         children = self._of_children(np.ones(len(self.index)))
         following = np.minimum(forest.end, len(self.index) - 1)
+        leads_away = is_kind(forest, "heading") & (self.link_density > 0.9)
+        is_teaser = (self._of_children(leads_away) > 0) & (self.titles == 0)
         return [
             forest.kind,
             forest.kind[self.parent],
@@ -122,6 +138,7 @@ class _Nodes:
             _share(self.chars, children)[container],
             _share(self._of_children(is_kind(forest, "paragraph")), children)[container],
             self.link_density[container],
+            (is_teaser * (1 - _share(self.prose, self.prose[self.root])))[nearest(forest, is_teaser)],
             self.link_density[following] * (forest.end < forest.end[self.parent]),
         ]
 

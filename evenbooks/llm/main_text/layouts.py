@@ -25,7 +25,7 @@ class _Site:
 
     def page(self) -> str:
         before = self._some(self._header, self._menu, self._notice, self._advert)
-        after = self._some(self._comments, self._link_box, self._advert, self._form, chance=0.35)
+        after = self._some(self._comments, self._link_box, self._teasers, self._advert, self._form, chance=0.3)
         columns = [self._wrapped(self._article() + after), self._sidebar() if self._chance(0.5) else ""]
         self._rng.shuffle(columns)
         middle = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self._chance(0.1) else "{}{}"
@@ -42,23 +42,32 @@ class _Site:
 
     def _article(self) -> str:
         if self._telling == 1 and self._chance(0.1):
-            tags = ["h1", *"p" * self._rng.choice([1, 2, 5, 20])]
-            return "".join(f'<{tag} {LABEL_ATTRIBUTE}="1">{self._prose()}</{tag}>' for tag in tags)
+            return self._loose_story()
         return self._part("content", self._story())
 
+    def _loose_story(self) -> str:
+        """An article without an element of its own, whose blocks lie beside the rest of the page."""
+        paragraph = self._weighted({"<p>{}</p>": 3, "<section><p>{}</p></section>": 1})
+        blocks = [f"<h1>{self._words(1, 14)}</h1>"]
+        for _ in range(self._rng.choice([1, 2, 5, 20])):
+            blocks.append(self._structure() if self._chance(0.2) else paragraph.format(self._prose()))
+        return "".join(block.replace(">", f' {LABEL_ATTRIBUTE}="1">', 1) for block in blocks)
+
     def _story(self) -> str:
         paragraph = self._weighted({"<p>{}</p>": 7, "<div>{}</div>": 2, "{}<br><br>": 1, "<div><p>{}</p></div>": 1})
-        titles = {"<h1>{}</h1>": 12, "<h1><a>{}</a></h1>": 1, "<h2>{}</h2>": 3, "": 1}
+        titles = {"<h1>{}</h1>": 12, "<h1><a>{}</a></h1>": 1, "<h2>{}</h2>": 3, "<h2><a>{}</a></h2>": 1, "": 1}
         titles[f'<header {LABEL_ATTRIBUTE}="1"><h1>{{}}</h1></header>'] = 3 * self._proper
         titles['<h1 class="entry-header">{}</h1>'] = self._telling
+        titles["<div><h1>{}</h1></div>"] = 2
         blocks = [self._weighted(titles).format(self._words(1, 14))]
         for position in range(self._rng.choice([1, 1, 2, 3, 5, 8, 14, 30])):
             if position and self._chance(0.25):
                 blocks.append(self._rng.choice([self._structure, self._structure, self._intrusion])())
-            blocks.append(paragraph.format(self._prose()))
-        if self._chance(0.15):
+            blocks.append(self._structure() if self._chance(0.06) else paragraph.format(self._prose()))
+        if self._chance(0.25):
             cut = self._rng.randint(1, len(blocks))
-            blocks[1:] = [f"<div>{''.join(part)}</div>" for part in (blocks[1:cut], blocks[cut:])]
+            first, second = (f"<div>{''.join(part)}</div>" for part in (blocks[1:cut], blocks[cut:]))
+            blocks[1:] = [first, self._some(self._intrusion, chance=0.4), second]
         if self._chance(0.25):
             blocks[1:] = [self._part("content", "".join(blocks[1:]), proper=0)]
         if self._chance(0.2):
@@ -78,7 +87,10 @@ class _Site:
                 f"<h2>{self._words(1, 8)}</h2>",
                 f"<pre>{self._words(3, 30)}</pre>",
                 f"<blockquote><p>{self._prose()}</p></blockquote>",
+                f"<figure><img><figcaption>{self._words(2, 40)}</figcaption></figure>",
+                f"<ol><li>{self._prose()}</li></ol>",
                 f"<section><h3>{self._words(1, 6)}</h3><p>{self._prose()}</p></section>",
+                f"<section><h2><a>{self._words(1, 6)}</a></h2>{self._paragraphs(3)}</section>",
                 f"<ul>{self._repeat(lambda: f'<li>{self._words(1, 25)}</li>', 1, 5)}</ul>",
                 f"<table>{self._repeat(lambda: f'<tr>{cells}</tr>', 1, 3)}</table>",
             ]
@@ -114,6 +126,16 @@ class _Site:
     def _link_box(self) -> str:
         return self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links()}")
 
+    def _teasers(self) -> str:
+        """Cards that lead to other articles, each with a linked heading and its opening words."""
+        card, level = self._rng.choice(["article", "article", "div", "li"]), self._rng.randint(2, 4)
+        heading = self._rng.choice(["<h{0}><a>{1}</a></h{0}>", "<a><h{0}>{1}</h{0}></a>"])
+
+        def teaser() -> str:
+            return f"<{card}>{heading.format(level, self._words(2, 10))}{self._paragraphs(1)}</{card}>"
+
+        return self._part("sidebar", self._repeat(teaser, 1, 5), proper=0, telling=0.3)
+
     def _sidebar(self) -> str:
         return self._part("sidebar", self._some(self._link_box, self._links, self._advert, lambda: self._paragraphs(2)))
 

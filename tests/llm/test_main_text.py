@@ -22,6 +22,7 @@ CHAT = "I have lived here for forty years and never seen anything like it, so so
 STORY = f"<h1>Harbour news</h1><p>{FIRST}</p><p>{SECOND}</p>"
 TEXT = f"Harbour news {FIRST} {SECOND}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">World</a><li><a href="/b">Sport</a></ul>'
+TEASER = f'<article><h3><a href="/c">Council meets again</a></h3><p>{CHAT}</p></article>'
 
 PAGES = {
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav>"
@@ -37,6 +38,11 @@ PAGES = {
     f'<ARTICLE title="a>b">{STORY}<p hidden>x</p><!-- <p>y --><script>"</p>"</script><style>p{{}}</style>': TEXT,
     "<article><h1>A&amp;B</h1><p>un<b>bro</b>ken <i>a</i> <i>b</i>"
     "<br>1 < 2 &lt;p&gt;\n &#233;</p>": "A&B unbroken a b 1 < 2 <p> é",
+    f"<main><article>{STORY}</article><div>{TEASER * 3}</div></main>": TEXT,
+    f'<main><div><h1>Harbour news</h1></div><div><p>{FIRST}</p></div><div class="promo">{CHAT}</div>'
+    f"<div><p>{SECOND}</p></div></main><footer>{CHAT}</footer>": TEXT,
+    f"<nav>{LINKS}</nav><h1>Harbour news</h1><section><p>{FIRST}</section><section><p>{SECOND}</section>": TEXT,
+    f'<article>{STORY}<section><h2><a href="#c">Voices</a></h2><p>{CHAT}</section></article>': f"{TEXT} Voices {CHAT}",
     "<div>" * 5000 + f"<article>{STORY}": TEXT,
     f"<article><h1>Long</h1>{f'<p>{FIRST}</p>' * 12_000}</article>": " ".join(["Long", *[FIRST] * 12_000]),
     f"<nav>{LINKS}</nav><footer>{CHAT}</footer>": "",
