@@ -53,6 +53,12 @@ class TableStore:
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         return self.snapshot().read(table, parts)
 
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some written folders, given by their paths below the root."""
+        if not folders:
+            return self.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
+
     @contextmanager
     def transaction(self) -> Iterator["Draft"]:
         """A draft of the next version, published if the block changes it and ends without an error."""
@@ -111,12 +117,8 @@ class Snapshot:
         """The whole table, or the given parts without so much as listing the others."""
         if table not in self.tables:
             raise LookupError(f"{self.store.root} has no table {table}")
-        schema = StructType.fromJson(self.tables[table]["schema"])
         wanted = [path for label, path in self.parts(table).items() if parts is None or label in parts]
-        if not wanted:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.store.spark.range(0).select(*nulls)
-        return self.store.spark.read.schema(schema).parquet(*[f"{self.store.root}/{path}" for path in wanted])
+        return self.store.read_folders(wanted, StructType.fromJson(self.tables[table]["schema"]))
 
     def read_days(self, table: str, first_day: date, last_day: date, column: str = "posting_date") -> DataFrame:
         """The rows of a period, from a table whose parts are the months of `column`. Others are not opened."""

@@ -9,11 +9,9 @@ import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenbooks.functions.logic import all_of
-from evenbooks.operators.skew import as_lookup
 from evenbooks.scratch import materialize_and_measure
 from evenbooks.sources.store import Draft
 
@@ -22,6 +20,7 @@ PART_ROWS = "spark.evenbooks.partRows"
 _DEFAULT_PART_ROWS = 50_000
 
 _LOWEST = -(2**63)
+_SUPERSEDED = "superseded"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -36,7 +35,7 @@ def upsert(draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], co
 
 
 class Merge:
-    """An `upsert` in two steps, for jobs that first need the rows that it will replace."""
+    """The `changes` to a table, at most one per key, and the `stored` rows of the parts that they touch."""
 
     def __init__(self, draft: Draft, table: str, changes: DataFrame, keys: Sequence[str]):
         self._draft, self._table, self._keys = draft, table, keys
@@ -50,26 +49,39 @@ class Merge:
         # A table that was last written in another way has no ranges yet, and is rewritten whole.
         self._unranged = draft.parts(table).keys() - known.keys()
         self._replaced = self._unranged | {str(bound) for bound in self._touched}
-        self._stored = self.changes.limit(0)
+        self.stored = self.changes.limit(0)
         if draft.parts(table):
-            self._stored = draft.read(table, self._replaced).select(*changes.columns)
-
-    def earlier(self) -> DataFrame:
-        """The stored rows whose keys are about to change."""
-        wanted = as_lookup(self.changes.select(*[F.col(key).alias(f"wanted_{key}") for key in self._keys]))
-        is_wanted = all_of(F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self._keys)
-        return self._stored.join(wanted, is_wanted, "left_semi")
+            self.stored = draft.read(table, self._replaced).select(*changes.columns)
 
     def apply(self, combine: Combine) -> None:
-        draft, table = self._draft, self._table
-        rows = self._stored.union(self.changes)
+        """Rewrite the touched parts with what `combine` makes of their rows and the changes."""
+        rows = self.stored.union(self.changes)
+        self._split_full_parts(rows)
+        self._rewrite(combine(rows).withColumn("part", self._part()).repartition("part"))
+
+    def keep_newest(self, recency: str) -> DataFrame:
+        """Keep of each key the row with the higher `recency`, or else the stored one, and return the losers.
+
+        The table gains the changes less these rows. They are set aside by the write that rewrites the
+        parts, so a job that keeps totals of the table need not look its old rows up.
+        """
+        changes = self.changes.withColumn("is_change", F.lit(True))
+        rows = self.stored.withColumn("is_change", F.lit(False)).union(changes)
         self._split_full_parts(rows)
-        merged = combine(rows)
-        parted = merged.withColumn("part", self._part()).repartition("part").sortWithinPartitions("part", *self._keys)
-        written = draft.parts_in(draft.write(table, parted, "part"))
+        parted = rows.withColumn("part", self._part().cast("string")).repartition("part")
+        rivals = Window.partitionBy("part", *self._keys).orderBy(F.desc(recency), "is_change")
+        destination = F.when(F.row_number().over(rivals) == 1, F.col("part")).otherwise(_SUPERSEDED)
+        return self._rewrite(parted.withColumn("part", destination).drop("is_change"))
+
+    def _rewrite(self, parted: DataFrame) -> DataFrame:
+        """Replace the touched parts, and return the rows that were marked as superseded."""
+        draft, table, schema = self._draft, self._table, parted.drop("part").schema
+        written = draft.parts_in(draft.write(table, parted.sortWithinPartitions("part", *self._keys), "part"))
+        superseded = [written.pop(_SUPERSEDED)] if _SUPERSEDED in written else []
         untouched = {label: path for label, path in draft.parts(table).items() if label not in self._replaced}
-        draft.set_parts(table, merged.schema, untouched | written)
+        draft.set_parts(table, schema, untouched | written)
         draft.tables[table]["ranges"] = {str(bound): size for bound, size in self._sizes.items()}
+        return draft.store.read_folders(superseded, schema)
 
     def _split_full_parts(self, rows: DataFrame) -> None:
         self._sizes |= {bound: self._sizes[bound] + added for bound, added in self._touched.items()}

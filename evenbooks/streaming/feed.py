@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from evenbooks.concurrency import in_parallel
 from evenbooks.functions.dates import hour_of, seconds_between
 from evenbooks.functions.money import total, total_if
 from evenbooks.functions.text import fold
@@ -30,7 +29,7 @@ def stream_feed_upsert(feed: DataFrame, store: TableStore, trigger: Trigger = CA
     """Keep `sl_postings`: each posting in its newest version, whenever that arrives."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        upsert(draft, POSTINGS, latest_versions(batch), _POSTING, latest_versions)
+        Merge(draft, POSTINGS, latest_versions(batch), _POSTING).keep_newest("updated_at")
 
     create_if_missing(store, POSTINGS, feed.schema)
     return start(POSTINGS, feed, store, apply_batch, trigger)
@@ -44,13 +43,8 @@ def stream_feed_daily_totals(feed: DataFrame, store: TableStore, trigger: Trigge
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         merge = Merge(draft, COUNTED, latest_versions(batch), _POSTING)
-        earlier = materialize(merge.earlier())
-        changes = _daily_changes(latest_versions(merge.changes.unionByName(earlier)), withdrawn=earlier)
-        in_parallel(
-            store.spark,
-            lambda: merge.apply(latest_versions),
-            lambda: upsert(draft, DAILY_TOTALS, changes, WIDE_KEY, _add_daily_totals),
-        )
+        changes = _daily_changes(merge.changes, withdrawn=merge.keep_newest("updated_at"))
+        upsert(draft, DAILY_TOTALS, changes, WIDE_KEY, _add_daily_totals)
 
     create_if_missing(store, DAILY_TOTALS, _daily_changes(feed, withdrawn=feed).schema)
     return start(DAILY_TOTALS, feed.drop("transaction_reference", "booked_at"), store, apply_batch, trigger)
@@ -61,13 +55,9 @@ def stream_feed_lateness(feed: DataFrame, store: TableStore, trigger: Trigger =
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(batch.dropDuplicates(_VERSION))
-        merge = Merge(draft, VERSIONS, arrived.select(*_VERSION), _VERSION)
-        fresh = arrived.join(merge.earlier(), _VERSION, "left_anti")
-        in_parallel(
-            store.spark,
-            lambda: merge.apply(DataFrame.distinct),
-            lambda: upsert(draft, LATENESS, _hourly_figures(fresh), ["hour_start"], _add_hourly_figures),
-        )
+        resent = Merge(draft, VERSIONS, arrived.select(*_VERSION), _VERSION).keep_newest("updated_at")
+        figures = _hourly_figures(arrived.join(resent, _VERSION, "left_anti"))
+        upsert(draft, LATENESS, figures, ["hour_start"], _add_hourly_figures)
 
     versions = feed.dropna(subset="booked_at").select(*_VERSION, "booked_at", "transaction_amount")
     create_if_missing(store, LATENESS, _hourly_figures(versions).schema)

@@ -13,7 +13,7 @@ from evenbooks.errors import ConcurrentWriteError
 from evenbooks.scratch import discard, materialize_as_table, new_folder, shared_folder
 from evenbooks.sources.store import TableStore
 from evenbooks.sources.upsert import PART_ROWS, Merge
-from tests.helpers import bag, day, frame, session_settings
+from tests.helpers import bag, day, frame, plan_of, session_settings
 
 
 def test_a_refresh_replaces_the_content_and_earlier_versions_stay_readable(spark, store):
@@ -70,13 +70,30 @@ def merge_sums(store, rows) -> Merge:
 def test_an_old_correction_and_new_rows_read_and_rewrite_only_their_parts(store):
     merge_sums(store, [(key, 1) for key in (None, *range(399))])
     before = set(store.read("sums").inputFiles())
-    earlier = merge_sums(store, [(None, 2), (0, -1), (1, 5), (2**63 - 1, 9)]).earlier()
+    read = merge_sums(store, [(None, 2), (0, -1), (1, 5), (2**63 - 1, 9)]).stored
     rewritten = before - set(store.read("sums").inputFiles())
-    assert (len(before), len(rewritten)) == (8, 2) and set(earlier.inputFiles()) == rewritten
-    assert dict(earlier.collect()) == {None: 1, 0: 1, 1: 1}
+    assert (len(before), len(rewritten)) == (8, 2) and set(read.inputFiles()) == rewritten
     assert dict(store.read("sums").collect()) == {**dict.fromkeys(range(2, 399), 1), None: 3, 1: 6, 2**63 - 1: 9}
 
 
+def test_keeping_the_newest_rows_returns_the_losers_from_one_pass(store):
+    def keep_newest(rows) -> tuple[Counter, str]:
+        with session_settings(store.spark, {PART_ROWS: "25"}), store.transaction() as draft:
+            draft.write = Mock(wraps=draft.write)
+            changes = frame(store.spark, "key long, sent long, note string", rows)
+            losers = Merge(draft, "notes", changes, ["key"]).keep_newest("sent")
+        draft.write.assert_called_once()
+        return bag(losers), plan_of(draft.write.call_args.args[1]).partition("\n\n")[0]
+
+    stored = [(key, 5, "stored") for key in (None, *range(99))]
+    changes = [(None, 6, "newer"), (0, 6, "newer"), (1, 4, "older"), (2, 5, "tie"), (3, None, "blank"), (99, 1, "new")]
+    assert not keep_newest(stored)[0]
+    losers, plan = keep_newest(changes)
+    assert losers == Counter(stored[:2] + changes[2:5])
+    assert bag(store.read("notes")) == Counter(stored + changes) - losers
+    assert (plan.count("Scan parquet"), plan.count("Exchange")) == (1, 1)
+
+
 def test_a_table_that_was_written_whole_can_be_merged_into(spark, store):
     store.full_refresh("sums", frame(spark, "key long, value long", [(key, 1) for key in range(100)]))
     merge_sums(store, [(99, 1)])
