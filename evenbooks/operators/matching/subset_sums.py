@@ -1,5 +1,6 @@
 """Trying every combination of the ledger lines near a statement line, where there are few enough."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
@@ -59,21 +60,33 @@ def _smallest_group(lines: list[dict], target: int) -> list[dict]:
     cents = [int(line["gl_amount"] * 100) for line in lines]
     half = len(lines) // 2
     missing, offered = target - _all_sums(cents[:half]), _all_sums(cents[half:])
-    choices = [
-        int(low) | int(high) << half
-        for low in np.flatnonzero(np.isin(missing, offered, kind="sort"))
-        for high in np.flatnonzero(offered == missing[low])
-    ]
-    for choice in sorted(choices, key=int.bit_count):
+    reachable = np.flatnonzero(np.isin(missing, offered, kind="sort"))
+    if not reachable.size:
+        return []
+    found, high = np.nonzero(missing[reachable, None] == offered)
+    low, bit_counts = reachable[found], _all_sums([1] * (len(lines) - half))
+    choices, sizes = low | high << half, bit_counts[low] + bit_counts[high]
+    # Equal amounts add up in very many ways, so these are sifted as arrays.
+    is_allowed = sizes > 1
+    for sharers in _reference_sharers(lines):
+        is_allowed &= choices & ~sharers != 0
+    for choice in choices[is_allowed][np.argsort(sizes[is_allowed], kind="stable")]:
         members = [index for index in range(len(lines)) if choice >> index & 1]
-        references = {lines[index]["gl_reference"] for index in members}
         # The sum is taken again because 64-bit sums wrap around.
-        adds_up = sum(cents[index] for index in members) == target
-        if adds_up and len(members) > 1 and (len(references) > 1 or None in references):
+        if sum(cents[index] for index in members) == target:
             return [lines[index] for index in members]
     return []
 
 
+def _reference_sharers(lines: list[dict]) -> Iterable[int]:
+    """For each reference, a number whose bits name the lines that carry it."""
+    sharers = defaultdict(int)
+    for index, line in enumerate(lines):
+        if line["gl_reference"] is not None:
+            sharers[line["gl_reference"]] |= 1 << index
+    return sharers.values()
+
+
 def _all_sums(cents: list[int]) -> np.ndarray:
     """The sum of every subset, at the index whose bits name its members."""
     sums = np.zeros(1, np.int64)

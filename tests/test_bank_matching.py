@@ -207,6 +207,18 @@ def test_groups_of_ledger_lines_explain_statement_lines(spark):
     }
 
 
+def test_among_equal_amounts_a_group_needs_a_second_reference(spark):
+    references = {"A": ["R"] * 20, "B": ["R"] * 19 + ["S"]}
+    ledger = [
+        (account, day(1), reference, money(5), str(number), None)
+        for account in references
+        for number, reference in enumerate(references[account])
+    ]
+    statement = [("A", day(1), None, money(50), 1), ("B", day(1), None, money(50), 2)]
+    found = bank_match_subsets(frame(spark, STATEMENT, statement), frame(spark, f"{LEDGER}, je_text string", ledger))
+    assert bag(found, "line_id", "gl_reference") == {(2, "R"): 9, (2, "S"): 1}
+
+
 def test_no_group_of_unused_lines_adds_up_to_an_unexplained_one(spark):
     draw = random.Random(1)
     days = [day(1, 1) + timedelta(draw.randrange(120)) for _ in range(180)]
