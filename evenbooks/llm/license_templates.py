@@ -10,13 +10,20 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -28,6 +35,23 @@ _NAMES = {
 }
 _CITATIONS = ("{}", "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.")
 
+# The titles with which the full texts open, where these differ from the names.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+}
+
 # The operative wording of the standard headers and of the short licences.
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {0} as "
@@ -84,8 +108,8 @@ _WORDINGS = {
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of `license` and `text`: one-line notices, SPDX tags and headers of the common licences."""
-    rows = list(_WORDINGS.items())
+    """Rows of `license` and `text`: one-line notices, SPDX tags, titles and headers of the common licences."""
+    rows = [*_TITLES.items(), *_WORDINGS.items()]
     for identifier, names in _NAMES.items():
         rows.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         rows += [(identifier, citation.format(name)) for name in names for citation in _CITATIONS]

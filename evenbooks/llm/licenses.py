@@ -18,6 +18,9 @@ _LEGAL_WORD = (
 _SENTENCE_END = r"\n|(?<=[.!?]) +"
 # Sentences and lines this close to each other belong to one header.
 _HEADER_GAP = 5
+# A licence file's title is its first line with a letter, or its first two.
+_TITLES = (r"\A\P{L}*+[^\n]*+", r"\A(?:\P{L}*+[^\n]*+){2}")
+_CLEAR_TITLE = 0.95
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.5) -> DataFrame:
@@ -25,8 +28,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
 
     Each legal sentence of a whole text, each run of them (a header) and each licence file is compared
     with the `templates` (`license`, `text`) by the cosine of TF-IDF vectors over words and word pairs.
-    Of a file's matches from `min_similarity` up, the one that explains the most text decides; ties go
-    to the last name. A file without a match inherits from the nearest directory, its own first, that
+    A licence file whose title is a template has that licence, whichever others it cites or bundles.
+    Else, of a file's matches from `min_similarity` up, the one that explains the most text decides; ties
+    go to the last name. A file without a match inherits from the nearest directory, its own first, that
     has a licence file. A licence file that matches nothing gives `NOASSERTION`, and hides those above.
 
     Returns per row `doc_id`, `path`, `license`, `similarity`, `origin` (`own` or `inherited`) and the
@@ -43,9 +47,14 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
         "text",
     )
     # Millions of files share a header, so files are known by a digest of their notices from here on.
-    notice = F.when(F.size("passages") > 0, F.md5(F.to_json("passages")))
+    notice = F.when(F.size("passages") > 0, F.md5(F.to_json(F.struct("titles", "passages"))))
     stored = materialize_as_table(_with_passages(located).withColumn("notice", notice))
-    notices = stored.dropna(subset="notice").select("notice", F.posexplode("passages").alias("passage", "text"))
+    notices = (
+        stored.dropna(subset="notice")
+        .withColumn("n_titles", F.size("titles"))
+        .select("notice", "n_titles", F.posexplode(F.concat("titles", "passages")).alias("passage", "text"))
+        .select("notice", "passage", (F.col("passage") < F.col("n_titles")).alias("is_title"), "text")
+    )
     templates = standard_templates(files.sparkSession) if templates is None else templates
     matches = as_lookup(_best_matches(notices.distinct(), templates, min_similarity))
 
@@ -65,7 +74,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Replace `text` by its `passages`: legal sentences, headers, and the whole of a licence file."""
+    """Replace `text` by a licence file's `titles`, and by `passages`: legal sentences, headers, a licence file."""
     legal, sentences = F.col("legal"), F.col("sentences")
 
     def is_alone(index: Column, neighbour: int) -> Column:
@@ -78,8 +87,10 @@ def _with_passages(files: DataFrame) -> DataFrame:
         lambda first, last: F.array_join(F.slice(sentences, first + 1, last - first + 1), " "),
     )
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
+    titles = [F.when(F.col("is_license_file"), F.regexp_extract("text", title, 0)) for title in _TITLES]
     return (
-        files.withColumn("sentences", F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", _SENTENCE_END)))
+        files.withColumn("titles", F.array_compact(F.array(*titles)))
+        .withColumn("sentences", F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", _SENTENCE_END)))
         .withColumn("legal", F.coalesce(F.array_compact(positions), F.array()))
         .withColumn("passages", F.concat(F.transform(legal, lambda at: sentences[at]), headers, whole))
         .withColumn("passages", F.array_distinct("passages"))
@@ -117,11 +128,13 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         .agg(F.collect_list("posting").alias("postings"))
     )
 
-    passage = ("notice", "passage")
+    passage = ("notice", "passage", "is_title")
     # Dealt out as texts, a passage's many terms stay in one task through all the steps below.
     terms = _term_frequencies(passages.repartition(*passage)).join(as_lookup(index), "term", "left")
     terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*passage))))
     similarity = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
+    is_clear_title = F.col("is_title") & (F.col("match.similarity") >= _CLEAR_TITLE)
+    explained = F.col("match.similarity") * F.col("match.terms")
     return (
         terms.select(*passage, "weight", F.inline("postings"))
         .groupBy(*passage, "license", "template")
@@ -130,7 +143,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         .groupBy(*passage)
         .agg(F.max("match").alias("match"))
         .groupBy("notice")
-        .agg(F.max_by("match", F.struct(F.col("match.similarity") * F.col("match.terms"), "match")).alias("match"))
+        .agg(F.max_by("match", F.struct(is_clear_title, explained, "match")).alias("match"))
         .select("notice", "match.license", "match.similarity")
     )
 

@@ -53,6 +53,22 @@ def test_every_wording_is_recognised_in_a_commented_header(spark):
     assert_same_rows(bag(found, "doc_id", "license"), Counter(enumerate(row.license for row in wordings)))
 
 
+def test_the_title_of_a_licence_file_beats_the_licences_that_it_bundles(spark):
+    bundled = max((row.text for row in standard_templates(spark).collect() if row.license == "MIT"), key=len)
+    apache = f"\n   Apache License\r\n   Version 2.0, January 2004\n{'Terms. ' * 20}\n{bundled}"
+    texts = [
+        ("a/LICENSE", apache, "Apache-2.0"),
+        ("b/notes.txt", apache, "MIT"),
+        ("c/COPYING", "GNU GENERAL PUBLIC LICENSE\n=====\n\nVersion 1, February 1989\nTerms.", "GPL-1.0"),
+        ("d/LICENSE", "MOZILLA PUBLIC LICENSE\nVersion 1.1\nTerms. All Rights Reserved.", "MPL-1.1"),
+        ("e/LICENSE", f"Some Project\nVersion 2\n{bundled}", "MIT"),
+        ("f/LICENSE", "", "NOASSERTION"),
+        ("g/LICENSE", None, "NOASSERTION"),
+    ]
+    found = scan_licenses(files(spark, [(None, path, text) for path, text, _ in texts]))
+    assert_same_rows(bag(found, "path", "license"), Counter((path, name) for path, _, name in texts))
+
+
 def test_similarity_is_the_cosine_and_the_root_can_be_licensed(spark):
     templates = frame(spark, "license string, text string", [("A", "alpha beta"), ("B", "gamma"), (None, "alpha")])
     found = scan_licenses(files(spark, [(1, "LICENSE", "alpha beta delta"), (2, "a/b", "")]), templates).collect()
