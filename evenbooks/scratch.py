@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,7 @@ def materialize_as_table(rows: DataFrame, compression: str | None = None) -> Dat
         rows.write.parquet(folder, compression=compression)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _own_folders[table] = folder
+    _temporary.get([]).append(table)
     return table
 
 
@@ -57,6 +60,29 @@ def discard(rows: DataFrame) -> None:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard the tables that this thread stores inside the block when it ends, also by an error.
+
+    Yields `keep`, which stores rows as a table that outlives the block, though not an enclosing one.
+    """
+    enclosing, tables = _temporary.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = materialize_as_table(rows)
+        tables.remove(table)
+        enclosing.append(table)
+        return table
+
+    token = _temporary.set(tables)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        for table in tables:
+            discard(table)
+
+
 def materialize_and_measure(
     rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = materialize
 ) -> tuple[DataFrame, int]:

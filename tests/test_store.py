@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.errors import ConcurrentWriteError
-from evenbooks.scratch import discard, materialize_as_table, new_folder, shared_folder
+from evenbooks.scratch import discard, materialize_as_table, new_folder, shared_folder, temporary_tables
 from evenbooks.sources.store import TableStore
 from evenbooks.sources.upsert import PART_ROWS, Merge
 from tests.helpers import bag, day, frame, plan_of, session_settings
@@ -132,3 +132,17 @@ def test_only_scratch_tables_can_be_discarded(spark, store):
     for table in tables:
         discard(table)
     assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_block_discards_its_own_tables_but_for_those_that_it_keeps(spark, store):
+    def exist(*tables) -> list[bool]:
+        return [store.files.exists(table.inputFiles()[0]) for table in tables]
+
+    earlier = materialize_as_table(spark.range(3))
+    with pytest.raises(OSError, match="made up"), temporary_tables():
+        with temporary_tables() as keep:
+            passing = materialize_as_table(earlier)
+            kept = keep(passing)
+        assert exist(earlier, passing, kept) == [True, False, True] and kept.count() == 3
+        raise OSError("crash made up for the test")
+    assert exist(earlier, kept) == [True, False]
