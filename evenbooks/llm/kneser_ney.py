@@ -1,15 +1,25 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman, 1998), held in sorted hash arrays."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from evenbooks.llm.arrays import combine_hashes, distinct, offsets_of, run_bounds
+from evenbooks.operators.skew import as_lookup
+from evenbooks.scratch import materialize_as_table
+
+# In a table, an n-gram is a binary value of little-endian unsigned 32-bit code points.
+POINT = np.dtype("<u4")
 
 _CHARACTERS_AT_ONCE = 1 << 20
+# The discount where too few n-grams are rare to estimate one from.
+_USUAL_DISCOUNT = 0.75
 
 
 class CharacterGrams(NamedTuple):
@@ -44,13 +54,42 @@ def character_grams(texts: Sequence[bytes], order: int) -> Iterator[CharacterGra
             pieces.append(padded[start : start + _CHARACTERS_AT_ONCE + margin])
     offsets = offsets_of([len(piece) for piece in pieces])
     for first, end in pairwise(run_bounds(offsets[:-1] // _CHARACTERS_AT_ONCE)):
-        points = np.frombuffer("".join([*pieces[first:end], "\n" * order]).encode("utf-32-le"), "<u4")
+        points = np.frombuffer("".join([*pieces[first:end], "\n" * order]).encode("utf-32-le"), POINT)
         windows = sliding_window_view(points, order)
         positions, numbers = distinct(hash_rows(windows))
         bounds = offsets[first : end + 1] - offsets[first]
         yield CharacterGrams(windows[positions], numbers, bounds[:-1], bounds[1:] - margin, np.array(owners[first:end]))
 
 
+def discounted_grams(longest: DataFrame, counts: Sequence[str], order: int) -> DataFrame:
+    """Estimate models from all n-grams of `order` characters: one per `lang` and column of `counts`.
+
+    Returns each `lang` and `gram` of every length with its `occurrences` by the first of `counts`. Each
+    of those columns now holds the discounted probability of the n-gram's last character after the
+    others, or null where it counted none. Shorter n-grams count the different characters that they follow.
+    """
+    levels = [longest.select("lang", "gram", F.col(counts[0]).alias("occurrences"), *counts)]
+    continuations = [F.count_if(F.col(name) > 0).alias(name) for name in counts]
+    for _ in range(order - 1):
+        endings = levels[-1].groupBy("lang", F.substr("gram", F.lit(POINT.itemsize + 1)).alias("gram"))
+        levels.append(endings.agg(F.sum("occurrences").alias("occurrences"), *continuations))
+    grams = materialize_as_table(reduce(DataFrame.union, levels).withColumn("width", F.octet_length("gram")))
+
+    def discount(name: str) -> Column:
+        once, twice = (F.nullif(F.count_if(F.col(name) == times), F.lit(0)) for times in (1, 2))
+        return F.coalesce(once / (once + 2 * twice), F.lit(_USUAL_DISCOUNT)).alias(f"{name}_discount")
+
+    # A context has at most one n-gram per character, which bounds the window.
+    context = Window.partitionBy("lang", F.substring("gram", 1, F.col("width") - POINT.itemsize))
+
+    def probability(name: str) -> Column:
+        discounted = F.nullif(name, F.lit(0)) - F.col(f"{name}_discount")
+        return F.try_divide(discounted, F.sum(name).over(context)).alias(name)
+
+    discounts = as_lookup(grams.groupBy("lang", "width").agg(*map(discount, counts)))
+    return grams.join(discounts, ["lang", "width"]).select("lang", "gram", "occurrences", *map(probability, counts))
+
+
 class HashArray(NamedTuple):
     """Values under sorted 64-bit hashes."""
 
@@ -58,24 +97,23 @@ class HashArray(NamedTuple):
     values: np.ndarray
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not self.hashes.size:
+            return np.full(len(hashes), default)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 
 
 class KneserNey:
-    """A character model, estimated from the counts of its distinct longest n-grams.
+    """A character model of some `discounted_grams`: from length 1 up, their code points and probabilities.
 
-    Shorter n-grams count the different characters that they follow. Below them all lies an even
-    choice among `alphabet` characters, one of which stands for all that were never seen.
+    Whatever a context does not give to its n-grams here, it holds back for shorter ones. So any may be
+    left out, and the probabilities still add up to one. Below them all lies an even choice among
+    `alphabet` characters, one of which stands for all that were never seen.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, alphabet: int):
+    def __init__(self, levels: Sequence[tuple[np.ndarray, np.ndarray]], alphabet: int):
         self.alphabet = alphabet
-        self.levels: list[tuple[HashArray, HashArray]] = []
-        while grams.shape[1]:
-            self.levels.insert(0, _level(grams, counts))
-            positions, numbers = distinct(hash_rows(grams[:, 1:]))
-            grams, counts = grams[positions, 1:], np.bincount(numbers)
+        self.levels = [_level(grams, discounted) for grams, discounted in levels]
 
 
 def probabilities(models: Sequence[KneserNey], grams: np.ndarray) -> np.ndarray:
@@ -110,15 +148,10 @@ def hash_rows(points: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _level(grams: np.ndarray, counts: np.ndarray) -> tuple[HashArray, HashArray]:
+def _level(grams: np.ndarray, discounted: np.ndarray) -> tuple[HashArray, HashArray]:
     """The discounted probability of each n-gram, and what each context holds back for shorter ones."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    discount = once / (once + 2 * twice) if once and twice else 0.75
     contexts, context_of = np.unique(hash_rows(grams[:, :-1]), return_inverse=True)
-    totals = np.bincount(context_of, counts)
+    held_back = np.maximum(1 - np.bincount(context_of, discounted), np.finfo(float).eps)
     hashes = hash_rows(grams)
     order = np.argsort(hashes)
-    return (
-        HashArray(hashes[order], ((counts - discount) / totals[context_of])[order]),
-        HashArray(contexts, discount * np.bincount(context_of) / totals),
-    )
+    return HashArray(hashes[order], discounted[order]), HashArray(contexts, held_back)

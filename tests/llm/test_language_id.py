@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from evenbooks.llm import kneser_ney, queries
-from evenbooks.llm.kneser_ney import KneserNey, character_grams, cross_entropies, probabilities
+from evenbooks.llm.kneser_ney import KneserNey, cross_entropies, probabilities
 from evenbooks.llm.language_id import fit_languages, identify_languages
 from tests.helpers import bag, plan_of
 from tests.llm.corpus import documents, prose
@@ -27,15 +27,18 @@ def textbook_probability(counts: Counter, gram: str, alphabet: int) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
-def test_probabilities_follow_the_formula_and_add_up_to_one(monkeypatch):
+def chances_of(model: KneserNey, grams: list[str]) -> np.ndarray:
+    return probabilities([model], np.array([list(map(ord, gram)) for gram in grams], np.uint32))[0]
+
+
+def test_probabilities_follow_the_formula_and_add_up_to_one(spark, monkeypatch):
     texts = [prose(random.Random(seed), 15, "abcé") for seed in range(3)] + [""]
-    (found,) = character_grams([text.upper().encode() for text in texts], 3)
-    counts = found.counts()
-    model = KneserNey(found.grams[counts > 0], counts[counts > 0], alphabet=6)
+    rows = [(0, text.upper(), "one") for text in texts] + [(1, "abba cab", "two")]
+    model = fit_languages(documents(spark, rows), order=3)["one"].model
     plain = Counter(("\n\n" + text)[at : at + 3] for text in texts for at in range(len(text)))
     for context in ("ab", "é ", "\n\n", "?a", "??"):
         grams = [context + last for last in "abcé ?"]
-        (chances,) = probabilities([model], np.array([list(map(ord, gram)) for gram in grams], np.uint32))
+        chances = chances_of(model, grams)
         assert chances == pytest.approx([textbook_probability(plain, gram, 6) for gram in grams])
         assert chances.sum() == pytest.approx(1)
 
@@ -44,6 +47,20 @@ def test_probabilities_follow_the_formula_and_add_up_to_one(monkeypatch):
     assert cross_entropies([model], [b"a", "abc écba".encode()])[:, 0] == pytest.approx([bits[0], bits.mean()])
 
 
+def test_a_bounded_model_keeps_the_probability_of_what_it_leaves_out(spark):
+    # After "a", half of the text goes on with "b", and the other half with one of ten rare letters.
+    rare = "cdefghijkl"
+    training = documents(spark, [(0, "".join(f"aba{letter}" for letter in rare) * 5000, "one")])
+    model = fit_languages(training, order=2, max_grams=4)["one"].model
+    chances = chances_of(model, [f"a{last}" for last in f"ab{rare}?"])
+    assert sum(len(discounted.hashes) for discounted, _ in model.levels) == 4
+    assert chances.sum() == pytest.approx(1)
+    assert chances[1] == pytest.approx(0.5, abs=0.05) and chances[2:-1].min() > 0.01
+
+    only_one = fit_languages(training, order=2, max_grams=1)["one"].model
+    assert chances_of(only_one, [f"a{last}" for last in f"ab{rare}?"]).sum() == pytest.approx(1)
+
+
 @pytest.mark.parametrize("max_grams", [1_000_000, 3000])
 def test_known_languages_are_named_and_all_else_is_rejected(spark, max_grams):
     draw = random.Random(0)
