@@ -6,6 +6,7 @@ that one of them would need. Above 1 the bucket is skipped; otherwise it decides
 """
 
 import math
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 from evenbooks.llm.arrays import matrix, offsets_of, ranges, run_bounds
 from evenbooks.llm.rows import is_finite
-from evenbooks.scratch import materialize_as_table
+from evenbooks.operators.skew import task_count
+from evenbooks.scratch import materialize_as_table, temporary_tables
 
 # Length classes are steps of 9%. Squared lengths are below 2^63, which bounds their number.
 _CLASSES_PER_DOUBLING = 8
 _CLASSES = 32 * _CLASSES_PER_DOUBLING
+# The most components of a block or a shard, and the fewest that make a shard worth a task.
+_MOST_COMPONENTS, _FEWEST_COMPONENTS = 1 << 22, 1 << 19
+_QUERIES_AT_ONCE = 4096
 _BUCKET_VECTORS = 1024
 _FOCUS_COORDINATES = 3
 # A product of two gathered vectors costs about as much as this many in a matrix product.
@@ -43,7 +48,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def top_products(
-    queries: DataFrame, items: DataFrame, k: int = 5, block_queries: int = 4096, shard_items: int = 8192
+    queries: DataFrame, items: DataFrame, k: int = 5, block_queries: int | None = None, shard_items: int | None = None
 ) -> DataFrame:
     """For each query, the `k` items with the highest inner product. Both are given as by `quantize`.
 
@@ -51,45 +56,68 @@ def top_products(
     searches the first shard, and then only those with items long enough to beat what it found there.
     Neither side is broadcast, and a task holds one block and one shard.
 
+    Each block shuffles the items that it reaches, so blocks take turns to bound the disk in use. Unless
+    their sizes are given, blocks and shards grow to what a task can hold, but leave no task idle.
+
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller `vec_id`, and with
     fewer than `k` items all are returned. An item with the query's id is never returned; otherwise
     repeated rows each count, as queries and as items. Missing components of a shorter vector are zero.
     If either side is empty there are no rows. Other columns are ignored.
     """
-    queries, items = _stored(queries), _stored(items)
-    per_class = np.zeros(_CLASSES, np.int64)
-    for length_class, count in items.groupBy(_length_class(F.col("length"))).count().collect():
-        per_class[length_class] = count
-    firsts = F.lit(offsets_of(per_class))
+    with temporary_tables() as keep:
+        queries, items = _stored(queries), _stored(items)
+        per_class = np.zeros(_CLASSES, np.int64)
+        n_queries, width = queries.agg(F.count("*"), F.max("width")).first()
+        classes = items.groupBy(_length_class(F.col("length"))).agg(F.count("*"), F.max("width"))
+        for length_class, count, widest in classes.collect():
+            per_class[length_class], width = count, max(width or 1, widest)
+        most, fewest = (math.ceil(components / (width or 1)) for components in (_MOST_COMPONENTS, _FEWEST_COMPONENTS))
+        shard_items = shard_items or int(np.clip(per_class.sum() // task_count(items) + 1, fewest, most))
+        blocks = max(1, math.ceil(n_queries / (block_queries or most)))
+        found = _search_blocks(queries, items, k, blocks, F.lit(offsets_of(per_class)), shard_items)
+        return reduce(DataFrame.union, [keep(_best(candidates, k)) for candidates in found])
+
+
+def _search_blocks(
+    queries: DataFrame, items: DataFrame, k: int, blocks: int, firsts: Column, shard_items: int
+) -> list[DataFrame]:
+    """Per block, its queries' candidates. `firsts` lists the number of items before each length class."""
 
     def shard_at(position: Column) -> Column:
         return F.floor(position / shard_items)
 
     own = _length_class(F.col("length"))
     items = items.withColumn("shard", shard_at(firsts[own] + F.pmod(F.xxhash64("row"), firsts[own + 1] - firsts[own])))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+    own_block = F.pmod(F.xxhash64("row"), F.lit(blocks))
+    queries = queries.withColumn("block", own_block)
 
     opening = queries.withColumns({"shard": F.lit(0).cast("long"), "least": F.lit(_NO_SCORE)})
     every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))
     longest = items.filter("shard = 0").withColumn("block", F.explode(every_block))
     found = materialize_as_table(_search(opening, longest, k))
     bars = found.groupBy("row").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
+    queries = materialize_as_table(queries.join(bars, "row", "left"))
     needed = F.when(F.col("least") > 0, F.try_divide("least", "length") * (1 - _SLACK)).otherwise(0)
     reach = F.sequence(F.lit(0), F.greatest(shard_at(firsts[_length_class(needed) + 1] - 1), F.lit(0)))
-    further = queries.join(bars, "row", "left").withColumn("shard", F.explode(reach)).filter("shard > 0")
-    further = further.withColumn("least", F.coalesce("least", F.lit(_NO_SCORE)))
-    asked_for = items.join(further.select("block", "shard").distinct(), "shard")
 
+    def candidates(block: int) -> DataFrame:
+        further = queries.filter(own_block == block).withColumn("shard", F.explode(reach)).filter("shard > 0")
+        further = further.withColumn("least", F.coalesce("least", F.lit(_NO_SCORE)))
+        asked_for = items.join(further.select("block", "shard").distinct(), "shard")
+        return found.filter(own_block == block).union(_search(further, asked_for, k))
+
+    return [candidates(block) for block in range(blocks)]
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.union(_search(further, asked_for, k)).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.filter(F.col("rank") <= k)
+    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
 def _stored(vectors: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    row = F.monotonically_increasing_id()
-    return materialize_as_table(vectors.select(row.alias("row"), "vec_id", "vector", length.alias("length")))
+    added = {"row": F.monotonically_increasing_id(), "length": length, "width": F.size("vector")}
+    return materialize_as_table(vectors.select("vec_id", "vector").withColumns(added))
 
 
 def _length_class(length: Column) -> Column:
@@ -107,14 +135,19 @@ def _search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
 def _search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (queries, items))
-    asked = _Vectors(matrix(queries["vector"].combine_chunks(), width), queries["vec_id"])
     held = _Vectors(matrix(items["vector"].combine_chunks(), width), items["vec_id"])
     longest_first = np.argsort(-held.lengths, kind="stable")
     classes = np.floor(np.log2(held.lengths[longest_first] + 1) * _CLASSES_PER_DOUBLING)
+    bounds = run_bounds(classes, np.arange(len(classes)) // _BUCKET_VECTORS)
+    buckets = [held.take(longest_first[start:stop]) for start, stop in pairwise(bounds)]
+    parts = [queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(queries) or 1, _QUERIES_AT_ONCE)]
+    return pa.concat_tables(_search_buckets(part, buckets, width, k) for part in parts)
+
 
+def _search_buckets(queries: pa.Table, buckets: list["_Vectors"], width: int, k: int) -> pa.Table:
+    asked = _Vectors(matrix(queries["vector"].combine_chunks(), width), queries["vec_id"])
     least, best = queries["least"].to_numpy().copy(), np.zeros((3, 0), np.int64)
-    for start, stop in pairwise(run_bounds(classes, np.arange(len(classes)) // _BUCKET_VECTORS)):
-        bucket = held.take(longest_first[start:stop])
+    for bucket in buckets:
         query, item = _candidates(asked, bucket, least, k)
         scores = np.einsum("ij,ij->i", asked.values[query], bucket.values[item])
         best = np.hstack([best, np.stack([query, bucket.ids[item], scores])[:, scores >= least[query]]])
