@@ -1,6 +1,6 @@
 """Finding near-duplicate embeddings with multiprobe cross-polytope hashing."""
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from evenbooks.llm.rows import is_finite
 from evenbooks.llm.tiles import TILE, into_tiles, spanning_links
 from evenbooks.operators.graphs import connected_components
 from evenbooks.operators.skew import as_lookup
-from evenbooks.scratch import materialize_as_table
+from evenbooks.scratch import materialize_as_table, temporary_tables
 
 _HASHED_AT_ONCE = 256
 
@@ -26,6 +26,7 @@ def near_duplicate_vectors(
     probes: int = 8,
     seed: int = 0,
     block_vectors: int = 768,
+    tables_at_once: int = 3,
 ) -> DataFrame:
     """Link the vectors in `embedding` whose cosine is at least `threshold`, and group them by their links.
 
@@ -34,6 +35,9 @@ def near_duplicate_vectors(
     in double precision, so no link is below the threshold. Equal vectors are searched as one, a cell
     of over `block_vectors` is spread over tasks, and pairs are counted there but never listed.
 
+    Each table shuffles the vectors once, and a billion vectors need about 70 tables. They are searched
+    `tables_at_once`, which bounds the disk in use and has no effect on the result.
+
     Returns for each row `vec_id`, `n_links` (other rows linked directly), `component_id` (the least id
     that links lead to, its own included) and `kept` (its id is that one).
 
@@ -46,15 +50,45 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", F.when(is_usable, digest).alias("digest"))
     counted = rows.dropna(subset="digest").groupBy("digest", "embedding")
     counted = counted.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
-    vectors = materialize_as_table(counted.withColumn("node", F.monotonically_increasing_id()))
+    with temporary_tables():
+        vectors = materialize_as_table(counted.withColumn("node", F.monotonically_increasing_id()))
+        size, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        index = CrossPolytopeTables.tuned(dimension or 1, size, threshold, recall, probes, seed)
+        passes = [slice(first, first + tables_at_once) for first in range(0, index.tables, tables_at_once)]
+        found = [_search(_in_cells(vectors, index, tables), index, threshold, block_vectors) for tables in passes]
+        results = as_lookup(_linked(vectors, reduce(DataFrame.union, found)))
+
+    component_id = F.coalesce("component_id", "vec_id")
+    return rows.join(results, "digest", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
+
+
+def _in_cells(vectors: DataFrame, index: CrossPolytopeTables, tables: slice) -> DataFrame:
+    """Each vector once for each of the `tables`, with its cell as `group`."""
+
+    def cells_of(embeddings: pa.Array) -> pa.Array:
+        parts = [embeddings[start : start + _HASHED_AT_ONCE] for start in range(0, len(embeddings), _HASHED_AT_ONCE)]
+        cells = np.concatenate([index.cells(unit_rows(_scaled(part, index.width)), tables).T for part in parts])
+        return list_array(cells.ravel(), np.arange(len(embeddings) + 1) * cells.shape[1])
+
+    cells = F.arrow_udf(cells_of, "array<long>")("embedding")
+    return vectors.select("node", "copies", "embedding", F.explode(cells).alias("group"))
 
-    size, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    index = CrossPolytopeTables.tuned(dimension or 1, size, threshold, recall, probes, seed)
-    tiled = into_tiles(_in_cells(vectors, index), block_vectors, F.lit(1), F.lit(False))
+
+def _search(members: DataFrame, index: CrossPolytopeTables, threshold: float, block_vectors: int) -> DataFrame:
+    """Search the cells of the members. Storing what is found frees their shuffle for the next pass."""
+    tiled = into_tiles(members, block_vectors, F.lit(1), F.lit(False))
     ordered = tiled.repartition(*TILE).sortWithinPartitions(*TILE)
     search = partial(_search_tiles, index=index, threshold=threshold)
-    found = materialize_as_table(ordered.mapInArrow(search, "node long, links long, target long"))
+    return materialize_as_table(ordered.mapInArrow(search, "node long, links long, target long"))
+
 
+def _linked(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """The `digest`, `n_links` and `component_id` of each vector that has a link or a copy."""
     ties = found.filter("node != target").select(F.col("node").alias("source"), "target").distinct()
     nodes = (
         vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -68,27 +102,7 @@ def near_duplicate_vectors(
     )
     linked = materialize_as_table(nodes.filter("n_links > 0"))
     least = as_lookup(linked.groupBy("component").agg(F.min("least_id").alias("component_id")))
-    results = as_lookup(linked.join(least, "component").select("digest", "n_links", "component_id"))
-    component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(results, "digest", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-    )
-
-
-def _in_cells(vectors: DataFrame, index: CrossPolytopeTables) -> DataFrame:
-    """Each vector once per table, with its cell as `group`."""
-
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        parts = [embeddings[start : start + _HASHED_AT_ONCE] for start in range(0, len(embeddings), _HASHED_AT_ONCE)]
-        cells = np.concatenate([index.cells(unit_rows(_scaled(part, index.width))).T for part in parts])
-        return list_array(cells.ravel(), np.arange(len(embeddings) + 1) * index.tables)
-
-    cells = F.arrow_udf(cells_of, "array<long>")("embedding")
-    hashed = materialize_as_table(vectors.select("node", "copies", "embedding", cells.alias("cells")))
-    return hashed.select("node", "copies", "embedding", F.explode("cells").alias("group"))
+    return linked.join(least, "component").select("digest", "n_links", "component_id")
 
 
 def _scaled(embeddings: pa.Array, width: int) -> np.ndarray:

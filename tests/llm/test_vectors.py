@@ -37,8 +37,8 @@ def test_pairs_at_the_threshold_are_found_at_any_size(vectors):
     assert collide(*index.hashes(units), *index.hashes(at_cosine(rng, units, 0.9))).any(axis=0).mean() >= 0.97
 
 
-@pytest.mark.parametrize("block_vectors", [768, 100])
-def test_links_and_groups_equal_those_of_all_pairs(spark, block_vectors):
+@pytest.mark.parametrize("sizes", [{}, {"block_vectors": 100, "tables_at_once": 50}], ids=["passes", "tiles"])
+def test_links_and_groups_equal_those_of_all_pairs(spark, sizes):
     rng = np.random.default_rng(2)
     loose = unit_rows(rng.normal(size=(800, 48)))
     near = [at_cosine(rng, loose[:50], 0.901), at_cosine(rng, loose[50:100], 0.899) * 5, loose[[200] * 5]]
@@ -52,7 +52,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block_vectors):
     extreme = [(6000, [1e300, 1e300]), (6001, [1e-300, 1e-300])]
     expected += [(i, 0, i, True) for i, _ in lonely] + [(6000, 1, 6000, True), (6001, 1, 6000, False)]
     rows = embeddings(spark, [*zip(ids, vectors.tolist()), *lonely, *extreme])
-    assert_same_rows(bag(near_duplicate_vectors(rows, recall=1 - 1e-7, block_vectors=block_vectors)), Counter(expected))
+    assert_same_rows(bag(near_duplicate_vectors(rows, recall=1 - 1e-7, **sizes)), Counter(expected))
 
 
 def best_products(queries: list[tuple], items: list[tuple], k: int) -> Counter:
@@ -86,6 +86,7 @@ def test_coordinates_prune_where_neighbours_are_close(monkeypatch):
         return result
 
     monkeypatch.setattr(top_k, "_prune_by_coordinates", watched)
+    monkeypatch.setattr(top_k, "_QUERIES_AT_ONCE", 16)
     rng = np.random.default_rng(4)
     vectors = (unit_rows(rng.normal(size=(5000, 3))) * rng.uniform(990, 1000, (5000, 1))).astype(int).tolist()
     items = pa.table({"row": range(5000), "vec_id": range(5000), "vector": vectors, "least": [-(10**9)] * 5000})
