@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.llm import language_id, minhash, mixing, packing, queries, substrings, tokens
-from evenbooks.scratch import discard, materialize_as_table
+from evenbooks.scratch import discard, temporary_tables
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,10 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
+    """Apply the stages to the folder's `documents`, storing each result in the shared folder.
+
+    Once a result is stored, the one before it and the stage's own tables are deleted.
+    """
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, materialize_as_table(stage(spark, docs, sf_dir))
+        with temporary_tables() as keep:
+            previous, docs = docs, keep(stage(spark, docs, sf_dir))
         discard(previous)
     return docs
 

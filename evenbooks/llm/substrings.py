@@ -17,7 +17,7 @@ from evenbooks.llm.arrays import Batches, distinct, flat_bytes, ranges, run_boun
 from evenbooks.llm.rows import KEY, attach, document_key, limit_batches, text_bytes
 from evenbooks.llm.suffix_array import anchor_runs, repeated_windows
 from evenbooks.operators.skew import as_lookup
-from evenbooks.scratch import materialize_as_table
+from evenbooks.scratch import materialize_as_table, temporary_tables
 
 _ANCHOR_BYTES = 64
 # Both keep a task's arrays within the processor's cache.
@@ -57,15 +57,15 @@ def remove_repeats(
         """The starts and stops, in turn, of the ranges of windows between those of `edges`."""
         return F.concat(F.array(F.lit(0)), F.coalesce(edges, F.array()), F.array(windows))
 
-    cleared = materialize_as_table(_edges(_ranges_with_lone_anchors(texts, window, width)))
-    stretches = _stretches(attach(texts, cleared).withColumn("edges", other_ranges("edges")), window)
-    passages = _anchored(stretches, window, width, anchor_passages)
-    shards = _counted(passages.repartition("anchor")).sortWithinPartitions("anchor")
-    unique = _edges(shards.mapInArrow(partial(_unique_ranges, window=window), _RANGE)).union(cleared)
-    merged = unique.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("spans"))
+    with temporary_tables() as keep:
+        cleared = materialize_as_table(_edges(_ranges_with_lone_anchors(texts, window, width)))
+        stretches = _stretches(attach(texts, cleared).withColumn("edges", other_ranges("edges")), window)
+        passages = _anchored(stretches, window, width, anchor_passages)
+        shards = _counted(passages.repartition("anchor")).sortWithinPartitions("anchor")
+        unique = _edges(shards.mapInArrow(partial(_unique_ranges, window=window), _RANGE)).union(cleared)
+        merged = keep(unique.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("spans")))
     is_untouched = F.equal_null("spans", F.array(F.lit(0), windows)) | (windows == 0)
-    marked = attach(docs, materialize_as_table(merged))
-    marked = marked.withColumn("spans", F.when(~is_untouched, other_ranges("spans")))
+    marked = attach(docs, merged).withColumn("spans", F.when(~is_untouched, other_ranges("spans")))
 
     def remove(texts: pa.Array, edges: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), edges.to_pylist())

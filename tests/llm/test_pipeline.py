@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
+from evenbooks.scratch import shared_folder
 from tests.llm.corpus import documents, prose
 from tests.llm.test_tokens import library_ids
 
@@ -37,6 +39,9 @@ def test_the_stages_in_turn(spark, tmp_path):
     assert sum(piece.length for piece in pieces) == sum(map(len, library_ids([row.text for row in mixed], 0)))
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_result_stays_stored(spark, tmp_path):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("table-*"))
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(shared.glob("table-*")) - earlier) == 1
