@@ -1,5 +1,9 @@
 """Finding each file's licence: in its own notice, or else in the nearest licence file above it."""
 
+import math
+from collections import Counter
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,11 @@ _HEADER_GAP = 5
 # A licence file's title is its first line with a letter, or its first two.
 _TITLES = (r"\A\P{L}*+[^\n]*+", r"\A(?:\P{L}*+[^\n]*+){2}")
 _CLEAR_TITLE = 0.95
+# A window is picked for its fit, so it needs most of what identifies a template: "all rights to" is no notice.
+_WINDOW_SHARE = 2 / 3
+
+_PASSAGE = ["notice", "passage", "kind"]
+_TEMPLATE = ["license", "template"]
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.5) -> DataFrame:
@@ -28,6 +37,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
 
     Each legal sentence of a whole text, each run of them (a header) and each licence file is compared
     with the `templates` (`license`, `text`) by the cosine of TF-IDF vectors over words and word pairs.
+    So is every window of a template's length in and around a header, which finds a notice inside a longer
+    sentence or across lines. IDF is counted over the whole texts of all files, so similarities depend on
+    the corpus. Wording that all licences share, such as "licensed under the", makes no match by itself.
+
     A licence file whose title is a template has that licence, whichever others it cites or bundles.
     Else, of a file's matches from `min_similarity` up, the one that explains the most text decides; ties
     go to the last name. A file without a match inherits from the nearest directory, its own first, that
@@ -47,16 +60,13 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
         "text",
     )
     # Millions of files share a header, so files are known by a digest of their notices from here on.
-    notice = F.when(F.size("passages") > 0, F.md5(F.to_json(F.struct("titles", "passages"))))
+    notice = F.when(F.size("passages") > 0, F.md5(F.to_json(F.struct("titles", "passages", "contexts"))))
     stored = materialize_as_table(_with_passages(located).withColumn("notice", notice))
-    notices = (
-        stored.dropna(subset="notice")
-        .withColumn("n_titles", F.size("titles"))
-        .select("notice", "n_titles", F.posexplode(F.concat("titles", "passages")).alias("passage", "text"))
-        .select("notice", "passage", (F.col("passage") < F.col("n_titles")).alias("is_title"), "text")
-    )
+    passages = materialize_as_table(_distinct_passages(stored))
     templates = standard_templates(files.sparkSession) if templates is None else templates
-    matches = as_lookup(_best_matches(notices.distinct(), templates, min_similarity))
+    templates = templates.select("license", F.xxhash64("text").alias("template"), _words()).dropna().distinct()
+    rarities = _rarities(passages.select("words").union(templates.select("words")), files, stored.count())
+    matches = as_lookup(_best_matches(passages, _template_terms(templates, rarities), rarities, min_similarity))
 
     named = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     finding = F.when(named.isNotNull(), F.struct("similarity", named.alias("license"), "path"))
@@ -74,80 +84,176 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Replace `text` by a licence file's `titles`, and by `passages`: legal sentences, headers, a licence file."""
+    """Replace `text` by a licence file's `titles`, by `passages`, and by the `contexts` to search in windows.
+
+    Passages are legal sentences, headers and a licence file. A context is a header with the sentences around it.
+    """
     legal, sentences = F.col("legal"), F.col("sentences")
 
     def is_alone(index: Column, neighbour: int) -> Column:
         return F.coalesce(F.abs(F.get(legal, index + neighbour) - legal[index]) > _HEADER_GAP, F.lit(True))
 
+    def headers(margin: int) -> Column:
+        return F.zip_with(
+            F.transform(F.filter(legal, lambda _, at: is_alone(at, -1)), lambda at: F.greatest(at - margin, F.lit(0))),
+            F.filter(legal, lambda _, at: is_alone(at, 1)),
+            lambda first, last: F.array_join(F.slice(sentences, first + 1, last + margin - first + 1), " "),
+        )
+
     positions = F.transform(sentences, lambda sentence, index: F.when(sentence.rlike(_LEGAL_WORD), index))
-    headers = F.zip_with(
-        F.filter(legal, lambda _, index: is_alone(index, -1)),
-        F.filter(legal, lambda _, index: is_alone(index, 1)),
-        lambda first, last: F.array_join(F.slice(sentences, first + 1, last - first + 1), " "),
-    )
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
     titles = [F.when(F.col("is_license_file"), F.regexp_extract("text", title, 0)) for title in _TITLES]
     return (
         files.withColumn("titles", F.array_compact(F.array(*titles)))
         .withColumn("sentences", F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", _SENTENCE_END)))
         .withColumn("legal", F.coalesce(F.array_compact(positions), F.array()))
-        .withColumn("passages", F.concat(F.transform(legal, lambda at: sentences[at]), headers, whole))
+        .withColumn("passages", F.concat(F.transform(legal, lambda at: sentences[at]), headers(0), whole))
         .withColumn("passages", F.array_distinct("passages"))
+        .withColumn("contexts", F.array_distinct(headers(_HEADER_GAP // 2)))
         .drop("text", "sentences", "legal")
     )
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """In place of `text`, each `term` with its damped frequency `tf`. Versions 2 and 2.0 are one word."""
-    keys = texts.drop("text").columns
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    words = F.col("words")
-    pairs = F.array_compact(F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1))))
+def _distinct_passages(files: DataFrame) -> DataFrame:
+    """Once per `notice`, each numbered `passage` with its `kind` and its `words`."""
+    at = F.col("passage") - F.col("n_titles")
+    kind = F.when(at < 0, "title").when(at < F.col("n_passages"), "whole").otherwise("context")
+    texts = F.posexplode(F.concat("titles", "passages", "contexts")).alias("passage", "text")
     return (
-        texts.withColumn("words", F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0))
-        .select(*keys, F.explode(F.concat(words, pairs)).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
+        files.dropna(subset="notice")
+        .withColumns({"n_titles": F.size("titles"), "n_passages": F.size("passages")})
+        .select("notice", "n_titles", "n_passages", texts)
+        .select("notice", "passage", kind.alias("kind"), "text")
+        .distinct()
+        .select(*_PASSAGE, _words())
     )
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Each `notice` with its `license` and `similarity`. Rarity is measured among the templates."""
-    templates = templates.select("license", F.xxhash64("text").alias("template"), "text").dropna().distinct()
-    # A term that no template has counts like the rarest.
-    highest_idf = F.log(F.lit(templates.count() + 1))
-    idf = highest_idf - F.log(F.count("*").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.coalesce("idf", highest_idf)
-    unit_weight = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
-    index = (
-        _term_frequencies(templates.repartition(1))
-        .withColumn("idf", idf)
-        .withColumn("posting", F.struct("license", "template", unit_weight.alias("template_weight")))
-        .groupBy("term", "idf")
-        .agg(F.collect_list("posting").alias("postings"))
+def _words() -> Column:
+    """The `words` of `text`. Versions 2 and 2.0 are one word."""
+    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"\.(?<=\d\.)0\b", "")
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0).alias("words")
+
+
+def _terms() -> Column:
+    """The `words` and their pairs."""
+    words = F.col("words")
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.concat(words, F.transform(firsts, lambda word, index: F.concat(word, F.lit(" "), words[index + 1])))
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """In place of `words`, each `term` with its damped frequency `tf`."""
+    keys = texts.drop("words").columns
+    terms = texts.select(*keys, F.explode(_terms()).alias("term"))
+    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+
+
+def _rarities(texts: DataFrame, files: DataFrame, n_files: int) -> DataFrame:
+    """Each `term` in the `words` of some texts, with its `idf` among the whole texts of all files."""
+    term = F.explode(F.array_distinct(_terms())).alias("term")
+    wanted = as_lookup(texts.select(term).distinct())
+    counts = files.select(_words()).select(term).groupBy("term").count().join(wanted, "term", "semi")
+    # Smoothed, so that a notice which every file carries still has weight.
+    idf = 1 + F.log((n_files + 1) / (F.sum("count") + 1))
+    return as_lookup(counts.union(wanted.withColumn("count", F.lit(0))).groupBy("term").agg(idf.alias("idf")))
+
+
+def _template_terms(templates: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Each template's terms, with their `template_weight` in its unit vector and their `share` of its identity.
+
+    Shares add up to one. The fewer licences use a term, the larger its share; "licensed under" has next to none.
+    """
+    template = Window.partitionBy(*_TEMPLATE)
+    users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    telling = F.log((templates.select("license").distinct().count() + 1) / users) ** 2
+    weight = F.col("tf") * F.col("idf")
+    return materialize_as_table(
+        _term_frequencies(templates.withColumn("length", F.size("words")).repartition(1))
+        .join(rarities, "term")
+        .withColumn("share", telling)
+        .withColumn("share", F.col("share") / F.sum("share").over(template))
+        .withColumn("template_weight", weight / F.sqrt(F.sum(weight**2).over(template)))
     )
 
-    passage = ("notice", "passage", "is_title")
+
+def _best_matches(passages: DataFrame, known: DataFrame, rarities: DataFrame, min_similarity: float) -> DataFrame:
+    """Each `notice` with its `license` and `similarity`, given the `known` terms of the templates."""
+    posting = F.struct(*_TEMPLATE, "template_weight", "share")
+    index = as_lookup(known.groupBy("term").agg(F.collect_list(posting).alias("postings")))
     # Dealt out as texts, a passage's many terms stay in one task through all the steps below.
-    terms = _term_frequencies(passages.repartition(*passage)).join(as_lookup(index), "term", "left")
-    terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*passage))))
+    terms = _term_frequencies(passages.repartition(*_PASSAGE)).join(rarities, "term")
+    weight = F.col("tf") * F.col("idf")
     similarity = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
-    is_clear_title = F.col("is_title") & (F.col("match.similarity") >= _CLEAR_TITLE)
+    is_context = F.col("kind") == "context"
+    # Shares are squared weights, so their root compares with a cosine.
+    is_match = F.least("similarity", F.sqrt("share")) >= min_similarity
+    scored = materialize_as_table(
+        terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*_PASSAGE))))
+        .join(index, "term")
+        .select(*_PASSAGE, "weight", F.inline("postings"))
+        .groupBy(*_PASSAGE, *_TEMPLATE)
+        .agg(similarity.alias("similarity"), F.count("*").alias("terms"), F.sum("share").alias("share"))
+        # No window has more of a template than its whole context.
+        .filter(F.when(is_context, F.col("share") >= _WINDOW_SHARE).otherwise(is_match))
+    )
+
+    match = F.struct("similarity", "license", "terms")
+    whole = scored.filter(~is_context).groupBy(*_PASSAGE).agg(F.max(match).alias("match"))
+    windows = _window_matches(scored.filter(is_context), passages, known, rarities, min_similarity)
+    is_clear_title = (F.col("kind") == "title") & (F.col("match.similarity") >= _CLEAR_TITLE)
     explained = F.col("match.similarity") * F.col("match.terms")
     return (
-        terms.select(*passage, "weight", F.inline("postings"))
-        .groupBy(*passage, "license", "template")
-        .agg(F.struct(similarity.alias("similarity"), "license", F.count("*").alias("terms")).alias("match"))
-        .filter(F.col("match.similarity") >= min_similarity)
-        .groupBy(*passage)
-        .agg(F.max("match").alias("match"))
+        whole.union(windows.select(*_PASSAGE, match))
         .groupBy("notice")
         .agg(F.max_by("match", F.struct(is_clear_title, explained, "match")).alias("match"))
         .select("notice", "match.license", "match.similarity")
     )
 
 
+def _window_matches(
+    candidates: DataFrame, passages: DataFrame, known: DataFrame, rarities: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Of some pairs of a passage and a template, those with a matching window, and its `similarity` and `terms`."""
+
+    def by_term(value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("term", value))).alias(value)
+
+    contexts = passages.join(candidates, _PASSAGE, "semi").repartition(*_PASSAGE)
+    idfs = _term_frequencies(contexts).join(rarities, "term").groupBy(*_PASSAGE).agg(by_term("idf"))
+    vectors = known.groupBy(*_TEMPLATE, "length").agg(by_term("template_weight"), by_term("share"))
+    # The mark keeps the optimizer from searching a second time for the filter on the result.
+    search = F.udf(_best_window, "similarity double, terms long", useArrow=False).asNondeterministic()
+    found = search("words", "idf", "length", "template_weight", "share", F.lit(min_similarity))
+    pairs = contexts.join(idfs, _PASSAGE).join(candidates.select(*_PASSAGE, *_TEMPLATE), _PASSAGE)
+    searched = pairs.join(vectors, _TEMPLATE).withColumn("found", found)
+    return searched.dropna(subset="found").select(*_PASSAGE, "license", "found.*")
+
+
+def _best_window(
+    words: list[str], idf: dict, length: int, template: dict, shares: dict, min_similarity: float
+) -> tuple[float, int] | None:
+    """The highest cosine of any `length` consecutive words that match a template, and the terms they share."""
+    counts, matches = Counter(), []
+    product = squares = share = shared = 0
+    pairs = [" ".join(pair) for pair in pairwise(words)]
+    for end, word in enumerate(words):
+        changes = [(word, 1), (pairs[end - 1], 1)] if end else [(word, 1)]
+        if end >= length:
+            changes += [(words[end - length], -1), (pairs[end - length], -1)]
+        for term, step in changes:
+            before, after = (n and (1 + math.log(n)) * idf[term] for n in (counts[term], counts[term] + step))
+            counts[term] += step
+            squares += after**2 - before**2
+            if term in template:
+                product += (after - before) * template[term]
+                if not (before and after):
+                    share, shared = share + step * shares[term], shared + step
+        if end + 1 >= min(length, len(words)) and share >= _WINDOW_SHARE:
+            matches.append((round(product / math.sqrt(squares), 6), shared))
+    return max((match for match in matches if match[0] >= min_similarity), default=None)
+
+
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
     """For each `directory`, what it has `inherited`: the best finding of the deepest licensed ancestor."""
     licensed = scanned.filter("is_license_file").groupBy(F.col("directory").alias("ancestor"))

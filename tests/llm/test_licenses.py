@@ -1,5 +1,6 @@
 """Licences of a small tree of files, which are made up for the test."""
 
+import math
 import textwrap
 from collections import Counter
 
@@ -77,5 +78,37 @@ def test_similarity_is_the_cosine_and_the_root_can_be_licensed(spark):
     assert {row.doc_id: (row.license, row.origin) for row in found} == {1: ("A", "own"), 2: ("A", "inherited")}
 
 
+def test_a_notice_is_found_inside_a_sentence_and_legal_prose_is_none(spark):
+    source = "This source code is licensed under the MIT license found in the{}LICENSE file in the root directory."
+    filler = "the quick brown fox jumps over seven lazy dogs near an old mill"
+    texts = [
+        (source.format(" "), "MIT"),
+        (source.format("\n * "), "MIT"),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        ("Photo by Jane Doe, licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        (f"{filler} (CC BY-NC-SA 4.0) {filler}", "CC-BY-NC-SA-4.0"),
+        (f"{filler}, licensed under the Apache License, Version 2.0, {filler}", "Apache-2.0"),
+        (f"# {filler} under the GNU Lesser General Public License,\n# version 2.1, {filler}", "LGPL-2.1"),
+        ("The old king gave up all rights to the throne and left.", None),
+        ("She wrote software at the MIT media lab before she got her driving license.", None),
+        ("He gave a talk about the Python Software Foundation last spring.", None),
+        ("This project is licensed under the Frobnicator License - see the LICENSE file for details.", None),
+        ("License", None),
+    ]
+    rows = [(n, f"p/{n}.txt", text) for n, (text, _) in enumerate(texts)]
+    found = scan_licenses(files(spark, [*rows, (-1, "p/LICENSE", "ISC License")])).filter("doc_id >= 0")
+    expected = [(n, name or "ISC", "own" if name else "inherited") for n, (_, name) in enumerate(texts)]
+    assert_same_rows(bag(found, "doc_id", "license", "origin"), Counter(expected))
+
+
+def test_words_that_many_files_use_weigh_less(spark):
+    templates = frame(spark, "license string, text string", [("A", "alpha beta")])
+    rows = [(0, "LICENSE", "alpha beta delta"), *[(n, None, "delta delta") for n in range(1, 9)]]
+    found = scan_licenses(files(spark, rows), templates).filter("doc_id = 0").first()
+    # Four terms occur in one file of nine. "delta" occurs in all, which gives it the weight 1.
+    rare = 1 + math.log(10 / 2)
+    assert found.similarity == pytest.approx(rare * (3 / (4 * rare**2 + 1)) ** 0.5, abs=1e-6)
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licenses(files(spark, [])).collect() == []
