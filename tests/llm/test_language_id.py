@@ -53,7 +53,7 @@ def test_a_bounded_model_keeps_the_probability_of_what_it_leaves_out(spark):
     training = documents(spark, [(0, "".join(f"aba{letter}" for letter in rare) * 5000, "one")])
     model = fit_languages(training, order=2, max_grams=4)["one"].model
     chances = chances_of(model, [f"a{last}" for last in f"ab{rare}?"])
-    assert sum(len(discounted.hashes) for discounted, _ in model.levels) == 4
+    assert [len(discounted.hashes) for discounted, _ in model.levels] == [len(f"ab{rare}"), 4]
     assert chances.sum() == pytest.approx(1)
     assert chances[1] == pytest.approx(0.5, abs=0.05) and chances[2:-1].min() > 0.01
 
@@ -61,6 +61,13 @@ def test_a_bounded_model_keeps_the_probability_of_what_it_leaves_out(spark):
     assert chances_of(only_one, [f"a{last}" for last in f"ab{rare}?"]).sum() == pytest.approx(1)
 
 
+def test_bounded_models_use_all_their_room_and_keep_every_character(spark):
+    rows = [(0, "xy" * 50, "small"), (1, "abcdefghijklmnop" * 50 + "é", "large")]
+    languages = fit_languages(documents(spark, rows), order=2, max_grams=14)
+    sizes = {name: [len(kept.hashes) for kept, _ in language.model.levels] for name, language in languages.items()}
+    assert sizes == {"small": [2, 3], "large": [17, 11]}
+
+
 @pytest.mark.parametrize("max_grams", [1_000_000, 3000])
 def test_known_languages_are_named_and_all_else_is_rejected(spark, max_grams):
     draw = random.Random(0)
