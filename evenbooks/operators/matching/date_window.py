@@ -3,8 +3,9 @@
 The result is that of going through all possible pairs in order of distance, line id, ledger date and
 ledger order, and taking each pair whose lines are both free. Listing those pairs would be quadratic
 for a common amount, so the distances are settled in turn. Lines of the same day pair by rank. Of each
-day's surplus, only as many ids as the neighbouring days have room for go on, and one sweep along the
-calendar settles them, however far a displacement travels.
+day's surplus, only as many ids as the neighbouring days have room for go on. The calendar is cut into
+runs of days that no possible pair connects. Where only one day of a run has surplus lines, they too pair
+by rank. Where several days compete, one sweep along the run settles them, however far a displacement travels.
 """
 
 import math
@@ -16,7 +17,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.operators.skew import as_lookup, numbered, per_group
@@ -24,6 +25,7 @@ from evenbooks.scratch import materialize
 
 _GROUP = ["amount", "account"]
 _DAY = [*_GROUP, "posting_date"]
+_RUN = [*_GROUP, "run"]
 _PAIR = pa.struct([("line_id", pa.int64()), ("gl_day", pa.int32()), ("gl_place", pa.int64())])
 _PAIRS_PER_BATCH = 10_000
 
@@ -38,14 +40,14 @@ def bank_match_date_window(statement: DataFrame, ledger: DataFrame, max_days: in
 def pair_nearest_dates(statement: DataFrame, ledger: DataFrame, ledger_order: list[str], max_days: int) -> DataFrame:
     """One row per pair. Of one day's equal ledger rows, those first by `ledger_order` pair first."""
     ours, theirs = statement.select(*_DAY, "line_id"), ledger.select(*_DAY, *ledger_order)
-    days = as_lookup(_daily_counts(ours, theirs, max_days))
+    days = as_lookup(_with_runs(_daily_counts(ours, theirs, max_days), max_days))
     place, offered = F.col("place"), F.col("offered")
     lines = materialize(_placed(ours, ["line_id"]).join(days, _DAY).filter(place < offered + F.col("room_nearby")))
 
-    surplus = lines.filter(place >= offered).unionByName(days.filter("offered > asked"), allowMissingColumns=True)
-    calendar = surplus.select(*_GROUP, F.unix_date("posting_date").alias("day"), "line_id", "asked", "offered")
-    in_order = calendar.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "day", "line_id")
-    moved = in_order.mapInArrow(partial(_sweep, max_days=max_days), "line_id long, gl_day int, gl_place long")
+    surplus, rooms = lines.filter(place >= offered), days.filter("offered > asked")
+    alone, contested = F.col("asking_days") == 1, F.col("asking_days") > 1
+    ranked = _move_by_rank(surplus.filter(alone), rooms.filter(alone))
+    moved = ranked.unionByName(_move_by_sweep(surplus.filter(contested), rooms.filter(contested), max_days))
 
     chosen = lines.join(moved, "line_id", "left").select(
         "line_id",
@@ -73,6 +75,47 @@ def _daily_counts(statement: DataFrame, ledger: DataFrame, max_days: int) -> Dat
     return days.withColumns({"room_nearby": room, "is_live": is_live}).filter("is_live").drop("is_live")
 
 
+def _with_runs(days: DataFrame, max_days: int) -> DataFrame:
+    """Add each day's `run`, the number of `asking_days` with surplus lines in it, and the `first_asking` of them.
+
+    A new run starts wherever no day's surplus lines reach across to another day's spare ledger lines.
+    """
+    day = F.unix_date("posting_date")
+    asking, offering = F.when(F.col("asked") > F.col("offered"), day), F.when(F.col("offered") > F.col("asked"), day)
+    calendar, run = Window.partitionBy(*_GROUP).orderBy(day), Window.partitionBy(*_RUN)
+
+    def reaches(earlier: Column, later: Column) -> Column:
+        last = F.max(earlier).over(calendar.rowsBetween(Window.unboundedPreceding, -1))
+        return F.min(later).over(calendar.rangeBetween(0, max_days)) - last <= max_days
+
+    return (
+        days.withColumn("run", F.when(reaches(asking, offering) | reaches(offering, asking), 0).otherwise(1))
+        .withColumn("run", F.sum("run").over(calendar))
+        .withColumns({"asking_days": F.count(asking).over(run), "first_asking": F.min(asking).over(run)})
+    )
+
+
+def _move_by_rank(surplus: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Where one day asks, its lines fill the spare ledger places in order: nearest days first, then earlier."""
+    day, room = F.unix_date("posting_date"), F.col("offered") - F.col("asked")
+    stop = F.sum(room).over(Window.partitionBy(*_RUN).orderBy(F.abs(day - F.col("first_asking")), day))
+    spans = rooms.withColumns({"gl_day": day, "first_free": F.col("asked"), "start": stop - room, "stop": stop})
+    rank = F.col("place") - F.col("offered")
+    return (
+        surplus.join(as_lookup(spans.select(*_RUN, "gl_day", "first_free", "start", "stop")), _RUN)
+        .filter((rank >= F.col("start")) & (rank < F.col("stop")))
+        .select("line_id", "gl_day", (F.col("first_free") + rank - F.col("start")).alias("gl_place"))
+    )
+
+
+def _move_by_sweep(surplus: DataFrame, rooms: DataFrame, max_days: int) -> DataFrame:
+    """Where several days ask, what each gets depends on the ids of the others, so one task settles a run."""
+    rows = surplus.unionByName(rooms, allowMissingColumns=True)
+    calendar = rows.select(*_RUN, F.unix_date("posting_date").alias("day"), "line_id", "asked", "offered")
+    in_order = calendar.repartition(*_RUN).sortWithinPartitions(*_RUN, "day", "line_id")
+    return in_order.mapInArrow(partial(_sweep, max_days=max_days), "line_id long, gl_day int, gl_place long")
+
+
 class _Day(NamedTuple):
     """One day's statement lines and ledger places that are still free, and the pairs of its places."""
 
@@ -84,7 +127,7 @@ class _Day(NamedTuple):
 
 def _sweep(batches: Iterator[pa.RecordBatch], max_days: int) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    groups = (_days(group) for _, group in groupby(rows, itemgetter(*_GROUP)))
+    groups = (_days(group) for _, group in groupby(rows, itemgetter(*_RUN)))
     pairs = (pair for days in groups for day in reduce(_settle, range(1, max_days + 1), days) for pair in day.pairs)
     while found := list(islice(pairs, _PAIRS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(found, _PAIR))

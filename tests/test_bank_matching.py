@@ -9,12 +9,12 @@ from typing import NamedTuple
 import pytest
 
 from evenbooks.operators.bank import recon_bank, statement_quarantine
-from evenbooks.operators.matching import typos
+from evenbooks.operators.matching import date_window, typos
 from evenbooks.operators.matching.date_window import bank_match_date_window
 from evenbooks.operators.matching.subsets import bank_match_subsets
 from evenbooks.operators.matching.typos import bank_match_similar_reference, similar_references
 from evenbooks.queries import bank as queries
-from tests.helpers import assert_same_rows, bag, day, frame, money
+from tests.helpers import assert_same_rows, bag, day, frame, money, session_settings
 
 SHARED = "account string, posting_date date, reference string, amount decimal(18,2)"
 STATEMENT, LEDGER = f"{SHARED}, line_id long", f"{SHARED}, document_number string"
@@ -113,6 +113,28 @@ def test_a_displacement_travels_through_a_whole_year(spark):
     assert_same_rows(bag(pairs), greedy_pairs(statement, ledger))
 
 
+def test_a_standing_amount_is_swept_only_where_days_compete_and_in_several_tasks(spark, monkeypatch, tmp_path):
+    sweep = date_window._sweep
+
+    def watched(batches, max_days):
+        batches = list(batches)
+        if ids := [line for batch in batches for line in batch["line_id"].drop_null().to_pylist()]:
+            (tmp_path / str(min(ids))).write_text(" ".join(map(str, ids)))
+        return sweep(iter(batches), max_days)
+
+    statement, ledger, contested = [], [], set()
+    for month, number in itertools.product(range(1, 13), range(6)):
+        statement.append(Line("A", day(3 + number % 2 * (month > 4), month), None, money(5), 10 * month + number))
+        ledger.append(Line("A", day([1, 2, 5][number % 3], month), None, money(5), str(number)))
+        contested |= {statement[-1].id} if month > 4 else set()
+    monkeypatch.setattr(date_window, "_sweep", watched)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = bank_match_date_window(frame(spark, STATEMENT, statement), frame(spark, LEDGER, ledger))
+        assert_same_rows(bag(pairs), greedy_pairs(statement, ledger))
+    tasks = [set(map(int, task.read_text().split())) for task in tmp_path.iterdir()]
+    assert len(tasks) > 1 and set().union(*tasks) == contested
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_no_similar_reference_is_missed_at_any_length(spark, edits):
     draw, alphabet = random.Random(3), "AB0É😀"
