@@ -20,9 +20,9 @@ from evenbooks.llm.rows import is_finite
 from evenbooks.operators.skew import task_count
 from evenbooks.scratch import materialize_as_table, temporary_tables
 
-# Length classes are steps of 9%. Squared lengths are below 2^63, which bounds their number.
+# Length classes are steps of 9%. Vectors of 64-bit integers are shorter than 2^80, which bounds their number.
 _CLASSES_PER_DOUBLING = 8
-_CLASSES = 32 * _CLASSES_PER_DOUBLING
+_CLASSES = 80 * _CLASSES_PER_DOUBLING
 # The most components of a block or a shard, and the fewest that make a shard worth a task.
 _MOST_COMPONENTS, _FEWEST_COMPONENTS = 1 << 22, 1 << 19
 _QUERIES_AT_ONCE = 4096
@@ -32,19 +32,24 @@ _FOCUS_COORDINATES = 3
 _GATHER_COST = 16
 # Bounds are computed in floating point, and loosened by this share so that rounding loses nothing.
 _SLACK = 1e-7
-_NO_SCORE = -(2**63) + 1
+_NO_SCORE = -(2**63)
+_OVERFLOW = "the product of query %s and item %s does not fit 64 bits; quantize with a smaller scale"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id` and the integer `vector` of floor(scale * x) for every x of `embedding`.
 
-    A row is left out if its id or vector is null, if a component is null or not finite, or if the
-    vector is so long that its products might not fit 64 bits.
+    A row is left out if its id or vector is null, or if a component is null or not finite. All others are
+    kept, however long. A scaled component that does not itself fit 64 bits raises.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2)) < 2.0**63 * (1 - _SLACK)
-    usable = embeddings.filter(F.isnotnull("vec_id") & is_finite("embedding") & fits)
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    complaint = F.format_string("a component of vector %s does not fit 64 bits; use a smaller scale", "vec_id")
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled)).otherwise(F.raise_error(complaint))
+
+    usable = embeddings.filter(F.isnotnull("vec_id") & is_finite("embedding"))
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
 
 
 def top_products(
@@ -62,7 +67,8 @@ def top_products(
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller `vec_id`, and with
     fewer than `k` items all are returned. An item with the query's id is never returned; otherwise
     repeated rows each count, as queries and as items. Missing components of a shorter vector are zero.
-    If either side is empty there are no rows. Other columns are ignored.
+    If either side is empty there are no rows. Other columns are ignored. A product beyond 64 bits raises
+    only if it is among a query's best.
     """
     with temporary_tables() as keep:
         queries, items = _stored(queries), _stored(items)
@@ -95,7 +101,7 @@ def _search_blocks(
     every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))
     longest = items.filter("shard = 0").withColumn("block", F.explode(every_block))
     found = materialize_as_table(_search(opening, longest, k))
-    bars = found.groupBy("row").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
+    bars = found.groupBy("row").agg(F.when(F.count("score") == k, F.min("score")).alias("least"))
     queries = materialize_as_table(queries.join(bars, "row", "left"))
     needed = F.when(F.col("least") > 0, F.try_divide("least", "length") * (1 - _SLACK)).otherwise(0)
     reach = F.sequence(F.lit(0), F.greatest(shard_at(firsts[_length_class(needed) + 1] - 1), F.lit(0)))
@@ -111,7 +117,9 @@ def _search_blocks(
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    best = candidates.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
+    return best.withColumn("score", F.coalesce("score", overflow))
 
 
 def _stored(vectors: DataFrame) -> DataFrame:
@@ -126,7 +134,7 @@ def _length_class(length: Column) -> Column:
 
 
 def _search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Search each pair of a `block` and a `shard` in a task of its own."""
+    """Search each pair of a `block` and a `shard` in a task of its own. A score too low for 64 bits is null."""
     offered = items.select("block", "shard", "vec_id", "vector").toDF("item_block", "item_shard", "vec_id", "vector")
     tiles = queries.groupBy("block", "shard").cogroup(offered.groupBy("item_block", "item_shard"))
     schema = "row long, query_id long, vec_id long, score long"
@@ -146,16 +154,17 @@ def _search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
 
 def _search_buckets(queries: pa.Table, buckets: list["_Vectors"], width: int, k: int) -> pa.Table:
     asked = _Vectors(matrix(queries["vector"].combine_chunks(), width), queries["vec_id"])
-    least, best = queries["least"].to_numpy().copy(), np.zeros((3, 0), np.int64)
+    least, best = queries["least"].to_numpy().copy(), np.zeros((4, 0), np.int64)
     for bucket in buckets:
         query, item = _candidates(asked, bucket, least, k)
-        scores = np.einsum("ij,ij->i", asked.values[query], bucket.values[item])
-        best = np.hstack([best, np.stack([query, bucket.ids[item], scores])[:, scores >= least[query]]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        scores, too_low = _products(asked, bucket, query, item)
+        best = np.hstack([best, np.stack([query, bucket.ids[item], scores, too_low])[:, scores >= least[query]]])
+        best = best[:, np.lexsort((best[1], best[3], ~best[2], best[0]))]
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         least[best[0, rank == k - 1]] = best[2, rank == k - 1]
         best = best[:, rank < k]
-    query, vec_id, score = np.ascontiguousarray(best)
+    query, vec_id, score, too_low = np.ascontiguousarray(best)
+    score = pa.array(score, mask=too_low > 0)
     return pa.table({"row": queries["row"].take(query), "query_id": asked.ids[query], "vec_id": vec_id, "score": score})
 
 
@@ -169,6 +178,20 @@ class _Vectors:
         return _Vectors(self.values[rows], self.ids[rows])
 
 
+def _products(asked: _Vectors, items: _Vectors, query: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exact products of some pairs, and which of them are too low for 64 bits. Those get `_NO_SCORE`.
+
+    One that is too high raises, since its query's best product is at least as high.
+    """
+    scores, too_low = np.einsum("ij,ij->i", asked.values[query], items.values[item]), np.zeros(len(query), bool)
+    for pair in np.flatnonzero(asked.lengths[query] * items.lengths[item] >= 2.0**63 * (1 - _SLACK)):
+        exact = asked.values[query[pair]].astype(object) @ items.values[item[pair]].astype(object)
+        if exact >= 2**63:
+            raise OverflowError(_OVERFLOW % (asked.ids[query[pair]], items.ids[item[pair]]))
+        scores[pair], too_low[pair] = max(exact, _NO_SCORE), exact < _NO_SCORE
+    return scores, too_low
+
+
 def _candidates(asked: _Vectors, bucket: _Vectors, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a query and an item of the bucket that may be among the best, by the cheaper pruning."""
     cosines = least / np.maximum(asked.lengths * bucket.lengths[0], 1) - _SLACK
@@ -220,10 +243,12 @@ def _screen(asked: _Vectors, items: _Vectors, least: np.ndarray, k: int) -> tupl
     scores = asked.values.astype(float) @ items.values.astype(float).T
     scores[asked.ids[:, None] == items.ids] = -np.inf
     kth = min(k, len(items.ids))
+    least = np.where(least == _NO_SCORE, -np.inf, least)
     bar = np.maximum(least, np.partition(scores, -kth, axis=1)[:, -kth])[:, None]
-    largest = asked.lengths.max() * items.lengths.max()
-    if largest >= 2**52:
-        return np.nonzero(scores >= bar - largest * _SLACK)
-    # Products this small are exact, so of many ties only the first need a closer look.
+    # Small products are exact, so of many ties only the first need a closer look.
     is_tie = scores == bar
-    return np.nonzero((scores > bar) | is_tie & (is_tie.cumsum(axis=1, dtype=np.int16) <= k))
+    is_left = (scores > bar) | is_tie & (is_tie.cumsum(axis=1, dtype=np.int16) <= k)
+    largest = asked.lengths * items.lengths.max()
+    rounded = largest >= 2**52
+    is_left[rounded] = scores[rounded] >= bar[rounded] - largest[rounded, None] * _SLACK
+    return np.nonzero(is_left)

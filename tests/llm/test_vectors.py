@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from evenbooks.llm import top_k
 from evenbooks.llm.cross_polytope import CrossPolytopeTables, collide, hadamard, unit_rows
@@ -70,13 +71,28 @@ def test_the_best_products_are_exact(spark, sizes):
     vectors = (rng.normal(size=(120, 6)) * rng.lognormal(size=(120, 1))).tolist()
     vectors += [[1.0] * 6] * 12 + [[0.0] * 6, [], [-3.0]] + [[2e6 + 0.004, last] for last in (1.0, 1.004, 0.004)]
     rows = [*enumerate(vectors), (137, vectors[137])]
-    items = top_k.quantize(embeddings(spark, [*rows, *enumerate([*UNUSABLE, [1e30]], start=500), (None, [9.0])]))
+    items = top_k.quantize(embeddings(spark, [*rows, *enumerate(UNUSABLE, start=500), (None, [9.0])]))
     whole = [(vec_id, [int(np.floor(256 * x)) for x in vector]) for vec_id, vector in rows]
     items = with_clashing_columns(items)
     found = top_k.top_products(items.filter("vec_id >= 100"), items, **sizes)
     assert_same_rows(bag(found), best_products([row for row in whole if row[0] >= 100], whole, 5))
 
 
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    # The product of the first two is far below 64 bits, but neither needs the other.
+    rows = list(enumerate([[1e8, 0.0], [-1e12, 1.0], [1.0, 0.5], [-1.0, 0.5], [0.25, 1.0]]))
+    whole = [(vec_id, [int(256 * x) for x in vector]) for vec_id, vector in rows]
+    items = top_k.quantize(embeddings(spark, rows))
+    assert_same_rows(bag(top_k.top_products(items, items, k=2, shard_items=2)), best_products(whole, whole, 2))
+
+
+@pytest.mark.parametrize("other", [1e8, -1e8, 1e30])
+def test_a_result_beyond_64_bits_raises(spark, other):
+    items = top_k.quantize(embeddings(spark, [(1, [1e8]), (2, [other])]))
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        top_k.top_products(items, items).collect()
+
+
 def test_coordinates_prune_where_neighbours_are_close(monkeypatch):
     chosen, prune = [], top_k._prune_by_coordinates
 
