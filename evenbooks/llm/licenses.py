@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.llm.license_templates import standard_templates
+from evenbooks.llm.term_counts import document_frequencies
 from evenbooks.operators.skew import as_lookup
-from evenbooks.scratch import materialize_as_table
+from evenbooks.scratch import materialize_as_table, temporary_tables
 
 UNRECOGNISED = "NOASSERTION"
 
 # Names of licence files, and words of which nearly every sentence of a legal notice has one.
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 _LEGAL_WORD = (
-    r"(?i)licen[cs]|right|permi[st]|distribut|warrant|liab|software|contributor|disclaim|public domain"
-    r"|creative commons|\bcc[ -]?(?:by|0)|gpl"
+    # The first two letters of the words below. Testing them first spares most positions the alternatives.
+    r"(?i)(?=[cdglprsw][aceiopru])"
+    r"(?:licen[cs]|right|permi[st]|distribut|warrant|liab|software|contributor|disclaim|public domain"
+    r"|creative commons|\bcc[ -]?(?:by|0)|gpl)"
 )
 _SENTENCE_END = r"\n|(?<=[.!?]) +"
 # Sentences and lines this close to each other belong to one header.
@@ -27,8 +30,10 @@ _TITLES = (r"\A\P{L}*+[^\n]*+", r"\A(?:\P{L}*+[^\n]*+){2}")
 _CLEAR_TITLE = 0.95
 # A window is picked for its fit, so it needs most of what identifies a template: "all rights to" is no notice.
 _WINDOW_SHARE = 2 / 3
+# Passages of up to this many words are scored first. That orders the work, and has no effect on the result.
+_SHORT_WORDS = 40
 
-_PASSAGE = ["notice", "passage", "kind"]
+_PASSAGE = ["passage", "kind"]
 _TEMPLATE = ["license", "template"]
 
 
@@ -65,8 +70,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     passages = materialize_as_table(_distinct_passages(stored))
     templates = standard_templates(files.sparkSession) if templates is None else templates
     templates = templates.select("license", F.xxhash64("text").alias("template"), _words()).dropna().distinct()
-    rarities = _rarities(passages.select("words").union(templates.select("words")), files, stored.count())
-    matches = as_lookup(_best_matches(passages, _template_terms(templates, rarities), rarities, min_similarity))
+    matches = as_lookup(_best_matches(passages, templates, files, stored.count(), min_similarity))
 
     named = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     finding = F.when(named.isNotNull(), F.struct("similarity", named.alias("license"), "path"))
@@ -115,7 +119,7 @@ def _with_passages(files: DataFrame) -> DataFrame:
 
 
 def _distinct_passages(files: DataFrame) -> DataFrame:
-    """Once per `notice`, each numbered `passage` with its `kind` and its `words`."""
+    """Once per `notice`, each `passage` with its `kind` and its `words`. Its number is fixed once it is stored."""
     at = F.col("passage") - F.col("n_titles")
     kind = F.when(at < 0, "title").when(at < F.col("n_passages"), "whole").otherwise("context")
     texts = F.posexplode(F.concat("titles", "passages", "contexts")).alias("passage", "text")
@@ -125,7 +129,7 @@ def _distinct_passages(files: DataFrame) -> DataFrame:
         .select("notice", "n_titles", "n_passages", texts)
         .select("notice", "passage", kind.alias("kind"), "text")
         .distinct()
-        .select(*_PASSAGE, _words())
+        .select("notice", F.monotonically_increasing_id().alias("passage"), "kind", _words())
     )
 
 
@@ -151,12 +155,12 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 
 def _rarities(texts: DataFrame, files: DataFrame, n_files: int) -> DataFrame:
     """Each `term` in the `words` of some texts, with its `idf` among the whole texts of all files."""
-    term = F.explode(F.array_distinct(_terms())).alias("term")
-    wanted = as_lookup(texts.select(term).distinct())
-    counts = files.select(_words()).select(term).groupBy("term").count().join(wanted, "term", "semi")
+    wanted = texts.select(F.explode(_terms()).alias("term"))
     # Smoothed, so that a notice which every file carries still has weight.
-    idf = 1 + F.log((n_files + 1) / (F.sum("count") + 1))
-    return as_lookup(counts.union(wanted.withColumn("count", F.lit(0))).groupBy("term").agg(idf.alias("idf")))
+    idf = 1 + F.log((n_files + 1) / (F.col("count") + 1))
+    with temporary_tables() as keep:
+        counts = document_frequencies(wanted, files.select(F.concat_ws(" ", _words()).alias("text")))
+        return as_lookup(counts.select("term", idf.alias("idf")), keep)
 
 
 def _template_terms(templates: DataFrame, rarities: DataFrame) -> DataFrame:
@@ -177,18 +181,53 @@ def _template_terms(templates: DataFrame, rarities: DataFrame) -> DataFrame:
     )
 
 
-def _best_matches(passages: DataFrame, known: DataFrame, rarities: DataFrame, min_similarity: float) -> DataFrame:
-    """Each `notice` with its `license` and `similarity`, given the `known` terms of the templates."""
+def _best_matches(
+    passages: DataFrame, templates: DataFrame, files: DataFrame, n_files: int, min_similarity: float
+) -> DataFrame:
+    """Each `notice` with its `license` and `similarity`.
+
+    Nearly all terms come from long passages, and counting them in all files is the costliest step. So short
+    passages are scored first, and then only those others that would beat them at their highest possible score.
+    """
+
+    def best(matches: DataFrame) -> DataFrame:
+        return _ranked(matches, passages).groupBy("notice").agg(F.max("rank").alias("best"))
+
+    is_short = (F.col("kind") == "whole") & (F.size("words") <= _SHORT_WORDS)
+    short, others = passages.filter(is_short), passages.filter(~is_short)
+    rarities = _rarities(short.select("words").union(templates.select("words")), files, n_files)
+    known = _template_terms(templates, rarities)
+    matches = _closest(_scores(short, known, rarities, min_similarity))
+
+    ceilings = _scores(others, known, as_lookup(known.select("term", "idf").distinct()), min_similarity)
+    compared = _ranked(ceilings, passages).join(best(matches), "notice", "left")
+    hopeful = compared.filter(F.isnull("best") | (F.col("rank") > F.col("best")))
+    rivals = materialize_as_table(others.join(as_lookup(hopeful.select("passage").distinct()), "passage", "semi"))
+    if not rivals.isEmpty():
+        rarities = _rarities(rivals, files, n_files)
+        scored, is_context = _scores(rivals, known, rarities, min_similarity), F.col("kind") == "context"
+        windows = _window_matches(scored.filter(is_context), rivals, known, rarities, min_similarity)
+        matches = matches.union(_closest(scored.filter(~is_context))).unionByName(windows)
+    return best(matches).select("notice", "best.license", "best.similarity")
+
+
+def _scores(passages: DataFrame, known: DataFrame, rarities: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of a passage and a template that may match, with their `similarity` and common `terms`.
+
+    A context gets a similarity that none of its windows exceeds. A term that `rarities` lacks gets the least
+    IDF; as long as no template has that term, this can only raise a similarity.
+    """
     posting = F.struct(*_TEMPLATE, "template_weight", "share")
     index = as_lookup(known.groupBy("term").agg(F.collect_list(posting).alias("postings")))
     # Dealt out as texts, a passage's many terms stay in one task through all the steps below.
-    terms = _term_frequencies(passages.repartition(*_PASSAGE)).join(rarities, "term")
-    weight = F.col("tf") * F.col("idf")
-    similarity = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
+    terms = _term_frequencies(passages.repartition(*_PASSAGE)).join(rarities, "term", "left")
+    weight = F.col("tf") * F.nvl("idf", F.lit(1.0))
     is_context = F.col("kind") == "context"
+    cosine = F.sum(F.col("weight") * F.col("template_weight"))
+    similarity = F.round(F.when(is_context, F.sqrt(F.sum(F.col("template_weight") ** 2))).otherwise(cosine), 6)
     # Shares are squared weights, so their root compares with a cosine.
     is_match = F.least("similarity", F.sqrt("share")) >= min_similarity
-    scored = materialize_as_table(
+    return materialize_as_table(
         terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*_PASSAGE))))
         .join(index, "term")
         .select(*_PASSAGE, "weight", F.inline("postings"))
@@ -196,19 +235,21 @@ def _best_matches(passages: DataFrame, known: DataFrame, rarities: DataFrame, mi
         .agg(similarity.alias("similarity"), F.count("*").alias("terms"), F.sum("share").alias("share"))
         # No window has more of a template than its whole context.
         .filter(F.when(is_context, F.col("share") >= _WINDOW_SHARE).otherwise(is_match))
+        .drop("share")
     )
 
-    match = F.struct("similarity", "license", "terms")
-    whole = scored.filter(~is_context).groupBy(*_PASSAGE).agg(F.max(match).alias("match"))
-    windows = _window_matches(scored.filter(is_context), passages, known, rarities, min_similarity)
-    is_clear_title = (F.col("kind") == "title") & (F.col("match.similarity") >= _CLEAR_TITLE)
-    explained = F.col("match.similarity") * F.col("match.terms")
-    return (
-        whole.union(windows.select(*_PASSAGE, match))
-        .groupBy("notice")
-        .agg(F.max_by("match", F.struct(is_clear_title, explained, "match")).alias("match"))
-        .select("notice", "match.license", "match.similarity")
-    )
+
+def _closest(scores: DataFrame) -> DataFrame:
+    """Of each passage, the `similarity`, `license` and `terms` of its most similar template."""
+    closest = F.max(F.struct("similarity", "license", "terms"))
+    return scores.groupBy(*_PASSAGE).agg(closest.alias("closest")).select(*_PASSAGE, "closest.*")
+
+
+def _ranked(matches: DataFrame, passages: DataFrame) -> DataFrame:
+    """The `notice`, `passage` and `rank` of each match. A notice's highest rank decides."""
+    is_clear_title = (F.col("kind") == "title") & (F.col("similarity") >= _CLEAR_TITLE)
+    rank = F.struct(is_clear_title, F.col("similarity") * F.col("terms"), "similarity", "license", "terms")
+    return matches.select("passage", rank.alias("rank")).join(passages.select("passage", "notice"), "passage")
 
 
 def _window_matches(
@@ -226,7 +267,7 @@ def _window_matches(
     search = F.udf(_best_window, "similarity double, terms long", useArrow=False).asNondeterministic()
     found = search("words", "idf", "length", "template_weight", "share", F.lit(min_similarity))
     pairs = contexts.join(idfs, _PASSAGE).join(candidates.select(*_PASSAGE, *_TEMPLATE), _PASSAGE)
-    searched = pairs.join(vectors, _TEMPLATE).withColumn("found", found)
+    searched = pairs.join(as_lookup(vectors), _TEMPLATE).withColumn("found", found)
     return searched.dropna(subset="found").select(*_PASSAGE, "license", "found.*")
 
 

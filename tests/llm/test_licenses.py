@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from evenbooks.llm import licenses
 from evenbooks.llm.license_templates import standard_templates
 from evenbooks.llm.licenses import scan_licenses
 from tests.helpers import assert_same_rows, bag, frame
@@ -110,5 +111,21 @@ def test_words_that_many_files_use_weigh_less(spark):
     assert found.similarity == pytest.approx(rare * (3 / (4 * rare**2 + 1)) ** 0.5, abs=1e-6)
 
 
+def test_only_passages_that_can_decide_have_their_terms_counted(spark, monkeypatch):
+    counted, rarities = set(), licenses._rarities
+
+    def recording(texts, *corpus):
+        counted.update(word for row in texts.collect() for word in row.words)
+        return rarities(texts, *corpus)
+
+    monkeypatch.setattr(licenses, "_rarities", recording)
+    rows = [
+        (1, "a/LICENSE", "Walruses doze.\n" * 30 + "Released under the MIT License.\nWalruses swim."),
+        (2, "b/notes", "All rights reserved. Seven herons wade past an old mill, licensed under the ISC License, too."),
+    ]
+    assert bag(scan_licenses(files(spark, rows)), "license", "similarity") == {("MIT", 1.0): 1, ("ISC", 1.0): 1}
+    assert "herons" in counted and "walruses" not in counted
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licenses(files(spark, [])).collect() == []
