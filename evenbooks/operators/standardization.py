@@ -10,6 +10,7 @@ from evenbooks.functions.dates import parse_date
 from evenbooks.functions.logic import all_of, first_label
 from evenbooks.functions.money import or_zero
 from evenbooks.functions.text import tidy
+from evenbooks.operators.skew import count_copies
 from evenbooks.settings import Settings
 
 DATE_PATTERNS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy", "yyyyMMdd")
@@ -23,7 +24,7 @@ def dedupe_rows(rows: DataFrame) -> DataFrame:
 
     Equal journal lines can be real, which is why this is not part of cleansing.
     """
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return count_copies(rows, "copies")
 
 
 def resolve_null_amounts(

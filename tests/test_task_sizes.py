@@ -1,8 +1,10 @@
 """Steps that hold whole rows in memory get more tasks for more rows, not larger ones."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.operators.skew import TASK_ROWS
+from evenbooks.operators.standardization import dedupe_rows
 from evenbooks.plans import layers
 from evenbooks.schemas import SL_AGGREGATES
 from tests.helpers import SETTINGS, bag, day, frame, journal_line, raw_journal, session_settings
@@ -20,3 +22,13 @@ def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark,
     assert len(files) == 11 and max(files.values()) < 150
     assert bag(stored, "document_number") == {(line["document_number"],): 1 for line in lines}
     assert warehouse.silver.read(layers.QUARANTINE).count() == 1
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_repeats_are_counted_in_tasks_of_bounded_size(spark, small_tasks, copies):
+    expected = {(str(number), None, 1) for number in range(1000)} | {("x", None, copies), (None, "x", 3), ("x", "", 1)}
+    rows = frame(spark, "a string, b string", [row[:2] for row in expected for _ in range(row[2])])
+    with session_settings(spark, {TASK_ROWS: "100"}):
+        distinct = dedupe_rows(rows)
+        assert bag(distinct) == dict.fromkeys(expected, 1)
+        assert max(bag(distinct.select(F.spark_partition_id())).values()) < 150
