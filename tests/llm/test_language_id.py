@@ -1,15 +1,18 @@
 """Character models against the textbook formula, and language labels against held-out ones."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from evenbooks.llm import kneser_ney, queries
 from evenbooks.llm.kneser_ney import KneserNey, cross_entropies, probabilities
 from evenbooks.llm.language_id import fit_languages, identify_languages
-from tests.helpers import bag, plan_of
+from evenbooks.llm.stored_models import StoredModels
+from tests.helpers import bag, frame, plan_of
 from tests.llm.corpus import documents, prose
 
 LETTERS = {"one": "aeilnrst", "two": "aouklmpz"}
@@ -27,10 +30,19 @@ def textbook_probability(counts: Counter, gram: str, alphabet: int) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
-def chances_of(model: KneserNey, grams: list[str]) -> np.ndarray:
+def chances_of(model: KneserNey | StoredModels, grams: list[str]) -> np.ndarray:
+    if isinstance(model, StoredModels):
+        asked = frame(SparkSession.active(), "gram binary", [(gram.encode("utf-32-le"),) for gram in grams])
+        bits = {row.gram.decode("utf-32-le"): row.bits[0] for row in model.bits_of(asked).collect()}
+        return 0.5 ** np.array([bits[gram] for gram in grams])
     return probabilities([model], np.array([list(map(ord, gram)) for gram in grams], np.uint32))[0]
 
 
+def stored_sizes(model: StoredModels, name: str) -> list[int]:
+    lengths = Counter(len(row.gram) for row in model._discounted.collect() if name in row.discounted)
+    return [lengths[length] for length in sorted(lengths)]
+
+
 def test_probabilities_follow_the_formula_and_add_up_to_one(spark, monkeypatch):
     texts = [prose(random.Random(seed), 15, "abcé") for seed in range(3)] + [""]
     rows = [(0, text.upper(), "one") for text in texts] + [(1, "abba cab", "two")]
@@ -53,7 +65,7 @@ def test_a_bounded_model_keeps_the_probability_of_what_it_leaves_out(spark):
     training = documents(spark, [(0, "".join(f"aba{letter}" for letter in rare) * 5000, "one")])
     model = fit_languages(training, order=2, max_grams=4)["one"].model
     chances = chances_of(model, [f"a{last}" for last in f"ab{rare}?"])
-    assert [len(discounted.hashes) for discounted, _ in model.levels] == [len(f"ab{rare}"), 4]
+    assert stored_sizes(model, "one") == [len(f"ab{rare}"), 23] and len(model.frequent[0].hashes) == 4
     assert chances.sum() == pytest.approx(1)
     assert chances[1] == pytest.approx(0.5, abs=0.05) and chances[2:-1].min() > 0.01
 
@@ -64,8 +76,25 @@ def test_a_bounded_model_keeps_the_probability_of_what_it_leaves_out(spark):
 def test_bounded_models_use_all_their_room_and_keep_every_character(spark):
     rows = [(0, "xy" * 50, "small"), (1, "abcdefghijklmnop" * 50 + "é", "large")]
     languages = fit_languages(documents(spark, rows), order=2, max_grams=14)
-    sizes = {name: [len(kept.hashes) for kept, _ in language.model.levels] for name, language in languages.items()}
-    assert sizes == {"small": [2, 3], "large": [17, 11]}
+    sizes = {name: stored_sizes(language.model, name) for name, language in languages.items()}
+    assert sizes == {"small": [2, 3], "large": [17, 18]}
+    assert len(languages["large"].model.frequent[0].hashes) * len(languages) == 14
+
+
+@pytest.mark.parametrize("max_grams", [1, 200])
+def test_the_room_of_a_task_changes_no_score(spark, small_tasks, monkeypatch, max_grams):
+    monkeypatch.setattr(kneser_ney, "_CHARACTERS_AT_ONCE", 300)
+    draw = random.Random(1)
+    rows = [(n, prose(draw, 30, letters), lang) for n in range(30) for lang, letters in LETTERS.items()]
+    texts = [rows[0][1], rows[0][1], rows[1][1], prose(draw, 200, "aeklmж"), "a", "12", "", None]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    whole, stored = (
+        sorted(identify_languages(docs, fit_languages(documents(spark, rows), max_grams=room)).collect())
+        for room in (1_000_000, max_grams)
+    )
+    for found, expected in zip(stored, whole, strict=True):
+        numbers = {name: pytest.approx(expected[name], abs=1e-9) for name in ("cross_entropy", "score") if found[name]}
+        assert found.asDict() == expected.asDict() | numbers
 
 
 @pytest.mark.parametrize("max_grams", [1_000_000, 3000])
@@ -85,7 +114,9 @@ def test_known_languages_are_named_and_all_else_is_rejected(spark, max_grams):
     assert all(row.rejected and row.lang_pred in LETTERS for row in rows[6:8])
     assert [(row.lang_pred, row.score, row.rejected) for row in rows[8:]] == [("und", 0, True)] * 4
     assert all(0 <= row.score <= 1 and (row.score < 0.5) == row.rejected and row.key == "own key" for row in rows)
-    assert "Exchange" not in plan_of(judged)
+    # Stored models send their scores to the documents, which are not shuffled.
+    exchanges = re.findall(r"^\(\d+\) (\w*Exchange)", plan_of(judged), re.MULTILINE)
+    assert set(exchanges) == ({"BroadcastExchange"} if max_grams == 3000 else set())
 
 
 def test_without_examples_no_language_is_known(spark):
