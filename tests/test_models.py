@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.models.anomalies import journal_anomaly_scores
-from evenbooks.models.bank_matches import bank_match_model, candidate_pairs
+from evenbooks.models.bank_matches import _best_suggestions, bank_match_model, candidate_pairs
 from evenbooks.models.exception_causes import exception_cause_model, latest_causes
 from evenbooks.models.training import QUALITY
 from evenbooks.models.volume_forecast import deposit_volume_forecast
@@ -16,7 +16,7 @@ from evenbooks.operators.cleansing import accepted_lines
 from evenbooks.queries import learning
 from evenbooks.queries.books import Books
 from evenbooks.schemas import EXCEPTION_REVIEWS, GL_ACCOUNTS, MANUAL_MATCHES
-from tests.helpers import SETTINGS, bag, day, frame, journal_line, money, raw_journal
+from tests.helpers import SETTINGS, bag, day, frame, journal_line, money, plan_of, raw_journal
 
 OCTOBER = day(1, 10)
 
@@ -91,6 +91,24 @@ def test_look_alikes_push_out_no_candidate(spark):
     assert bag(candidate_pairs(statement, ledger, 10), "document_number") == expected
 
 
+def test_the_best_pair_is_found_without_sorting_the_pairs(spark):
+    look = "look struct<account: string, posting_date: date, amount: int, reference: string, words: array<string>>"
+    lines = [(number, (account, day(12), 9, "ABCD", [])) for number, account in enumerate("ABCDE")]
+    # Per account, the first document wins: by score, reference, day and name. The last scores too low.
+    offers = [("A", 2, 9, "WXYZ", "a1"), ("A", 12, 10, "ABCD", "a2"), ("B", 22, 9, "ABCD", "b1")]
+    offers += [("B", 12, 9, "ABCX", "b2"), ("C", 11, 9, "ABCD", "c1"), ("C", 14, 9, "ABCD", "c2")]
+    offers += [("D", 11, 10, "ABCD", "d2"), ("D", 13, 10, "ABCD", "d1"), ("E", 12, 18, "ABCD", "e1")]
+    ledger = [(name, (account, day(date), amount, reference, [])) for account, date, amount, reference, name in offers]
+
+    def model(pairs):
+        return pairs.withColumn("probabilities", F.array("relative_gap", 1 - F.col("relative_gap")))
+
+    sides = frame(spark, f"line_id long, {look}", lines), frame(spark, f"document_number string, {look}", ledger)
+    best = _best_suggestions(*sides, model, max_days=10, min_score=0.5)
+    assert "SortAggregate" not in plan_of(best)
+    assert bag(best) == Counter([(0, "a1", 1.0), (1, "b1", 1.0), (2, "c1", 1.0), (3, "d2", 0.9)])
+
+
 def test_any_number_of_causes_can_be_learned(books, store):
     reviews = books.table(EXCEPTION_REVIEWS).withColumn("cause", F.col("review_id").cast("string"))
     rows = exception_cause_model(store, books.journal, books.subledger, reviews, books.settings, OCTOBER).collect()
