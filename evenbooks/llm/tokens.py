@@ -80,6 +80,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's own word cache repeats ours, and is not freed with its tokenizer: a reused worker
+        # would keep about 30 MB for every job that it ever ran.
+        if self._word_starts is not None and hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._merger = Tokenizer(self._tokenizer.model)
         self._cache = _WordCache()
         # Byte-level vocabularies write a printable byte as itself, and the others as letters from U+0100 on.
